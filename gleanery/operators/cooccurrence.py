@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import scaled_ratio
-from gleanery.session import broadcast_if_small, materialize
+from gleanery.session import broadcast_if_small, materialize, shuffle_partitions
 
 TILE_ITEMS = 256
 
@@ -49,14 +49,12 @@ def pair_counts(tiles: DataFrame) -> DataFrame:
 def _pairs_across_tiles(tiles: DataFrame) -> DataFrame:
     """Each two tiles of a large basket meet under a key of their own, which spreads it over the cluster."""
     meeting = ["basket", "low", "high"]
-    # Few bytes stand for much work here; a stated number of partitions keeps them from being merged.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tiles.where("tiles > 1")
         .selectExpr("basket", "tile", "items", "explode(sequence(0, tiles - 1)) AS other")
         .where("other != tile")
         .selectExpr("basket", "least(tile, other) AS low", "greatest(tile, other) AS high", "items")
-        .repartition(tasks, *meeting)
+        .repartition(shuffle_partitions(tiles), *meeting)
         .groupBy(*meeting)
         .agg(F.expr("collect_list(items) AS sides"))
         .selectExpr("explode(get(sides, 0)) AS one", "get(sides, 1) AS others")

@@ -1,13 +1,14 @@
 """Exact, linearly interpolated quantiles.
 
-Positions are worked out in decimals, so a quantile that falls on a value equals that value, and
-integer or decimal input gives an exact decimal result. That matters wherever values are then compared
-with the quantile.
+Positions are worked out without floating point, so a quantile that falls on a value equals that value,
+and integer or decimal input gives an exact decimal result. That matters wherever values are then
+compared with the quantile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def with_quantiles(df: DataFrame, keys: Sequence[str], value: str, levels: Mappi
 def _quantile(value: str, level: float, name: str, over: str = "") -> Column:
     if not 0 <= level <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {level}")
-    position = f"({level}BD * (_size - 1))"
-    below = f"min(if(_upto > floor({position}), {value}, NULL)) {over}"
-    above = f"min(if(_upto > ceil({position}), {value}, NULL)) {over}"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} % 1) {over} AS {name}")
+    top, bottom = Decimal(str(level)).as_integer_ratio()
+    position = f"{top}L * (_size - 1)"
+    below = f"min(if(_upto > {position} div {bottom}, {value}, NULL)) {over}"
+    above = f"min(if(_upto > ({position} + {bottom - 1}) div {bottom}, {value}, NULL)) {over}"
+    return F.expr(f"{below} + ({above} - {below}) * ({level}BD * (max(_size) {over} - 1) % 1) AS {name}")

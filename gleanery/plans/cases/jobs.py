@@ -63,13 +63,10 @@ def model_field_extraction(
     A model is a function from a list of prompts to as many replies. Replies are stored, so a run with
     the same ``output_dir`` pays only for prompts that have no answer yet.
     """
-    warehouse = Warehouse(spark, output_dir)
-    requests = fields.page_requests(_pages(spark, data_dir), page_template).drop("page_text")
-    pages = reading.ask(warehouse, "page_replies", requests, load_page_model, batch_size)
-    consolidated = warehouse.replace("model_candidates", fields.consolidate(fields.candidates(pages)))
-    requests = reading.review_requests(consolidated, review_template)
-    documents = reading.ask(warehouse, "review_replies", requests, load_review_model, batch_size)
-    return warehouse.replace("model_fields", reading.reviewed_values(documents))
+    pages, warehouse = _pages(spark, data_dir), Warehouse(spark, output_dir)
+    return reading.read_documents(
+        pages, warehouse, load_page_model, load_review_model, page_template, review_template, batch_size
+    )
 
 
 def route_case_files(

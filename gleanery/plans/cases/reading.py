@@ -12,10 +12,29 @@ from gleanery.operators.hooks import Model, batch_predict
 from gleanery.operators.relational import keep_first
 from gleanery.plans.cases import fields
 from gleanery.plans.cases.fields import DOCUMENT
-from gleanery.session import materialize
+from gleanery.session import materialize, shuffle_partitions
 from gleanery.sources.warehouse import Warehouse
 
 
+def read_documents(
+    pages: DataFrame,
+    warehouse: Warehouse,
+    load_page_model: Callable[[], Model],
+    load_review_model: Callable[[], Model],
+    page_template: str = fields.PAGE_PROMPT,
+    review_template: str = fields.REVIEW_PROMPT,
+    batch_size: int = 16,
+) -> DataFrame:
+    """One value per document and field: read off the dense pages by one model, chosen by the other."""
+    requests = fields.page_requests(pages, page_template).drop("page_text")
+    answered = ask(warehouse, "page_replies", requests, load_page_model, batch_size)
+    consolidated = warehouse.replace("model_candidates", fields.consolidate(fields.candidates(answered)))
+    prompt = fill_template(review_template).alias("prompt")
+    requests = fields.review_payloads(consolidated).select(*DOCUMENT, prompt)
+    answered = ask(warehouse, "review_replies", requests, load_review_model, batch_size)
+    return warehouse.replace("model_fields", reviewed_values(answered))
+
+
 def ask(
     warehouse: Warehouse, table: str, requests: DataFrame, load_model: Callable[[], Model], batch_size: int
 ) -> DataFrame:
@@ -26,15 +45,12 @@ def ask(
     """
     requests = materialize(requests.selectExpr("*", "sha2(prompt, 256) AS digest"))
     unanswered = warehouse.missing(table, requests.select("digest", "prompt").distinct(), ["digest"])
+    unanswered = unanswered.repartition(shuffle_partitions(unanswered), "digest")
     answered = batch_predict(unanswered, "prompt", load_model, "reply", "string", batch_size)
     replies = warehouse.append(table, answered.select("digest", "reply").where("reply IS NOT NULL"))
     return requests.join(replies, "digest", "left").drop("digest", "prompt")
 
 
-def review_requests(consolidated: DataFrame, template: str = fields.REVIEW_PROMPT) -> DataFrame:
-    return fields.review_payloads(consolidated).select(*DOCUMENT, fill_template(template).alias("prompt"))
-
-
 def reviewed_values(answered_documents: DataFrame) -> DataFrame:
     """The ``field | value | page_index`` lines of each document's review; the first line per field counts."""
     lines = fields.reply_lines(answered_documents, ["field", "value", "page_index"]).withColumns(

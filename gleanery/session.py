@@ -62,6 +62,15 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    State it in a ``repartition`` where few bytes stand for much work: adaptive execution, which goes
+    by bytes, then leaves the partitions unmerged.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T], workers: int = 8) -> list[T]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(workers) as pool:
