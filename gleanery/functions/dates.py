@@ -7,20 +7,22 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.binding import ColumnOrName
+from gleanery.functions.binding import ColumnOrName, as_column
 from gleanery.functions.text import capture
 
 PORTUGUESE_MONTHS = (
     "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
 )
 
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def parse_day_first(text: ColumnOrName) -> Column:
     """``1/2/2024`` or ``01/02/2024`` as a date."""
-    # Any other text matches the second alternative and becomes "--", which is no date.
-    return F.regexp_replace(text, rf"{_DAY_FIRST}|(?s)^.+", "$3-$2-$1").try_cast("date")
+    # Casting year-month-day is faster than a date format, and ignores the session's parser policy.
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.when(as_column(text).rlike(_DAY_FIRST), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_month_name(text: ColumnOrName) -> Column:

@@ -34,7 +34,7 @@ def parse_money(text: ColumnOrName) -> Column:
 
 def find_money(text: ColumnOrName) -> Column:
     """The first amount of the form ``1.234,56`` within a longer text."""
-    return _as_money(capture(text, r"[0-9]{1,3}(?:\.[0-9]{3})*+,[0-9]{2}", 0))
+    return _as_money(F.replace(capture(text, r"[0-9]{1,3}(?:\.[0-9]{3})*+,[0-9]{2}", 0), F.lit(".")))
 
 
 def find_integer(text: ColumnOrName) -> Column:
@@ -48,7 +48,7 @@ def parse_integer(text: ColumnOrName, data_type: str = "int") -> Column:
 
 
 def _as_money(text: Column) -> Column:
-    return F.translate(text, ",.", ".").try_cast(MONEY)
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast(MONEY)
 
 
 def scaled_ratio(count: str, total: str, scale: int) -> Column:
@@ -62,11 +62,12 @@ def scaled_ratio(count: str, total: str, scale: int) -> Column:
 def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
     """The quotient of two decimal or integer SQL expressions, rounded half away from zero.
 
-    Spark's decimal division already rounds, and rounding twice can be off in the last place. Here the
-    remainder is taken off first, so the division is exact. A zero divisor gives null.
+    Spark's decimal division itself rounds, which can lift a quotient just below a tie onto it. A
+    multiplication, which is exact, detects that. A zero divisor gives null.
     """
     top = f"(abs({dividend}) * {2 * 10**places}BD + abs({divisor}))"
     bottom = f"(nullif(abs({divisor}), 0) * 2BD)"
-    units = f"cast(({top} - {top} % {bottom}) / {bottom} as decimal(30,0))"
+    estimate = f"cast({top} / {bottom} as decimal(30,0))"
+    units = f"cast({estimate} - if({estimate} * {bottom} > {top}, 1BD, 0BD) as decimal(30,0))"
     sign = f"if((({dividend}) < 0) = (({divisor}) < 0), 1BD, -1BD)"
     return F.expr(f"cast({units} * {sign} * {10**-places:.{places}f}BD as decimal(28,{places}))")

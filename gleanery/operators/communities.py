@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 from collections import defaultdict, deque
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,16 +11,70 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.draws import DEFAULT_SEED, draw_fraction
 from gleanery.operators.relational import join_null_safe
-from gleanery.session import broadcast_if_small, materialize
+from gleanery.session import broadcast_if_small, store
 
 # Most arcs of a contracted graph that one task finishes.
 TASK_ARCS = 1_000_000
 # Weights are scaled to integers that sum to about this. Integer sums do not depend on row order.
 WEIGHT_UNITS = 2**50
-# Share of the vertices that may move in a sweep. If all did, neighbours would keep trading places.
-MOVING_SHARE = 0.75
-# A level ends when a sweep adds less than this share to the modularity that the level has gained.
-LEVEL_TOLERANCE = 0.1
+# A level only has to shrink the graph; the vertices that it misplaces are moved by the refinement.
+SWEEPS_PER_LEVEL = 2
+# The shares of vertices that may move. The next is tried when moves got in each other's way.
+MOVING_SHARES = (1.0, 0.5, 0.1, 0.01)
+# Refinement ends when all remaining moves together promise less modularity than this.
+TOLERANCE = 0.003
+
+_MOVES = """
+    WITH links AS (
+        SELECT src AS vertex, community AS target, volume AS target_volume,
+               sum(if(src = dst, 0, weight)) AS link
+        FROM {arcs} JOIN {state} ON dst = vertex
+        GROUP BY ALL
+    ), offers AS (
+        SELECT vertex, degree, community, volume, may_move,
+               sum(if(target = community, link, 0)) - :penalty * degree * (volume - degree) AS fit,
+               max(struct(link - :penalty * degree * target_volume AS fit, target_volume, target))
+                   FILTER (WHERE target != community) AS best
+        FROM links JOIN {state} USING (vertex)
+        GROUP BY ALL
+    )
+    SELECT vertex, degree, bigint(fit) AS fit_before, bigint(greatest(best.fit - fit, 0)) AS promise,
+           -- A vertex that is alone joins only a heavier community, or two of them would trade places.
+           if(may_move AND best.fit > fit
+                  AND (volume > degree OR (best.target_volume, best.target) > (volume, community)),
+              best.target, community) AS community
+    FROM offers"""
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Arcs in both directions, where a loop holds the weight inside a vertex, and what is known of them."""
+
+    arcs: DataFrame
+    degrees: DataFrame
+    penalty: float
+    vertex_count: int
+    arc_count: int
+    modularity: int
+
+    @classmethod
+    def measure(cls, arcs: DataFrame, resolution: float) -> _Graph:
+        penalty = resolution / (2 * WEIGHT_UNITS)
+        sums = ["sum(weight) AS degree", "sum(if(src = dst, weight, 0)) AS inside", "count(*) AS arcs"]
+        degrees = store(arcs.groupBy(F.expr("src AS vertex")).agg(*map(F.expr, sums)))
+        totals = degrees.selectExpr(
+            "count(*)", "sum(arcs)", f"sum(inside - bigint({penalty!r}D * degree * degree))"
+        )
+        return cls(arcs, degrees.select("vertex", "degree"), penalty, *[n or 0 for n in totals.first()])
+
+    def singletons(self) -> DataFrame:
+        return self.degrees.selectExpr("*", "vertex AS community", "degree AS volume")
+
+    def sweep(self, state: DataFrame, share: float, seed: int) -> DataFrame:
+        """Move a random ``share`` of the vertices of ``(vertex, degree, community, volume)`` at once."""
+        may_move = draw_fraction(seed, "move", "vertex", "community", "volume") < share
+        state = broadcast_if_small(state.withColumn("may_move", may_move), self.vertex_count)
+        return store(state.sparkSession.sql(_MOVES, {"penalty": self.penalty}, arcs=self.arcs, state=state))
 
 
 def louvain_communities(
@@ -29,27 +83,54 @@ def louvain_communities(
     """``(vertex, community)`` for undirected edges ``(src, dst, weight)``, each listed once.
 
     On each level, vertices move to the neighbouring community that raises modularity most, in sweeps
-    made of joins and aggregates; every community then becomes a vertex of the next level. The input
-    graph is always handled this way. Once a contracted graph has at most ``task_arcs`` arcs, one task
-    runs its remaining levels. A community is named by its least vertex, and the result does not depend
-    on row order. ``edges`` is read twice, so it should be stored.
+    made of joins and aggregates. If modularity rose, every community becomes a vertex of the next
+    level. The input graph is always handled this way; once a contracted graph has at most ``task_arcs``
+    arcs, one task runs its remaining levels. Last, the input's vertices are swept again, to refine the
+    result (Rotta and Noack, 2011).
+
+    A community is named by its least vertex, and the result does not depend on row order. ``edges`` is
+    read several times, so it should be stored.
     """
-    arcs = _integer_arcs(edges)
-    membership = None
-    for level in itertools.count():
-        is_last = level > 0 and arcs.count() <= task_arcs
-        if is_last:
-            labels = _finish_in_task(arcs, resolution)
-        else:
-            labels, improved = _move_vertices(arcs, resolution, seed + level)
-            is_last = not improved
-        membership = labels if membership is None else materialize(_relabel(membership, "community", labels))
-        if is_last:
+    graph = _Graph.measure(_integer_arcs(edges), resolution)
+    labels = _refine(graph, store(_contract_levels(graph, resolution, seed, task_arcs)), seed)
+    names = labels.groupBy("community").agg(F.expr("min(vertex) AS least"))
+    return join_null_safe(labels, names, ["community"]).selectExpr("vertex", "least AS community")
+
+
+def _contract_levels(graph: _Graph, resolution: float, seed: int, task_arcs: int) -> DataFrame:
+    membership, shares = graph.singletons().drop("volume"), deque(MOVING_SHARES)
+    while shares:
+        state, share = graph.singletons(), shares.popleft()
+        for _ in range(SWEEPS_PER_LEVEL):
+            labels = graph.sweep(state, share, seed)
+            state = _with_volumes(labels)
+        labels = broadcast_if_small(labels, graph.vertex_count)
+        merged = _relabel(_relabel(graph.arcs, "src", labels), "dst", labels).groupBy("src", "dst")
+        contracted = _Graph.measure(store(merged.agg(F.expr("sum(weight) AS weight"))), resolution)
+        if contracted.vertex_count == graph.vertex_count:
             break
-        merged = _relabel(_relabel(arcs, "src", labels), "dst", labels)
-        arcs = materialize(merged.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
-    names = membership.groupBy("community").agg(F.expr("min(vertex) AS least"))
-    return join_null_safe(membership, names, ["community"]).selectExpr("vertex", "least AS community")
+        if contracted.modularity > graph.modularity:
+            membership = _relabel(membership, "community", labels)
+            graph, shares = contracted, deque(MOVING_SHARES)
+            if graph.arc_count <= task_arcs:
+                return _relabel(membership, "community", _finish_in_task(graph.arcs, resolution))
+    return membership
+
+
+def _refine(graph: _Graph, labels: DataFrame, seed: int) -> DataFrame:
+    """Sweep while it pays. A sweep also measures the labels that it starts from, so none gets worse."""
+    best, best_fit, shares = labels, None, deque(MOVING_SHARES)
+    while shares:
+        moved = graph.sweep(_with_volumes(labels), shares[0], seed)
+        fit, promise = (n or 0 for n in moved.selectExpr("sum(fit_before)", "sum(promise)").first())
+        if labels is best or fit > best_fit:
+            best, best_fit, labels = labels, fit, moved
+            if promise < TOLERANCE * WEIGHT_UNITS:
+                break
+        else:
+            labels = best
+            shares.popleft()
+    return best
 
 
 def _integer_arcs(edges: DataFrame) -> DataFrame:
@@ -65,66 +146,9 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.drop(column).withColumnRenamed("_label", column)
 
 
-def _move_vertices(arcs: DataFrame, resolution: float, seed: int) -> tuple[DataFrame, bool]:
-    """One level's best ``(vertex, community)``, and whether it beats leaving every vertex alone."""
-    state = materialize(
-        arcs.groupBy(F.expr("src AS vertex"))
-        .agg(F.expr("sum(weight) AS degree"))
-        .selectExpr("vertex", "degree", "vertex AS community", "degree AS volume")
-    )
-    vertices, total = state.selectExpr("count(*)", "coalesce(sum(degree), 1)").first()
-    penalty = resolution / total
-    best, best_score, first_score, share = None, None, None, MOVING_SHARE
-    for sweep in itertools.count():
-        offers = materialize(_best_offers(arcs, broadcast_if_small(state, vertices), penalty))
-        score, movers = offers.selectExpr(
-            f"coalesce(sum(inside - bigint({penalty!r}D * degree * volume)), 0)", "count(target)"
-        ).first()
-        if best is None:
-            best, best_score, first_score = offers, score, score
-            finished = movers == 0
-        elif score > best_score:
-            finished = movers == 0 or score - best_score < LEVEL_TOLERANCE * (score - first_score)
-            best, best_score = offers, score
-        else:
-            # The moves got in each other's way. Unless the level has gained already, let fewer move.
-            share /= 2
-            finished = best_score > first_score or share < 0.02
-        if finished:
-            break
-        may_move = draw_fraction(seed, f"sweep {sweep}", "vertex") < share
-        community = F.coalesce(F.when(may_move, F.col("target")), "community")
-        moved = best.select("vertex", "degree", community.alias("community"))
-        volumes = moved.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-        state = join_null_safe(moved, broadcast_if_small(volumes, vertices), ["community"])
-    return broadcast_if_small(best.select("vertex", "community"), vertices), best_score > first_score
-
-
-def _best_offers(arcs: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
-    """Per vertex, the weight ``inside`` its own community and a better ``target`` community, if any."""
-    return arcs.sparkSession.sql(
-        """
-        WITH links AS (
-            SELECT src AS vertex, community AS target, volume AS target_volume,
-                   sum(if(src = dst, 0, weight)) AS link
-            FROM {arcs} JOIN {state} ON dst = vertex
-            GROUP BY ALL
-        ), offers AS (
-            SELECT vertex, degree, community, volume,
-                   sum(if(target = community, link, 0)) AS inside,
-                   max(struct(link - :penalty * degree * target_volume AS gain, target))
-                       FILTER (WHERE target != community) AS best
-            FROM links JOIN {state} USING (vertex)
-            GROUP BY ALL
-        )
-        SELECT vertex, degree, community, volume, inside,
-               if(best.gain > inside - :penalty * degree * (volume - degree), best.target, NULL) AS target
-        FROM offers
-        """,
-        args={"penalty": penalty},
-        arcs=arcs,
-        state=state,
-    )
+def _with_volumes(labels: DataFrame) -> DataFrame:
+    volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    return join_null_safe(labels.select("vertex", "degree", "community"), volumes, ["community"])
 
 
 def _finish_in_task(arcs: DataFrame, resolution: float) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.relational import join_null_safe
-from gleanery.session import materialize
+from gleanery.session import store
 
 # Most edges that a task holds in memory at a time: 16 MB of ids.
 TASK_EDGES = 1_000_000
@@ -26,12 +26,12 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     A vertex whose only edge is a loop has no row.
     """
-    links = materialize(_local_stars(edges.select("src", "dst"), task_edges))
+    links = store(_local_stars(edges.select("src", "dst"), task_edges))
     while links.count() > task_edges:
         if _is_settled(links):
             return _with_roots(links)
-        links = materialize(_local_stars(_small_star(_large_star(links)), task_edges).distinct())
-    return _with_roots(materialize(_local_stars(links.coalesce(1), task_edges)))
+        links = store(_local_stars(_small_star(_large_star(links)), task_edges).distinct())
+    return _with_roots(store(_local_stars(links.coalesce(1), task_edges)))
 
 
 def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

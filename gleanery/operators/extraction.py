@@ -52,7 +52,7 @@ class Count:
 Layout = First | Each | Count | Mapping[str, "Layout"]
 
 _CONDITION = r"""([.#])([\w-]+)|\[([\w:-]+)(?:=["']?([^\]"']+)["']?)?\]"""
-_STEP = rf"\s*(>?)\s*(?=\S)([\w-]*+)((?:{_CONDITION})*+)(?![^\s>])"
+_STEP = rf"\s*(>?)\s*(?=\S)([\w-]*+)((?:{_CONDITION})*)(?![^\s>])"
 
 
 def extract(pages: DataFrame, layout: Mapping[str, Layout], html: str = "html") -> DataFrame:

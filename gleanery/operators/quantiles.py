@@ -7,7 +7,7 @@ compared with the quantile.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +18,19 @@ from gleanery.operators.ordering import running_total
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], block: Column | None = None
+) -> DataFrame:
     """One row per group with a column per entry of ``levels``; nulls are skipped.
 
     Spark's ``percentile`` holds all distinct values of a group in one task's memory. This ranks them
-    across tasks instead, so a group may be as large as the table.
+    across tasks instead, so a group may be as large as the table. Values on a grid, such as whole
+    numbers, can name a ``block`` of the order and so save sampling one.
     """
     counts = df.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS _copies"))
-    ranked = running_total(counts, keys, [value], "_copies", "_upto", total="_size")
-    return ranked.groupBy(*keys).agg(*[_quantile(value, level, name) for name, level in levels.items()])
+    ranked = running_total(counts, keys, [value], "_copies", "_upto", "_size", block)
+    found = ranked.groupBy(*keys).agg(F.expr("max(_size) AS _size"), *map(F.expr, _neighbours(value, levels)))
+    return found.selectExpr(*keys, *_interpolations(levels))
 
 
 def with_quantiles(df: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
@@ -41,15 +45,30 @@ def with_quantiles(df: DataFrame, keys: Sequence[str], value: str, levels: Mappi
         f"row_number() OVER ({group} ORDER BY {value} NULLS LAST) AS _upto",
         f"count({value}) OVER ({group}) AS _size",
     )
-    quantiles = [_quantile(value, level, name, f"OVER ({group})") for name, level in levels.items()]
-    return ranked.select("*", *quantiles).drop("_upto", "_size")
+    found = ranked.selectExpr("*", *_neighbours(value, levels, f"OVER ({group})"))
+    return found.selectExpr(*df.columns, *_interpolations(levels))
 
 
-def _quantile(value: str, level: float, name: str, over: str = "") -> Column:
+def _neighbours(value: str, levels: Mapping[str, float], over: str = "") -> Iterator[str]:
+    """Aggregates for the values on either side of each quantile's position."""
+    for name, level in levels.items():
+        position, unit = _position(level)
+        for side, carry in {"below": 0, "above": unit - 1}.items():
+            yield f"min(if(_upto > ({position} + {carry}) div {unit}, {value}, NULL)) {over} AS _{side}_{name}"
+
+
+def _interpolations(levels: Mapping[str, float]) -> Iterator[str]:
+    for name, level in levels.items():
+        position, unit = _position(level)
+        places = len(str(unit)) - 1
+        fraction = f"cast({position} % {unit} * 1E-{places}BD as decimal({places + 1},{places}))"
+        yield f"_below_{name} + (_above_{name} - _below_{name}) * {fraction} AS {name}"
+
+
+def _position(level: float) -> tuple[str, int]:
+    """The quantile's position among a group's values, from 0, as a fraction over a power of ten."""
     if not 0 <= level <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {level}")
-    top, bottom = Decimal(str(level)).as_integer_ratio()
-    position = f"{top}L * (_size - 1)"
-    below = f"min(if(_upto > {position} div {bottom}, {value}, NULL)) {over}"
-    above = f"min(if(_upto > ({position} + {bottom - 1}) div {bottom}, {value}, NULL)) {over}"
-    return F.expr(f"{below} + ({above} - {below}) * ({level}BD * (max(_size) {over} - 1) % 1) AS {name}")
+    exact = Decimal(str(level))
+    unit = 10 ** -exact.as_tuple().exponent
+    return f"{int(exact * unit)}L * (_size - 1)", unit

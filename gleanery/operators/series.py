@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import finite_or_null
+from gleanery.session import shuffle_partitions
 
 
 def whole_series(keys: Sequence[str]) -> str:
@@ -29,7 +30,8 @@ def daily_series(df: DataFrame, keys: Sequence[str], day: str, amount: str) -> D
     daily = df.dropna(subset=[*keys, day]).groupBy(*keys, F.expr(f"{day} AS start")).agg(cents.alias("cents"))
     following = f"lead(start) OVER (PARTITION BY {', '.join(keys)} ORDER BY start)"
     return (
-        daily.selectExpr("*", f"coalesce(datediff({following}, start), 1) AS days")
+        daily.repartition(shuffle_partitions(daily), *keys)
+        .selectExpr("*", f"coalesce(datediff({following}, start), 1) AS days")
         .selectExpr("*", "explode(sequence(0, days - 1)) AS offset")
         .selectExpr(*keys, "date_add(start, offset) AS day", "if(offset = 0, cents / 100, 0D) AS value")
     )

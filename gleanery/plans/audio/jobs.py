@@ -50,7 +50,7 @@ def decode_media_files(
     files = scan_files(spark, media_dir, extension)
     attempts = map_records(files, "content", lambda data: [{"samples": decoder(data)}], "samples array<float>")
     attempts = warehouse.replace("decoded_files", attempts, options=SIGNAL_FILE_OPTIONS)
-    warehouse.replace("decode_errors", attempts.where("error IS NOT NULL").select("path", "error"))
+    warehouse.write("decode_errors", attempts.where("error IS NOT NULL").select("path", "error"))
     return attempts.selectExpr(
         "stem",
         "stem || '.png' AS image_name",
@@ -150,7 +150,7 @@ def build_augmented_corpus(
         spark,
         lambda: materialize(lengths.join(labels, "clip_id")),
         lambda: NoiseBank(sounds, list(corpus.NOISE_STAGES), seed),
-        lambda: warehouse.replace("unusable_clips", unusable(sounds)),
+        lambda: warehouse.write("unusable_clips", unusable(sounds)),
     )
     balanced = materialize(sampling.balance(sources, "chord", "clip_id", seed))
     variants = corpus.manifest(balanced, bank, max(1, math.ceil(sources.count() / clips_per_shard)))
@@ -158,7 +158,7 @@ def build_augmented_corpus(
     kept, _ = concurrently(
         spark,
         lambda: warehouse.replace("corpus_manifest", variants.where("kept"), partition_by=["stage"]),
-        lambda: warehouse.replace("corpus_class_sizes", sizes),
+        lambda: warehouse.write("corpus_class_sizes", sizes),
     )
     for shard in render_shards:
         audio = corpus.render(kept.where(f"shard = {shard:d}"), sounds, bank)
@@ -173,7 +173,7 @@ def mel_spectrograms(spark: SparkSession, data_dir: str, output_dir: str | None
     frames, _ = concurrently(
         spark,
         lambda: warehouse.append("mel_frames", spectra.mel_frames(pending), options=SIGNAL_FILE_OPTIONS),
-        lambda: warehouse.replace("unusable_clips", unusable(_clips(spark, data_dir, spread=False))),
+        lambda: warehouse.write("unusable_clips", unusable(_clips(spark, data_dir, spread=False))),
     )
     return frames
 

@@ -109,7 +109,7 @@ def case_errors(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     files, postings, receipts = _bank_documents(spark, data_dir)
     sheet = read_table(spark, data_dir, "case_params")
     errors = warehouse.replace("case_errors", calculation.problems(files, postings, receipts, sheet))
-    warehouse.replace("accepted_case_files", files.join(errors, fields.DOCUMENT, "left_anti"))
+    warehouse.write("accepted_case_files", files.join(errors, fields.DOCUMENT, "left_anti"))
     return errors
 
 
@@ -131,6 +131,6 @@ def case_payment_schedule(spark: SparkSession, data_dir: str, output_dir: str |
         "case_refunds": schedule.where("sheet = 'refund'"),
     }
     concurrently(
-        spark, *[partial(warehouse.replace, name, df, cluster_by=["folder"]) for name, df in outputs.items()]
+        spark, *[partial(warehouse.write, name, df, cluster_by=["folder"]) for name, df in outputs.items()]
     )
     return schedule

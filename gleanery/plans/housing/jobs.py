@@ -21,8 +21,8 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     current = materialize(_current_listings(spark, data_dir))
     concurrently(
         spark,
-        lambda: warehouse.replace("sale_listings", current.where("deal = 'sale'")),
-        lambda: warehouse.replace("rent_listings", current.where("deal = 'rent'")),
+        lambda: warehouse.write("sale_listings", current.where("deal = 'sale'")),
+        lambda: warehouse.write("rent_listings", current.where("deal = 'rent'")),
     )
     return current
 

@@ -46,10 +46,10 @@ def gross_yields(listings: DataFrame) -> DataFrame:
 
 
 def with_quartile_band(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add ``band``: Q1 to Q3 for the first of the group's quartiles that the value is below, else Q4."""
+    """Add ``band``: Q1 to Q3 for the first of the group's quartiles that an integer is below, else Q4."""
     band = f"""CASE WHEN {value} < p25 THEN 'Q1' WHEN {value} < p50 THEN 'Q2' WHEN {value} < p75 THEN 'Q3'
                     ELSE 'Q4' END"""
-    quartiles = exact_quantiles(df, keys, value, QUARTILES)
+    quartiles = exact_quantiles(df, keys, value, QUARTILES, block=F.expr(f"floor({value} / 4096)"))
     return join_null_safe(df, quartiles, keys, "left").withColumn("band", F.expr(band)).drop(*QUARTILES)
 
 

@@ -90,8 +90,8 @@ def stratified_split_folders(
     warehouse = Warehouse(spark, output_dir)
     concurrently(
         spark,
-        lambda: warehouse.replace("splits", files, partition_by=["split", "chord"]),
-        lambda: warehouse.replace("split_counts", assigned.groupBy("chord", "split").count()),
+        lambda: warehouse.write("splits", files, partition_by=["split", "chord"]),
+        lambda: warehouse.write("split_counts", assigned.groupBy("chord", "split").count()),
     )
     return assigned
 
@@ -106,8 +106,8 @@ def leak_free_training_set(
     warehouse = Warehouse(spark, output_dir)
     concurrently(
         spark,
-        lambda: warehouse.replace("training_set", training),
-        lambda: warehouse.replace("validation_set", assigned.where("split = 'validation'")),
+        lambda: warehouse.write("training_set", training),
+        lambda: warehouse.write("validation_set", assigned.where("split = 'validation'")),
     )
     return assigned
 
@@ -127,5 +127,5 @@ def merge_manifest_archives(
         manifest = join_null_safe(manifest, bad, ["audio_id"], "left_anti")
     warehouse = Warehouse(spark, output_dir)
     merged = warehouse.replace("manifest", manifest.drop("archive"))
-    warehouse.replace("manifest_shard_rows", merged.groupBy("shard").count())
+    warehouse.write("manifest_shard_rows", merged.groupBy("shard").count())
     return merged

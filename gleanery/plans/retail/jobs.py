@@ -22,7 +22,7 @@ from gleanery.sources.warehouse import Warehouse, report
 
 
 def _typed_lines(spark: SparkSession, data_dir: str, excluded: Collection[int] = ()) -> DataFrame:
-    export = read_table(spark, data_dir, "order_lines", spread=True)
+    export = read_table(spark, data_dir, "order_lines")
     return orders.typed_lines(orders.without_orders(export, excluded))
 
 

@@ -31,8 +31,9 @@ def typed_lines(export: DataFrame) -> DataFrame:
 
     A date or revenue that cannot be read becomes null; its row stays.
     """
-    typed = export.withColumns(
-        {"order_date": parse_day_first(strip("order_date")), "revenue": parse_decimal_comma(strip("revenue"))}
+    trimmed = export.withColumns({"order_date": strip("order_date"), "revenue": strip("revenue")})
+    typed = trimmed.withColumns(
+        {"order_date": parse_day_first("order_date"), "revenue": parse_decimal_comma("revenue")}
     )
     return conform(typed, FACT_SCHEMA).distinct()
 

@@ -51,7 +51,7 @@ def product_roles(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Class each sold product by whether its frequency and its share of wallet reach their medians."""
     measures = materialize(frequency_and_share(lines))
     values = measures.unpivot([], ["frequency", "share_of_wallet"], "measure", "value")
-    medians = exact_quantiles(values, ["measure"], "value", {"median": 0.5}).selectExpr(
+    medians = exact_quantiles(values, ["measure"], "value", {"median": 0.5}, F.floor("value")).selectExpr(
         """struct(
             max(if(measure = 'frequency', round(median, 4), NULL)) AS median_frequency,
             max(if(measure = 'share_of_wallet', round(median, 4), NULL)) AS median_share

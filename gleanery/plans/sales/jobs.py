@@ -187,8 +187,8 @@ def hybrid_sales_forecast(
     published, *_ = concurrently(
         spark,
         lambda: warehouse.replace("sales_forecast", conform(corrected, FORECAST_SCHEMA)),
-        lambda: warehouse.replace("residual_stationarity", analysis.stationarity(residuals, KEYS)),
-        lambda: warehouse.replace("residual_autocorrelation", analysis.change_autocorrelation(residuals, KEYS)),
+        lambda: warehouse.write("residual_stationarity", analysis.stationarity(residuals, KEYS)),
+        lambda: warehouse.write("residual_autocorrelation", analysis.change_autocorrelation(residuals, KEYS)),
     )
     warehouse.export_csv("monthly_errors_csv", evaluation.monthly_errors(published, KEYS), decimal_comma=True)
     return published

@@ -68,7 +68,7 @@ def vehicle_price_history(
     history, _ = concurrently(
         spark,
         lambda: _publish(warehouse, "vehicle_price_history", prices.latest_prices(answers), loaded_at),
-        lambda: warehouse.replace("vehicle_price_failures", failures),
+        lambda: warehouse.write("vehicle_price_failures", failures),
     )
     return history
 

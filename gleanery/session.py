@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -57,6 +58,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, which is read by column and has a measured size.
+
+    Loops need this. A checkpoint inherits the optimizer's size estimate, and with joins in every pass
+    that number grows until planning takes longer than the work.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Broadcast a narrow table whose counted ``rows`` allow it; leave a larger one to a shuffle join."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df

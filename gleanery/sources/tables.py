@@ -41,15 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema if it has one.
 
     Ask for ``spread`` ahead of expensive per-row work: a table with fewer splits than the cluster has
-    cores is then dealt out over all of them. Larger tables are never shuffled, and filters and column
-    selections reach the scan either way.
+    cores is then dealt out over all of them by its first column. Larger tables are never shuffled, and
+    filters and column selections reach the scan either way.
     """
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     table = reader.parquet(f"{data_dir}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if table.rdd.getNumPartitions() < cores:
-            return table.repartition(cores)
+            return table.repartition(cores, table.columns[0])
     return table
 
 

@@ -72,15 +72,15 @@ class Warehouse:
         schema = StructType.fromJson(self.note(name)["schema"])
         return self._scan(self.folders(name), schema)
 
-    def replace(
+    def write(
         self,
         name: str,
         df: DataFrame,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Create or replace a table and return it as stored.
+    ) -> str:
+        """Create or replace a table, and return the folder of its files.
 
         ``cluster_by`` gives each file a narrow range of those columns, so that readers can skip files.
         Ranges, unlike hashes, also split a large partition over many tasks.
@@ -91,8 +91,11 @@ class Warehouse:
         writer = df.write.options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        folder = self.publish(name, writer.parquet, note={"schema": df.schema.jsonValue()})
-        return self._scan([folder], df.schema)
+        return self.publish(name, writer.parquet, note={"schema": df.schema.jsonValue()})
+
+    def replace(self, name: str, df: DataFrame, **layout: object) -> DataFrame:
+        """``write`` a table and return it as stored, so that later steps do not compute it again."""
+        return self._scan([self.write(name, df, **layout)], df.schema)
 
     def append(
         self, name: str, df: DataFrame, batch: object = None, options: Mapping[str, str] | None = None

@@ -65,7 +65,7 @@ class KeyedTable:
             return
         rows = self.warehouse.append(self.name, changed.selectExpr("*", f"{number:d}L AS _batch"), number)
         if len(self.warehouse.folders(self.name)) > self.compact_after:
-            self.warehouse.replace(self.name, keep_last(rows, self.keys, ["_batch"]))
+            self.warehouse.write(self.name, keep_last(rows, self.keys, ["_batch"]))
 
     def follow(self, aggregate: DataFrame) -> DataFrame:
         """Upsert the updates of a streaming aggregate over these keys, and return the current rows."""

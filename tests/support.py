@@ -1,15 +1,19 @@
 """Building small input tables, and comparing results with DuckDB or with expected rows."""
 
+import contextlib
+import csv
+import io
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gleanery.sources.tables import SCHEMAS
+from gleanery.sources.tables import SCHEMAS, literal_table
 
 
 def write_table(folder, name, rows, schema=None):
@@ -81,3 +85,36 @@ def _close(left, right, tolerance):
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     return left == right
+
+
+def frame(spark, rows, schema):
+    return literal_table(spark, rows, schema)
+
+
+def check_cases(spark, function, cases, schema="x string"):
+    """``function`` of the columns in ``schema`` gives the expected value for each ``(*input, expected)``."""
+    rows = [(index, *case[:-1]) for index, case in enumerate(cases)]
+    df = frame(spark, rows, f"case_index int, {schema}").repartition(1)
+    results = dict(df.select("case_index", function(*df.columns[1:])).collect())
+    assert [(*case[:-1], results[index]) for index, case in enumerate(cases)] == list(cases)
+
+
+def reshuffled(spark, folder, target, *names):
+    """A copy of some input tables with another row order and other files."""
+    for name in names:
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table.repartition(3).sortWithinPartitions(F.rand(7)).write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def csv_rows(warehouse, name, delimiter=";"):
+    """The rows of an exported CSV table, per file."""
+    files = sorted(path for folder in warehouse.folders(name) for path in Path(folder).rglob("*.csv"))
+    return [list(csv.DictReader(io.StringIO(path.read_text()), delimiter=delimiter)) for path in files]
+
+
+def physical_plan(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    return text.getvalue()
