@@ -48,9 +48,14 @@ def train_tone_classifier(
 
     ``probabilities`` is in the order A to G; a tone without training clips has probability 0.
     """
-    labelled = clips.usable(read_table(spark, data_dir, "audio_clips", spread=True)).where(F.col("tone").isin(TONES))
-    profiles = pitch_profiles(labelled, ["clip_id", "tone"])
-    scored = _train(Warehouse(spark, output_dir), profiles, "tone", seed, train_cap)
+    warehouse = Warehouse(spark, output_dir)
+    labelled = read_table(spark, data_dir, "audio_clips", spread=True).where(F.col("tone").isin(TONES))
+    profiles = pitch_profiles(clips.usable(labelled), ["clip_id", "tone"])
+    scored, _ = concurrently(
+        spark,
+        lambda: _train(warehouse, profiles, "tone", seed, train_cap),
+        lambda: warehouse.write("unusable_clips", clips.unusable(labelled)),
+    )
     by_tone = [f"coalesce(get(probabilities, int(array_position(labels, '{t}') - 1)), 0)" for t in TONES]
     return scored.selectExpr(
         "clip_id", "tone", "split", "predicted", f"array({', '.join(by_tone)}) AS probabilities"
