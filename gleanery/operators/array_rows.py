@@ -37,7 +37,7 @@ def map_arrays(
                 for row in compute(*map(_from_arrow, values)):
                     origins.append(index)
                     rows.append(row)
-                    size += sum(getattr(value, "nbytes", 8) for value in row)
+                    size += sum(map(_bytes_of, row))
                     if size >= _BATCH_BYTES:
                         yield assemble(batch, origins, rows)
                         origins, rows, size = [], [], 0
@@ -48,6 +48,10 @@ def map_arrays(
     return selected.mapInArrow(apply, StructType([*selected.schema[: len(keep)], *added]))
 
 
+def _bytes_of(value: object) -> int:
+    return len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 8)
+
+
 def _from_arrow(value: pa.Scalar) -> object:
     if not (value.is_valid and isinstance(value, pa.ListScalar)):
         return value.as_py()

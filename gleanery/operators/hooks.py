@@ -57,7 +57,7 @@ def batch_predict(
     """Add ``name``: a model's output for each value of ``inputs``.
 
     ``load_model`` runs once per task. The model gets lists of at most ``batch_size`` values and returns
-    one result for each. It never sees a null, whose result is null.
+    one result for each. Arrays arrive as NumPy arrays. It never sees a null, whose result is null.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
@@ -71,7 +71,7 @@ def batch_predict(
                 if model is None:
                     model = load_model()
                 places = present[start : start + batch_size]
-                outputs = model(batch.take(places).to_pylist())
+                outputs = model(batch.take(places).to_numpy(zero_copy_only=False).tolist())
                 for place, output in zip(places.to_pylist(), outputs, strict=True):
                     results[place] = output
             yield pa.array(results, arrow_type)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def label_runs(df: DataFrame, keys: Sequence[str], order: str, label: str, block_bits: int = 16) -> DataFrame:
+def label_runs(df: DataFrame, keys: Sequence[str], order: str, label: str, block_bits: int = 12) -> DataFrame:
     """One row per run: its first ``order``, its ``label``, the ``previous`` run's label and its ``length``.
 
     ``order`` is an integer that is unique per key and may have gaps; ``label`` is never null. Runs are

@@ -17,6 +17,21 @@ SILENCE_FRAME, SILENCE_HOP = 512, 64
 SIGNAL_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 
+def to_pcm(samples: np.ndarray) -> bytes:
+    """Samples as little-endian 32-bit floats.
+
+    Generated sound is stored in this form, in a column ``pcm``: Parquet writes it as one value, many
+    times faster than an array.
+    """
+    return samples.astype("<f4").tobytes()
+
+
+def unpack_pcm(stored: DataFrame) -> DataFrame:
+    """Replace ``pcm`` by ``samples``, so that generated sound can go through the other operators."""
+    keep = [name for name in stored.columns if name != "pcm"]
+    return map_arrays(stored, ["pcm"], lambda pcm: [(np.frombuffer(pcm, "<f4"),)], "samples array<float>", keep)
+
+
 def is_usable() -> Column:
     return F.expr("sample_rate > 0 IS TRUE") & all_finite("samples")
 
@@ -40,8 +55,8 @@ def to_mono(clips: DataFrame) -> DataFrame:
     return clips.withColumn("samples", F.when(is_stereo, mean).otherwise(F.col("samples")))
 
 
-def trimmed_seconds(clips: DataFrame, top_db: float = 20) -> DataFrame:
-    """Each clip's first second of sound. Silence at either end is ``top_db`` below the loudest frame."""
+def trimmed_seconds(clips: DataFrame, top_db: float = 20, from_second: float = 0) -> DataFrame:
+    """One second of each clip's sound. Silence at either end is ``top_db`` below the loudest frame."""
 
     def trim(samples: np.ndarray, rate: int) -> Iterator[tuple]:
         hops, reach = len(samples) // SILENCE_HOP + 1, SILENCE_FRAME // SILENCE_HOP // 2
@@ -50,7 +65,7 @@ def trimmed_seconds(clips: DataFrame, top_db: float = 20) -> DataFrame:
         loud = np.flatnonzero(energy * 10 ** (top_db / 10) > energy.max())
         first, last = (loud[0], loud[-1]) if len(loud) else (0, hops)
         start, end = SILENCE_HOP * first, min(len(samples), SILENCE_HOP * (last + 1))
-        yield start, end, samples[start:end][:rate]
+        yield start, end, samples[start + int(from_second * rate) : end][:rate]
 
     schema = "trim_start int, trim_end int, samples array<float>"
     trimmed = map_arrays(clips, ["samples", "sample_rate"], trim, schema, ["clip_id", "sample_rate"])

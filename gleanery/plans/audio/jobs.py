@@ -18,7 +18,7 @@ from gleanery.plans.audio.effects import NoiseBank
 from gleanery.plans.labels import matching
 from gleanery.session import concurrently, materialize
 from gleanery.sources.batches import unfinished_batches
-from gleanery.sources.files import scan_files
+from gleanery.sources.files import scan_archives, scan_files
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse
 
@@ -40,14 +40,16 @@ def decode_media_files(
     *,
     decoder: Callable[[bytes], Sequence[float]],
     extension: str = "mp3",
+    zipped: bool = False,
 ) -> DataFrame:
     """Decode every media file in a folder tree with the caller's ``decoder``, and describe each file.
 
     Samples go to ``decoded_files``. Files on which the decoder raises go to ``decode_errors`` with the
     message, and the job goes on. ``image_name`` is the name for a picture of the file's spectrogram.
+    With ``zipped``, the files are read out of the tree's ZIP archives.
     """
     warehouse = Warehouse(spark, output_dir)
-    files = scan_files(spark, media_dir, extension)
+    files = (scan_archives if zipped else scan_files)(spark, media_dir, extension)
     attempts = map_records(files, "content", lambda data: [{"samples": decoder(data)}], "samples array<float>")
     attempts = warehouse.replace("decoded_files", attempts, options=SIGNAL_FILE_OPTIONS)
     warehouse.write("decode_errors", attempts.where("error IS NOT NULL").select("path", "error"))
@@ -61,9 +63,12 @@ def decode_media_files(
     )
 
 
-def prepare_clips(spark: SparkSession, data_dir: str, top_db: float = 20) -> DataFrame:
-    """Make model-ready clips: mono, without leading and trailing silence, and exactly one second long."""
-    return clips.trimmed_seconds(clips.to_mono(usable(_clips(spark, data_dir))), top_db)
+def prepare_clips(spark: SparkSession, data_dir: str, top_db: float = 20, from_second: float = 0) -> DataFrame:
+    """Make model-ready clips: mono, without leading and trailing silence, and exactly one second long.
+
+    ``from_second`` picks a later second of the trimmed sound.
+    """
+    return clips.trimmed_seconds(clips.to_mono(usable(_clips(spark, data_dir))), top_db, from_second)
 
 
 def segment_clips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +89,7 @@ def extend_clips(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     variants = effects.extended(usable(_clips(spark, data_dir), "chords"))
     stored = Warehouse(spark, output_dir).replace("extended_clips", variants, options=SIGNAL_FILE_OPTIONS)
-    return stored.drop("variant_id", "samples")
+    return stored.select("clip_id", "reversed", "factor", "length", "moment")
 
 
 def mix_noise(
@@ -124,7 +129,7 @@ def resume_white_noise(
     for batch in islice(pending, stop_after):
         mixes = bank.mixes(usable(batch), "white_noise", 1, gain)
         warehouse.append("white_noise_mixes", mixes, options=SIGNAL_FILE_OPTIONS)
-    manifest = warehouse.replace("white_noise_manifest", warehouse.read("white_noise_mixes").drop("samples"))
+    manifest = warehouse.replace("white_noise_manifest", warehouse.read("white_noise_mixes").drop("pcm"))
     return manifest.select("clip_id", "noise_id", "gain", "offset", "length", "rms")
 
 
@@ -161,8 +166,9 @@ def build_augmented_corpus(
         lambda: warehouse.write("corpus_class_sizes", sizes),
     )
     for shard in render_shards:
-        audio = corpus.render(kept.where(f"shard = {shard:d}"), sounds, bank)
-        warehouse.append("corpus_audio", audio, batch=shard, options=SIGNAL_FILE_OPTIONS)
+        if not warehouse.has_batch("corpus_audio", shard):
+            audio = corpus.render(kept.where(f"shard = {shard:d}"), sounds, bank)
+            warehouse.append("corpus_audio", audio, batch=shard, options=SIGNAL_FILE_OPTIONS)
     return variants.select("clip_id", "stage", "variant", "chord", "gain", "noise_id", "kept", "file_path")
 
 
@@ -202,6 +208,11 @@ def pooled_clip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectra.pooled_features(_spectral_clips(spark, data_dir))
 
 
+def cepstral_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the mel cepstral coefficients of every frame, for models that follow a clip over time."""
+    return spectra.frame_cepstra(_spectral_clips(spark, data_dir))
+
+
 def band_moments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute and store each mel band's mean and deviation over the corpus, for normalisation."""
     moments = spectra.moments_per_band(_spectral_clips(spark, data_dir))

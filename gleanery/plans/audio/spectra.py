@@ -24,6 +24,9 @@ MASKED_FRAMES, BAND_MASK, FRAME_MASK = 50, 15, 35
 
 SOUND = ["samples", "sample_rate"]
 _FILTERS_BY_RATE: dict[int, np.ndarray] = {}
+# The orthonormal type-II cosine transform, bands by coefficients.
+_COSINES = np.cos(np.pi / BANDS * np.outer(np.arange(BANDS) + 0.5, np.arange(CEPSTRUM)))
+_COSINES /= np.linalg.norm(_COSINES, axis=0)
 
 
 def long_enough(clips: DataFrame) -> DataFrame:
@@ -77,15 +80,25 @@ def mel_frames(clips: DataFrame) -> DataFrame:
     return map_arrays(clips, SOUND, frames, schema, ["clip_id"])
 
 
+def _cepstra(power: np.ndarray) -> np.ndarray:
+    return (_decibels(power) + _levels(power.max())) @ _COSINES
+
+
+def frame_cepstra(clips: DataFrame) -> DataFrame:
+    """Per clip and frame, ``mfcc``: the leading cosine coefficients of its mel levels."""
+
+    def frames(samples: np.ndarray, rate: int) -> Iterator[tuple]:
+        return enumerate(_cepstra(_mel_power(samples, rate)))
+
+    return map_arrays(clips, SOUND, frames, "frame int, mfcc array<double>", ["clip_id"])
+
+
 def pooled_features(clips: DataFrame) -> DataFrame:
     """Per clip, each band's mean, sum and greatest power over time, and the mean cepstral coefficients."""
-    cosines = np.cos(np.pi / BANDS * np.outer(np.arange(BANDS) + 0.5, np.arange(CEPSTRUM)))
-    cosines /= np.linalg.norm(cosines, axis=0)
 
     def pool(samples: np.ndarray, rate: int) -> Iterator[tuple]:
         power = _mel_power(samples, rate)
-        levels = _decibels(power).mean(axis=0) + _levels(power.max())
-        yield len(power), power.mean(axis=0), power.sum(axis=0), power.max(axis=0), levels @ cosines
+        yield len(power), power.mean(axis=0), power.sum(axis=0), power.max(axis=0), _cepstra(power).mean(axis=0)
 
     vectors = [f"{name} array<double>" for name in ("mean_power", "sum_power", "max_power", "mean_mfcc")]
     return map_arrays(clips, SOUND, pool, f"frames int, {', '.join(vectors)}", ["clip_id"])

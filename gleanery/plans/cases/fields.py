@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import fill_template, fold_accents, strip, word_count
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.relational import join_null_safe
+from gleanery.session import materialize
 
 DOCUMENT = ["folder", "file_name"]
 # What a model answers for a field that the page does not mention.
@@ -37,7 +38,7 @@ def dense_pages(pages: DataFrame, carry: Sequence[str] = ("page_text",)) -> Data
     Covers, stamps and blank pages are not worth a model call. ``carry`` names the further columns to
     keep; ``page_text`` is the text without line feeds.
     """
-    counted = (
+    counted = materialize(
         pages.where("text IS NOT NULL")
         .withColumn("page_text", F.replace("text", F.lit("\n")))
         .select(*DOCUMENT, "page", word_count("page_text").alias("words"), *carry)

@@ -49,6 +49,11 @@ def recover_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.recovered_labels(mixed, matching.consistent_entries(_catalog(spark, data_dir)))
 
 
+def repeated_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the recordings that the catalogue holds more than once, and mark those whose chords disagree."""
+    return matching.repeated_entries(_catalog(spark, data_dir))
+
+
 def label_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Code every recording's chord and root tone as dense class indexes, and store the way back."""
     catalog = _catalog(spark, data_dir)
@@ -61,9 +66,14 @@ def class_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.size_profile(_labelled(spark, data_dir), "chord")
 
 
-def balance_classes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Even out class sizes: double random entries of small classes, and drop some of large ones."""
-    return sampling.balance(_labelled(spark, data_dir), "chord", "entry_id", seed)
+def balance_classes(
+    spark: SparkSession, data_dir: str, large_from: float = 0.75, thinning: float = 1.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Even out class sizes: double random entries of small classes, and drop some of large ones.
+
+    A lower ``large_from`` quantile thins more classes, and a higher ``thinning`` thins them harder.
+    """
+    return sampling.balance(_labelled(spark, data_dir), "chord", "entry_id", seed, large_from, thinning)
 
 
 def cap_tone_classes(

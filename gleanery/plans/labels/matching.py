@@ -70,6 +70,16 @@ def recovered_labels(clips: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def repeated_entries(catalog: DataFrame) -> DataFrame:
+    """Every entry of a recording that is listed more than once; ``is_conflict`` if under several chords."""
+    repeats = (
+        catalog.groupBy("audio_id")
+        .agg(F.expr("count(*) AS listings"), F.expr("min(chord) < max(chord) IS TRUE AS is_conflict"))
+        .where("listings > 1")
+    )
+    return join_null_safe(catalog.select("entry_id", "audio_id", "chord"), repeats, ["audio_id"])
+
+
 def chord_dictionary(catalog: DataFrame) -> DataFrame:
     """One row per chord with its dense index, its root tone and that tone's dense index (-1 for none)."""
     chords = dense_codes(catalog, "chord", "chord_idx").withColumn("tone", root_tone("chord"))

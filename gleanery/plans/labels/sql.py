@@ -40,6 +40,11 @@ FROM clips LEFT JOIN ({CONSISTENT_LABELS})
 GROUP BY clip_id, token, chord
 """
 
+REPEATED_RECORDINGS = """
+SELECT entry_id, audio_id, chord, count(*) OVER w AS listings, count(DISTINCT chord) OVER w > 1 AS is_conflict
+FROM chord_catalog WINDOW w AS (PARTITION BY audio_id) QUALIFY listings > 1
+"""
+
 CODED_ENTRIES = """
 SELECT entry_id, chord,
        if(chord IS NULL, 0, dense_rank() OVER (ORDER BY chord NULLS LAST))::INT - 1 AS chord_idx, tone,

@@ -9,9 +9,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,48 +21,50 @@ from gleanery.sources.warehouse import Warehouse
 # A clip counts as this many observed notes, which sets how confident the probabilities are.
 NOTES_PER_CLIP = 15
 SMOOTHING = 0.01
+# The model goes to every task, with one weight per class and semitone.
+MAX_CLASSES = 100_000
 # Sums in training vary in their last bits with the order of rows. Rounding hides that.
 PROBABILITY_PLACES = 10
 
 
 @dataclass(frozen=True)
 class SoundClassifier:
-    """A fitted pipeline: the label dictionary and the model."""
+    """A model and its label dictionary. One that had nothing to learn from has neither, and predicts null."""
 
-    pipeline: PipelineModel
+    labels: list[str]
+    model: NaiveBayesModel | None
 
     @classmethod
     def train(cls, profiles: DataFrame, label: str) -> SoundClassifier:
-        dictionary = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="alphabetAsc")
-        model = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING)
-        return cls(Pipeline(stages=[dictionary, model]).fit(_with_features(profiles)))
+        labels = sorted(row[0] for row in profiles.select(label).distinct().take(MAX_CLASSES + 1))
+        if len(labels) > MAX_CLASSES:
+            raise ValueError(f"{label} has over {MAX_CLASSES} classes, too many for one model")
+        if not labels:
+            return cls(labels, None)
+        dictionary = StringIndexerModel.from_labels(labels, label, "label_index")
+        learner = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING)
+        return cls(labels, learner.fit(dictionary.transform(_with_features(profiles))))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> SoundClassifier:
-        return cls(PipelineModel.load(warehouse.folders(name)[-1]))
+        labels = warehouse.note(name)["labels"]
+        return cls(labels, NaiveBayesModel.load(warehouse.folders(name)[-1]) if labels else None)
 
     def save(self, warehouse: Warehouse, name: str) -> None:
-        warehouse.publish(name, self.pipeline.save, note={"labels": self.labels})
-
-    @property
-    def labels(self) -> list[str]:
-        return list(self.pipeline.stages[0].labelsArray[0])
+        write = self.model.save if self.model else lambda folder: None
+        warehouse.publish(name, write, note={"labels": self.labels})
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Replace ``profile`` by the ``labels``, their ``probabilities`` and the ``predicted`` label."""
-        scored = self.pipeline.stages[-1].transform(_with_features(profiles))
-        scale = 10**PROBABILITY_PLACES
-        return (
-            scored.select(*profiles.drop("profile").columns, vector_to_array("probability").alias("exact"))
-            .withColumns(
-                {
-                    "labels": F.from_json(F.lit(json.dumps(self.labels)), "array<string>"),
-                    "probabilities": F.expr(f"transform(exact, p -> rint(p * {scale}) / {scale})"),
-                }
-            )
-            .withColumn("predicted", F.get("labels", arg_max("probabilities")))
-            .drop("exact")
-        )
+        scored, exact = profiles, F.expr("cast(array() as array<double>)")
+        if self.model:
+            scored, exact = self.model.transform(_with_features(profiles)), vector_to_array("probability")
+        scale = 10.0**PROBABILITY_PLACES
+        return scored.select(
+            *profiles.drop("profile").columns,
+            F.from_json(F.lit(json.dumps(self.labels)), "array<string>").alias("labels"),
+            F.transform(exact, lambda p: F.rint(p * scale) / scale).alias("probabilities"),
+        ).withColumn("predicted", F.get("labels", arg_max("probabilities")))
 
 
 def with_likeliest(scored: DataFrame, k: int, labels: str, percents: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.draws import DEFAULT_SEED
+from gleanery.functions.vectors import top_indexes
 from gleanery.operators.hooks import Model
 from gleanery.operators.sampling import hold_out
 from gleanery.plans.audio import clips
@@ -72,30 +73,31 @@ def train_chord_classifier(
     sounds = clips.usable(read_table(spark, data_dir, "audio_clips", spread=True), "chords")
     # Labels are joined to the small profiles, so that no samples are shuffled.
     profiles = pitch_profiles(sounds, ["clip_id"]).join(labels, "clip_id")
-    scored = with_likeliest(_train(Warehouse(spark, output_dir), profiles, "chord", seed), k, "top_chords", "top_percent")
-    return scored.select("clip_id", "chord", "split", "top_chords", "top_percent")
+    scored = _train(Warehouse(spark, output_dir), profiles, "chord", seed)
+    ranked = with_likeliest(scored, k, "top_chords", "top_percent")
+    return ranked.select("clip_id", "chord", "split", "top_chords", "top_percent")
 
 
 def transcribe_songs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Score songs second by second with the saved tone classifier, and mark where the tone changes.
 
-    The classifier is trained first if ``output_dir`` holds none.
+    The classifier is trained first if ``output_dir`` holds none. With ``rank=2`` the transcription
+    follows each second's second likeliest tone, and so on.
     """
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.exists("tone_classifier"):
         train_tone_classifier(spark, data_dir, warehouse.root, seed=seed)
     songs = clips.to_mono(clips.usable(read_table(spark, data_dir, "audio_clips"), "songs"))
     profiles = pitch_profiles(clips.seconds(songs), ["clip_id", "sec", "file_name"])
-    return SoundClassifier.load(warehouse, "tone_classifier").score(profiles).selectExpr(
-        "clip_id",
-        "sec",
-        "file_name",
-        "predicted AS tone",
-        "100 * array_max(probabilities) AS percent",
-        "predicted IS DISTINCT FROM lag(predicted) OVER (PARTITION BY clip_id ORDER BY sec) AS is_change",
+    scored = SoundClassifier.load(warehouse, "tone_classifier").score(profiles)
+    tones = scored.withColumn("choice", F.get(top_indexes("probabilities", rank), rank - 1)).selectExpr(
+        "clip_id", "sec", "file_name", "labels[choice] AS tone", "100 * probabilities[choice] AS percent"
     )
+    # A song came from a single row, so its seconds fit in one window.
+    before = "lag(tone) OVER (PARTITION BY clip_id ORDER BY sec)"
+    return tones.selectExpr("*", f"sec = 0 OR tone IS DISTINCT FROM {before} AS is_change")
 
 
 def batch_score_vectors(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -31,8 +32,8 @@ def score_vectors(df: DataFrame, vector: str, load_model: Callable[[], Model], b
 def load_sine_model(classes: int = 10) -> Model:
     """A fixed linear model for vectors of any length, to try out scoring without a weights file."""
 
-    def logits(vector: list[float]) -> np.ndarray:
-        weights = np.sin(np.outer(np.arange(1, classes + 1), np.arange(1, len(vector) + 1)))
-        return (weights * vector).sum(axis=1)
+    @functools.lru_cache(maxsize=16)
+    def weights(length: int) -> np.ndarray:
+        return np.sin(np.outer(np.arange(1, classes + 1), np.arange(1, length + 1)))
 
-    return lambda vectors: [logits(vector) for vector in vectors]
+    return lambda vectors: [(weights(len(vector)) * vector).sum(axis=1) for vector in vectors]

@@ -63,6 +63,12 @@ def event_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.learn_event_weights(_series(spark, data_dir), KEYS)
 
 
+def learned_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every day by its shopping events, with the weights learned for its own department."""
+    daily = _series(spark, data_dir)
+    return calendar.score_events(daily, calendar.learn_event_weights(daily, KEYS), KEYS)
+
+
 def sales_feature_matrix(spark: SparkSession, data_dir: str, spec: HistorySpec = HistorySpec()) -> DataFrame:
     """Compute the lag, rolling and smoothed history features and the log target of every day."""
     features = history_features(_series(spark, data_dir), KEYS, spec)

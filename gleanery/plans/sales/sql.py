@@ -75,6 +75,7 @@ def _with_events(days: str) -> str:
           FROM ({days}))"""
 
 
+_EVENTS = ["christmas", "childrens_day", "black_friday", "carnival", "easter"]
 _SALES_DAYS = """SELECT DISTINCT department_id, order_date AS day FROM department_sales
                  WHERE department_id IS NOT NULL AND order_date IS NOT NULL"""
 
@@ -98,16 +99,18 @@ SELECT * EXCLUDE (least), CASE WHEN least > 0 THEN round_even(mean_sales / least
 FROM (
     SELECT department_id, if(a = 0, '', 'pre_') || event AS flag, count(*) AS days,
            avg(c) / 100 AS mean_sales, min(avg(c) / 100) OVER (PARTITION BY department_id) AS least
-    FROM (SELECT *, unnest(ahead) AS a,
-                 unnest(['christmas', 'childrens_day', 'black_friday', 'carnival', 'easter']) AS event
-          FROM ({_with_events(DAILY_SALES)}))
+    FROM (SELECT *, unnest(ahead) AS a, unnest({_EVENTS}) AS event FROM ({_with_events(DAILY_SALES)}))
     WHERE a BETWEEN 0 AND 5 GROUP BY department_id, flag
 )
 """
 
-
-def _earlier(name: str, days: int) -> str:
-    return f"JOIN series {name} ON {name}.department_id = t.department_id AND {name}.day = t.day - {days}"
+LEARNED_EVENT_SCORES = f"""
+SELECT department_id, day, coalesce(sum(weight), 0)::BIGINT AS event_score
+FROM (SELECT department_id, day, CASE WHEN a = 0 THEN event WHEN a BETWEEN 1 AND 5 THEN 'pre_' || event END AS flag
+      FROM (SELECT *, unnest(ahead) AS a, unnest({_EVENTS}) AS event FROM ({_with_events(DAILY_SALES)})))
+LEFT JOIN ({EVENT_WEIGHTS}) USING (department_id, flag)
+GROUP BY department_id, day
+"""
 
 
 def _relative_error(forecast: str, actual: str) -> str:
@@ -119,18 +122,19 @@ WITH series AS ({DAILY_SALES}), years AS (
     SELECT t.department_id, year(t.day)::INT AS year, count(*) AS days, avg(abs(t.x - f.x)) AS mae,
            avg((t.x - f.x) ** 2) AS mse, sqrt(mse) AS rmse, avg(abs((t.x - f.x) / nullif(t.x, 0))) AS mape,
            {_relative_error("sum(f.c)", "sum(t.c)")} AS total_error
-    FROM series t {_earlier("f", 364)} GROUP BY 1, 2
+    FROM series t JOIN series f ON f.department_id = t.department_id AND f.day = t.day - 364 GROUP BY 1, 2
 )
 SELECT y.*, abs(y.mse - p.mse) / nullif(p.mse, 0) AS mse_gap
 FROM years y LEFT JOIN years p ON p.department_id = y.department_id AND p.year = y.year - 1
 """
 
 MONTHLY_ERRORS = f"""
-WITH series AS ({DAILY_SALES}), sums AS (
-    SELECT t.department_id, date_trunc('month', t.day)::DATE AS month,
-           sum(t.c) AS a, sum(f.c) AS b, sum(s.c - sf.c) AS r
-    FROM series t {_earlier("f", 364)} {_earlier("s", 30)} {_earlier("sf", 394)}
-    WHERE t.day >= DATE '2023-01-01' GROUP BY 1, 2
+WITH days AS (
+    SELECT *, lag(c, 364) OVER w AS base, lag(c, 30) OVER w - lag(c, 394) OVER w AS miss
+    FROM ({DAILY_SALES}) WINDOW w AS (PARTITION BY department_id ORDER BY day)
+), sums AS (
+    SELECT department_id, date_trunc('month', day)::DATE AS month, sum(c) AS a, sum(base) AS b, sum(miss) AS r
+    FROM days WHERE day >= DATE '2023-01-01' AND miss IS NOT NULL GROUP BY 1, 2
 ), months AS (
     SELECT department_id, month, a / 100 AS actual, b / 100 AS base, r / 100 AS residual,
            (b + r) / 100 AS total, {_relative_error("b", "a")} AS base_error,

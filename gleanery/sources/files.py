@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 from collections.abc import Iterator
 
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery.functions.text import base_name, without_extension
+from gleanery.operators.array_rows import map_arrays
 
 
 def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
@@ -21,6 +23,21 @@ def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
     return files.select("path", stem, files["length"].alias("bytes"), "content")
 
 
+def scan_archives(spark: SparkSession, root: str, extension: str) -> DataFrame:
+    """The same columns for the members with that extension of all ZIP archives under ``root``."""
+
+    def unpack(path: str, content: bytes) -> Iterator[tuple]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for member in archive.infolist():
+                if member.filename.endswith(f".{extension}"):
+                    yield f"{path}/{member.filename}", member.file_size, archive.read(member)
+
+    archives = scan_files(spark, root, "zip").withColumnRenamed("path", "archive")
+    schema = "path string, bytes bigint, content binary"
+    members = map_arrays(archives, ["archive", "content"], unpack, schema, ["archive"])
+    return members.select("path", without_extension(base_name("path")).alias("stem"), "bytes", "content")
+
+
 def read_zipped_csv(spark: SparkSession, root: str, schema: str, sep: str = ",") -> DataFrame:
     """The rows of all CSV members of the ZIP archives under ``root``, with their ``archive``'s stem.
 

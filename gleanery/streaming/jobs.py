@@ -74,4 +74,4 @@ def follow_tone_changes(
     A recording's seconds may come in any order within a batch, but not after later ones of an earlier batch.
     """
     scores = arriving_files(spark, arrivals_dir, SCHEMAS["segment_scores"], batch_bytes)
-    return append_stream(sound.tone_change_events(scores), Warehouse(spark, output_dir), "tone_changes")
+    return sound.record_tone_changes(scores, Warehouse(spark, output_dir), "tone_changes")

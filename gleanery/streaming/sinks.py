@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +30,14 @@ def drain(
 
 
 def append_stream(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Append what has arrived to a table, and return the table. A batch that comes again is skipped."""
+    """Append a stateless stream to a table, and return the table. A batch that comes again is skipped."""
+    drain(stream, warehouse, name, "append", partial(warehouse.append, name))
+    return read_or_empty(warehouse, name, stream)
 
-    def append(batch: DataFrame, number: int) -> None:
-        if warehouse.has_batch(name, number):
-            _advance_state(batch)
-        else:
-            warehouse.append(name, batch, number)
 
-    drain(stream, warehouse, name, "append", append)
-    return warehouse.read(name) if warehouse.exists(name) else _empty(warehouse, stream)
+def read_or_empty(warehouse: Warehouse, name: str, like: DataFrame) -> DataFrame:
+    """The table, or no rows in the columns of ``like`` if nothing has arrived yet."""
+    return warehouse.read(name) if warehouse.exists(name) else _empty(warehouse, like)
 
 
 class KeyedTable:

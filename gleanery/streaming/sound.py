@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gleanery.functions.dates import hour_start
+from gleanery.operators.relational import join_null_safe, keep_last
+from gleanery.operators.runs import label_runs
 from gleanery.plans.scores.predictions import SEGMENT, with_loss, with_prediction
+from gleanery.session import materialize
+from gleanery.sources.warehouse import Warehouse
+from gleanery.streaming.sinks import KeyedTable, drain, read_or_empty
 
 PACKET_SCHEMA = "clip_id bigint, sample_rate int, start bigint, samples array<float>"
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROS = f"timestampdiff(MICROSECOND, {_EPOCH}, played_at)"
-
 
 def second_levels(packets: DataFrame) -> DataFrame:
     """Per clip and second, the samples that have arrived, their peak and their root mean square.
@@ -49,7 +47,7 @@ def hourly_quality(scores: DataFrame, max_lateness: str | None = None) -> DataFr
     """
     judged = with_loss(scores).selectExpr(*SEGMENT, "played_at", "int(actual = predicted) AS hit", "loss")
     if max_lateness:
-        timed = judged.selectExpr("*", f"timestamp_micros({_MICROS}) AS event_time")
+        timed = judged.selectExpr("*", "timestamp(played_at) AS event_time")
         once = timed.withWatermark("event_time", max_lateness).dropDuplicatesWithinWatermark(SEGMENT)
     else:
         once = judged.dropDuplicates(SEGMENT)
@@ -58,31 +56,27 @@ def hourly_quality(scores: DataFrame, max_lateness: str | None = None) -> DataFr
     )
 
 
-def tone_change_events(scores: DataFrame) -> DataFrame:
-    """A row whenever a recording's predicted tone differs from its ``previous`` one.
+def record_tone_changes(scores: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Append a row to a table whenever a recording's predicted tone differs from its ``previous`` one.
 
-    The state is each recording's last second and tone; rows at or before that second are repeats. A
-    group is only the seconds that one recording adds in one micro-batch.
+    Between batches, each recording's last second and tone are kept in a second table. A per-key state
+    function would need all of a recording's new seconds in one task; ``label_runs`` does not.
     """
-
-    def changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_sec, last_tone = state.get if state.exists else (float("-inf"), None)
-        rows = pd.concat(chunks).sort_values("sec")
-        rows = rows[rows["sec"].to_numpy() > last_sec]
-        if len(rows):
-            tones = rows["predicted"].to_numpy()
-            previous = [last_tone, *tones[:-1]]
-            state.update((int(rows["sec"].iat[-1]), tones[-1]))
-            yield rows.assign(previous=previous)[tones != previous]
-
-    # Time travels as a number: pandas holds only a part of the range of Spark's timestamps.
-    seconds = with_prediction(scores).selectExpr(*SEGMENT, f"{_MICROS} AS micros", "predicted")
-    events = seconds.groupBy("recording_id").applyInPandasWithState(
-        changes,
-        "recording_id bigint, sec int, micros bigint, predicted string, previous string",
-        "sec int, predicted string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    played_at = f"timestampadd(MICROSECOND, micros, {_EPOCH}) AS played_at"
-    return events.selectExpr(*SEGMENT, played_at, "predicted", "previous")
+    seconds = with_prediction(scores).select(*SEGMENT, "played_at", "predicted")
+    last_heard = KeyedTable(warehouse, f"{name}_last_heard", ["recording_id"])
+
+    def handle(batch: DataFrame, number: int) -> None:
+        fresh = heard = batch.distinct()
+        if warehouse.exists(last_heard.name):
+            earlier = materialize(last_heard.current(among=batch))
+            limits = earlier.selectExpr("recording_id", "sec AS heard_until")
+            fresh = join_null_safe(fresh, limits, ["recording_id"], "left")
+            fresh = fresh.where("sec <= heard_until IS NOT TRUE").drop("heard_until")
+            heard = fresh.unionByName(earlier)
+        runs = label_runs(heard, ["recording_id"], "sec", "predicted").select(*SEGMENT, "previous")
+        # In this order, a batch that comes again still finds the seconds that it started from.
+        warehouse.append(name, fresh.join(runs, SEGMENT), number)
+        last_heard.upsert(keep_last(fresh, ["recording_id"], ["sec"]), number)
+
+    drain(seconds, warehouse, name, "append", handle)
+    return read_or_empty(warehouse, name, seconds.withColumn("previous", F.col("predicted")))

@@ -34,9 +34,8 @@ def test_array_results_keep_their_rows_and_shapes(spark):
     rows = frame(spark, [("a", [1.0, 2.0], 2), ("b", [3.0], 0)], "id string, v array<float>, n int")
     schema = "i int, head array<float>, square array<array<double>>, nothing double"
     square = [[1.0, 2.0], [2.0, 4.0]]
-    assert_rows(
-        map_arrays(rows, ["v", "n"], compute, schema, ["id"]), [("a", 0, [], square, None), ("a", 1, [1.0], square, None)]
-    )
+    results = map_arrays(rows, ["v", "n"], compute, schema, ["id"])
+    assert_rows(results, [("a", 0, [], square, None), ("a", 1, [1.0], square, None)])
 
 
 def test_large_results_are_handed_back_in_pieces(spark):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from gleanery.plans.audio import corpus, jobs
+from gleanery.plans.audio.clips import unpack_pcm
 from gleanery.plans.labels.sql import CLIP_LABELS
 from gleanery.sources.warehouse import Warehouse
 from tests.sounds import clip, odd_clips, tone, usable_clips
@@ -56,6 +57,12 @@ def test_prepared_clips(spark, folder):
     assert_rows(jobs.prepare_clips(spark, folder), expected, 1e-7)
 
 
+def test_a_later_second_can_be_prepared(spark, odd_dir):
+    prepared = keyed(jobs.prepare_clips(spark, odd_dir, from_second=2.5), "clip_id")
+    assert np.allclose(prepared[2]["samples"], padded(usable_clips(odd_dir)[2]["mono"][10_000:], 4000))
+    assert not any(prepared[1]["samples"])
+
+
 def test_segments(spark, folder):
     expected = []
     for clip_id, row in usable_clips(folder).items():
@@ -98,10 +105,12 @@ def test_extensions(spark, folder, out):
         forward = y if "strum" in row["file_name"].lower() else sum(pieces, [])
         for (is_reversed, once), factor in product([(False, forward), (True, sum(pieces[::-1], [])[:-1])], (2, 3)):
             moment = math.fsum(i * value for i, value in enumerate(once * factor, 1))
-            expected.append((clip_id, is_reversed, factor, factor * len(once), moment, once * factor))
-    assert_rows(jobs.extend_clips(spark, folder, out), [row[:-1] for row in expected], 1e-6)
-    stored = Warehouse(spark, out).read("extended_clips")
-    assert_rows(stored.drop("variant_id"), expected, 1e-6)
+            described = clip_id, is_reversed, factor, factor * len(once), moment
+            expected.append((*described, row["sample_rate"], once * factor))
+    assert_rows(jobs.extend_clips(spark, folder, out), [row[:-2] for row in expected], 1e-6)
+    stored = unpack_pcm(Warehouse(spark, out).read("extended_clips"))
+    columns = ["clip_id", "reversed", "factor", "length", "moment", "sample_rate", "samples"]
+    assert_rows(stored.select(columns), expected, 1e-6)
     assert len(keyed(stored.select("variant_id"), "variant_id")) == len(expected)
 
 
@@ -116,7 +125,7 @@ def assert_mixed(row, clips, bank):
 
 def test_noise_mixes(spark, odd_dir, out):
     described = jobs.mix_noise(spark, odd_dir, out)
-    clips, mixes = usable_clips(odd_dir), keyed(Warehouse(spark, out).read("noise_mixes"), "variant_id")
+    clips, mixes = usable_clips(odd_dir), keyed(unpack_pcm(Warehouse(spark, out).read("noise_mixes")), "variant_id")
     assert len(mixes) == described.count() == 5 * 5 * 5
     for row in mixes.values():
         assert_mixed(row, clips, "world_sounds")
@@ -135,7 +144,7 @@ def test_white_noise_survives_a_stop(spark, data_dir, out):
     assert 0 < partial < resumed.count() == len(usable_clips(data_dir, "chords", "mixed"))
     assert_same(resumed, jobs.resume_white_noise(spark, data_dir, batches=1))
     clips = usable_clips(data_dir)
-    for row in keyed(Warehouse(spark, out).read("white_noise_mixes"), "clip_id").values():
+    for row in keyed(unpack_pcm(Warehouse(spark, out).read("white_noise_mixes")), "clip_id").values():
         assert_mixed(row, clips, "white_noise")
     assert {row["gain"] for row in records(resumed)} == {0.05, 0.1, 0.2, 0.5, 1}
 
@@ -149,13 +158,14 @@ def test_the_corpus_has_every_variant_and_renders_each_shard_once(spark, small_d
     stages = {"original": [None], "augmented": [None], "extended": [None] * 4}
     banks = {row["folder"] for row in clips.values()}
     stages |= {bank: gains * repeats for bank, (repeats, gains) in corpus.NOISE_STAGES.items() if bank in banks}
-    assert Counter((v["clip_id"], v["chord"], v["stage"], v["variant"], v["gain"]) for v in variants.values()) == Counter(
-        (*source, stage, *variant) for source in sources for stage, gains in stages.items() for variant in enumerate(gains)
-    )
+    per_source = [(stage, *variant) for stage, gains in stages.items() for variant in enumerate(gains)]
+    listed = [(v["clip_id"], v["chord"], v["stage"], v["variant"], v["gain"]) for v in variants.values()]
+    assert Counter(listed) == Counter(source + variant for source, variant in product(sources, per_source))
 
     jobs.build_augmented_corpus(spark, small_dir, out, range(math.ceil(len(sources) / 8)), clips_per_shard=8)
     warehouse = Warehouse(spark, out)
-    kept, audio = keyed(warehouse.read("corpus_manifest"), "file_path"), keyed(warehouse.read("corpus_audio"), "file_path")
+    kept = keyed(warehouse.read("corpus_manifest"), "file_path")
+    audio = keyed(unpack_pcm(warehouse.read("corpus_audio")), "file_path")
     assert audio.keys() == kept.keys() == {path for path, variant in variants.items() if variant["kept"]}
     for path, variant in kept.items():
         samples = np.array(audio[path]["samples"])
@@ -186,17 +196,23 @@ def test_a_rerun_adds_only_new_spectrograms(spark, odd_dir, tmp_path, out):
     jobs.mel_spectrograms(spark, write_table(tmp_path / "earlier", "audio_clips", odd_clips()[:2]), out)
     assert_same(jobs.mel_spectrograms(spark, odd_dir, out), jobs.mel_spectrograms(spark, odd_dir))
     reasons = ["undecoded", "empty", "bad_samples", "bad_samples", "bad_rate", "bad_rate", "undecoded"]
-    assert_rows(Warehouse(spark, out).read("unusable_clips").select("clip_id", "reason"), zip([*range(7, 13), 22], reasons))
+    set_aside = Warehouse(spark, out).read("unusable_clips")
+    assert_rows(set_aside.select("clip_id", "reason"), zip([*range(7, 13), 22], reasons))
 
 
-def test_pooled_features(spark, folder):
-    cosines = [[math.cos(math.pi * k * (2 * band + 1) / 256) * math.sqrt((2 if k else 1) / 128) for k in range(40)] for band in range(128)]
-    expected = []
+def test_cepstra_and_pooled_features(spark, folder):
+    cosines = [
+        [math.cos(math.pi * k * (2 * band + 1) / 256) * math.sqrt((2 if k else 1) / 128) for k in range(40)]
+        for band in range(128)
+    ]
+    per_clip, per_frame = [], []
     for clip_id, power, decibels, _ in spectrograms(folder):
         cepstra = (decibels + 10 * math.log10(max(power.max(), 1e-10))) @ cosines
         pooled = power.mean(axis=0), power.sum(axis=0), power.max(axis=0), cepstra.mean(axis=0)
-        expected.append((clip_id, len(power), *map(list, pooled)))
-    assert_rows(jobs.pooled_clip_features(spark, folder), expected, 1e-7)
+        per_clip.append((clip_id, len(power), *map(list, pooled)))
+        per_frame += [(clip_id, frame, list(cepstrum)) for frame, cepstrum in enumerate(cepstra)]
+    assert_rows(jobs.pooled_clip_features(spark, folder), per_clip, 1e-7)
+    assert_rows(jobs.cepstral_frames(spark, folder), per_frame, 1e-7)
 
 
 def test_moments_and_standardisation(spark, folder, out):
@@ -204,11 +220,10 @@ def test_moments_and_standardisation(spark, folder, out):
     mean = np.mean([power.mean(axis=0) for _, power, _, _ in clips], axis=0)
     deviation = np.sqrt(np.mean([(power**2).mean(axis=0) for _, power, _, _ in clips], axis=0) - mean**2)
     assert_rows(jobs.band_moments(spark, folder, out), [(b, len(clips), mean[b], deviation[b]) for b in range(128)])
-    expected = [
-        (clip_id, frame, list((power[frame] - mean) / deviation), list((level - decibels.min()) / (np.ptp(decibels) or 1)))
-        for clip_id, power, decibels, _ in clips
-        for frame, level in enumerate(decibels)
-    ]
+    expected = []
+    for clip_id, power, decibels, _ in clips:
+        z_scores, min_max = (power - mean) / deviation, (decibels - decibels.min()) / (np.ptp(decibels) or 1)
+        expected += [(clip_id, frame, list(z_scores[frame]), list(min_max[frame])) for frame in range(len(power))]
     assert_rows(jobs.standardize_features(spark, folder, out), expected, 1e-7)
 
 
@@ -222,7 +237,8 @@ def test_masks(spark, folder):
         assert 0 <= bands.start <= bands.stop <= 128 and 0 <= frames.start <= frames.stop <= 50
         for frame, band in product(range(min(50, len(power))), range(128)):
             if frame not in frames and band not in bands:
-                expected[49 - frame if row["flip_time"] else frame, 127 - band if row["flip_bands"] else band] = power[frame, band]
+                place = 49 - frame if row["flip_time"] else frame, 127 - band if row["flip_bands"] else band
+                expected[place] = power[frame, band]
         assert np.allclose(row["matrix"], expected, rtol=1e-6)
     assert not masked
 
@@ -241,13 +257,15 @@ def test_dominant_regions(spark, folder):
                 loud -= touching
         if regions:
             bands, frames = zip(*max(regions, key=len))
-            expected.append((clip_id, threshold, len(regions), len(bands), min(bands), max(bands), min(frames), max(frames)))
+            box = min(bands), max(bands), min(frames), max(frames)
+            expected.append((clip_id, threshold, len(regions), len(bands), *box))
     assert_rows(jobs.dominant_region(spark, folder), expected, 1e-7)
 
 
 def test_harmonic_features_of_a_pure_tone_and_of_noise(spark, tmp_path):
     noise = np.random.default_rng(0).uniform(-1, 1, 8000)
-    folder = write_table(tmp_path, "audio_clips", [clip(1, tone(440, 8000, 4000), rate=4000), clip(2, noise, rate=4000)])
+    clips = [clip(1, tone(440, 8000, 4000), rate=4000), clip(2, noise, rate=4000)]
+    folder = write_table(tmp_path, "audio_clips", clips)
     features = keyed(jobs.harmonic_feature_table(spark, folder), "clip_id")
     assert features[1]["frames"] == 9
     assert features[1]["chroma"][4] == pytest.approx([0] * 9 + [1, 0, 0], abs=1e-6)
@@ -272,7 +290,11 @@ def test_files_that_fail_to_decode_are_set_aside(spark, tmp_path, out):
         return [float(word) for word in content.split()]
 
     described = jobs.decode_media_files(spark, str(tmp_path), out, decoder=decoder, extension="txt")
-    expected = [("a", "a.png", 13, True, 3, 0.75), ("b", "b.png", 3, True, 1, None), ("c", "c.png", 7, False, None, None)]
+    expected = [
+        ("a", "a.png", 13, True, 3, 0.75),
+        ("b", "b.png", 3, True, 1, None),
+        ("c", "c.png", 7, False, None, None),
+    ]
     assert_rows(described, expected)
     (error,) = records(Warehouse(spark, out).read("decode_errors"))
     assert error["path"].endswith("c.txt") and "garbled" in error["error"]

@@ -76,7 +76,8 @@ def odd_dir(spark, small_dir, tmp_path_factory):
         {"sheet_row": 4, "folder": "c", "in_ded_texto": "X"},
         {"sheet_row": 5},
     ]
-    return write_table(folder, "case_params", sheet, spark.read.parquet(f"{small_dir}/case_params.parquet").schema.toDDL())
+    columns = spark.read.parquet(f"{small_dir}/case_params.parquet").schema.toDDL()
+    return write_table(folder, "case_params", sheet, columns)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])

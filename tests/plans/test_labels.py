@@ -12,6 +12,7 @@ STATED = [
     (jobs.label_clips, sql.CLIP_LABELS),
     (jobs.consistent_labels, sql.CONSISTENT_LABELS),
     (jobs.recover_labels, sql.RECOVERED_LABELS),
+    (jobs.repeated_recordings, sql.REPEATED_RECORDINGS),
     (jobs.label_dictionary, sql.CODED_ENTRIES),
     (jobs.class_size_profile, sql.CLASS_SIZE_PROFILE),
 ]

@@ -50,6 +50,8 @@ def test_songs_are_transcribed_by_the_saved_model(spark, tmp_path, out):
     expected = [(9, 0, "A", True), (9, 1, "A", False), (9, 2, "E", True), (9, 3, "A", True), (10, 0, "A", True)]
     assert_rows(seconds.select("clip_id", "sec", "tone", "is_change"), expected)
     assert all(50 <= row["percent"] <= 100 for row in records(seconds))
+    second_choices = jobs.transcribe_songs(spark, songs, out, rank=2).where("clip_id = 9")
+    assert_rows(second_choices.select("sec", "tone"), enumerate("EEAE"))
 
 
 def test_vectors_are_scored_and_bad_ones_get_nulls(spark, small_dir, tmp_path):

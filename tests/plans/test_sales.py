@@ -27,6 +27,7 @@ STATED = [
     (jobs.daily_sales_series, sql.PREPARED_SERIES),
     (jobs.calendar_features, sql.CALENDAR_FEATURES),
     (jobs.event_weights, sql.EVENT_WEIGHTS),
+    (jobs.learned_event_scores, sql.LEARNED_EVENT_SCORES),
     (jobs.sales_outliers, sql.SALES_OUTLIERS),
     (jobs.forecast_error_metrics, sql.YEARLY_ERRORS),
     (jobs.monthly_error_report, sql.MONTHLY_ERRORS),
@@ -84,7 +85,8 @@ def test_black_friday_is_the_fourth_friday(spark, odd_dir):
 def test_an_odd_period_recovers_a_planted_season(spark, tmp_path):
     season = [3.0, -1.0, -2.0]
     amounts = [day + season[day % 3] for day in range(12)]
-    parts = jobs.seasonal_components(spark, write_table(tmp_path, "department_sales", sales(1, date(2020, 1, 1), amounts)), 3)
+    folder = write_table(tmp_path, "department_sales", sales(1, date(2020, 1, 1), amounts))
+    parts = jobs.seasonal_components(spark, folder, period=3)
     expected = [(float(day) if 0 < day < 11 else None, season[day % 3]) for day in range(12)]
     assert_rows(parts.select("trend", "seasonal"), expected)
 
@@ -126,7 +128,8 @@ def test_random_splits_have_exact_sizes_and_ignore_the_date(spark, folder):
     for department, n in Counter(row["department_id"] for row in rows).items():
         assert counts[department, "test"] == math.ceil(n / 5)
         assert counts[department, "validation"] == math.ceil((n - math.ceil(n / 5)) / 4)
-    assert abs(np.corrcoef([(row["day"].toordinal(), row["random_split"] == "test") for row in rows], rowvar=False)[0, 1]) < 0.06
+    days, is_test = zip(*[(row["day"].toordinal(), row["random_split"] == "test") for row in rows])
+    assert abs(np.corrcoef(days, is_test)[0, 1]) < 0.06
     assert all(row["time_split"] == ["train", "test", "later"][np.sign(row["day"].year - 2022) + 1] for row in rows)
 
 

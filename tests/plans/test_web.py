@@ -118,7 +118,8 @@ def test_sample_listings(spark, data_dir):
                 if home is card:
                     features = {icons.get(first(f, "use", "xlink:href")): text(f) for f in select(home, ".feature")[:4]}
                 price = first(home, ".price")
-                shown = first(home, "img", "src"), first(home, ".title"), price and re.sub("[€\xa0.]", "", price).strip()
+                price = price and re.sub("[€\xa0.]", "", price).strip()
+                shown = first(home, "img", "src"), first(home, ".title"), price
                 expected.add((*ad, *shown, *map(features.get, icons.values()), number, *place))
     assert_rows(jobs.load_property_listings(spark, data_dir).drop("datetime_update"), expected)
 
@@ -188,12 +189,15 @@ def test_list_links_take_other_selectors(spark, tmp_path):
     html = "<dl><dt><b>x</b><img src=../i.png><dt>y</dl>"
     folder = write_table(tmp_path, "pages", [(1, "https://Host.example/a/b/", html), (2, None, html), (3, "u", None)])
     links = jobs.extract_list_links(spark, folder, "dt", First("b"), First("img", "src")).where("position = 1")
-    assert_rows(links, [(1, 1, "x", "../i.png", "https://Host.example/a/i.png", "host.example"), (2, 1, "x", "../i.png", None, None)])
+    resolved = "https://Host.example/a/i.png", "host.example"
+    assert_rows(links, [(1, 1, "x", "../i.png", *resolved), (2, 1, "x", "../i.png", None, None)])
 
 
 def test_snapshots_accumulate_and_odd_cards_are_set_aside(spark, tmp_path, out):
-    features = "".join(f"<i class=feature><use xlink:href='#{icon}'></use>{n}</i>" for n, icon in enumerate(["size", "size", "lift", "bath", "stairs"]))
-    html = f"<article><p class=card id=7><b class=price>€&nbsp;1.500 </b>{features}</article><article><p class=card id=ad>"
+    icons = enumerate(["size", "size", "lift", "bath", "stairs"])
+    features = "".join(f"<i class=feature><use xlink:href='#{icon}'></use>{n}</i>" for n, icon in icons)
+    html = f"<article><p class=card id=7><b class=price>€&nbsp;1.500 </b>{features}</article>"
+    html += "<article><p class=card id=ad>"
     place = {"deal": "rent", "neighborhood": "North", "drill_down": "Ca' N/1"}
     pages = [page(number, "property", html, "https://homes.example/?x=1&pag=3", context=place) for number in (1, 2)]
     folder, selectors = write_table(tmp_path, "web_pages", pages), ListingSelectors(card="article")
@@ -207,7 +211,8 @@ def test_snapshots_accumulate_and_odd_cards_are_set_aside(spark, tmp_path, out):
 
 
 def test_microzones_come_from_the_last_breadcrumb_only(spark, tmp_path):
-    html = "<ul class=crumbs><li><a class=zone>City</a><li><a class=zone href=/pt/vendita-case/x> X</a><a class=zone>Y</a></ul>"
+    html = """<ul class=crumbs><li><a class=zone>City</a>
+        <li><a class=zone href=/pt/vendita-case/x> X</a><a class=zone>Y</a></ul>"""
     pages = [page(1, "property", html), page(2, "property", html), page(3, "property", html + "<ul class=crumbs><li>")]
     zones = jobs.microzone_links(spark, write_table(tmp_path, "web_pages", pages))
     assert_rows(zones, [(None, "X", "/pt/vendita-case/x", "/affitto-case/x"), (None, "Y", None, None)])
@@ -262,7 +267,11 @@ def test_frontier(spark, tmp_path):
     ]
     assert_rows(
         jobs.page_frontier(spark, write_table(tmp_path, "web_pages", pages)),
-        [("property", "u?pag=2", 2, True), ("property", "u?pag=3", 1, False), ("offers", "https://site.example/c?page=2", 1, False)],
+        [
+            ("property", "u?pag=2", 2, True),
+            ("property", "u?pag=3", 1, False),
+            ("offers", "https://site.example/c?page=2", 1, False),
+        ],
     )
 
 

@@ -19,7 +19,7 @@ def tone(hertz, length, rate=2000):
 def odd_clips():
     noise = np.random.default_rng(0).uniform(-1, 1, 12_000)
     return [
-        clip(1, np.concatenate([np.zeros(900), tone(440, 700), np.zeros(1500)]), onsets=[900, 900, 1300, 0, 9999, None]),
+        clip(1, np.pad(tone(440, 700), (900, 1500)), onsets=[900, 900, 1300, 0, 9999, None]),
         clip(2, noise, rate=4000, samples_right=(-noise / 2).tolist(), onsets=[12_000, 3000], name="a STRUM.mp3"),
         clip(3, np.zeros(2000), samples_right=[1.0]),
         clip(4, [-0.25], onsets=[1], samples_right=[math.nan]),
@@ -48,5 +48,6 @@ def usable_clips(folder, *folders):
     for row in table_rows(folder, "audio_clips"):
         if (row["sample_rate"] or 0) > 0 and finite(row["samples"]) and (not folders or row["folder"] in folders):
             y, right = np.array(row["samples"]), row["samples_right"]
-            clips[row["clip_id"]] = row | {"y": y, "mono": (y + right) / 2 if finite(right) and len(right) == len(y) else y}
+            mono = (y + right) / 2 if finite(right) and len(right) == len(y) else y
+            clips[row["clip_id"]] = row | {"y": y, "mono": mono}
     return clips

@@ -1,6 +1,6 @@
 import zipfile
 
-from gleanery.sources.files import read_zipped_csv, scan_files
+from gleanery.sources.files import read_zipped_csv, scan_archives, scan_files
 from gleanery.sources.tables import read_table
 from tests.support import assert_rows, physical_plan
 
@@ -12,6 +12,13 @@ def test_files_are_found_at_any_depth_by_exact_extension(spark, tmp_path):
     assert_rows(scan_files(spark, str(tmp_path), "mp3").select("stem", "bytes"), [("top", 3), ("vol. 1 50%+é", 3)])
 
 
+def test_archives_give_one_row_per_matching_member(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "sounds.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, content in {"a.mp3": b"abc", "deep/b.mp3": b"", "c.txt": b"x"}.items():
+            archive.writestr(name, content)
+    assert_rows(scan_archives(spark, str(tmp_path), "mp3").drop("path"), [("a", 3, b"abc"), ("b", 0, b"")])
+
+
 def test_archive_members_align_by_name(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "shard_1.zip", "w") as archive:
         archive.writestr("a.csv", ',id,name\n0,1,"x,""y""\n\\z"\n1,2,NA\n2,3,\n')

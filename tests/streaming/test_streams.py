@@ -62,7 +62,8 @@ def test_auction_lots(spark, feed, small_dir):
 
 def test_latest_listings(feed, data_dir):
     pieces = random_thirds(table_rows(data_dir, "listing_snapshots") * 2)
-    assert_matches_sql(feed(jobs.track_latest_listings, SCHEMAS["listing_snapshots"], pieces), data_dir, sql.LATEST_LISTINGS)
+    ads = feed(jobs.track_latest_listings, SCHEMAS["listing_snapshots"], pieces)
+    assert_matches_sql(ads, data_dir, sql.LATEST_LISTINGS)
 
 
 def test_signal_windows(feed, tmp_path):
@@ -86,7 +87,8 @@ def test_tone_changes(feed, data_dir):
     rows = sum(random_thirds(table_rows(data_dir, "segment_scores") * 2), [])
     overlapping = [(0, 5), (3, 20), (20, math.inf)]
     pieces = [[row for row in rows if low <= row["sec"] < high] for low, high in overlapping]
-    assert_matches_sql(feed(jobs.follow_tone_changes, SCHEMAS["segment_scores"], pieces), data_dir, sql.TONE_CHANGE_EVENTS)
+    changes = feed(jobs.follow_tone_changes, SCHEMAS["segment_scores"], pieces)
+    assert_matches_sql(changes, data_dir, sql.TONE_CHANGE_EVENTS)
 
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, small_dir, tmp_path, out):
