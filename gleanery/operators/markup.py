@@ -18,8 +18,8 @@ def _tags(names: str) -> frozenset[str]:
 
 # Element categories of the HTML standard.
 _VOID = _tags("area base br col embed hr img input link meta param source track wbr")
-_ESCAPABLE_TEXT = _tags("textarea title")
-_RAW_TEXT = _ESCAPABLE_TEXT | _tags("iframe noembed noframes script style template xmp")
+_SHOWN_RAW_TEXT = _tags("textarea title")
+_RAW_TEXT = _SHOWN_RAW_TEXT | _tags("iframe noembed noframes script style template xmp")
 _FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
 _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 _BLOCKS = _HEADINGS | _tags(
@@ -50,6 +50,7 @@ _END_SCOPE = {
     "li": _SCOPE | {"ol", "ul"},
 }
 
+# A start or end tag with its attributes, a comment, or a declaration; each may be cut off by the page's end.
 _TOKEN = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+) )*+) (>?)
            | !--(?: -?> | .*?(?:--!?>|\Z) )
@@ -58,6 +59,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#[xX]?[0-9A-Fa-f]+;?|&([A-Za-z0-9]++(?:;|(?!=)))")
+# Python refuses to convert very long numbers. Like "&#0", they stand for the replacement character.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,}")
 
 
 class Element:
@@ -88,14 +91,24 @@ class Page:
     def __init__(self, html: str):
         self.root = Element("", "", None, 0, 0)
         self.elements, self._texts = [self.root], []
-        self._open, self._interrupted = [self.root], []
-        html, position = html.replace("\r\n", "\n").replace("\r", "\n"), 0
+        self._open = [self.root]
+        # Formatting elements that were ended along with their parent, and go on at the next text.
+        self._interrupted: list[Element] = []
+        self._read(_ENDLESS_ENTITY.sub("&#0", html.replace("\r\n", "\n").replace("\r", "\n")))
+        self._close_from(0)
+
+    def text(self, element: Element) -> str:
+        """The text within an element, without that of scripts and styles."""
+        return "".join(self._texts[element.text_start : element.text_end])
+
+    def _read(self, html: str) -> None:
+        position = 0
         while token := _TOKEN.search(html, position):
             if token.start() > position:
                 self._add_text(html[position : token.start()])
             position = token.end()
-            is_end, tag, source, is_complete = token.groups()
-            if not is_complete:
+            is_end, tag, source, is_whole_tag = token.groups()
+            if not is_whole_tag:
                 continue
             tag = tag.lower()
             if is_end:
@@ -104,14 +117,11 @@ class Page:
             self._start_tag(tag, source)
             if tag in _RAW_TEXT and self._open[-1].tag == tag:
                 closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position)
-                raw, position = html[position : closing.start()], closing.start()
-                self._texts.append(unescape(raw) if tag in _ESCAPABLE_TEXT else raw * (tag != "template"))
+                if tag in _SHOWN_RAW_TEXT:
+                    self._texts.append(unescape(html[position : closing.start()]))
+                position = closing.start()
         if position < len(html):
             self._add_text(html[position:])
-        self._close_from(0)
-
-    def text(self, element: Element) -> str:
-        return "".join(self._texts[element.text_start : element.text_end])
 
     def _add_text(self, text: str) -> None:
         self._resume_formatting()

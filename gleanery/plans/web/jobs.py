@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from gleanery.operators.relational import conform
 from gleanery.plans.web import auctions, chords, crawl, homes, shop
 from gleanery.retries import attempt
 from gleanery.session import concurrently, materialize
+from gleanery.sources.batches import unfinished_batches
 from gleanery.sources.delimited import DAY_FIRST_STAMP
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse, report
@@ -74,28 +76,31 @@ def load_auction_events(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def load_auction_lots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 1,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Append the new lots on unfinished pages to a raw and a clean table, and return the clean one.
 
-    Pages are recorded as finished last, and both tables take only rows that they lack. So a run that
-    stopped anywhere can simply be started again.
+    A batch's pages are recorded as finished last, and both tables take only rows that they lack. So a
+    run that stopped anywhere can simply be started again; more ``batches`` make that cheaper.
     """
-    warehouse = Warehouse(spark, output_dir)
-    pages = warehouse.missing("finished_lot_pages", _pages(spark, data_dir, "auction_lots"), ["page_id"])
-    found = materialize(auctions.raw_lots(pages).drop("fetched_at").distinct())
-    new_raw = warehouse.missing("raw_auction_lots", found, found.columns)
-    cleaned = auctions.clean_lots(found).distinct()
-    new_clean = warehouse.missing("auction_lots", cleaned, cleaned.columns)
-    raw, clean = concurrently(
-        spark,
-        lambda: warehouse.append("raw_auction_lots", new_raw.withColumn("loaded_at", load_stamp(loaded_at))),
-        lambda: warehouse.append("auction_lots", new_clean),
-    )
-    _, raw_rows, clean_rows = concurrently(
-        spark, lambda: warehouse.append("finished_lot_pages", pages.select("page_id")), raw.count, clean.count
-    )
-    report("auction_lots", raw_rows=raw_rows, clean_rows=clean_rows)
+    warehouse, stamp = Warehouse(spark, output_dir), load_stamp(loaded_at)
+    all_pages = _pages(spark, data_dir, "auction_lots")
+    for pages in unfinished_batches(warehouse, "finished_lot_pages", all_pages, "page_id", batches):
+        found = materialize(auctions.raw_lots(pages).drop("fetched_at").distinct())
+        cleaned = auctions.clean_lots(found).distinct()
+        new_raw = warehouse.missing("raw_auction_lots", found, found.columns).withColumn("loaded_at", stamp)
+        new_clean = warehouse.missing("auction_lots", cleaned, cleaned.columns)
+        raw, clean = concurrently(
+            spark,
+            partial(warehouse.append, "raw_auction_lots", new_raw),
+            partial(warehouse.append, "auction_lots", new_clean),
+        )
+        warehouse.append("finished_lot_pages", pages.select("page_id"))
+    report("auction_lots", raw_rows=raw.count(), clean_rows=clean.count())
     return clean
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ T = TypeVar("T")
 # Most rows of a narrow, fixed-width table that may be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="gleanery-")
     if in_use is None:
@@ -75,12 +77,29 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    """The session's number of shuffle partitions.
+    """The session's number of shuffle partitions; on a single machine that sets none, its cores.
 
     State it in a ``repartition`` where few bytes stand for much work: adaptive execution, which goes
     by bytes, then leaves the partitions unmerged.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change one of the session's settings for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T], workers: int = 8) -> list[T]:
@@ -88,3 +107,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T], workers: int =
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.relational import join_null_safe, keep_last
+from gleanery.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from gleanery.sources.tables import literal_table
 from gleanery.sources.warehouse import Warehouse
 
@@ -26,7 +27,10 @@ def drain(
 ) -> None:
     """Hand all that has arrived to ``handle``, batch by batch. After a crash, one batch may come again."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{warehouse.root}/progress/{name}").start().awaitTermination()
+    # A stream keeps the partitions that it starts with, and every one of them saves state in every batch.
+    with setting(warehouse.spark, SHUFFLE_PARTITIONS, shuffle_partitions(stream)):
+        query = writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")
+    query.awaitTermination()
 
 
 def append_stream(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

@@ -3,6 +3,7 @@ from datetime import date, datetime
 from dateutil.easter import easter
 
 from gleanery.functions import dates
+from gleanery.session import setting
 from tests.support import check_cases
 
 
@@ -22,9 +23,6 @@ def test_easter_over_many_centuries(spark):
 
 
 def test_hour_start_ignores_the_session_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
-    try:
-        skipped_hour = [(datetime(2024, 3, 31, 2, 30, 5), datetime(2024, 3, 31, 2))]
+    skipped_hour = [(datetime(2024, 3, 31, 2, 30, 5), datetime(2024, 3, 31, 2))]
+    with setting(spark, "spark.sql.session.timeZone", "Europe/Rome"):
         check_cases(spark, dates.hour_start, skipped_hour, "stamp timestamp_ntz")
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")

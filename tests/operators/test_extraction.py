@@ -17,6 +17,7 @@ CASES = [
     ("<script>'<li>x</li>'</script><!-- <li>y --><style><li></style><li>z", "li", ["z"]),
     ("<title><li>x</title><textarea><li>y</textarea><template><li>t</template>", "li", []),
     ("<li>a &amp; b&nbsp;&#x27;&atilde &bogus;", "li", ["a & b\xa0'ã &bogus;"]),
+    ("<li>a<script>b</script>&#" + "9" * 5000 + ";", "li", ["a\N{REPLACEMENT CHARACTER}"]),
     ("<li>1 < 2 <3\r\nx", "li", ["1 < 2 <3\nx"]),
     ('<li>a</li><li class="cut', "li", ["a"]),
     ("<li>a<!-- cut <li>b", "li", ["a"]),

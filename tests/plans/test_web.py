@@ -298,6 +298,10 @@ def test_a_disturbed_refresh_leaves_the_same_tables(spark, small_dir, tmp_path,
     assert re.fullmatch(r"\d\d/\d\d/2024 \d\d:\d\d:\d\d", exported[0]["fetched_at"])
 
 
+def test_lots_that_recur_across_batches_are_loaded_once(spark, data_dir):
+    assert_rows(jobs.load_auction_lots(spark, data_dir, batches=3), set(sample_lots(data_dir)))
+
+
 def test_the_lots_are_loaded_even_if_the_agendas_keep_failing(spark, small_dir, out, monkeypatch):
     monkeypatch.setattr(jobs, "load_auction_events", lambda *args: 1 / 0)
     with pytest.raises(ExceptionGroup):
