@@ -63,6 +63,32 @@ def _pairs_across_tiles(tiles: DataFrame) -> DataFrame:
     )
 
 
+def connecting_links(tiles: DataFrame, min_baskets: int) -> DataFrame:
+    """Edges ``(src, dst)`` that connect the same items as all pairs sharing ``min_baskets`` baskets would.
+
+    For one basket, a star around each basket's least item does, and no pairs are formed. For more, the
+    largest ``min_baskets - 1`` baskets cannot qualify a pair by themselves. So they are not expanded,
+    but only looked up for the pairs that the other baskets give.
+    """
+    large = tiles.where("tiles > 1")
+    if min_baskets <= 1:
+        centres = large.groupBy("basket").agg(F.expr("min(get(items, 0)) AS centre"))
+        stars = tiles.join(centres, "basket", "left")
+        return stars.selectExpr("coalesce(centre, get(items, 0)) AS src", "explode(items) AS dst")
+    largest = large.select("basket", "tiles").distinct().orderBy(F.desc("tiles"), "basket").take(min_baskets - 1)
+    is_set_aside = F.col("basket").isin([row["basket"] for row in largest])
+    members = tiles.where(is_set_aside).selectExpr("basket", "explode(items) AS item")
+    set_aside = members.groupBy("item").agg(F.expr("collect_list(basket) AS baskets"))
+    return (
+        pair_counts(tiles.where(~is_set_aside))
+        .where(f"order_count >= {min_baskets - len(largest)}")
+        .join(set_aside.toDF("item_a", "of_a"), "item_a", "left")
+        .join(set_aside.toDF("item_b", "of_b"), "item_b", "left")
+        .where(f"order_count + coalesce(array_size(array_intersect(of_a, of_b)), 0) >= {min_baskets}")
+        .selectExpr("item_a AS src", "item_b AS dst")
+    )
+
+
 def pair_totals(tiles: DataFrame) -> DataFrame:
     """``(item, pair_total, total)``: the pairs that an item takes part in, and their sum over all items.
 

@@ -33,7 +33,7 @@ def unpack_pcm(stored: DataFrame) -> DataFrame:
 
 
 def is_usable() -> Column:
-    return F.expr("sample_rate > 0 IS TRUE") & all_finite("samples")
+    return F.expr("sample_rate IS NOT NULL AND sample_rate > 0") & all_finite("samples")
 
 
 def usable(clips: DataFrame, *folders: str) -> DataFrame:

@@ -17,7 +17,7 @@ from gleanery.plans.audio.clips import SIGNAL_FILE_OPTIONS, unusable, usable
 from gleanery.plans.audio.effects import NoiseBank
 from gleanery.plans.labels import matching
 from gleanery.session import concurrently, materialize
-from gleanery.sources.batches import unfinished_batches
+from gleanery.sources.batches import unfinished, unfinished_batches
 from gleanery.sources.files import scan_archives, scan_files
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse
@@ -145,7 +145,8 @@ def build_augmented_corpus(
 
     The kept variants are stored per stage in ``corpus_manifest``, and the class sizes before and after
     balancing in ``corpus_class_sizes``. The sound of each of ``render_shards`` is added to
-    ``corpus_audio``, unless an earlier run finished it.
+    ``corpus_audio``, unless an earlier run finished it; so other input or another seed needs another
+    ``output_dir``.
     """
     warehouse = Warehouse(spark, output_dir)
     sounds = _clips(spark, data_dir, spread=False)
@@ -175,7 +176,7 @@ def build_augmented_corpus(
 def mel_spectrograms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the mel spectrograms of new clips to ``mel_frames``, and list those that are unusable."""
     warehouse = Warehouse(spark, output_dir)
-    pending = warehouse.missing("mel_frames", _spectral_clips(spark, data_dir), ["clip_id"])
+    pending = unfinished(warehouse, "mel_frames", _spectral_clips(spark, data_dir), "clip_id")
     frames, _ = concurrently(
         spark,
         lambda: warehouse.append("mel_frames", spectra.mel_frames(pending), options=SIGNAL_FILE_OPTIONS),

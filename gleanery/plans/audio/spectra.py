@@ -127,7 +127,7 @@ def moments_per_band(clips: DataFrame) -> DataFrame:
 def standardized_frames(clips: DataFrame, moments: DataFrame) -> DataFrame:
     """Per clip and frame, power as ``z_scores`` of the corpus, and decibels scaled to the clip's range."""
     mean, deviation = np.zeros(BANDS), np.ones(BANDS)
-    for row in moments.collect():
+    for row in moments.collect():  # One row per band.
         mean[row["band"]], deviation[row["band"]] = row["mean_power"], row["std_power"] or 1
 
     def frames(samples: np.ndarray, rate: int) -> Iterator[tuple]:

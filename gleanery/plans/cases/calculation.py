@@ -9,17 +9,8 @@ from gleanery.operators.ordering import number_rows
 from gleanery.operators.relational import concat_tables, join_null_safe, keep_first
 from gleanery.plans.cases.fields import DOCUMENT, page_block
 from gleanery.plans.cases.payments import monthly_totals
+from gleanery.sources.tables import CLAIMS
 
-# The claims of the parameter sheet, in the order of the summary.
-CLAIMS = (
-    "dano_moral",
-    "honorario_sucumbencial",
-    "outras_multas",
-    "multa_475",
-    "multa_ma_fe",
-    "outros",
-    "empr_n_devol",
-)
 # Column of a claim line: the ending that the sheet adds to the claim's name for it.
 CLAIM_COLUMNS = {
     "amount": "",

@@ -1,8 +1,8 @@
 """The case file results in DuckDB SQL."""
 
-from gleanery.plans.cases.calculation import CLAIMS
 from gleanery.plans.cases.fields import PAGE_PROMPT
 from gleanery.plans.sql_fragments import SPACE, day_first_date, trimmed
+from gleanery.sources.tables import CLAIMS
 
 _PAGES = "(SELECT DISTINCT * FROM case_pages)"
 

@@ -48,6 +48,7 @@ def top_nations(events: DataFrame, orders: DataFrame, customers: DataFrame, nati
         .orderBy(F.desc("per_hundred"), "n_nationkey")
         .limit(top)
     )
+    # The window sees only the leaders.
     return leaders.selectExpr("row_number() OVER (ORDER BY per_hundred DESC, n_nationkey) AS rank", "*")
 
 

@@ -12,13 +12,14 @@ from gleanery.sources.warehouse import Warehouse
 
 
 def _current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.current_listings(read_table(spark, data_dir, "listing_snapshots"))
+    # Otherwise Spark pushes later filters down to the scan, and parses every old snapshot for them.
+    return materialize(listings.current_listings(read_table(spark, data_dir, "listing_snapshots")))
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the tables ``sale_listings`` and ``rent_listings`` from the latest snapshot of each ad."""
     warehouse = Warehouse(spark, output_dir)
-    current = materialize(_current_listings(spark, data_dir))
+    current = _current_listings(spark, data_dir)
     concurrently(
         spark,
         lambda: warehouse.write("sale_listings", current.where("deal = 'sale'")),

@@ -72,7 +72,7 @@ def banded_yields(listings: DataFrame) -> DataFrame:
 
     Sales and rentals are banded separately, by the surface quartiles of their microzone.
     """
-    market = materialize(market_listings(listings).select(*CELL, "deal", "project_id", "surface", "value"))
+    market = market_listings(listings)
     # In units of 1e-10, rounded up: a mean that lies exactly on a half cent can then not fall below it.
     per_m2 = "ceil(cast(value * 10000000000BD as decimal(27,0)) / nullif(surface, 0))"
     means = {

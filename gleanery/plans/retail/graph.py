@@ -60,10 +60,9 @@ def cluster_counts(clusters: DataFrame, lines: DataFrame) -> dict[str, int]:
     return counts.first().asDict()
 
 
-def components_at(pairs: DataFrame, min_orders: int) -> DataFrame:
+def components_at(tiles: DataFrame, min_orders: int) -> DataFrame:
     """The components, with their sizes, of the products that share at least ``min_orders`` orders."""
-    edges = pairs.where(F.col("order_count") >= min_orders).selectExpr("item_a AS src", "item_b AS dst")
-    members = connected_components(edges)
+    members = connected_components(cooccurrence.connecting_links(tiles, min_orders))
     sizes = members.groupBy("component").agg(F.expr("count(*) AS component_size"))
     return join_null_safe(members, sizes, ["component"]).selectExpr(
         f"{min_orders:d} AS min_orders", "vertex AS product_id", "component", "component_size"

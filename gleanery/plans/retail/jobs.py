@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.communities import louvain_communities
-from gleanery.operators.cooccurrence import basket_tiles, pair_counts
+from gleanery.operators.cooccurrence import basket_tiles
 from gleanery.operators.relational import concat_tables
 from gleanery.plans.retail import graph, orders
 from gleanery.plans.retail.orders import BULK_ORDERS
@@ -121,9 +121,8 @@ def product_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def product_components(spark: SparkSession, data_dir: str, min_orders: Sequence[int] = (1, 10)) -> DataFrame:
     """Find the groups of products linked by chains of shared orders, at several strengths of link."""
-    lines = read_table(spark, data_dir, "order_lines")
-    pairs = materialize(pair_counts(basket_tiles(lines, "order_id", "product_id")))
-    return concat_tables(*concurrently(spark, *[partial(graph.components_at, pairs, n) for n in min_orders]))
+    tiles = basket_tiles(read_table(spark, data_dir, "order_lines"), "order_id", "product_id")
+    return concat_tables(*concurrently(spark, *[partial(graph.components_at, tiles, n) for n in min_orders]))
 
 
 def affinity_edge_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gleanery.functions.numbers import parse_integer
 from gleanery.functions.strict_json import json_list, json_object
 from gleanery.functions.text import capture, strip
 from gleanery.operators.relational import join_null_safe, keep_last
-from gleanery.session import shuffle_partitions
+from gleanery.session import broadcast_if_small, materialize, shuffle_partitions
 
 CODES = ["vehicle_type", "brand_code", "model_code", "year_code"]
 # Endpoint: how many of the codes identify one of its entries, and the name of the entry's label.
@@ -85,10 +85,10 @@ def history_grid(catalog: DataFrame, months: DataFrame, last_month: date = LAST_
     """
     first_year = f"if(model_year < {FIRST_PRICED_YEAR}, {FIRST_PRICED_YEAR}, model_year - 1)"
     years = f"if({first_year} <= {last_month.year}, sequence({first_year}, {last_month.year}), NULL)"
-    wanted = months.where(F.col("month") <= last_month).withColumn("year", F.year("month"))
+    wanted = materialize(months.where(F.col("month") <= last_month).withColumn("year", F.year("month")))
     return (
         catalog.repartition(shuffle_partitions(catalog), *CODES)
         .withColumn("year", F.expr(f"explode({years})"))
-        .join(wanted, "year")
+        .join(broadcast_if_small(wanted, wanted.count()), "year")
         .select(*CODES, "month_code", "month", "brand", "model", "model_year", "fuel_code")
     )

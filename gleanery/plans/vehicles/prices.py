@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_integer, parse_money
 from gleanery.functions.strict_json import json_object
-from gleanery.functions.text import capture
 from gleanery.operators.relational import keep_last
 from gleanery.plans.vehicles.catalog import CODES
 
@@ -94,12 +93,8 @@ def pending_requests(grid: DataFrame, answers: DataFrame) -> DataFrame:
         )
         .where("is_pending")
     )
-    numbers = {
-        key: capture(F.expr(source), r"^[0-9]{1,18}\z", 0).cast("bigint")
-        for key, source in REQUEST_NUMBERS.items()
-    }
-    body = f"to_json(struct({', '.join(numbers)}, year_code AS ano, 'tradicional' AS tipoConsulta))"
-    is_valid = " AND ".join(f"{key} IS NOT NULL" for key in numbers)
-    return pending.withColumns(numbers).selectExpr(
-        *REQUEST, "failed_attempts", f"if({is_valid}, {body}, NULL) AS request_body"
-    )
+    numbers = ", ".join(f"bigint({source}) AS {key}" for key, source in REQUEST_NUMBERS.items())
+    body = f"to_json(struct({numbers}, year_code AS ano, 'tradicional' AS tipoConsulta))"
+    all_digits = ",".join(["[0-9]{1,18}"] * len(REQUEST_NUMBERS))
+    is_valid = rf"concat_ws(',', {', '.join(REQUEST_NUMBERS.values())}) RLIKE r'^{all_digits}\z'"
+    return pending.selectExpr(*REQUEST, "failed_attempts", f"if({is_valid}, {body}, NULL) AS request_body")

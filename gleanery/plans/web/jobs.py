@@ -12,8 +12,8 @@ from gleanery.operators.extraction import First
 from gleanery.operators.relational import conform
 from gleanery.plans.web import auctions, chords, crawl, homes, shop
 from gleanery.retries import attempt
-from gleanery.session import concurrently, materialize
-from gleanery.sources.batches import unfinished_batches
+from gleanery.session import concurrently, materialize, shuffle_partitions
+from gleanery.sources.batches import unfinished, unfinished_batches
 from gleanery.sources.delimited import DAY_FIRST_STAMP
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse, report
@@ -39,13 +39,12 @@ def load_property_listings(
     rows = homes.listing_rows(_pages(spark, data_dir, "property"), selectors)
     rows = materialize(rows.withColumn("datetime_update", load_stamp(loaded_at)))
     snapshot = materialize(conform(rows.where("project_id IS NOT NULL"), homes.RAW_LISTING_SCHEMA).distinct())
+    by_zone = snapshot.repartitionByRange(shuffle_partitions(snapshot), "drill_down", "project_id")
     concurrently(
         spark,
         lambda: warehouse.append("raw_listings", snapshot, batch=loaded_at),
         lambda: warehouse.append("rejected_cards", rows.where("project_id IS NULL"), batch=loaded_at),
-        lambda: warehouse.export_csv(
-            "microzone_listings_csv", snapshot.hint("rebalance", "drill_down"), partition_by=["drill_down"]
-        ),
+        lambda: warehouse.export_csv("microzone_listings_csv", by_zone, partition_by=["drill_down"]),
     )
     return snapshot
 
@@ -62,7 +61,7 @@ def load_auction_events(spark: SparkSession, data_dir: str, output_dir: str | No
     Each table takes only the pages that it lacks, so the job can be repeated after a failure.
     """
     warehouse = Warehouse(spark, output_dir)
-    pages = warehouse.missing("raw_auction_events", _pages(spark, data_dir, "auction_home"), ["page_id"])
+    pages = unfinished(warehouse, "raw_auction_events", _pages(spark, data_dir, "auction_home"), "page_id")
     raw = warehouse.append("raw_auction_events", auctions.raw_events(pages))
     fresh = auctions.clean_events(warehouse.missing("auction_events", raw, ["page_id"]))
     clean, raw_rows, _ = concurrently(

@@ -6,18 +6,29 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from gleanery.session import broadcast_if_small, materialize
 from gleanery.sources.warehouse import Warehouse
 
 
-def unfinished_batches(
-    warehouse: Warehouse, table: str, df: DataFrame, key: str, batches: int
-) -> Iterator[DataFrame]:
-    """The rows of ``df`` whose integer ``key`` is not yet in ``table``, in ranges of about equal size.
+def unfinished(warehouse: Warehouse, table: str, df: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose integer ``key`` is not yet in ``table``.
+
+    The keys are compared on their own. If few are left, as after a daily load, they are broadcast, and
+    the wide rows are not shuffled.
+    """
+    if not warehouse.exists(table):
+        return df
+    keys = materialize(warehouse.missing(table, df.select(key), [key]))
+    return df.join(broadcast_if_small(keys, keys.count()), key, "left_semi")
+
+
+def unfinished_batches(warehouse: Warehouse, table: str, df: DataFrame, key: str, batches: int) -> Iterator[DataFrame]:
+    """The ``unfinished`` rows, in at least one and at most ``batches`` key ranges of about equal size.
 
     Append each batch's results to the table before taking the next. Together the ranges cover every
     key. They reach the scan as filters, so a table stored in key order is read only once overall.
     """
-    pending = warehouse.missing(table, df, [key])
+    pending = unfinished(warehouse, table, df, key)
     cuts = []
     if batches > 1:
         levels = ", ".join(f"{index / batches}D" for index in range(1, batches))

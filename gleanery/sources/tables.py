@@ -1,4 +1,7 @@
-"""The raw input tables and their declared schemas."""
+"""The raw input tables and their declared schemas.
+
+``customer``, ``orders``, ``lineitem`` and ``nation`` have the column names of TPC-H and are read as stored.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The claims in the sheet of case parameters, in the order of a case's summary. Each has four columns.
+CLAIMS = ("dano_moral", "honorario_sucumbencial", "outras_multas", "multa_475", "multa_ma_fe", "outros", "empr_n_devol")
+_CLAIM_COLUMNS = ", ".join(f"{c} double, {c}_data_cor date, {c}_data_jur date, {c}_indice string" for c in CLAIMS)
+
 SCHEMAS = {
     "order_lines": "order_id bigint, order_date string, user_id bigint, product_id bigint, revenue string",
     "products": "product_id bigint, category string",
@@ -28,12 +35,16 @@ SCHEMAS = {
         model_code string, year_code string, body string, fetched_at timestamp_ntz""",
     "case_pages": """
         folder string, file_name string, page int, text string, reply string, cells array<array<string>>""",
+    "case_params": f"""
+        sheet_row bigint, folder string, n_processo string, autor string, data_distribuicao date,
+        valor_causa double, in_ded_texto string, data_inicio_ded date, {_CLAIM_COLUMNS}""",
     "chord_catalog": "entry_id bigint, chord string, guitar_string string, audio_id string, clean string",
     "audio_clips": """
         clip_id bigint, folder string, file_name string, tone string, sample_rate int,
         samples array<float>, samples_right array<float>, onsets array<int>""",
     "segment_scores": """
         recording_id bigint, sec int, played_at timestamp_ntz, tone string, logits array<float>""",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 

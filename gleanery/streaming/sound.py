@@ -71,7 +71,7 @@ def record_tone_changes(scores: DataFrame, warehouse: Warehouse, name: str) -> D
             earlier = materialize(last_heard.current(among=batch))
             limits = earlier.selectExpr("recording_id", "sec AS heard_until")
             fresh = join_null_safe(fresh, limits, ["recording_id"], "left")
-            fresh = fresh.where("sec <= heard_until IS NOT TRUE").drop("heard_until")
+            fresh = materialize(fresh.where("sec <= heard_until IS NOT TRUE").drop("heard_until"))
             heard = fresh.unionByName(earlier)
         runs = label_runs(heard, ["recording_id"], "sec", "predicted").select(*SEGMENT, "previous")
         # In this order, a batch that comes again still finds the seconds that it started from.

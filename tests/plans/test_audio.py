@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from gleanery.plans.audio import corpus, jobs
+from gleanery.plans.audio import corpus, effects, jobs
 from gleanery.plans.audio.clips import unpack_pcm
 from gleanery.plans.labels.sql import CLIP_LABELS
 from gleanery.sources.warehouse import Warehouse
@@ -133,6 +133,12 @@ def test_noise_mixes(spark, odd_dir, out):
     assert_rows(described.select("noise_id", "noise_name").distinct(), [(20, "rain_roof_heavy"), (21, "wind")])
 
 
+def test_a_large_bank_is_joined_with_the_same_result(spark, odd_dir, monkeypatch):
+    broadcast = jobs.mix_noise(spark, odd_dir)
+    monkeypatch.setattr(effects, "BROADCAST_SAMPLES", 0)
+    assert_same(jobs.mix_noise(spark, odd_dir), broadcast)
+
+
 def test_without_noises_there_are_no_mixes(spark, tmp_path):
     folder = write_table(tmp_path, "audio_clips", [clip(1, [0.5]), clip(2, None, "white_noise")])
     assert jobs.mix_noise(spark, folder).isEmpty() and jobs.resume_white_noise(spark, folder).isEmpty()

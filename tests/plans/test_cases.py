@@ -35,7 +35,7 @@ def posting(due, amount="PG 1.000,10", history="101 - Desconto - parcial"):
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, small_dir, tmp_path_factory):
+def odd_dir(tmp_path_factory):
     # The names, model replies and bank rows are made up for the test.
     first_reply = '\n autor|José\nautor|jose \nautor|Jose\nvalor|R$\nx|y|z\nfoi|sem_informacao\nnota|"ç"\\\t.'
     court = [
@@ -76,8 +76,7 @@ def odd_dir(spark, small_dir, tmp_path_factory):
         {"sheet_row": 4, "folder": "c", "in_ded_texto": "X"},
         {"sheet_row": 5},
     ]
-    columns = spark.read.parquet(f"{small_dir}/case_params.parquet").schema.toDDL()
-    return write_table(folder, "case_params", sheet, columns)
+    return write_table(folder, "case_params", sheet)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])

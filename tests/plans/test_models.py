@@ -58,7 +58,7 @@ def test_vectors_are_scored_and_bad_ones_get_nulls(spark, small_dir, tmp_path):
     vectors = [row["embedding"] for row in table_rows(small_dir, "embeddings")]
     vectors += [None, [], [1.0, None], [math.inf], [0.0, 0.0], [1e30]]
     rows = [(number, vector, number % 3 or None) for number, vector in enumerate(vectors)]
-    folder = write_table(tmp_path, "embeddings", rows, "vec_id bigint, embedding array<float>, label int")
+    folder = write_table(tmp_path, "embeddings", rows)
     expected = []
     for number, vector, label in rows:
         scores = None, None, None

@@ -122,6 +122,12 @@ def test_history_features_by_their_definitions(spark, folder):
     assert_rows(matrix.where("date_format(day, 'MM-dd') IN ('01-01', '01-06', '08-20', '12-31')"), expected, 1e-5)
 
 
+def test_a_huge_day_does_not_blur_later_deviations(spark, tmp_path):
+    folder = write_table(tmp_path, "department_sales", sales(1, date(2020, 1, 1), [1e9] + [1.0, 1.02] * 200))
+    last_day = jobs.sales_feature_matrix(spark, folder).orderBy("day", ascending=False).first()
+    assert last_day["std_365"][1] == pytest.approx(0.02 / math.sqrt(2))
+
+
 def test_random_splits_have_exact_sizes_and_ignore_the_date(spark, folder):
     rows = records(jobs.forecast_splits(spark, folder))
     counts = Counter((row["department_id"], row["random_split"]) for row in rows)
