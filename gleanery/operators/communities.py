@@ -24,6 +24,7 @@ MOVING_SHARES = (1.0, 0.5, 0.1, 0.01)
 # Refinement ends when all remaining moves together promise less modularity than this.
 TOLERANCE = 0.003
 
+# One sweep. A vertex's fit with a community is its link weight to it, less the weight expected by chance.
 _MOVES = """
     WITH links AS (
         SELECT src AS vertex, community AS target, volume AS target_volume,
@@ -33,15 +34,16 @@ _MOVES = """
     ), offers AS (
         SELECT vertex, degree, community, volume, may_move,
                sum(if(target = community, link, 0)) - :penalty * degree * (volume - degree) AS fit,
-               max(struct(link - :penalty * degree * target_volume AS fit, target_volume, target))
+               max(struct(link - :penalty * degree * target_volume AS fit,
+                          (target_volume, xxhash64(target) AS lot) AS heft, target))
                    FILTER (WHERE target != community) AS best
         FROM links JOIN {state} USING (vertex)
         GROUP BY ALL
     )
     SELECT vertex, degree, bigint(fit) AS fit_before, bigint(greatest(best.fit - fit, 0)) AS promise,
            -- A vertex that is alone joins only a heavier community, or two of them would trade places.
-           if(may_move AND best.fit > fit
-                  AND (volume > degree OR (best.target_volume, best.target) > (volume, community)),
+           -- Ties go by a hash: by id, the vertices of a chain would all just move up by one.
+           if(may_move AND best.fit > fit AND (volume > degree OR best.heft > (volume, xxhash64(community))),
               best.target, community) AS community
     FROM offers"""
 
@@ -98,6 +100,7 @@ def louvain_communities(
 
 
 def _contract_levels(graph: _Graph, resolution: float, seed: int, task_arcs: int) -> DataFrame:
+    """``(vertex, degree, community)`` of the input's vertices, once no further level raises modularity."""
     membership, shares = graph.singletons().drop("volume"), deque(MOVING_SHARES)
     while shares:
         state, share = graph.singletons(), shares.popleft()
@@ -113,8 +116,10 @@ def _contract_levels(graph: _Graph, resolution: float, seed: int, task_arcs: int
             membership = _relabel(membership, "community", labels)
             graph, shares = contracted, deque(MOVING_SHARES)
             if graph.arc_count <= task_arcs:
-                return _relabel(membership, "community", _finish_in_task(graph.arcs, resolution))
-    return membership
+                break
+    if graph.arc_count > task_arcs:
+        return membership
+    return _relabel(membership, "community", _finish_in_task(graph.arcs, resolution))
 
 
 def _refine(graph: _Graph, labels: DataFrame, seed: int) -> DataFrame:
@@ -172,6 +177,7 @@ def _finish_in_task(arcs: DataFrame, resolution: float) -> DataFrame:
 
 
 def _move_one_by_one(graph: dict[int, dict[int, int]], resolution: float) -> dict[int, int]:
+    """One level in memory. A vertex is looked at again whenever a neighbour moves elsewhere."""
     degree = {vertex: sum(links.values()) for vertex, links in graph.items()}
     penalty = resolution / sum(degree.values())
     labels, volume = {vertex: vertex for vertex in graph}, dict(degree)

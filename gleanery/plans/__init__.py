@@ -2,6 +2,6 @@
 
 In each package, ``jobs`` holds the entry points. They take ``(spark, data_dir)`` and return the result;
 those that store tables also take ``output_dir``. ``sql`` states the same results in DuckDB SQL, as an
-independent definition for the tests. The other modules hold the transformations, which read and write
-nothing.
+independent definition for the tests. The other modules hold the transformations, which take
+DataFrames and know no paths.
 """

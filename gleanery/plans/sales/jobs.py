@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.draws import DEFAULT_SEED
 from gleanery.operators import outliers, series
-from gleanery.operators.autoregression import forecast_changes
 from gleanery.operators.history import HistorySpec, history_features
 from gleanery.operators.relational import conform
-from gleanery.plans.sales import analysis, boosting, calendar, evaluation
+from gleanery.plans.sales import analysis, boosting, calendar, correction, evaluation
 from gleanery.plans.sales.boosting import Boosting
 from gleanery.plans.sales.evaluation import SEASON_DAYS
 from gleanery.session import concurrently, materialize
@@ -131,20 +130,14 @@ def residual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_autoregression(
     spark: SparkSession, data_dir: str, horizon: tuple[date, date] = TRIAL_PERIOD
 ) -> DataFrame:
-    """Correct the baseline with a seasonal autoregression on the daily changes of its residuals."""
+    """Correct the baseline with a seasonal autoregression on the daily changes of its residuals.
+
+    Departments whose residuals allow no fit are left out.
+    """
     daily = _series(spark, data_dir)
-    residuals = evaluation.baseline_backtest(daily, KEYS).selectExpr(
-        *KEYS, "day", "round(actual - forecast, 2) AS value"
-    )
-    correction = forecast_changes(residuals, KEYS, horizon[0] - timedelta(days=1), horizon[1], SEASON_DAYS)
-    return correction.join(evaluation.baseline_forecast(daily, KEYS), [*KEYS, "day"]).selectExpr(
-        *KEYS,
-        "day",
-        "forecast AS base_forecast",
-        "change AS diff_forecast",
-        "value AS residual_forecast",
-        "forecast + value AS total_forecast",
-    )
+    residuals = correction.residuals_of(evaluation.baseline_backtest(daily, KEYS), KEYS)
+    corrected = correction.corrected(evaluation.baseline_forecast(daily, KEYS), residuals, KEYS, *horizon)
+    return corrected.where("diff_forecast IS NOT NULL").withColumnRenamed("forecast", "base_forecast")
 
 
 def _fit_base_forecast(
@@ -178,18 +171,9 @@ def hybrid_sales_forecast(
     monthly errors. A department whose residuals allow no fit keeps its last residual.
     """
     warehouse = Warehouse(spark, output_dir)
-    origin = horizon[0] - timedelta(days=1)
     days = _fit_base_forecast(spark, data_dir, horizon, settings)
-    residuals = days.where("split != 'future'").selectExpr(*KEYS, "day", "round(actual - forecast, 2) AS value")
-    last_residuals = residuals.where(f"day = DATE'{origin}'").selectExpr(*KEYS, "value AS last_residual")
-    corrected = (
-        days.where("split = 'future'")
-        .select(*KEYS, "day", "forecast", "actual")
-        .join(last_residuals, KEYS)
-        .join(forecast_changes(residuals, KEYS, origin, horizon[1], SEASON_DAYS), [*KEYS, "day"], "left")
-        .withColumn("residual_forecast", F.coalesce("value", "last_residual"))
-        .withColumn("total_forecast", F.expr("forecast + residual_forecast"))
-    )
+    residuals = correction.residuals_of(days.where("split != 'future'"), KEYS)
+    corrected = correction.corrected(days.select(*KEYS, "day", "forecast", "actual"), residuals, KEYS, *horizon)
     published, *_ = concurrently(
         spark,
         lambda: warehouse.replace("sales_forecast", conform(corrected, FORECAST_SCHEMA)),
@@ -206,14 +190,15 @@ def forecast_feature_search(
     output_dir: str | None = None,
     trials: int = 5,
     seed: int = DEFAULT_SEED,
+    horizon: tuple[date, date] = PLAN_YEAR,
     parallel_trials: int = 5,
 ) -> DataFrame:
-    """Try random subsets of the history features, and keep the model that does best on the plan year.
+    """Try random subsets of the history features, and keep the model that does best over the horizon.
 
-    Only the plan year's days that already have sales are compared, and none of them is trained on. The
+    Only the horizon's days that already have sales are compared, and none of them is trained on. The
     winner is stored as ``best_sales_model`` with its feature lists. A thorough search takes 50 trials.
     """
-    days = boosting.model_days(_series(spark, data_dir), KEYS, *PLAN_YEAR, seed)
+    days = boosting.model_days(_series(spark, data_dir), KEYS, *horizon, seed)
     fit = partial(boosting.fit_forecast, days, KEYS, settings=Boosting(seed=seed))
     specs = boosting.trial_specs(trials, seed)
     fits = concurrently(spark, *[partial(fit, spec) for spec in specs], workers=parallel_trials)
