@@ -1,0 +1,4 @@
+import os
+
+# The NumPy checks solve many tiny systems, for which starting threads costs more than it saves.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

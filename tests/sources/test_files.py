@@ -34,4 +34,4 @@ def test_archive_members_align_by_name(spark, tmp_path):
 
 def test_spreading_a_small_table_keeps_pushdown(spark, small_dir):
     plan = physical_plan(read_table(spark, small_dir, "web_pages", spread=True).where("kind = 'x'").select("url"))
-    assert "EqualTo(kind,x)" in plan and "ReadSchema: struct<kind:string,url:string>" in plan
+    assert "EqualTo(kind,x)" in plan and "ReadSchema: struct<page_id:bigint,kind:string,url:string>" in plan
