@@ -46,12 +46,14 @@ SCHEMAS = {
         recording_id bigint, sec int, played_at timestamp_ntz, tone string, logits array<float>""",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
+# The tables with expensive rows in which no value of the first column occurs twice.
+_UNIQUE_IDS = {"web_pages", "pages", "vehicle_responses", "audio_clips"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema if it has one.
 
-    Ask for ``spread`` ahead of expensive per-row work: a table with fewer splits than the cluster has
+    Ask for ``spread`` ahead of expensive per-row work: a table with too few splits for the cluster's
     cores is then dealt out over all of them by its first column. Larger tables are never shuffled, and
     filters and column selections reach the scan either way.
     """
@@ -59,7 +61,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     table = reader.parquet(f"{data_dir}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if table.rdd.getNumPartitions() < cores:
+        # An id that repeats may hold a third of the rows, and three splits are as even as that.
+        enough_splits = cores if name in _UNIQUE_IDS else min(cores, 3)
+        if table.rdd.getNumPartitions() < enough_splits:
             return table.repartition(cores, table.columns[0])
     return table
 
