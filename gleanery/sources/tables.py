@@ -45,9 +45,11 @@ SCHEMAS = {
     "segment_scores": """
         recording_id bigint, sec int, played_at timestamp_ntz, tone string, logits array<float>""",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 # The tables with expensive rows in which no value of the first column occurs twice.
-_UNIQUE_IDS = {"web_pages", "pages", "vehicle_responses", "audio_clips"}
+_UNIQUE_IDS = {"web_pages", "pages", "vehicle_responses", "audio_clips", "documents"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
