@@ -55,7 +55,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    return secret_scan.find_secrets(_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *[_count(of_kinds(kind)).alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
@@ -88,7 +88,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_report(spark: SparkSession, data_dir: str, min_dice: float = 0.8) -> DataFrame:
     """Name the licences whose wording each document holds, and the best match among them."""
-    found = licences.find_licences(_documents(spark, data_dir), min_dice=min_dice)
+    found = licences.find_licences(read_table(spark, data_dir, "documents"), min_dice=min_dice)
     return found.select("doc_id", "licence", "dice", "licences")
 
 

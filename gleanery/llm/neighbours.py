@@ -71,8 +71,8 @@ class CodeIndex:
         shards = self._parts(self.size)
         cores = queries.sparkSession.sparkContext.defaultParallelism
         blocks = max(self._parts(queries.count()), math.ceil(cores / shards))
-        cells = _spread(self.items, "shard", shards, "block", blocks), _spread(queries, "block", blocks, "shard", shards)
-        left, right = (side.groupBy("shard", "block") for side in cells)
+        left = _spread(self.items, "shard", shards, "block", blocks).groupBy("shard", "block")
+        right = _spread(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
         ranked = left.cogroup(right).applyInArrow(search_shard, _FOUND).withColumn("rank", rank)
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "hamming")

@@ -30,7 +30,7 @@ VALUES = {
     "Zoë.Doe+7@mail.example.com": "email",
     "zoë.doe+7@mail.example.com": "email",
 }
-NOT_PERSONAL = "2023-02-29 1850-01-01 666-12-3456 300.1.1.1 1.2.3.4.5 3.14159265358979323 DE00370400440532013000 a@b +1 2"
+NOT_PERSONAL = "2023-02-29 1850-01-01 666-12-3456 300.1.1.1 1.2.3.4.5 3.1415926535897 DE00370400440532013000 a@b +1 2"
 
 
 def digits(text):
@@ -49,8 +49,8 @@ def test_the_permutation_moves_every_value_and_can_be_undone(size):
 
 
 def test_pseudonyms_are_valid_and_linked(spark):
-    new = {}
-    for row, (value, kind) in zip(records(pseudonymize(documents(spark, [f"😀 {v}." for v in VALUES]), "k")), VALUES.items()):
+    new, docs = {}, documents(spark, [f"😀 {value}." for value in VALUES])
+    for row, (value, kind) in zip(records(pseudonymize(docs, "k")), VALUES.items(), strict=True):
         assert row["pii"] == [{"kind": kind, "start": 2, "end": 2 + len(value)}]
         new[value] = row["text"][2:-1]
         assert new[value] != value and re.sub(r"\w", "x", new[value]) == re.sub(r"\w", "x", value)

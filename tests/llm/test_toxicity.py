@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -64,7 +65,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows, SCHEMA), "score", "toxic", "draw")
     found = records(assess_toxicity(docs, frame(spark, labels, LABELS)))
     assert len(found) == len(rows) and all(0 <= row["score"] <= 1 for row in found)
-    assert sorted(str(row["doc_id"]) for row in found if row["flagged"]) == sorted(map(str, [0, None, *range(0, 120, 4)]))
+    assert Counter(row["doc_id"] for row in found if row["flagged"]) == Counter([0, None, *range(0, 120, 4)])
 
 
 def test_without_labels_or_documents(spark):
