@@ -94,7 +94,9 @@ def _repeated_spans(texts: DataFrame, total_bytes: int, depth: int, bucket_bytes
     def sort(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return suffix_sort.sort_bucket(blocks, depth)
 
-    blocks = texts.mapInArrow(deal, suffix_sort.BLOCK_SCHEMA).repartitionById(partitions, "bucket")
+    # Where a run goes depends on the rows beside it, so a task that is run again must see them in the same order.
+    ordered = texts.sortWithinPartitions("doc_id", "variant")
+    blocks = ordered.mapInArrow(deal, suffix_sort.BLOCK_SCHEMA).repartitionById(partitions, "bucket")
     return store_and_release(blocks.groupBy("bucket").applyInArrow(sort, suffix_sort.SPAN_SCHEMA))
 
 
