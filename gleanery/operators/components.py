@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.relational import join_null_safe
-from gleanery.session import store
+from gleanery.session import store, store_result
 
 # Most edges that a task holds in memory at a time: 16 MB of ids.
 TASK_EDGES = 1_000_000
@@ -26,12 +26,18 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     A vertex whose only edge is a loop has no row.
     """
-    links = store(_local_stars(edges.select("src", "dst"), task_edges))
-    while links.count() > task_edges:
-        if _is_settled(links):
-            return _with_roots(links)
-        links = store(_local_stars(_small_star(_large_star(links)), task_edges).distinct())
-    return _with_roots(store(_local_stars(links.coalesce(1), task_edges)))
+
+    def merge_stars() -> DataFrame:
+        links = store(_local_stars(edges.select("src", "dst"), task_edges))
+        while links.count() > task_edges:
+            if _is_settled(links):
+                return links
+            # A task that is run again must cut the same chunks, since others may have read its first output.
+            moved = _small_star(_large_star(links)).sortWithinPartitions("vertex", "parent")
+            links = store(_local_stars(moved, task_edges).distinct())
+        return _local_stars(links.coalesce(1), task_edges)
+
+    return _with_roots(store_result(edges.sparkSession, merge_stars))
 
 
 def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that ``store`` has made within the innermost ``temporary_steps`` of this thread.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any other session."""
@@ -40,7 +45,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then uses the folder in the environment
+    variable ``GLEANERY_SCRATCH_DIR``, or else one within Spark's warehouse folder.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -48,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="gleanery-")
+        folder = os.environ.get("GLEANERY_SCRATCH_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -67,10 +73,41 @@ def store(df: DataFrame) -> DataFrame:
     that number grows until planning takes longer than the work.
     """
     folder = f"{shared_folder(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    _STEPS.get([]).append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """At the end of a ``with`` block, delete the folders that this thread's calls of ``store`` made in it."""
+    folders: list[str] = []
+    token = _STEPS.set(folders)
+    try:
+        yield folders
+    finally:
+        _STEPS.reset(token)
+        for folder in folders:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``compute`` returns, and delete the steps that it stored on the way."""
+    outer = _STEPS.get([])
+    with temporary_steps(spark) as folders:
+        result = store(compute())
+        outer.append(folders.pop())
+    return result
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location, and its path with the scheme that Spark would assume."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Broadcast a narrow table whose counted ``rows`` allow it; leave a larger one to a shuffle join."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df

@@ -1,5 +1,7 @@
 import logging
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -23,11 +25,26 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(unconfigured("yarn")[0])
 
 
-def test_a_single_machine_gets_a_temporary_folder(monkeypatch, tmp_path):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+def test_a_single_machine_uses_its_scratch_or_warehouse_folder(monkeypatch):
     local, chosen = unconfigured("local[2]")
-    assert [session.shared_folder(local)] == chosen
-    assert chosen[0].startswith(str(tmp_path))
+    local.conf["spark.sql.warehouse.dir"] = "file:/warehouse"
+    monkeypatch.delenv("GLEANERY_SCRATCH_DIR", raising=False)
+    assert [session.shared_folder(local)] == chosen == ["file:/warehouse/scratch"]
+    monkeypatch.setenv("GLEANERY_SCRATCH_DIR", "/scratch")
+    assert session.shared_folder(local) == "/scratch"
+
+
+def test_only_the_steps_of_a_stored_result_are_deleted(spark):
+    def is_there(df):
+        return all(Path(urlparse(file).path).exists() for file in df.inputFiles())
+
+    def compute():
+        steps.append(session.store_result(spark, lambda: earlier.where("id > 0")))
+        return steps[0].where("id < 2")
+
+    earlier, steps = session.store(spark.range(3)), []
+    result = session.store_result(spark, compute)
+    assert result.collect() == [(1,)] and is_there(earlier) and not is_there(steps[0])
 
 
 def test_only_a_counted_small_table_is_broadcast(spark):
