@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import deque
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.draws import DEFAULT_SEED, draw_fraction
 from gleanery.operators.relational import join_null_safe
-from gleanery.session import broadcast_if_small, store
+from gleanery.session import broadcast_if_small, store, store_result
 
-# Most arcs of a contracted graph that one task finishes.
-TASK_ARCS = 1_000_000
 # Weights are scaled to integers that sum to about this. Integer sums do not depend on row order.
 WEIGHT_UNITS = 2**50
-# A level only has to shrink the graph; the vertices that it misplaces are moved by the refinement.
-SWEEPS_PER_LEVEL = 2
 # The shares of vertices that may move. The next is tried when moves got in each other's way.
 MOVING_SHARES = (1.0, 0.5, 0.1, 0.01)
-# Refinement ends when all remaining moves together promise less modularity than this.
+# Sweeps and levels end when all remaining moves together promise less modularity than this.
 TOLERANCE = 0.003
 
 # One sweep. A vertex's fit with a community is its link weight to it, less the weight expected by chance.
@@ -56,81 +51,91 @@ class _Graph:
     degrees: DataFrame
     penalty: float
     vertex_count: int
-    arc_count: int
     modularity: int
 
     @classmethod
     def measure(cls, arcs: DataFrame, resolution: float) -> _Graph:
         penalty = resolution / (2 * WEIGHT_UNITS)
-        sums = ["sum(weight) AS degree", "sum(if(src = dst, weight, 0)) AS inside", "count(*) AS arcs"]
+        sums = ["sum(weight) AS degree", "sum(if(src = dst, weight, 0)) AS inside"]
         degrees = store(arcs.groupBy(F.expr("src AS vertex")).agg(*map(F.expr, sums)))
-        totals = degrees.selectExpr(
-            "count(*)", "sum(arcs)", f"sum(inside - bigint({penalty!r}D * degree * degree))"
-        )
+        totals = degrees.selectExpr("count(*)", f"sum(inside - bigint({penalty!r}D * degree * degree))")
         return cls(arcs, degrees.select("vertex", "degree"), penalty, *[n or 0 for n in totals.first()])
 
     def singletons(self) -> DataFrame:
         return self.degrees.selectExpr("*", "vertex AS community", "degree AS volume")
 
-    def sweep(self, state: DataFrame, share: float, seed: int) -> DataFrame:
-        """Move a random ``share`` of the vertices of ``(vertex, degree, community, volume)`` at once."""
+    def sweep(self, state: DataFrame, share: float, seed: int) -> tuple[DataFrame, float, float]:
+        """Move a random ``share`` of the vertices of ``(vertex, degree, community, volume)`` at once.
+
+        Returns the new labels, the modularity that the old ones had gained over singletons, and what all possible
+        moves promised if each were the only one.
+        """
         may_move = draw_fraction(seed, "move", "vertex", "community", "volume") < share
         state = broadcast_if_small(state.withColumn("may_move", may_move), self.vertex_count)
-        return store(state.sparkSession.sql(_MOVES, {"penalty": self.penalty}, arcs=self.arcs, state=state))
+        moved = store(state.sparkSession.sql(_MOVES, {"penalty": self.penalty}, arcs=self.arcs, state=state))
+        fit, promise = (n or 0 for n in moved.selectExpr("sum(fit_before)", "sum(promise)").first())
+        return moved, fit / (2 * WEIGHT_UNITS), promise / WEIGHT_UNITS
 
 
-def louvain_communities(
-    edges: DataFrame, resolution: float = 1.0, seed: int = DEFAULT_SEED, task_arcs: int = TASK_ARCS
-) -> DataFrame:
+def louvain_communities(edges: DataFrame, resolution: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(vertex, community)`` for undirected edges ``(src, dst, weight)``, each listed once.
 
     On each level, vertices move to the neighbouring community that raises modularity most, in sweeps
     made of joins and aggregates. If modularity rose, every community becomes a vertex of the next
-    level. The input graph is always handled this way; once a contracted graph has at most ``task_arcs``
-    arcs, one task runs its remaining levels. Last, the input's vertices are swept again, to refine the
+    level, however small the graph has become. Last, the input's vertices are swept again, to refine the
     result (Rotta and Noack, 2011).
 
     A community is named by its least vertex, and the result does not depend on row order. ``edges`` is
     read several times, so it should be stored.
     """
-    graph = _Graph.measure(_integer_arcs(edges), resolution)
-    labels = _refine(graph, store(_contract_levels(graph, resolution, seed, task_arcs)), seed)
+
+    def find_labels() -> DataFrame:
+        graph = _Graph.measure(_integer_arcs(edges), resolution)
+        return _refine(graph, store_result(edges.sparkSession, lambda: _contract_levels(graph, resolution, seed)), seed)
+
+    labels = store_result(edges.sparkSession, find_labels)
     names = labels.groupBy("community").agg(F.expr("min(vertex) AS least"))
     return join_null_safe(labels, names, ["community"]).selectExpr("vertex", "least AS community")
 
 
-def _contract_levels(graph: _Graph, resolution: float, seed: int, task_arcs: int) -> DataFrame:
-    """``(vertex, degree, community)`` of the input's vertices, once no further level raises modularity."""
+def _contract_levels(graph: _Graph, resolution: float, seed: int) -> DataFrame:
+    """``(vertex, degree, community)`` of the input's vertices, once a level gains next to nothing."""
     membership, shares = graph.singletons().drop("volume"), deque(MOVING_SHARES)
     while shares:
-        state, share = graph.singletons(), shares.popleft()
-        for _ in range(SWEEPS_PER_LEVEL):
-            labels = graph.sweep(state, share, seed)
-            state = _with_volumes(labels)
-        labels = broadcast_if_small(labels, graph.vertex_count)
+        moved, promise = _sweep_level(graph, shares.popleft(), seed)
+        labels = broadcast_if_small(moved, graph.vertex_count)
         merged = _relabel(_relabel(graph.arcs, "src", labels), "dst", labels).groupBy("src", "dst")
         contracted = _Graph.measure(store(merged.agg(F.expr("sum(weight) AS weight"))), resolution)
-        if contracted.vertex_count == graph.vertex_count:
-            break
         if contracted.modularity > graph.modularity:
             membership = _relabel(membership, "community", labels)
             graph, shares = contracted, deque(MOVING_SHARES)
-            if graph.arc_count <= task_arcs:
-                break
-    if graph.arc_count > task_arcs:
-        return membership
-    return _relabel(membership, "community", _finish_in_task(graph.arcs, resolution))
+        if promise < TOLERANCE:
+            break
+    return membership
+
+
+def _sweep_level(graph: _Graph, share: float, seed: int) -> tuple[DataFrame, float]:
+    """The labels of one level, and the gain that its first sweep promised.
+
+    A level only has to shrink the graph, since the refinement moves the vertices that it misplaces. So it ends
+    once it has gained more than is left to gain, or once a sweep has gained next to nothing.
+    """
+    labels, gained, first_promise = graph.sweep(graph.singletons(), share, seed)
+    promise, last_gain = first_promise, TOLERANCE
+    while promise > max(gained, TOLERANCE) and last_gain >= TOLERANCE:
+        labels, total, promise = graph.sweep(_with_volumes(labels), share, seed)
+        gained, last_gain = total, total - gained
+    return labels, first_promise
 
 
 def _refine(graph: _Graph, labels: DataFrame, seed: int) -> DataFrame:
     """Sweep while it pays. A sweep also measures the labels that it starts from, so none gets worse."""
     best, best_fit, shares = labels, None, deque(MOVING_SHARES)
     while shares:
-        moved = graph.sweep(_with_volumes(labels), shares[0], seed)
-        fit, promise = (n or 0 for n in moved.selectExpr("sum(fit_before)", "sum(promise)").first())
+        moved, fit, promise = graph.sweep(_with_volumes(labels), shares[0], seed)
         if labels is best or fit > best_fit:
             best, best_fit, labels = labels, fit, moved
-            if promise < TOLERANCE * WEIGHT_UNITS:
+            if promise < TOLERANCE:
                 break
         else:
             labels = best
@@ -154,47 +159,3 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _with_volumes(labels: DataFrame) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     return join_null_safe(labels.select("vertex", "degree", "community"), volumes, ["community"])
-
-
-def _finish_in_task(arcs: DataFrame, resolution: float) -> DataFrame:
-    """Run the remaining levels on a contracted graph whose size has been checked."""
-
-    def finish(table: pa.Table) -> pa.Table:
-        ordered = table.sort_by([("src", "ascending"), ("dst", "ascending")])
-        rows = list(zip(*(ordered[name].to_numpy().tolist() for name in ("src", "dst", "weight"))))
-        membership = labels = {src: src for src, _, _ in rows}
-        while True:
-            graph = defaultdict(lambda: defaultdict(int))
-            for src, dst, weight in rows:
-                graph[labels[src]][labels[dst]] += weight
-            labels = _move_one_by_one(graph, resolution)
-            if len(set(labels.values())) == len(graph):
-                return pa.table({"vertex": list(membership), "community": list(membership.values())})
-            membership = {vertex: labels[community] for vertex, community in membership.items()}
-            rows = [(src, dst, weight) for src, links in graph.items() for dst, weight in links.items()]
-
-    return arcs.groupBy().applyInArrow(finish, "vertex bigint, community bigint")
-
-
-def _move_one_by_one(graph: dict[int, dict[int, int]], resolution: float) -> dict[int, int]:
-    """One level in memory. A vertex is looked at again whenever a neighbour moves elsewhere."""
-    degree = {vertex: sum(links.values()) for vertex, links in graph.items()}
-    penalty = resolution / sum(degree.values())
-    labels, volume = {vertex: vertex for vertex in graph}, dict(degree)
-    queue, waiting = deque(graph), set(graph)
-    while queue:
-        vertex = queue.popleft()
-        waiting.remove(vertex)
-        home, cost = labels[vertex], penalty * degree[vertex]
-        links = defaultdict(int, {home: 0})
-        for neighbour, weight in graph[vertex].items():
-            if neighbour != vertex:
-                links[labels[neighbour]] += weight
-        volume[home] -= degree[vertex]
-        target = labels[vertex] = max(links, key=lambda label: links[label] - cost * volume[label])
-        volume[target] += degree[vertex]
-        if target != home:
-            affected = [other for other in graph[vertex] if labels[other] != target and other not in waiting]
-            queue.extend(affected)
-            waiting.update(affected)
-    return labels
