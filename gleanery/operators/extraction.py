@@ -53,6 +53,7 @@ Layout = First | Each | Count | Mapping[str, "Layout"]
 
 _CONDITION = r"""([.#])([\w-]+)|\[([\w:-]+)(?:=["']?([^\]"']+)["']?)?\]"""
 _STEP = rf"\s*(>?)\s*(?=\S)([\w-]*+)((?:{_CONDITION})*)(?![^\s>])"
+_CLASS = re.compile(r"[^\t\n\f\r ]+")
 
 
 def extract(pages: DataFrame, layout: Mapping[str, Layout], html: str = "html") -> DataFrame:
@@ -140,7 +141,7 @@ class _Reader:
 
 def _having(elements: list[Element], sign: str, name: str, attribute: str, value: str) -> list[Element]:
     if sign == ".":
-        return [e for e in elements if name in e.source and name in (e.attribute("class") or "").split()]
+        return [e for e in elements if name in e.source and name in _CLASS.findall(e.attribute("class") or "")]
     if sign == "#":
         attribute, value = "id", name
     if value:

@@ -1,13 +1,16 @@
 """Task-side helper of ``extraction``: reads one HTML page into a list of elements.
 
 It follows the browsers' recovery rules where they decide which element a text belongs to: implied and
-stray end tags, void and raw-text elements, unclosed formatting elements, and pages that are cut off.
-Content that is misplaced within a table stays where it was written.
+stray end tags, void and raw-text elements, unclosed and misnested formatting elements, content that is
+misplaced within a table, and pages that are cut off. Open elements are indexed by tag, so a page takes
+about the same time per tag however deeply it nests.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from html import unescape
 from html.entities import html5
 
@@ -28,6 +31,8 @@ _BLOCKS = _HEADINGS | _tags(
 )
 _CELLS, _SECTIONS, _TABLE = _tags("caption td th"), _tags("colgroup tbody tfoot thead"), _tags("table")
 _TABLE_PARTS = _CELLS | _SECTIONS | {"tr"}
+# Elements that hold only table parts, and what may stand in them all the same.
+_GRID, _IN_GRID = _TABLE | _SECTIONS | {"tr"}, _TABLE_PARTS | _tags("col script style template")
 _SCOPE = _CELLS | _TABLE | _tags("applet marquee object")
 _SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | _tags("body button head html select")
 _ITEM_SCOPE = _SPECIAL - _tags("address div p")
@@ -57,6 +62,7 @@ _TOKEN = re.compile(
            | (?: [!?] | /(?=.) ) [^>]*+ >? )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_SCRIPT_TOKEN = re.compile(r"<!(?=--)|-->|</?script[\s/>]", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&#[xX]?[0-9A-Fa-f]+;?|&([A-Za-z0-9]++(?:;|(?!=)))")
 # Python refuses to convert very long numbers. Like "&#0", they stand for the replacement character.
@@ -66,11 +72,14 @@ _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,}")
 class Element:
     """One element. Its descendants are ``elements[index + 1 : end]`` of its page."""
 
-    __slots__ = ("tag", "source", "parent", "index", "end", "text_start", "text_end")
+    __slots__ = ("tag", "source", "children", "siblings", "depth", "parent", "index", "end", "text_start", "text_end")
 
-    def __init__(self, tag: str, source: str, parent: Element | None, index: int, text_start: int):
-        self.tag, self.source, self.parent, self.index = tag, source, parent, index
-        self.end, self.text_start, self.text_end = index + 1, text_start, text_start
+    def __init__(self, tag: str, source: str):
+        self.tag, self.source, self.children, self.depth = tag, source, [], 0
+
+    def attach(self, siblings: list, depth: int) -> None:
+        self.siblings, self.depth = siblings, depth
+        siblings.append(self)
 
     def attribute(self, name: str) -> str | None:
         for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.source):
@@ -89,13 +98,17 @@ class Page:
     """The elements of a page in document order, after a nameless root."""
 
     def __init__(self, html: str):
-        self.root = Element("", "", None, 0, 0)
-        self.elements, self._texts = [self.root], []
-        self._open = [self.root]
+        self.root = Element("", "")
+        self.elements: list[Element] = []
+        self._texts: list[str] = []
+        # The open elements, whose depths rise but may skip numbers, and those depths by tag.
+        self._open, self._depths = [self.root], defaultdict(lambda: [0])
         # Formatting elements that were ended along with their parent, and go on at the next text.
         self._interrupted: list[Element] = []
+        # By depth: for a table, what is moved out in front of it; for a cell, the formatting that goes on after it.
+        self._outside: dict[int, list] = {}
         self._read(_ENDLESS_ENTITY.sub("&#0", html.replace("\r\n", "\n").replace("\r", "\n")))
-        self._close_from(0)
+        self._number()
 
     def text(self, element: Element) -> str:
         """The text within an element, without that of scripts and styles."""
@@ -116,38 +129,63 @@ class Page:
                 continue
             self._start_tag(tag, source)
             if tag in _RAW_TEXT and self._open[-1].tag == tag:
-                closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position)
+                start, position = position, _end_of_raw_text(html, position, tag)
                 if tag in _SHOWN_RAW_TEXT:
-                    self._texts.append(unescape(html[position : closing.start()]))
-                position = closing.start()
+                    self._open[-1].children.append(unescape(html[start:position]))
         if position < len(html):
             self._add_text(html[position:])
 
+    def _number(self) -> None:
+        """List the finished tree's elements and texts in document order."""
+        elements, texts, path = self.elements, self._texts, [(None, iter([self.root]))]
+        while path:
+            parent, children = path[-1]
+            for child in children:
+                if isinstance(child, str):
+                    texts.append(child)
+                    continue
+                if isinstance(child, Element):
+                    child.parent, child.index, child.text_start = parent, len(elements), len(texts)
+                    elements.append(child)
+                    path.append((child, iter(child.children)))
+                else:
+                    path.append((parent, iter(child)))
+                break
+            else:
+                if path.pop()[0]:
+                    parent.end, parent.text_end = len(elements), len(texts)
+
     def _add_text(self, text: str) -> None:
-        self._resume_formatting()
-        self._texts.append(unescape(text))
+        if self._open[-1].tag in _GRID and not text.strip("\t\n\f "):
+            self._open[-1].children.append(text)
+        else:
+            self._resume_formatting()
+            self._place_in(self._open[-1], "").append(unescape(text))
 
     def _start_tag(self, tag: str, source: str) -> None:
+        if tag == "image" and not self._depth_of(("svg",), _SPECIAL):
+            tag = "img"
         if tag in _TABLE_PARTS:
-            if not self._depth_of(_TABLE, ()):
+            if not (grid := self._depth_of(_GRID, ())):
                 return
-            self._close(_CELLS, _TABLE)
+            self._close_within(grid)
         if tag in _ENDED_BY_START:
             self._close(*_ENDED_BY_START[tag])
         if tag in ("tr", "td", "th"):
-            if not self._depth_of(_SECTIONS, _TABLE):
+            self._close(("colgroup",), _TABLE)
+            if self._open[-1].tag == "table":
                 self._push("tbody", "")
-            if tag != "tr" and not self._depth_of(("tr",), _TABLE):
+            if tag != "tr" and self._open[-1].tag != "tr":
                 self._push("tr", "")
         elif tag in _BLOCKS:
             self._close(("p",), _SPECIAL)
-        else:
+        elif tag not in _IN_GRID:
             if tag == "a":
                 self._end_formatting("a")
             self._resume_formatting()
         self._push(tag, source)
         if tag in _VOID or (source.endswith("/") and self._depth_of(("svg", "math"), _SPECIAL)):
-            self._open.pop()
+            self._pop()
 
     def _end_tag(self, tag: str) -> None:
         if tag in _FORMATTING:
@@ -156,42 +194,91 @@ class Page:
             self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPE.get(tag, _SPECIAL))
 
     def _end_formatting(self, tag: str) -> None:
-        waiting = [element for element in self._interrupted if element.tag == tag]
-        if waiting:
+        if waiting := [element for element in self._interrupted if element.tag == tag]:
             self._interrupted.remove(waiting[0])
         elif not self._close((tag,), _SPECIAL) and (depth := self._depth_of((tag,), _SCOPE)):
-            # Blocks that were opened inside the element stay open.
-            element = self._open.pop(depth)
-            element.end, element.text_end = len(self.elements), len(self._texts)
+            start = bisect_left(self._open, depth, key=lambda element: element.depth)
+            # Browsers give up after eight blocks.
+            for _ in range(8):
+                blocks = (place for place in range(start, len(self._open)) if self._open[place].tag in _SPECIAL)
+                if not (block := next(blocks, None)):
+                    self._close((tag,), ())
+                    break
+                start = self._lift_block(start, block + 1)
+
+    def _lift_block(self, start: int, end: int) -> int:
+        """Move an open block out of a formatting element. A copy of that takes its content; return the copy's place."""
+        formatting, *between, block = old = self._open[start:end]
+        staying = [*(element for element in between[-3:] if element.tag in _FORMATTING), block, formatting]
+        for element in set(between).difference(staying):
+            del self._depths[element.tag][bisect_left(self._depths[element.tag], element.depth)]
+        new = [element if element is block else Element(element.tag, element.source) for element in staying]
+        block.siblings.pop()
+        new[-1].children, block.children = block.children, []
+        for parent, before, element, depth in zip([self._open[start - 1], *new], staying, new, [e.depth for e in old]):
+            self._depths[element.tag][bisect_left(self._depths[element.tag], before.depth)] = depth
+            element.attach(self._place_in(parent, element.tag), depth)
+        self._open[start:end] = new
+        return start + len(new) - 1
 
     def _resume_formatting(self) -> None:
         while self._interrupted:
             element = self._interrupted.pop()
             self._push(element.tag, element.source)
 
+    def _place_in(self, parent: Element, tag: str) -> list:
+        is_misplaced = parent.tag in _GRID and tag not in _IN_GRID
+        return self._outside[self._depths["table"][-1]] if is_misplaced else parent.children
+
     def _push(self, tag: str, source: str) -> None:
-        element = Element(tag, source, self._open[-1], len(self.elements), len(self._texts))
-        self.elements.append(element)
-        self._open.append(element)
+        siblings, depth = self._place_in(self._open[-1], tag), self._open[-1].depth + 1
+        if tag == "table":
+            self._outside[depth] = []
+            siblings.append(self._outside[depth])
+        elif tag in _CELLS:
+            self._outside[depth], self._interrupted = self._interrupted, []
+        self._open.append(Element(tag, source))
+        self._open[-1].attach(siblings, depth)
+        self._depths[tag].append(depth)
+
+    def _pop(self) -> Element:
+        element = self._open.pop()
+        self._depths[element.tag].pop()
+        if element.tag in _CELLS:
+            self._interrupted = self._outside[element.depth]
+        return element
 
     def _depth_of(self, tags, scope) -> int:
-        """Where the innermost open element among ``tags`` is; 0 if none comes before one of ``scope``."""
-        depth = len(self._open) - 1
-        while depth and (tag := self._open[depth].tag) not in tags:
-            depth = 0 if tag in scope else depth - 1
-        return depth
+        """The depth of the innermost open element among ``tags``; 0 if there is none, or one of ``scope`` within it."""
+        if self._open[-1].tag in tags:
+            return self._open[-1].depth
+        depth = max([self._depths[tag][-1] for tag in tags])
+        return 0 if depth and any(self._depths[tag][-1] > depth for tag in scope) else depth
 
     def _close(self, tags, scope) -> bool:
         if depth := self._depth_of(tags, scope):
-            self._close_from(depth)
+            self._close_within(depth)
+            self._pop()
         return depth > 0
 
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            element = self._open.pop()
-            element.end, element.text_end = len(self.elements), len(self._texts)
-            if element.tag in _CELLS:
-                self._interrupted.clear()
-            elif element.tag in _FORMATTING and len(self._open) > depth:
-                if sum(other.tag == element.tag for other in self._interrupted) < 3:
-                    self._interrupted.append(element)
+    def _close_within(self, depth: int) -> None:
+        while self._open[-1].depth > depth:
+            element = self._pop()
+            if element.tag in _FORMATTING and sum(other.tag == element.tag for other in self._interrupted) < 3:
+                self._interrupted.append(element)
+
+
+def _end_of_raw_text(html: str, start: int, tag: str) -> int:
+    """Where the end tag is. Within a comment in a script, one that follows a further start tag does not count."""
+    if tag != "script":
+        return re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(html, start).start()
+    in_comment = is_nested = False
+    for token in _SCRIPT_TOKEN.finditer(html, start):
+        if token[0] in ("<!", "-->"):
+            in_comment = token[0] == "<!"
+            is_nested &= in_comment
+        elif token[0][1] == "/" and not is_nested:
+            return token.start()
+        else:
+            is_nested = in_comment and token[0][1] != "/"
+    return len(html)

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +41,15 @@ CASES = [
     ("<p id=x data-lot>a<p id=y data-lot=2>b<p>c", "p[data-lot]", ["a", "b"]),
     ("<p id=x data-lot>a<p id=y data-lot=2>b", "#y[data-lot='2']", ["b"]),
     ("<div><div><p>a</div></div>", "div p", ["a"]),
+    ("<li><a href=/x>one<div>two</a>three</div>", "a", ["one", "two"]),
+    ("<b>1<i>2<p>3</b>4</p>5", "i", ["2", "345"]),
+    ("<table id=calendar><a href=/x>promo</a><tr><td>a</table>", "table#calendar a", []),
+    ("<div><table><tr><td>a</td>b<p>c<tr><td>d</table></div>", "div", ["bcad"]),
+    ("<table><b><tr><td>a</td></tr>b</table>c", "b", ["", "b", "c"]),
+    ('<script><!-- document.write("<script></script><li>x</li>") --></script><li>real</li>', "li", ["real"]),
+    ("<script><!-- </script><li>a<script><!--><script></script><li>b", "li", ["a", "b"]),
+    ("<image src=a.png>", "img[src]", [""]),
+    ('<li class="offer\xa0x">a<li class="x\toffer">b', "li.offer", ["b"]),
 ]
 
 
@@ -73,6 +84,23 @@ def test_deep_nesting_needs_no_recursion():
     assert page.text(page.elements[1]) == "x"
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        ["<span>", "</div>"],
+        ["<p><button>", "<span>", "</p></i>"],
+        ["<div>", "<li></li>"],
+        ["<b>", "<div>", "</b>"],
+        ["<i><b>", "<table>", "x</b>"],
+    ],
+    ids="".join,
+)
+def test_a_megabyte_of_unclosed_and_stray_tags_takes_seconds(parts):
+    started = time.process_time()
+    page = Page("".join(part * (1_000_000 // len("".join(parts))) for part in parts) + "end")
+    assert page.text(page.root).endswith("end") and time.process_time() - started < 20
+
+
 TAGS = "a b p li ul div table tr td tbody svg script h1 br body select option".split()
 PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["x", "<", "<!--", "-->", "<a b='", "&"]
 
