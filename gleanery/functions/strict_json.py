@@ -27,7 +27,8 @@ def json_list(text: ColumnOrName) -> Column:
 
 
 def _whole_value(text: ColumnOrName, data_type: str) -> Column:
-    # The parser reaches the key after the value only if the text was exactly one complete value.
+    # Whatever follows a first value may be valid within an object or within a list, but never within both.
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}'))
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     parsed = F.from_json(wrapped, f"value {data_type}, is_whole boolean", _STRICT)
-    return let(parsed, lambda result: F.when(result["is_whole"], result["value"]))
+    return let(parsed, lambda result: F.when(result["is_whole"] & is_single, result["value"]))

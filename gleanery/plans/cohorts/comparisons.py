@@ -63,7 +63,7 @@ def running_lead(orders: DataFrame, priorities: Mapping[str, str], threshold: fl
         orders.where(F.col("o_orderpriority").isin(first_priority, second_priority) & is_finite("o_totalprice"))
         .where("o_orderdate IS NOT NULL")
         .groupBy(F.expr("date(o_orderdate) AS day"), (F.col("o_orderpriority") == first_priority).alias("is_first"))
-        .agg(F.expr("sum(cast(o_totalprice as decimal(18,2))) AS amount"))
+        .agg(F.expr(f"cast(sum(cast(o_totalprice as {MONEY_TOTAL})) as {MONEY_TOTAL}) AS amount"))
         .selectExpr("*", f"cast(sum(amount) OVER (PARTITION BY is_first ORDER BY day) as {MONEY_TOTAL}) AS total")
     )
     wide = [

@@ -35,10 +35,11 @@ class SoundClassifier:
     model: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, profiles: DataFrame, label: str) -> SoundClassifier:
-        labels = sorted(row[0] for row in profiles.select(label).distinct().take(MAX_CLASSES + 1))
-        if len(labels) > MAX_CLASSES:
-            raise ValueError(f"{label} has over {MAX_CLASSES} classes, too many for one model")
+    def train(cls, profiles: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> SoundClassifier:
+        """Learn from all ``profiles``. More than ``max_classes`` labels, which bounds the model's size, is an error."""
+        labels = sorted(row[0] for row in profiles.select(label).distinct().take(max_classes + 1))
+        if len(labels) > max_classes:
+            raise ValueError(f"{label} has over {max_classes} classes; raise max_classes if that is intended")
         if not labels:
             return cls(labels, None)
         dictionary = StringIndexerModel.from_labels(labels, label, "label_index")

@@ -16,7 +16,7 @@ from gleanery.plans.audio.harmony import pitch_profiles
 from gleanery.plans.labels.jobs import TONE_CAP
 from gleanery.plans.labels.matching import unambiguous_labels
 from gleanery.plans.models import vectors
-from gleanery.plans.models.classifier import SoundClassifier, held_out_quality, with_likeliest
+from gleanery.plans.models.classifier import MAX_CLASSES, SoundClassifier, held_out_quality, with_likeliest
 from gleanery.plans.scores.predictions import TONES
 from gleanery.session import concurrently, materialize
 from gleanery.sources.tables import read_table
@@ -24,12 +24,17 @@ from gleanery.sources.warehouse import Warehouse, report
 
 
 def _train(
-    warehouse: Warehouse, profiles: DataFrame, label: str, seed: int, train_cap: int | None = None
+    warehouse: Warehouse,
+    profiles: DataFrame,
+    label: str,
+    seed: int,
+    train_cap: int | None = None,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Train and save ``<label>_classifier``, report its held-out quality, and score all ``profiles``."""
     name = f"{label}_classifier"
     examples = materialize(hold_out(materialize(profiles), label, "clip_id", seed, train_cap))
-    classifier = SoundClassifier.train(examples.where("is_trained_on"), label)
+    classifier = SoundClassifier.train(examples.where("is_trained_on"), label, max_classes)
     scored = classifier.score(examples)
     quality, _ = concurrently(
         warehouse.spark, lambda: held_out_quality(scored, label), lambda: classifier.save(warehouse, name)
@@ -64,16 +69,24 @@ def train_tone_classifier(
 
 
 def train_chord_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    seed: int = DEFAULT_SEED,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
-    """Train and save a classifier over all chords, and give each labelled clip its ``k`` likeliest."""
+    """Train and save a classifier over all chords, and give each labelled clip its ``k`` likeliest.
+
+    The model goes to every task, so the job fails rather than learn more than ``max_classes`` chords.
+    """
     labels = unambiguous_labels(
         read_table(spark, data_dir, "audio_clips"), read_table(spark, data_dir, "chord_catalog")
     )
     sounds = clips.usable(read_table(spark, data_dir, "audio_clips", spread=True), "chords")
     # Labels are joined to the small profiles, so that no samples are shuffled.
     profiles = pitch_profiles(sounds, ["clip_id"]).join(labels, "clip_id")
-    scored = _train(Warehouse(spark, output_dir), profiles, "chord", seed)
+    scored = _train(Warehouse(spark, output_dir), profiles, "chord", seed, max_classes=max_classes)
     ranked = with_likeliest(scored, k, "top_chords", "top_percent")
     return ranked.select("clip_id", "chord", "split", "top_chords", "top_percent")
 

@@ -11,12 +11,13 @@ from gleanery.operators.components import connected_components
 from gleanery.operators.ordering import dense_codes
 from gleanery.operators.quantiles import exact_quantiles
 from gleanery.operators.relational import join_null_safe
-from gleanery.session import concurrently, materialize
+from gleanery.session import concurrently, materialize, store
 
 
 def product_rules(lines: DataFrame) -> DataFrame:
     """Support, confidence and lift for every ordered pair of products that share an order."""
-    rules = cooccurrence.association_rules(cooccurrence.lifted_pairs(lines, "order_id", "product_id"))
+    # A clustered write reads its input twice, once to sample the ranges.
+    rules = cooccurrence.association_rules(store(cooccurrence.lifted_pairs(lines, "order_id", "product_id")))
     return rules.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 

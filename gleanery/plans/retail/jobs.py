@@ -41,11 +41,13 @@ def geocode_outlets(
 ) -> DataFrame:
     """Update the stored table ``dim_outlet`` with the coordinates of each outlet's city.
 
-    The table is first loaded from the input if it is missing. ``cities`` is ``(city, latitude,
-    longitude)``; outlets in other cities keep the coordinates they have.
+    The outlets are those of the input as it is now. ``cities`` is ``(city, latitude, longitude)``;
+    outlets in other cities keep the coordinates that the stored table has for them.
     """
-    warehouse = Warehouse(spark, output_dir)
-    outlets = warehouse.stage("dim_outlet", lambda: read_table(spark, data_dir, "outlets"))
+    warehouse, outlets = Warehouse(spark, output_dir), read_table(spark, data_dir, "outlets")
+    if warehouse.exists("dim_outlet"):
+        coordinates = warehouse.read("dim_outlet").drop(*outlets.drop("user_id").columns)
+        outlets = outlets.join(coordinates, "user_id", "left")
     return warehouse.replace("dim_outlet", orders.with_coordinates(outlets, cities))
 
 
@@ -147,11 +149,11 @@ def product_dimension(
 ) -> DataFrame:
     """Run the whole retail flow, from raw order lines to a product dimension with sales, role and clusters.
 
-    Every stage is stored as a table. A run with the same ``output_dir`` goes on from the finished
-    stages; pass ``resume=False`` to rebuild them from new input.
+    Every stage is stored as a table. If the last run with this ``output_dir`` did not finish, the job goes
+    on from its finished stages, unless ``resume`` is false. After a finished run, it starts anew from the input.
     """
     warehouse = Warehouse(spark, output_dir)
-    stage = partial(warehouse.stage, rebuild=not resume)
+    stage = partial(warehouse.stage, rebuild=not resume, run=warehouse.next_run("dim_product"))
     products = read_table(spark, data_dir, "products")
     fact = stage("fact_orders", lambda: _typed_lines(spark, data_dir))
     purchases = orders.without_orders(fact, excluded_orders)

@@ -136,9 +136,11 @@ def chord_symbol_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chord_media_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the sound files and charts on chord pages, and append the sound files to the download list."""
+    """List the sound files and charts on chord pages, and append the new sound files to the download list."""
     media = materialize(chords.media_rows(_pages(spark, data_dir, "chord_media")))
-    Warehouse(spark, output_dir).export_csv("chord_audio_csv", media.where("media = 'audio'"), append=True)
+    warehouse = Warehouse(spark, output_dir)
+    unlisted = warehouse.missing("chord_audio_csv", media.where("media = 'audio'"), ["page_id", "position"])
+    warehouse.export_csv("chord_audio_csv", unlisted, append=True)
     return media
 
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import FractionalType, StructField, StructType, TimestampNTZType, TimestampType
+
+from gleanery.operators.relational import concat_tables
 
 DAY_FIRST_STAMP = "dd/MM/yyyy HH:mm:ss"
+# Room for every digit of the smallest double.
+_PLAIN_NUMBER = "0.0" + "#" * 340
 
 
 def read_csv(
@@ -34,9 +38,8 @@ def write_csv(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Write a new folder of CSV files, each with a header and, if given, at most ``max_rows`` rows."""
-    if decimal_comma:
-        numbers = [field.name for field in df.schema if isinstance(field.dataType, FractionalType)]
-        df = df.withColumns({name: F.expr(f"replace(string(`{name}`), '.', ',')") for name in numbers})
+    numbers = [field.name for field in df.schema if isinstance(field.dataType, FractionalType)]
+    df = df.withColumns({name: _plain_decimal(f"string(`{name}`)", "," if decimal_comma else ".") for name in numbers})
     writer = df.write.option("maxRecordsPerFile", max_rows)
     if stamp_format:
         writer = writer.options(timestampFormat=stamp_format, timestampNTZFormat=stamp_format)
@@ -45,3 +48,35 @@ def write_csv(
     writer.csv(
         path, sep=sep, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def read_export(
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType,
+    sep: str = ";",
+    decimal_comma: bool = False,
+    stamp_format: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Read what ``write_csv`` wrote with the same options back into the types of ``schema``."""
+
+    def typed(field: StructField) -> Column:
+        text = F.col(f"`{field.name}`")
+        if decimal_comma and isinstance(field.dataType, FractionalType):
+            text = F.translate(text, ",", ".")
+        elif stamp_format and isinstance(field.dataType, (TimestampType, TimestampNTZType)):
+            text = F.to_timestamp_ntz(text, F.lit(stamp_format))
+        return text.cast(field.dataType).alias(field.name)
+
+    as_text = ", ".join(f"`{name}` string" for name in schema.names)
+    # Spark finds the folders of partitions under one root at a time.
+    roots = paths if partition_by and not isinstance(paths, str) else [paths]
+    rows = concat_tables(*(read_csv(spark, root, as_text, sep, multiline=True) for root in roots))
+    return rows.select(*map(typed, schema))
+
+
+def _plain_decimal(text: str, point: str) -> Column:
+    """A number without an exponent, which Spark would use from ten million on."""
+    plain = f"if(contains({text}, 'E'), format_number(double({text}), '{_PLAIN_NUMBER}'), {text})"
+    return F.expr(f"replace({plain}, '.', '{point}')")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gleanery.operators.relational import join_null_safe
-from gleanery.session import shared_folder
-from gleanery.sources.delimited import write_csv
+from gleanery.session import hadoop_path, shared_folder
+from gleanery.sources.delimited import read_export, write_csv
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_finished.json"
+_VERSION = re.compile(r"/([0-9]{8}-(?:full|more)-[^/,}]+)[,}]")
 
 
 def report(subject: str, **figures: object) -> None:
@@ -42,20 +44,27 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, qualified = hadoop_path(spark, self.root)
+        # The root with its scheme, for tasks that write files of their own.
+        self.uri: str = qualified.toString()
 
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return any(self._is_finished(name, version) for version in reversed(self._versions(name)))
 
     def has_batch(self, name: str, batch: object) -> bool:
         """Whether a write labelled ``batch`` has finished."""
-        return any(version.split("-", 3)[3:] == [_label(batch)] for version in self._versions(name))
+        labelled = [version for version in self._versions(name) if version.split("-", 3)[3:] == [_label(batch)]]
+        return any(self._is_finished(name, version) for version in labelled)
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up the table now: its last replacement and all that was added since."""
-        versions = self._versions(name)
-        start = max((i for i, version in enumerate(versions) if version.split("-")[1] == "full"), default=0)
-        return [f"{self.root}/{name}/{version}" for version in versions[start:]]
+        current = []
+        for version in reversed(self._versions(name)):
+            if self._is_finished(name, version):
+                current.append(f"{self.root}/{name}/{version}")
+                if version.split("-")[1] == "full":
+                    break
+        return current[::-1]
 
     def note(self, name: str) -> dict:
         """What the newest write recorded about itself."""
@@ -69,7 +78,10 @@ class Warehouse:
             stream.close()
 
     def read(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.note(name)["schema"])
+        note = self.note(name)
+        schema = StructType.fromJson(note["schema"])
+        if "csv" in note:
+            return read_export(self.spark, self.folders(name), schema, **note["csv"])
         return self._scan(self.folders(name), schema)
 
     def write(
@@ -79,6 +91,7 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        run: str | None = None,
     ) -> str:
         """Create or replace a table, and return the folder of its files.
 
@@ -91,7 +104,7 @@ class Warehouse:
         writer = df.write.options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return self.publish(name, writer.parquet, note={"schema": df.schema.jsonValue()})
+        return self.publish(name, writer.parquet, note={"schema": df.schema.jsonValue(), "run": run})
 
     def replace(self, name: str, df: DataFrame, **layout: object) -> DataFrame:
         """``write`` a table and return it as stored, so that later steps do not compute it again."""
@@ -112,18 +125,28 @@ class Warehouse:
         return join_null_safe(df, self.read(name).select(*keys).distinct(), keys, "left_anti")
 
     def stage(
-        self, name: str, build: Callable[[], DataFrame], cluster_by: Sequence[str] = (), rebuild: bool = False
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        cluster_by: Sequence[str] = (),
+        rebuild: bool = False,
+        run: str | None = None,
     ) -> DataFrame:
-        """The stored table if an earlier run finished it; otherwise build and store it."""
-        if self.exists(name) and not rebuild:
+        """The stored table if it was finished, for this ``run`` if one is named; otherwise build and store it."""
+        if self.exists(name) and not rebuild and run in (None, self.note(name).get("run")):
             return self.read(name)
-        return self.replace(name, build(), cluster_by=cluster_by)
+        return self.replace(name, build(), cluster_by=cluster_by, run=run)
+
+    def next_run(self, name: str) -> str:
+        """A label for all attempts at the next version of a table. It changes once one of them succeeds."""
+        return "".join(["after:", *(folder.rpartition("/")[2] for folder in self.folders(name)[-1:])])
 
     def export_csv(
         self, name: str, df: DataFrame, append: bool = False, batch: object = None, **options: object
     ) -> None:
         """Publish ``df`` as CSV files; the options are those of ``write_csv``."""
-        self.publish(name, lambda folder: write_csv(df, folder, **options), append, batch)
+        note = {"schema": df.schema.jsonValue(), "csv": {key: options[key] for key in options.keys() - {"max_rows"}}}
+        self.publish(name, lambda folder: write_csv(df, folder, **options), append, batch, note)
 
     def publish(
         self,
@@ -157,8 +180,16 @@ class Warehouse:
             raise OSError(f"Could not mark {folder} as finished")
 
     def _versions(self, name: str) -> list[str]:
-        markers = self._fs.globStatus(self._path(f"{self.root}/{name}/*/{_MARKER}")) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+        """All writes that were begun, oldest first, from one listing. Only those that matter are looked into."""
+        if not self._fs.exists(table := self._path(f"{self.root}/{name}")):
+            return []
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(table))
+        # Fetched as one text, not by several calls into the JVM per version.
+        return sorted(_VERSION.findall(apache.commons.lang3.ArrayUtils.toString(paths)))
+
+    def _is_finished(self, name: str, version: str) -> bool:
+        return self._fs.exists(self._path(f"{self.root}/{name}/{version}/{_MARKER}"))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         table = self.spark.read.schema(schema).parquet(*folders)

@@ -235,6 +235,8 @@ def test_media_names(spark, tmp_path, out):
         ],
     )
     assert sum(map(len, csv_rows(Warehouse(spark, out), "chord_audio_csv"))) == 4
+    jobs.chord_media_manifest(spark, str(tmp_path), out)
+    assert sum(map(len, csv_rows(Warehouse(spark, out), "chord_audio_csv"))) == 4
 
 
 def test_each_status_takes_precedence_over_the_next(spark, tmp_path):
