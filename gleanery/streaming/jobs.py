@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.plans.housing.listings import AD
 from gleanery.plans.vehicles.prices import REQUEST, price_answers
 from gleanery.plans.web.auctions import CLEAN_LOT_COLUMNS, clean_lots, raw_lots
 from gleanery.sources.tables import SCHEMAS
@@ -39,10 +38,13 @@ def accumulate_auction_lots(
 def track_latest_listings(
     spark: SparkSession, arrivals_dir: str, output_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Keep each ad's latest snapshot in ``latest_listings``. A late, older load only moves ``first_seen``."""
+    """Keep each ad's offers in ``seen_offers``, and return its latest snapshot.
+
+    A late, older load only moves ``first_seen``.
+    """
     snapshots = arriving_files(spark, arrivals_dir, SCHEMAS["listing_snapshots"], batch_bytes)
-    table = KeyedTable(Warehouse(spark, output_dir), "latest_listings", AD)
-    return listings.ad_summaries(table.fold(listings.sightings(snapshots), listings.combine_sightings))
+    table = KeyedTable(Warehouse(spark, output_dir), "seen_offers", listings.OFFER)
+    return listings.ad_summaries(table.follow(listings.sightings(snapshots)))
 
 
 def measure_signal_windows(
@@ -72,6 +74,7 @@ def follow_tone_changes(
     """Append a row to ``tone_changes`` whenever a live recording's predicted tone changes.
 
     A recording's seconds may come in any order within a batch, but not after later ones of an earlier batch.
+    Those that do, repeats included, are skipped, and their number is reported.
     """
     scores = arriving_files(spark, arrivals_dir, SCHEMAS["segment_scores"], batch_bytes)
     return sound.record_tone_changes(scores, Warehouse(spark, output_dir), "tone_changes")

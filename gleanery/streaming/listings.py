@@ -7,37 +7,29 @@ from pyspark.sql import functions as F
 
 from gleanery.plans.housing.listings import AD
 
+OFFER = [*AD, "title", "price", "surface"]
+
 
 def sightings(snapshots: DataFrame) -> DataFrame:
-    """Each raw row as all that is known about its ad: when it was seen, and with which ``offers``."""
-    return snapshots.selectExpr(
-        *AD,
-        "datetime_update AS first_seen",
-        "datetime_update AS last_seen",
-        "array(struct(title, price, surface)) AS offers",
-    )
+    """When each distinct offer of each ad was first and last seen. Order and repeats do not matter."""
+    seen = F.min("datetime_update").alias("first_seen"), F.max("datetime_update").alias("last_seen")
+    return snapshots.groupBy(*OFFER).agg(*seen)
 
 
-def combine_sightings(seen: DataFrame) -> DataFrame:
-    """One row per ad, with the distinct offers of its latest load. Order and repeats do not matter."""
+def ad_summaries(offers: DataFrame) -> DataFrame:
+    """One row per ad, with the number and the prices of the offers that its latest load had."""
     return (
-        seen.selectExpr(*AD, "first_seen", "last_seen", "explode(offers) AS offer")
-        .groupBy(*AD, "last_seen")
-        .agg(F.expr("min(first_seen) AS first_seen"), F.expr("collect_set(offer) AS offers"))
+        offers.groupBy(*AD, "last_seen")
+        .agg(
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("count(*) AS units"),
+            F.expr("sort_array(collect_set(price)) AS prices"),
+        )
         .groupBy(*AD)
         .agg(
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
-            F.expr("max_by(offers, last_seen) AS offers"),
+            F.expr("max_by(units, last_seen) AS units"),
+            F.expr("max_by(prices, last_seen) AS prices"),
         )
     )
-
-
-def ad_summaries(ads: DataFrame) -> DataFrame:
-    return ads.selectExpr(
-        *AD,
-        "first_seen",
-        "last_seen",
-        "bigint(size(offers)) AS units",
-        "sort_array(array_distinct(array_compact(offers.price))) AS prices",
-    )

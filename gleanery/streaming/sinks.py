@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.operators.relational import join_null_safe, keep_last
-from gleanery.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
+from gleanery.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions, temporary_steps
 from gleanery.sources.tables import literal_table
 from gleanery.sources.warehouse import Warehouse
 
 # Most input that one micro-batch takes, unless a single file is larger.
 BATCH_BYTES = 64 << 30
+# No late row may be dropped, so state grows for ever. It is kept on disk, and only its changes are saved per batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+KEY_BUCKETS = 4096
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -26,9 +36,17 @@ def drain(
     stream: DataFrame, warehouse: Warehouse, name: str, mode: str, handle: Callable[[DataFrame, int], object]
 ) -> None:
     """Hand all that has arrived to ``handle``, batch by batch. After a crash, one batch may come again."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with temporary_steps(warehouse.spark):
+            handle(batch, number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(availableNow=True)
     # A stream keeps the partitions that it starts with, and every one of them saves state in every batch.
-    with setting(warehouse.spark, SHUFFLE_PARTITIONS, shuffle_partitions(stream)):
+    settings = STATE_SETTINGS | {SHUFFLE_PARTITIONS: shuffle_partitions(stream)}
+    with ExitStack() as changed:
+        for key, value in settings.items():
+            changed.enter_context(setting(warehouse.spark, key, warehouse.spark.conf.get(key, None) or value))
         query = writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")
     query.awaitTermination()
 
@@ -49,46 +67,37 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Readers take each
     key's newest row, and every ``compact_after`` upserts the table is rewritten without the older ones.
+    Files are sorted by a hash bucket of the key, so a lookup skips the pages of all other buckets.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_after: int = 32):
         self.warehouse, self.name, self.keys, self.compact_after = warehouse, name, keys, compact_after
+        self._bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The newest row of every key, or only of the keys that occur in ``among``."""
         rows = self.warehouse.read(self.name)
         if among is not None:
+            buckets = [bucket for (bucket,) in among.select(self._bucket).distinct().collect()]
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
             rows = join_null_safe(rows, among.select(*self.keys).distinct(), self.keys, "left_semi")
-        return keep_last(rows, self.keys, ["_batch"]).drop("_batch")
+        return keep_last(rows.drop("_bucket"), self.keys, ["_batch"]).drop("_batch")
 
     def upsert(self, changed: DataFrame, number: int) -> None:
         """Store the rows that batch ``number`` changed, one per key. A batch that comes again is skipped."""
         if self.warehouse.has_batch(self.name, number):
             _advance_state(changed)
             return
-        rows = self.warehouse.append(self.name, changed.selectExpr("*", f"{number:d}L AS _batch"), number)
+        stamped = changed.withColumns({"_batch": F.lit(number).cast("bigint"), "_bucket": self._bucket})
+        rows = self.warehouse.append(self.name, stamped.sortWithinPartitions("_bucket"), number)
         if len(self.warehouse.folders(self.name)) > self.compact_after:
-            self.warehouse.write(self.name, keep_last(rows, self.keys, ["_batch"]))
+            self.warehouse.write(self.name, keep_last(rows, self.keys, ["_batch"]), cluster_by=["_bucket"])
 
     def follow(self, aggregate: DataFrame) -> DataFrame:
         """Upsert the updates of a streaming aggregate over these keys, and return the current rows."""
         drain(aggregate, self.warehouse, self.name, "update", self.upsert)
         return self.current() if self.warehouse.exists(self.name) else _empty(self.warehouse, aggregate)
 
-    def fold(self, stream: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge each batch into the stored rows of its keys, and return the current rows.
-
-        The stream has the table's columns, and ``combine`` reduces such rows to one per key.
-        """
-
-        def merge(batch: DataFrame, number: int) -> None:
-            if self.warehouse.exists(self.name):
-                batch = self.current(among=batch).unionByName(batch)
-            self.upsert(combine(batch), number)
-
-        drain(stream, self.warehouse, self.name, "append", merge)
-        return self.current() if self.warehouse.exists(self.name) else _empty(self.warehouse, stream)
-
 
 def _advance_state(batch: DataFrame) -> None:
     """Stateful operators save their state only if their batch is computed, even one that is not stored."""

@@ -9,8 +9,8 @@ from gleanery.functions.dates import hour_start
 from gleanery.operators.relational import join_null_safe, keep_last
 from gleanery.operators.runs import label_runs
 from gleanery.plans.scores.predictions import SEGMENT, with_loss, with_prediction
-from gleanery.session import materialize
-from gleanery.sources.warehouse import Warehouse
+from gleanery.session import store
+from gleanery.sources.warehouse import Warehouse, report
 from gleanery.streaming.sinks import KeyedTable, drain, read_or_empty
 
 PACKET_SCHEMA = "clip_id bigint, sample_rate int, start bigint, samples array<float>"
@@ -68,10 +68,11 @@ def record_tone_changes(scores: DataFrame, warehouse: Warehouse, name: str) -> D
     def handle(batch: DataFrame, number: int) -> None:
         fresh = heard = batch.distinct()
         if warehouse.exists(last_heard.name):
-            earlier = materialize(last_heard.current(among=batch))
+            earlier = store(last_heard.current(among=batch))
             limits = earlier.selectExpr("recording_id", "sec AS heard_until")
-            fresh = join_null_safe(fresh, limits, ["recording_id"], "left")
-            fresh = materialize(fresh.where("sec <= heard_until IS NOT TRUE").drop("heard_until"))
+            marked = store(join_null_safe(fresh, limits, ["recording_id"], "left"))
+            report(name, batch=number, skipped_seconds=marked.where("sec <= heard_until").count())
+            fresh = marked.where("sec <= heard_until IS NOT TRUE").drop("heard_until")
             heard = fresh.unionByName(earlier)
         runs = label_runs(heard, ["recording_id"], "sec", "predicted").select(*SEGMENT, "previous")
         # In this order, a batch that comes again still finds the seconds that it started from.

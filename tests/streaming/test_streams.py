@@ -15,7 +15,7 @@ from gleanery.streaming import jobs, sql
 from gleanery.streaming.sinks import KeyedTable
 from gleanery.streaming.sound import PACKET_SCHEMA
 from tests.sounds import odd_clips, usable_clips
-from tests.support import assert_matches_sql, assert_rows, assert_same, frame, table_rows, write_table
+from tests.support import assert_matches_sql, assert_rows, assert_same, frame, physical_plan, table_rows, write_table
 
 
 @pytest.fixture
@@ -60,10 +60,11 @@ def test_auction_lots(spark, feed, small_dir):
     assert_rows(lots.select("first_seen", "last_seen").distinct(), [(early, late)])
 
 
-def test_latest_listings(feed, data_dir):
+def test_latest_listings(feed, data_dir, out):
     pieces = random_thirds(table_rows(data_dir, "listing_snapshots") * 2)
     ads = feed(jobs.track_latest_listings, SCHEMAS["listing_snapshots"], pieces)
     assert_matches_sql(ads, data_dir, sql.LATEST_LISTINGS)
+    assert any(Path(out, "progress").rglob("*.changelog"))
 
 
 def test_signal_windows(feed, tmp_path):
@@ -83,12 +84,13 @@ def test_hourly_quality(feed, data_dir, max_lateness):
     assert_matches_sql(hours, data_dir, sql.HOURLY_QUALITY)
 
 
-def test_tone_changes(feed, data_dir):
+def test_tone_changes(feed, data_dir, reported):
     rows = sum(random_thirds(table_rows(data_dir, "segment_scores") * 2), [])
-    overlapping = [(0, 5), (3, 20), (20, math.inf)]
+    overlapping = [(0, 5), (3, 20), (19, math.inf)]
     pieces = [[row for row in rows if low <= row["sec"] < high] for low, high in overlapping]
     changes = feed(jobs.follow_tone_changes, SCHEMAS["segment_scores"], pieces)
     assert_matches_sql(changes, data_dir, sql.TONE_CHANGE_EVENTS)
+    assert reported("tone_changes")["skipped_seconds"] > 0
 
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, small_dir, tmp_path, out):
@@ -107,3 +109,6 @@ def test_compaction_keeps_the_current_rows_and_remembers_old_batches(spark, out)
         table.upsert(frame(spark, rows, "k int, v string"), number)
     assert_rows(table.current(), [(1, "a"), (None, "b"), (2, "c")])
     assert table.warehouse.read("t").count() == 3
+    looked_up = table.current(among=frame(spark, [(None,), (7,)], "k int"))
+    assert "In(_bucket" in physical_plan(looked_up)
+    assert_rows(looked_up, [(None, "b")])
