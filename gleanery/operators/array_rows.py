@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Results are handed back once they reach this size, however many rows an input batch expands to.
-_BATCH_BYTES = 16 << 20
+BATCH_BYTES = 16 << 20
 
 
 def map_arrays(
@@ -38,7 +38,7 @@ def map_arrays(
                     origins.append(index)
                     rows.append(row)
                     size += sum(map(_bytes_of, row))
-                    if size >= _BATCH_BYTES:
+                    if size >= BATCH_BYTES:
                         yield assemble(batch, origins, rows)
                         origins, rows, size = [], [], 0
             if rows:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructType
 
 from gleanery.functions.binding import ColumnOrName
+from gleanery.operators.array_rows import BATCH_BYTES
 
 Model = Callable[[list], Sequence]
 
@@ -23,14 +24,14 @@ def map_records(
     """Replace ``column`` by the rows, none or many, that ``transform`` makes of each of its values.
 
     A value on which it raises gives one row with the message in ``error`` and nulls otherwise, so one
-    bad record does not stop the job.
+    bad record does not stop the job. Results are handed back as soon as they fill a batch.
     """
     added = StructType.fromDDL(schema).add("error", StringType())
     arrow_type, names = to_arrow_type(added), added.names
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, results = [], [pa.array([], arrow_type)]
+            kept, origins, results, size = batch.drop_columns([column]), [], [], 0
             for index, value in enumerate(batch[column]):
                 try:
                     rows = pa.array(list(transform(value.as_py())), arrow_type)
@@ -38,10 +39,12 @@ def map_records(
                     rows = pa.array([{"error": f"{type(error).__name__}: {error}"}], arrow_type)
                 origins += [index] * len(rows)
                 results.append(rows)
-            kept = batch.drop_columns([column])
-            repeated = [values.take(pa.array(origins, pa.int32())) for values in kept.columns]
-            columns = [*repeated, *pa.concat_arrays(results).flatten()]
-            yield pa.record_batch(columns, names=[*kept.column_names, *names])
+                size += rows.nbytes
+                if size >= BATCH_BYTES or index == batch.num_rows - 1:
+                    repeated = [values.take(pa.array(origins, pa.int32())) for values in kept.columns]
+                    columns = [*repeated, *pa.concat_arrays(results).flatten()]
+                    yield pa.record_batch(columns, names=[*kept.column_names, *names])
+                    origins, results, size = [], [], 0
 
     return df.mapInArrow(apply, StructType([*df.drop(column).schema, *added]))
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import math
+import wave
 from collections.abc import Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from gleanery.operators.array_rows import map_arrays
 SILENCE_FRAME, SILENCE_HOP = 512, 64
 # Samples hardly ever repeat, so building Parquet dictionaries for them is wasted work.
 SIGNAL_FILE_OPTIONS = {"parquet.enable.dictionary": "false"}
+# The resampling filter ends at this share of the lower rate's band, and spans this many zero crossings each way.
+ROLL_OFF, ZERO_CROSSINGS = 0.99, 6
 
 
 def to_pcm(samples: np.ndarray) -> bytes:
@@ -48,23 +54,67 @@ def unusable(clips: DataFrame) -> DataFrame:
     return clips.where(~is_usable()).selectExpr("clip_id", "folder", "file_name", reason)
 
 
-def to_mono(clips: DataFrame) -> DataFrame:
-    """Average ``samples`` with the right channel, where that is equally long and finite."""
+def mono_signal() -> Column:
+    """``samples`` as doubles, averaged with the right channel where that is equally long and finite."""
     is_stereo = F.expr("size(samples_right) = size(samples)") & all_finite("samples_right")
-    mean = F.expr("zip_with(samples, samples_right, (l, r) -> float((double(l) + r) / 2))")
-    return clips.withColumn("samples", F.when(is_stereo, mean).otherwise(F.col("samples")))
+    mean = F.expr("zip_with(samples, samples_right, (l, r) -> (double(l) + r) / 2)")
+    return F.when(is_stereo, mean).otherwise(F.col("samples"))
+
+
+def to_mono(clips: DataFrame) -> DataFrame:
+    return clips.withColumn("samples", mono_signal().cast("array<float>"))
+
+
+def decode_wav(content: bytes) -> dict[str, object]:
+    """The ``sample_rate`` and ``samples`` of a 16-bit PCM WAV file, its channels averaged. Anything else raises."""
+    with wave.open(io.BytesIO(content)) as sound:
+        if sound.getsampwidth() != 2:
+            raise ValueError("not 16-bit sound")
+        values = np.frombuffer(sound.readframes(sound.getnframes()), "<i2")
+        frames = values.reshape(sound.getnframes(), sound.getnchannels())
+        return {"sample_rate": sound.getframerate(), "samples": (frames.mean(axis=1) / 32768).astype(np.float32)}
+
+
+def resampled(clips: DataFrame, target_rate: int) -> DataFrame:
+    """Each clip's mono signal at ``target_rate``, interpolated by a sinc filter under a Hann window."""
+
+    def resample(samples: np.ndarray, rate: int) -> Iterator[tuple]:
+        length = -(-len(samples) * target_rate // rate)
+        yield length, samples if rate == target_rate else np.concatenate(list(interpolate(samples, rate, length)))
+
+    def interpolate(samples: np.ndarray, rate: int, length: int) -> Iterator[np.ndarray]:
+        band = ROLL_OFF * min(rate, target_rate) / rate
+        reach = min(math.ceil(ZERO_CROSSINGS / band), len(samples))
+        around = sliding_window_view(np.pad(samples, reach), 2 * reach + 1)
+        step = max(1, (1 << 18) // reach)
+        for first in range(0, length, step):
+            centres, remainders = np.divmod(np.arange(first, min(first + step, length)) * rate, target_rate)
+            # Outputs that lie equally far past an input share their weights.
+            phases, phase_of = np.unique(remainders, return_inverse=True)
+            crossings = band * (np.arange(-reach, reach + 1) - phases[:, None] / target_rate)
+            window = np.cos(np.pi * crossings / (2 * ZERO_CROSSINGS)) ** 2 * (abs(crossings) < ZERO_CROSSINGS)
+            yield np.einsum("ij,ij->i", around[centres], (band * np.sinc(crossings) * window)[phase_of])
+
+    mono = clips.select("clip_id", F.col("sample_rate").alias("source_rate"), mono_signal().alias("signal"))
+    schema = "length int, samples array<float>"
+    return map_arrays(mono, ["signal", "source_rate"], resample, schema, ["clip_id", "source_rate"])
+
+
+def loud_range(samples: np.ndarray, top_db: float) -> tuple[int, int]:
+    """Where a signal starts and ends without its silence, which is ``top_db`` below the loudest frame."""
+    hops, reach = len(samples) // SILENCE_HOP + 1, SILENCE_FRAME // SILENCE_HOP // 2
+    squares = np.pad(samples**2, (0, hops * SILENCE_HOP - len(samples)))
+    energy = np.convolve(squares.reshape(hops, -1).sum(axis=1), np.ones(2 * reach))[reach - 1 :][:hops]
+    loud = np.flatnonzero(energy * 10 ** (top_db / 10) > energy.max())
+    first, last = (loud[0], loud[-1]) if len(loud) else (0, hops)
+    return SILENCE_HOP * first, min(len(samples), SILENCE_HOP * (last + 1))
 
 
 def trimmed_seconds(clips: DataFrame, top_db: float = 20, from_second: float = 0) -> DataFrame:
-    """One second of each clip's sound. Silence at either end is ``top_db`` below the loudest frame."""
+    """One second of each clip's ``loud_range``."""
 
     def trim(samples: np.ndarray, rate: int) -> Iterator[tuple]:
-        hops, reach = len(samples) // SILENCE_HOP + 1, SILENCE_FRAME // SILENCE_HOP // 2
-        squares = np.pad(samples**2, (0, hops * SILENCE_HOP - len(samples)))
-        energy = np.convolve(squares.reshape(hops, -1).sum(axis=1), np.ones(2 * reach))[reach - 1 :][:hops]
-        loud = np.flatnonzero(energy * 10 ** (top_db / 10) > energy.max())
-        first, last = (loud[0], loud[-1]) if len(loud) else (0, hops)
-        start, end = SILENCE_HOP * first, min(len(samples), SILENCE_HOP * (last + 1))
+        start, end = loud_range(samples, top_db)
         yield start, end, samples[start + int(from_second * rate) : end][:rate]
 
     schema = "trim_start int, trim_end int, samples array<float>"

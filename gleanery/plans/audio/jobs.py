@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.draws import DEFAULT_SEED, draw_below
+from gleanery.functions.text import base_name
 from gleanery.operators import sampling
 from gleanery.operators.hooks import map_records
-from gleanery.plans.audio import clips, corpus, effects, harmony, spectra
-from gleanery.plans.audio.clips import SIGNAL_FILE_OPTIONS, unusable, usable
+from gleanery.plans.audio import clips, corpus, effects, harmony, images, spectra
+from gleanery.plans.audio.clips import SIGNAL_FILE_OPTIONS, decode_wav, unusable, usable
 from gleanery.plans.audio.effects import NoiseBank
 from gleanery.plans.labels import matching
-from gleanery.session import concurrently, materialize
+from gleanery.session import concurrently, materialize, store
 from gleanery.sources.batches import unfinished, unfinished_batches
-from gleanery.sources.files import scan_archives, scan_files
+from gleanery.sources.files import read_zipped_csv, scan_archives, scan_files
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse
 
@@ -63,6 +64,34 @@ def decode_media_files(
     )
 
 
+def restore_sound_archives(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore a labelled corpus from ZIP archives of WAV files and CSV manifests into ``restored_clips``.
+
+    Each manifest line, a ``file_path`` within its archive and a ``tone``, gives one row. Its ``status`` is
+    decoded, missing, or broken if the file is there but cannot be read.
+    """
+    lines = read_zipped_csv(spark, archive_dir, "file_path string, tone string")
+    sounds = scan_archives(spark, archive_dir, "wav").withColumnRenamed("member", "file_path").drop("path", "stem")
+    listed = lines.join(sounds.hint("merge"), ["archive_path", "file_path"], "left")
+    schema = "sample_rate int, samples array<float>"
+    decoded = map_records(listed, "content", lambda content: [decode_wav(content)], schema)
+    status = F.expr("CASE WHEN bytes IS NULL THEN 'missing' WHEN error IS NULL THEN 'decoded' ELSE 'broken' END")
+    restored = decoded.withColumns({"archive": base_name("archive_path"), "status": status}).select(
+        "file_path", "archive", "tone", "status", "sample_rate", "samples"
+    )
+    return Warehouse(spark, output_dir).replace("restored_clips", restored, options=SIGNAL_FILE_OPTIONS)
+
+
+def resample_clips(spark: SparkSession, data_dir: str, target_rate: int = 16_000) -> DataFrame:
+    """Bring every clip to mono at ``target_rate``, above or below its own, keeping pitch and duration."""
+    return clips.resampled(usable(_clips(spark, data_dir)), target_rate)
+
+
+def split_clip_notes(spark: SparkSession, data_dir: str, top_db: float = 30) -> DataFrame:
+    """Trim the chord clips of silence, and cut them at their attacks into a table of single notes."""
+    return effects.single_notes(usable(_clips(spark, data_dir), "chords"), top_db)
+
+
 def prepare_clips(spark: SparkSession, data_dir: str, top_db: float = 20, from_second: float = 0) -> DataFrame:
     """Make model-ready clips: mono, without leading and trailing silence, and exactly one second long.
 
@@ -107,7 +136,7 @@ def mix_noise(
     )
 
 
-def resume_white_noise(
+def add_white_noise(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
@@ -133,20 +162,34 @@ def resume_white_noise(
     return manifest.select("clip_id", "noise_id", "gain", "offset", "length", "rms")
 
 
+def resume_white_noise(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add the white-noise variants in several separate runs, and return the whole manifest.
+
+    Each run of ``add_white_noise`` stops after its share of the clips, and the next starts from nothing but the
+    stored shards, as when a scheduler grants the job one short window at a time.
+    """
+    root = Warehouse(spark, output_dir).root
+    for runs_left in range(runs, 1, -1):
+        add_white_noise(spark, data_dir, root, batches=runs_left, stop_after=1, seed=seed)
+    return add_white_noise(spark, data_dir, root, batches=1, seed=seed)
+
+
 def build_augmented_corpus(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    render_shards: Iterable[int] = (),
+    render_shards: Iterable[int] | None = None,
     clips_per_shard: int = corpus.CLIPS_PER_SHARD,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Label, balance, extend and noise-pair the chord clips, and return the manifest of their variants.
 
     The kept variants are stored per stage in ``corpus_manifest``, and the class sizes before and after
-    balancing in ``corpus_class_sizes``. The sound of each of ``render_shards`` is added to
-    ``corpus_audio``, unless an earlier run finished it; so other input or another seed needs another
-    ``output_dir``.
+    balancing in ``corpus_class_sizes``. The sound of each of ``render_shards``, by default of every shard,
+    is added to ``corpus_audio``, unless an earlier run finished it; so other input or another seed needs
+    another ``output_dir``.
     """
     warehouse = Warehouse(spark, output_dir)
     sounds = _clips(spark, data_dir, spread=False)
@@ -166,10 +209,9 @@ def build_augmented_corpus(
         lambda: warehouse.replace("corpus_manifest", variants.where("kept"), partition_by=["stage"]),
         lambda: warehouse.write("corpus_class_sizes", sizes),
     )
-    for shard in render_shards:
-        if not warehouse.has_batch("corpus_audio", shard):
-            audio = corpus.render(kept.where(f"shard = {shard:d}"), sounds, bank)
-            warehouse.append("corpus_audio", audio, batch=shard, options=SIGNAL_FILE_OPTIONS)
+    wanted = kept if render_shards is None else kept.where(F.col("shard").isin(list(render_shards)))
+    audio = corpus.render(store(warehouse.missing("corpus_audio", wanted, ["shard"])), sounds, bank)
+    warehouse.append("corpus_audio", audio, options=SIGNAL_FILE_OPTIONS)
     return variants.select("clip_id", "stage", "variant", "chord", "gain", "noise_id", "kept", "file_path")
 
 
@@ -185,6 +227,17 @@ def mel_spectrograms(spark: SparkSession, data_dir: str, output_dir: str | None
     return frames
 
 
+def spectrogram_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Draw each new clip's spectrogram as a PNG file, and describe all images, with the moments of their pixels.
+
+    The files go under the folder ``spectrogram_files``; the table ``spectrogram_images`` has their paths.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    pending = unfinished(warehouse, "spectrogram_images", _spectral_clips(spark, data_dir), "clip_id")
+    drawn = images.write_images(pending, f"{warehouse.uri}/spectrogram_files")
+    return images.with_pixel_moments(warehouse.append("spectrogram_images", drawn).drop("path"))
+
+
 def harmonic_feature_table(
     spark: SparkSession,
     data_dir: str,

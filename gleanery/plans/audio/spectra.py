@@ -53,7 +53,7 @@ def _mel_filters(rate: int) -> np.ndarray:
     return _FILTERS_BY_RATE[rate]
 
 
-def _mel_power(samples: np.ndarray, rate: int) -> np.ndarray:
+def mel_power(samples: np.ndarray, rate: int) -> np.ndarray:
     return magnitudes(samples) ** 2 @ _mel_filters(rate)
 
 
@@ -66,6 +66,12 @@ def _decibels(power: np.ndarray) -> np.ndarray:
     return np.maximum(levels - levels.max(), -DECIBEL_RANGE)
 
 
+def scaled_decibels(power: np.ndarray) -> np.ndarray:
+    """Decibels from 0 for the clip's quietest cell to 1 for its loudest; all 0 if they are equal."""
+    decibels = _decibels(power)
+    return (decibels - decibels.min()) / (np.ptp(decibels) or 1)
+
+
 def mel_frames(clips: DataFrame) -> DataFrame:
     """Per clip and frame: mel ``power``, ``decibels`` below the clip's peak, and the spectral ``centroid``."""
 
@@ -88,7 +94,7 @@ def frame_cepstra(clips: DataFrame) -> DataFrame:
     """Per clip and frame, ``mfcc``: the leading cosine coefficients of its mel levels."""
 
     def frames(samples: np.ndarray, rate: int) -> Iterator[tuple]:
-        return enumerate(_cepstra(_mel_power(samples, rate)))
+        return enumerate(_cepstra(mel_power(samples, rate)))
 
     return map_arrays(clips, SOUND, frames, "frame int, mfcc array<double>", ["clip_id"])
 
@@ -97,7 +103,7 @@ def pooled_features(clips: DataFrame) -> DataFrame:
     """Per clip, each band's mean, sum and greatest power over time, and the mean cepstral coefficients."""
 
     def pool(samples: np.ndarray, rate: int) -> Iterator[tuple]:
-        power = _mel_power(samples, rate)
+        power = mel_power(samples, rate)
         yield len(power), power.mean(axis=0), power.sum(axis=0), power.max(axis=0), _cepstra(power).mean(axis=0)
 
     vectors = [f"{name} array<double>" for name in ("mean_power", "sum_power", "max_power", "mean_mfcc")]
@@ -108,7 +114,7 @@ def moments_per_band(clips: DataFrame) -> DataFrame:
     """Each band's mean and population deviation over the corpus, every clip weighing the same."""
 
     def clip_moments(samples: np.ndarray, rate: int) -> Iterator[tuple]:
-        power = _mel_power(samples, rate)
+        power = mel_power(samples, rate)
         yield power.mean(axis=0), power.var(axis=0)
 
     # The variance within clips plus that between them. Unlike a difference of squares, it cannot cancel.
@@ -131,10 +137,8 @@ def standardized_frames(clips: DataFrame, moments: DataFrame) -> DataFrame:
         mean[row["band"]], deviation[row["band"]] = row["mean_power"], row["std_power"] or 1
 
     def frames(samples: np.ndarray, rate: int) -> Iterator[tuple]:
-        power = _mel_power(samples, rate)
-        decibels = _decibels(power)
-        scaled = (decibels - decibels.min()) / (np.ptp(decibels) or 1)
-        return zip(range(len(power)), (power - mean) / deviation, scaled)
+        power = mel_power(samples, rate)
+        return zip(range(len(power)), (power - mean) / deviation, scaled_decibels(power))
 
     return map_arrays(clips, SOUND, frames, "frame int, z_scores array<double>, min_max array<double>", ["clip_id"])
 
@@ -143,7 +147,7 @@ def masked_spectrograms(clips: DataFrame, seed: int) -> DataFrame:
     """Each clip's power at a fixed length, with a random band range and time span zeroed, and random flips."""
 
     def mask(samples: np.ndarray, rate: int, drawn: dict) -> Iterator[tuple]:
-        power = _mel_power(samples, rate)[:MASKED_FRAMES]
+        power = mel_power(samples, rate)[:MASKED_FRAMES]
         matrix = np.pad(power, ((0, MASKED_FRAMES - len(power)), (0, 0)))
         matrix[:, drawn["band_start"] :][:, : drawn["band_width"]] = 0
         matrix[drawn["frame_start"] :][: drawn["frame_width"]] = 0
@@ -164,7 +168,7 @@ def dominant_regions(clips: DataFrame, percent: int = 76) -> DataFrame:
     """The bounding box of each clip's largest patch of neighbouring cells above a percentile of loudness."""
 
     def largest_region(samples: np.ndarray, rate: int) -> Iterator[tuple]:
-        cells = _decibels(_mel_power(samples, rate)).T
+        cells = _decibels(mel_power(samples, rate)).T
         place, hundredths = divmod(percent * (cells.size - 1), 100)
         below, above = np.sort(cells, axis=None)[[place, place + (hundredths > 0)]]
         loud, index = cells > below, np.arange(cells.size).reshape(cells.shape)

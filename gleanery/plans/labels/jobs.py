@@ -136,6 +136,6 @@ def merge_manifest_archives(
         bad = known_bad.selectExpr("nullif(audio_id, '') AS audio_id").distinct()
         manifest = join_null_safe(manifest, bad, ["audio_id"], "left_anti")
     warehouse = Warehouse(spark, output_dir)
-    merged = warehouse.replace("manifest", manifest.drop("archive"))
+    merged = warehouse.replace("manifest", manifest.drop("archive", "archive_path"))
     warehouse.write("manifest_shard_rows", merged.groupBy("shard").count())
     return merged

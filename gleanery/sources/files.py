@@ -1,19 +1,40 @@
-"""Folder trees of media files and ZIP archives. A file is one row, so it must be under 2 GB."""
+"""Folder trees of media files and ZIP archives. A media file is one row, so it must be under 2 GB.
+
+An archive may be of any size: its members are spread over tasks, each of which reads only its own. Tasks
+open archives and write files through PyArrow, which knows local and mounted folders, HDFS, S3, GCS and Azure.
+"""
 
 from __future__ import annotations
 
-import io
+import lzma
+import posixpath
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery.functions.text import base_name, without_extension
 from gleanery.operators.array_rows import map_arrays
+from gleanery.session import shuffle_partitions
+
+# The unpacked bytes of an archive's members that are read together.
+PORTION_BYTES = 64 << 20
+
+
+def create_file(uri: str) -> pa.NativeFile:
+    """Open a file for writing from within a task. The ``uri`` must have a scheme, as ``Warehouse.uri`` does."""
+    file_system, path = _locate(uri)
+    file_system.create_dir(posixpath.dirname(path))
+    return file_system.open_output_stream(path, compression=None)
 
 
 def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
@@ -24,22 +45,34 @@ def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, root: str, extension: str) -> DataFrame:
-    """The same columns for the members with that extension of all ZIP archives under ``root``."""
+    """The same columns, ``archive_path`` and ``member``, for such files in all ZIP archives under ``root``.
 
-    def unpack(path: str, content: bytes) -> Iterator[tuple]:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                if member.filename.endswith(f".{extension}"):
-                    yield f"{path}/{member.filename}", member.file_size, archive.read(member)
+    The ``content`` of a damaged or encrypted member is null.
+    """
+
+    def unpack(path: str, numbers: list[int]) -> Iterator[tuple]:
+        with _open_archive(path) as archive:
+            for member in (archive.filelist[number] for number in numbers):
+                try:
+                    content = archive.read(member)
+                except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError):
+                    content = None
+                yield member.filename, member.file_size, content
 
-    archives = scan_files(spark, root, "zip").withColumnRenamed("path", "archive")
-    schema = "path string, bytes bigint, content binary"
-    members = map_arrays(archives, ["archive", "content"], unpack, schema, ["archive"])
-    return members.select("path", without_extension(base_name("path")).alias("stem"), "bytes", "content")
+    portions = _portions(spark, root, lambda member: member.filename.endswith(f".{extension}"))
+    schema = "member string, bytes bigint, content binary"
+    return map_arrays(portions, portions.columns, unpack, schema, ["archive_path"]).select(
+        F.concat_ws("/", "archive_path", "member").alias("path"),
+        without_extension(base_name("member")).alias("stem"),
+        "bytes",
+        "content",
+        "archive_path",
+        "member",
+    )
 
 
 def read_zipped_csv(spark: SparkSession, root: str, schema: str, sep: str = ",") -> DataFrame:
-    """The rows of all CSV members of the ZIP archives under ``root``, with their ``archive``'s stem.
+    """The rows of all CSV members of the ZIP archives under ``root``, with ``archive_path`` and its stem, ``archive``.
 
     Columns are matched to ``schema`` by each member's header: those it lacks are null, and others, such
     as a saved index, are dropped. Members are unpacked a block at a time, never whole.
@@ -60,12 +93,45 @@ def read_zipped_csv(spark: SparkSession, root: str, schema: str, sep: str = ",")
             ),
         }
         for batch in batches:
-            for stem, content in zip(batch["stem"], batch["content"]):
-                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
-                    for member in archive.infolist():
-                        if member.file_size and member.filename.lower().endswith(".csv"):
-                            for rows in arrow_csv.open_csv(archive.open(member), **options):
-                                yield rows.append_column("archive", pa.repeat(stem, rows.num_rows))
-
-    archives = scan_files(spark, root, "zip").select("stem", "content")
-    return archives.mapInArrow(read_members, fields.add("archive", "string"))
+            for portion in batch.to_pylist():
+                with _open_archive(path := portion["archive_path"]) as archive:
+                    for number in portion["numbers"]:
+                        for rows in arrow_csv.open_csv(archive.open(archive.filelist[number]), **options):
+                            yield rows.append_column("archive_path", pa.repeat(path, rows.num_rows))
+
+    portions = _portions(spark, root, lambda member: member.file_size > 0 and member.filename.lower().endswith(".csv"))
+    rows = portions.mapInArrow(read_members, fields.add("archive_path", "string"))
+    return rows.withColumn("archive", without_extension(base_name("archive_path")))
+
+
+def _portions(spark: SparkSession, root: str, is_wanted: Callable[[zipfile.ZipInfo], bool]) -> DataFrame:
+    """``(archive_path, numbers)``: the wanted members in portions, found from the archives' directories alone."""
+
+    def list_members(path: str) -> Iterator[tuple]:
+        numbers, size = [], 0
+        with _open_archive(path) as archive:
+            for number, member in enumerate(archive.filelist):
+                if is_wanted(member):
+                    if numbers and size + member.file_size > PORTION_BYTES:
+                        yield (numbers,)
+                        numbers, size = [], 0
+                    numbers.append(number)
+                    size += member.file_size
+        if numbers:
+            yield (numbers,)
+
+    archives = scan_files(spark, root, "zip").selectExpr("path AS archive_path")
+    portions = map_arrays(archives, ["archive_path"], list_members, "numbers array<int>", ["archive_path"])
+    return portions.repartition(shuffle_partitions(portions), "archive_path", F.get("numbers", 0))
+
+
+@contextmanager
+def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
+    file_system, path = _locate(uri)
+    with file_system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+        yield archive
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop spells paths without escapes."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))

@@ -42,3 +42,9 @@ def test_large_results_are_handed_back_in_pieces(spark):
     rows = spark.range(0, 12, numPartitions=1)
     wide = map_arrays(rows, ["id"], lambda i: [(np.full(500_000, float(i)),)], "v array<float>", ["id"])
     assert_rows(wide.select("id", F.size("v"), F.array_max("v")), [(i, 500_000, float(i)) for i in range(12)])
+
+
+def test_decoded_records_are_handed_back_in_pieces(spark):
+    rows = spark.range(0, 12, numPartitions=1).selectExpr("id", "id AS source")
+    wide = map_records(rows, "source", lambda i: [{"data": bytes([i]) * 5_000_000}], "data binary")
+    assert_rows(wide.selectExpr("id", "length(data)", "ascii(string(data))"), [(i, 5_000_000, i) for i in range(12)])

@@ -1,8 +1,13 @@
 """The audio jobs against direct, slow versions of their definitions."""
 
 import math
+import struct
+import wave
+import zipfile
+import zlib
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -136,6 +141,7 @@ def test_noise_mixes(spark, odd_dir, out):
 def test_a_large_bank_is_joined_with_the_same_result(spark, odd_dir, monkeypatch):
     broadcast = jobs.mix_noise(spark, odd_dir)
     monkeypatch.setattr(effects, "BROADCAST_SAMPLES", 0)
+    monkeypatch.setattr(effects, "NOISE_BLOCK", 300)
     assert_same(jobs.mix_noise(spark, odd_dir), broadcast)
 
 
@@ -145,10 +151,10 @@ def test_without_noises_there_are_no_mixes(spark, tmp_path):
 
 
 def test_white_noise_survives_a_stop(spark, data_dir, out):
-    partial = jobs.resume_white_noise(spark, data_dir, out, batches=4, stop_after=2).count()
+    partial = jobs.add_white_noise(spark, data_dir, out, batches=4, stop_after=2).count()
     resumed = jobs.resume_white_noise(spark, data_dir, out)
     assert 0 < partial < resumed.count() == len(usable_clips(data_dir, "chords", "mixed"))
-    assert_same(resumed, jobs.resume_white_noise(spark, data_dir, batches=1))
+    assert_same(resumed, jobs.add_white_noise(spark, data_dir, batches=1))
     clips = usable_clips(data_dir)
     for row in keyed(unpack_pcm(Warehouse(spark, out).read("white_noise_mixes")), "clip_id").values():
         assert_mixed(row, clips, "white_noise")
@@ -304,3 +310,69 @@ def test_files_that_fail_to_decode_are_set_aside(spark, tmp_path, out):
     assert_rows(described, expected)
     (error,) = records(Warehouse(spark, out).read("decode_errors"))
     assert error["path"].endswith("c.txt") and "garbled" in error["error"]
+
+
+@pytest.mark.parametrize("target", [16_000, 2000, 1234])
+def test_resampling(spark, odd_dir, target):
+    clips, found = usable_clips(odd_dir), keyed(jobs.resample_clips(spark, odd_dir, target), "clip_id")
+    assert found.keys() == clips.keys()
+    for clip_id, row in found.items():
+        x, rate = clips[clip_id]["mono"], clips[clip_id]["sample_rate"]
+        assert row["source_rate"] == rate and row["length"] == len(row["samples"]) == math.ceil(len(x) * target / rate)
+        for j in {*range(0, row["length"], 97), row["length"] - 1}:
+            u = (band := 0.99 * min(rate, target)) * (np.arange(len(x)) / rate - j / target)
+            weights = (abs(u) < 6) * band / rate * np.sinc(u) * np.cos(np.pi * u / 12) ** 2
+            assert row["samples"][j] == pytest.approx(x[j] if rate == target else x @ weights, abs=1e-6)
+
+
+def test_single_notes(spark, folder):
+    expected = []
+    for clip_id, row in usable_clips(folder, "chords").items():
+        x = row["mono"]
+        energy = [(x[max(64 * k - 256, 0) : 64 * k + 256] ** 2).sum() for k in range(len(x) // 64 + 1)]
+        loud = [k for k, value in enumerate(energy) if value > max(energy) / 1000]
+        first, end = (64 * loud[0], min(len(x), 64 * loud[-1] + 64)) if loud else (0, len(x))
+        onsets = {onset for onset in row["onsets"] or [] if onset and first < onset <= end}
+        cuts = sorted(min(range(max(onset - 2000, first), onset), key=x.__getitem__) for onset in onsets)
+        last = min(end, cuts[-1] + (cuts[-1] - first) // len(cuts)) if cuts else end
+        for note, (start, stop) in enumerate(zip([first, *cuts], [*cuts, last])):
+            expected.append((clip_id, note, first, end, start, stop - start, list(x[start:stop])))
+    assert_rows(jobs.split_clip_notes(spark, folder), expected, 1e-7)
+
+
+def test_images_are_drawn_once_and_their_moments_cover_all_runs(spark, odd_dir, tmp_path, out):
+    jobs.spectrogram_images(spark, write_table(tmp_path / "earlier", "audio_clips", odd_clips()[:2]), out)
+    drawn = {path: path.stat().st_mtime_ns for path in Path(out).rglob("*.png")}
+    described, images = jobs.spectrogram_images(spark, odd_dir, out), {}
+    assert len(drawn) == 2 and drawn == {path: path.stat().st_mtime_ns for path in drawn}
+    for clip_id, _, decibels, _ in spectrograms(odd_dir):
+        levels, n = np.floor(255 * (decibels - decibels.min()) / (np.ptp(decibels) or 1) + 0.5), len(decibels)
+        pixels = [[levels[c * n // 448, 127 - r * 128 // 448] for c in range(1, 448, 2)] for r in range(1, 448, 2)]
+        png = next(Path(out).rglob(f"{clip_id}.png")).read_bytes()
+        assert png[:29] == b"\x89PNG\r\n\x1a\n" + struct.pack(">I4sII5B", 13, b"IHDR", 224, 224, 8, 0, 0, 0, 0)
+        assert list(zlib.decompress(png[41:-16])) == [level for row in pixels for level in [0, *row]]
+        images[clip_id, f"{clip_id}.png", n] = np.array(pixels)
+    moments = np.mean(list(images.values())) / 255, np.std(list(images.values())) / 255
+    assert_rows(described, [(*key, list(p.mean(axis=1)), list(p.mean(axis=0)), *moments) for key, p in images.items()])
+
+
+def test_archives_are_restored_with_their_missing_and_broken_files(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "one.zip", "w") as archive:
+        archive.writestr("manifest.csv", "file_path,tone\na.wav,A\nb.wav,\nc.wav,C\n")
+        with archive.open("a.wav", "w") as member, wave.open(member, "wb") as sound:
+            sound.setparams((1, 2, 8000, 2, "NONE", ""))
+            sound.writeframes(struct.pack("<2h", -32768, 16384))
+        # These two are corrupted on purpose.
+        archive.writestr("b.wav", b"BAD")
+        archive.writestr("c.wav", archive.read("a.wav")[:-2])
+    with zipfile.ZipFile(tmp_path / "two.zip", "w") as archive:
+        archive.writestr("manifest.csv", "file_path,tone\na.wav,G\n")
+    expected = [
+        ("a.wav", "one.zip", "A", "decoded", 8000, [-1.0, 0.5]),
+        ("b.wav", "one.zip", None, "broken", None, None),
+        ("c.wav", "one.zip", "C", "broken", None, None),
+        ("a.wav", "two.zip", "G", "missing", None, None),
+    ]
+    assert_rows(jobs.restore_sound_archives(spark, str(tmp_path)), expected)
+    described = jobs.decode_media_files(spark, str(tmp_path), decoder=list, extension="wav", zipped=True)
+    assert_rows(described.select("stem", "sample_count"), [("a", 48), ("b", 3), ("c", 46)])

@@ -1,5 +1,6 @@
 import zipfile
 
+from gleanery.sources import files
 from gleanery.sources.files import read_zipped_csv, scan_archives, scan_files
 from gleanery.sources.tables import read_table
 from tests.support import assert_rows, physical_plan
@@ -16,7 +17,22 @@ def test_archives_give_one_row_per_matching_member(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "sounds.zip", "w", zipfile.ZIP_DEFLATED) as archive:
         for name, content in {"a.mp3": b"abc", "deep/b.mp3": b"", "c.txt": b"x"}.items():
             archive.writestr(name, content)
-    assert_rows(scan_archives(spark, str(tmp_path), "mp3").drop("path"), [("a", 3, b"abc"), ("b", 0, b"")])
+    members = scan_archives(spark, str(tmp_path), "mp3").drop("path", "archive_path")
+    assert_rows(members, [("a", 3, b"abc", "a.mp3"), ("b", 0, b"", "deep/b.mp3")])
+
+
+def test_one_archive_is_spread_over_tasks_and_survives_a_damaged_member(spark, tmp_path, monkeypatch):
+    path = tmp_path / "vol. 1 50%+é.zip"
+    with zipfile.ZipFile(path, "w") as archive:
+        for number in range(40):
+            archive.writestr(f"{number}.mp3", f"sound {number};")
+    # One member is corrupted on purpose.
+    path.write_bytes(path.read_bytes().replace(b"sound 7;", b"noise 7;"))
+    monkeypatch.setattr(files, "PORTION_BYTES", 30)
+    members = scan_archives(spark, str(tmp_path), "mp3")
+    rows = members.selectExpr("int(stem)", "content", "spark_partition_id()").collect()
+    assert {row[0]: row[1] for row in rows} == {n: f"sound {n};".encode() for n in range(40)} | {7: None}
+    assert len(rows) == 40 and len({row[2] for row in rows}) > 3
 
 
 def test_archive_members_align_by_name(spark, tmp_path):
@@ -29,7 +45,7 @@ def test_archive_members_align_by_name(spark, tmp_path):
         archive.writestr("readme.txt", "not a table")
     names = ['x,"y"\n\\z', "NA", None, "null", None]
     expected = [(number, name, "shard_1") for number, name in enumerate(names, 1)]
-    assert_rows(read_zipped_csv(spark, str(tmp_path), "id int, name string"), expected)
+    assert_rows(read_zipped_csv(spark, str(tmp_path), "id int, name string").drop("archive_path"), expected)
 
 
 def test_spreading_a_small_table_keeps_pushdown(spark, small_dir):
