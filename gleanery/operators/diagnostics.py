@@ -11,56 +11,84 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.series import whole_series, with_lags
+from gleanery.operators.series import by_day, overlapping_blocks, whole_series, with_lags
 
 # The 5% critical value of the Dickey-Fuller test with a constant, as a polynomial in 1/N (MacKinnon, 2010).
 CRITICAL_VALUE_5_PERCENT = (-2.86154, -2.8903, -4.234, -40.04)
 # A column counts as a combination of the others when less than this share of its length is left over.
 _COLLINEAR = 1e-9
+# The observations that are factorised together: at most 45 MB, even at the longest lag that a calendar allows.
+BLOCK_DAYS = 32_768
 
 
-def dickey_fuller(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def dickey_fuller(series: DataFrame, keys: Sequence[str], block_days: int = BLOCK_DAYS) -> DataFrame:
     """The augmented Dickey-Fuller test of each series, with a constant and the lag chosen by AIC.
 
     All results are null where a regression is singular or fits perfectly, as for a constant series.
+    Each block of days is reduced to the triangular factor of its regression, and only these are gathered.
     """
 
+    @F.pandas_udf("array<double>")
+    def factorise(values: pd.Series, longest: pd.Series) -> pd.Series:
+        return pd.Series([np.linalg.qr(_regression(y, lag), mode="r").ravel() for y, lag in zip(values, longest)])
+
     @F.pandas_udf("used_lag int, observations int, statistic double")
-    def test(values: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_unit_root_test, values), columns=["used_lag", "observations", "statistic"])
+    def test(factors: pd.Series, first_values: pd.Series, days: pd.Series) -> pd.DataFrame:
+        results = map(_unit_root_test, factors, first_values, days)
+        return pd.DataFrame(results, columns=["used_lag", "observations", "statistic"])
 
+    numbered = series.selectExpr(
+        *keys, "value", f"row_number() {by_day(keys)} - 1 AS place", f"count(*) {whole_series(keys)} AS days"
+    ).selectExpr("*", "int(ceil(12 * pow(days / 100, 0.25))) AS longest")
     critical = " + ".join(f"{c}D / pow(observations, {i})" for i, c in enumerate(CRITICAL_VALUE_5_PERCENT))
     return (
-        series.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(day, value))).value AS values"))
-        .select(*keys, test("values").alias("result"))
+        overlapping_blocks(numbered, "place", block_days, "longest + 1")
+        .groupBy(*keys, "days", "longest", "block")
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, value))).value AS values"),
+            F.expr("collect_list(struct(place, value)) FILTER (WHERE is_own AND place <= longest) AS early"),
+        )
+        .withColumn("factor", factorise("values", "longest"))
+        .groupBy(*keys, "days")
+        .agg(
+            F.expr("flatten(sort_array(collect_list(struct(block, factor))).factor) AS factors"),
+            F.expr("sort_array(flatten(collect_list(early))).value AS first_values"),
+        )
+        .select(*keys, test("factors", "first_values", "days").alias("result"))
         .select(*keys, "result.*")
         .selectExpr("*", f"{critical} AS critical_value", f"statistic < {critical} AS is_stationary")
     )
 
 
-def _unit_root_test(y: np.ndarray) -> tuple:
-    longest = math.ceil(12 * (len(y) / 100) ** 0.25)
-    factor = _regression_factor(y, longest) if len(y) >= 2 * longest + 4 else None
+def _unit_root_test(factors: np.ndarray, first_values: np.ndarray, days: int) -> tuple:
+    longest = len(first_values) - 1
+    factor = _full_rank_factor(factors.reshape(-1, longest + 3)) if days >= 2 * longest + 4 else None
     if factor is None:
         return None, None, None
     # The regressions are nested, so one factorisation gives the residual sum of squares of every lag.
     residuals = np.cumsum(factor[::-1, -1] ** 2)[::-1][2:]
-    lag = int(np.argmin((len(y) - 1 - longest) * np.log(residuals) + 2 * np.arange(longest + 1)))
-    factor, observations = _regression_factor(y, lag), len(y) - 1 - lag
+    lag = int(np.argmin((days - 1 - longest) * np.log(residuals) + 2 * np.arange(longest + 1)))
+    # A shorter lag can also use the first days, for which the longest has too little history.
+    factor = _full_rank_factor(np.vstack([factor[:, [*range(lag + 2), -1]], _regression(first_values, lag)]))
     if factor is None:
         return None, None, None
-    level_row = np.linalg.inv(factor[:-1, :-1])[1]
+    level_row, observations = np.linalg.inv(factor[:-1, :-1])[1], days - 1 - lag
     deviation = abs(factor[-1, -1]) / math.sqrt(observations - lag - 2)
     return lag, observations, level_row @ factor[:-1, -1] / (deviation * np.linalg.norm(level_row))
 
 
-def _regression_factor(y: np.ndarray, lag: int) -> np.ndarray | None:
-    """R of the QR factors of (constant, previous value, earlier changes, change); None if degenerate."""
+def _regression(y: np.ndarray, lag: int) -> np.ndarray:
+    """The rows (constant, previous value, earlier changes, change) of the days that have ``lag`` earlier changes."""
+    if len(y) < lag + 2:
+        return np.zeros((1, lag + 3))
     changes = sliding_window_view(np.diff(y), lag + 1)[:, ::-1]
-    columns = np.column_stack([np.ones(len(changes)), y[lag:-1], changes[:, 1:], changes[:, 0]])
-    factor = np.linalg.qr(columns, mode="r")
-    return factor if (np.abs(np.diag(factor)) > _COLLINEAR * np.linalg.norm(columns, axis=0)).all() else None
+    return np.column_stack([np.ones(len(changes)), y[lag:-1], changes[:, 1:], changes[:, 0]])
+
+
+def _full_rank_factor(rows: np.ndarray) -> np.ndarray | None:
+    """R of the QR factors; None if a column is a combination of the others."""
+    factor = np.linalg.qr(rows, mode="r")
+    return factor if (np.abs(np.diag(factor)) > _COLLINEAR * np.linalg.norm(rows, axis=0)).all() else None
 
 
 def autocorrelation(series: DataFrame, keys: Sequence[str], lags: int) -> DataFrame:

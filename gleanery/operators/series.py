@@ -1,7 +1,8 @@
 """Daily series in long form: the key columns, ``day`` and ``value``.
 
 Raw rows are summed per day before anything else. A series then has one row per day, however many raw
-rows its key had, so the calendar bounds every window and every per-series task.
+rows its key had, so the calendar bounds every window. One mistyped year can still give a series millions of
+days, so work that needs much memory per day is done on ``overlapping_blocks``.
 """
 
 from __future__ import annotations
@@ -59,6 +60,16 @@ def extend_horizon(series: DataFrame, keys: Sequence[str], end: date, fill: floa
     )
 
 
+def overlapping_blocks(series: DataFrame, position: str, size: int, overlap: str) -> DataFrame:
+    """Add ``block``, for ``size`` positions each, and copy to every block the ``overlap`` rows before it.
+
+    ``is_own`` is false for the copies. ``position`` and ``overlap`` are integer SQL expressions.
+    """
+    own = f"floor(({position}) / {size})"
+    blocks = series.selectExpr("*", f"explode(sequence({own}, floor(({position} + {overlap}) / {size}))) AS block")
+    return blocks.selectExpr("*", f"block = {own} AS is_own")
+
+
 def with_lags(series: DataFrame, keys: Sequence[str], value: str, lags: Mapping[str, int]) -> DataFrame:
     """Add one column per entry of ``lags``: the value that many rows earlier."""
     return series.selectExpr("*", *[f"lag({value}, {k}) {by_day(keys)} AS {name}" for name, k in lags.items()])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from gleanery.functions.draws import DEFAULT_SEED
 from gleanery.operators import outliers, series
 from gleanery.operators.history import HistorySpec, history_features
 from gleanery.operators.relational import conform
+from gleanery.operators.trees import Boosting
 from gleanery.plans.sales import analysis, boosting, calendar, correction, evaluation
-from gleanery.plans.sales.boosting import Boosting
+from gleanery.plans.sales.calendar import BRAZIL, STORE_CALENDAR, Rules
 from gleanery.plans.sales.evaluation import SEASON_DAYS
 from gleanery.session import concurrently, materialize
 from gleanery.sources.tables import read_table
@@ -52,20 +53,28 @@ def daily_sales_series(
     return days
 
 
-def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_features(spark: SparkSession, data_dir: str, rules: Rules = BRAZIL) -> DataFrame:
     """Add calendar, holiday and shopping-event features to the days on which each department sold."""
-    return calendar.with_calendar(_sales_days(spark, data_dir))
+    return calendar.with_calendar(_sales_days(spark, data_dir), rules)
 
 
-def event_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_calendar(spark: SparkSession, data_dir: str, rules: Rules = STORE_CALENDAR) -> DataFrame:
+    """List the days on which holiday and event rules fall in each department's years, with that day's sales.
+
+    The same ``rules`` can be given to the calendar features, the event weights and the forecasts.
+    """
+    return calendar.dated_rules(_series(spark, data_dir), KEYS, rules).withColumnRenamed("value", "sales")
+
+
+def event_weights(spark: SparkSession, data_dir: str, rules: Rules = BRAZIL) -> DataFrame:
     """Learn per department how much each shopping event, and its run-up, lifts sales."""
-    return calendar.learn_event_weights(_series(spark, data_dir), KEYS)
+    return calendar.learn_event_weights(_series(spark, data_dir), KEYS, rules)
 
 
-def learned_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_event_scores(spark: SparkSession, data_dir: str, rules: Rules = BRAZIL) -> DataFrame:
     """Score every day by its shopping events, with the weights learned for its own department."""
     daily = _series(spark, data_dir)
-    return calendar.score_events(daily, calendar.learn_event_weights(daily, KEYS), KEYS)
+    return calendar.score_events(daily, calendar.learn_event_weights(daily, KEYS, rules), KEYS, rules)
 
 
 def sales_feature_matrix(spark: SparkSession, data_dir: str, spec: HistorySpec = HistorySpec()) -> DataFrame:
@@ -140,21 +149,47 @@ def seasonal_autoregression(
     return corrected.where("diff_forecast IS NOT NULL").withColumnRenamed("forecast", "base_forecast")
 
 
-def _fit_base_forecast(
-    spark: SparkSession, data_dir: str, horizon: tuple[date, date], settings: Boosting
-) -> DataFrame:
-    days = boosting.model_days(_series(spark, data_dir), KEYS, *horizon, settings.seed)
+def _model_days(spark: SparkSession, data_dir: str, horizon: tuple[date, date], rules: Rules) -> DataFrame:
+    return boosting.model_days(boosting.taking_part(_series(spark, data_dir), KEYS, horizon[0]), KEYS, *horizon, rules)
+
+
+def _fit_base_forecast(days: DataFrame, settings: Boosting) -> DataFrame:
     fit = boosting.fit_forecast(days, KEYS, HistorySpec(), settings)
-    if fit.model:
-        report("boosted_forecast", trees=fit.model.getNumTrees, **fit.log_errors()["test"])
+    if errors := fit.log_errors():
+        report("boosted_forecast", trees=fit.models.agg(F.avg(F.size("trees"))).first()[0], **errors["test"])
     return fit.days
 
 
+def forecast_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    validation_year: int = PLAN_YEAR[0].year - 1,
+    settings: Boosting = Boosting(),
+    rules: Rules = BRAZIL,
+) -> DataFrame:
+    """Show how the forecast's error over all departments falls with each tree, until more trees stop helping.
+
+    Trees learn from the days before ``validation_year``. Those of the best round are stored as ``sales_model``.
+    """
+    after = date(validation_year + 1, 1, 1)
+    departments = boosting.taking_part(_series(spark, data_dir), KEYS, after).select(*KEYS).distinct()
+    history = _series(spark, data_dir, before=after).join(departments, KEYS, "left_semi")
+    days = boosting.model_days(history, KEYS, after, after - timedelta(days=1), rules)
+    curve, models = boosting.learning_curve(days, KEYS, date(validation_year, 1, 1), settings)
+    Warehouse(spark, output_dir).write("sales_model", models)
+    return curve
+
+
 def boosted_sales_forecast(
-    spark: SparkSession, data_dir: str, horizon: tuple[date, date] = PLAN_YEAR, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    horizon: tuple[date, date] = PLAN_YEAR,
+    settings: Boosting = Boosting(),
+    rules: Rules = BRAZIL,
 ) -> DataFrame:
     """Forecast each department's daily sales for a year with boosted trees, and report the test errors."""
-    days = _fit_base_forecast(spark, data_dir, horizon, settings)
+    days = _fit_base_forecast(_model_days(spark, data_dir, horizon, rules), settings)
     return days.where("split = 'future'").select(*KEYS, "day", "forecast", "actual")
 
 
@@ -164,6 +199,7 @@ def hybrid_sales_forecast(
     output_dir: str | None = None,
     horizon: tuple[date, date] = TRIAL_PERIOD,
     settings: Boosting = Boosting(),
+    rules: Rules = BRAZIL,
 ) -> DataFrame:
     """Publish a boosted forecast that is corrected by a seasonal autoregression on its residuals.
 
@@ -171,7 +207,7 @@ def hybrid_sales_forecast(
     monthly errors. A department whose residuals allow no fit keeps its last residual.
     """
     warehouse = Warehouse(spark, output_dir)
-    days = _fit_base_forecast(spark, data_dir, horizon, settings)
+    days = _fit_base_forecast(_model_days(spark, data_dir, horizon, rules), settings)
     residuals = correction.residuals_of(days.where("split != 'future'"), KEYS)
     corrected = correction.corrected(days.select(*KEYS, "day", "forecast", "actual"), residuals, KEYS, *horizon)
     published, *_ = concurrently(
@@ -192,13 +228,14 @@ def forecast_feature_search(
     seed: int = DEFAULT_SEED,
     horizon: tuple[date, date] = PLAN_YEAR,
     parallel_trials: int = 5,
+    rules: Rules = BRAZIL,
 ) -> DataFrame:
     """Try random subsets of the history features, and keep the model that does best over the horizon.
 
     Only the horizon's days that already have sales are compared, and none of them is trained on. The
     winner is stored as ``best_sales_model`` with its feature lists. A thorough search takes 50 trials.
     """
-    days = boosting.model_days(_series(spark, data_dir), KEYS, *horizon, seed)
+    days = _model_days(spark, data_dir, horizon, rules)
     fit = partial(boosting.fit_forecast, days, KEYS, settings=Boosting(seed=seed))
     specs = boosting.trial_specs(trials, seed)
     fits = concurrently(spark, *[partial(fit, spec) for spec in specs], workers=parallel_trials)
@@ -206,5 +243,6 @@ def forecast_feature_search(
     best = results.orderBy(F.asc_nulls_last("validation_mse"), "trial").first()
     if best:
         winner = fits[best["trial"]]
-        Warehouse(spark, output_dir).publish("best_sales_model", winner.model.save, note=asdict(winner.spec))
+        note = {"schema": winner.models.schema.jsonValue(), "features": asdict(winner.spec)}
+        Warehouse(spark, output_dir).publish("best_sales_model", winner.models.write.parquet, note=note)
     return results.withColumn("is_best", F.col("trial") == (best["trial"] if best else 0))

@@ -6,10 +6,15 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 
-from gleanery.operators.history import ALPHAS, LAGS, WINDOWS, HistorySpec
-from gleanery.plans.sales import jobs, sql
+from gleanery.operators.diagnostics import dickey_fuller
+from gleanery.operators.history import ALPHAS, LAGS, WINDOWS, HistorySpec, history_features
+from gleanery.operators.series import daily_series
+from gleanery.operators.trees import Boosting
+from gleanery.plans.sales import boosting, jobs, sql
+from gleanery.plans.sales.calendar import BRAZIL, Rule
+from gleanery.session import SHUFFLE_PARTITIONS, setting
+from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -68,6 +73,11 @@ def daily_sales(folder):
     return series
 
 
+def series_of(spark, folder, condition="true"):
+    rows = read_table(spark, folder, "department_sales").where(condition)
+    return daily_series(rows, jobs.KEYS, "order_date", "gross_sales")
+
+
 def cents(series):
     return np.rint(100 * np.array(list(series.values())))
 
@@ -259,6 +269,97 @@ def test_the_search_keeps_its_best_trial(spark, small_dir, out):
     assert [row for row in trials.values() if row["is_best"]] == [best]
     assert len({row["history_features"] for row in trials.values()}) == 3
     warehouse = Warehouse(spark, out)
-    spec = HistorySpec(**warehouse.note("best_sales_model"))
+    spec = HistorySpec(**warehouse.note("best_sales_model")["features"])
     assert (sorted(spec.families), spec.size()) == (best["families"], best["history_features"])
-    assert GBTRegressionModel.load(warehouse.folders("best_sales_model")[0]).numFeatures > spec.size()
+    days = boosting.model_days(series_of(spark, small_dir), jobs.KEYS, *jobs.PLAN_YEAR, BRAZIL)
+    scored = boosting.apply_models(days, jobs.KEYS, spec, warehouse.read("best_sales_model"))
+    future = scored.join(days, [*jobs.KEYS, "day"]).where("target IS NULL AND actual IS NOT NULL")
+    error = future.selectExpr("avg(pow(log1p(greatest(actual, 0)) - log1p(forecast), 2))")
+    assert_rows(error, [(best["validation_mse"],)])
+
+
+def test_the_forecast_does_not_depend_on_the_partitions(spark, data_dir):
+    forecast = jobs.boosted_sales_forecast(spark, data_dir)
+    assert forecast.select("department_id").distinct().count() > 3
+    assert beats_the_mean(records(forecast), daily_sales(data_dir), date(2024, 1, 1))
+    with setting(spark, SHUFFLE_PARTITIONS, 3):
+        assert_same(jobs.boosted_sales_forecast(spark, data_dir), forecast)
+
+
+def test_the_forecast_learns_a_callers_holiday_despite_a_stray_early_date(spark, tmp_path):
+    days = [date(2021, 1, 1) + timedelta(days=n) for n in range(1095)]
+    rules = [{"name": f"fair{m}", "kind": "holiday", "month": m, "weekday": 1 + m % 7, "nth": 2} for m in range(1, 13)]
+    amounts = [10.0 if day.weekday() == day.month % 7 and 8 <= day.day <= 14 else 100.0 for day in days]
+    rows = sales(1, days[0], amounts) + sales(2, days[0], amounts) + sales(2, date(1990, 1, 1), [1.0])
+    folder = write_table(tmp_path, "department_sales", rows)
+    forecast = keyed(jobs.boosted_sales_forecast(spark, folder, rules=rules), "department_id", "day")
+    assert len(forecast) == 2 * 366
+    assert [round(forecast[1, date(2024, 3, day)]["forecast"], -1) for day in (13, 14, 15)] == [100, 10, 100]
+
+
+def test_patience_counts_from_the_earliest_best_round():
+    assert Boosting(patience=2).stop([5, 4, 4.5, 3.999, 3.999, 7, 1]) == (4, 6)
+    assert Boosting(max_trees=3).stop([5, 4, 3, 2]) == (3, 3)
+    assert Boosting().stop([5, 4]) == (2, None)
+
+
+def test_the_learning_curve_ends_after_its_patience_and_keeps_the_best_model(spark, data_dir, out):
+    curve = sorted(records(jobs.forecast_learning_curve(spark, data_dir, out)), key=lambda row: row["round"])
+    best = min(curve, key=lambda row: row["validation_rmse"])
+    assert [row["round"] for row in curve] == list(range(1, best["round"] + 21))
+    assert [row for row in curve if row["is_best"]] == [best] and best["validation_rmse"] < best["baseline_rmse"]
+    assert all(later["train_rmse"] < earlier["train_rmse"] for earlier, later in zip(curve, curve[1:]))
+
+    models = Warehouse(spark, out).read("sales_model")
+    history = series_of(spark, data_dir, "order_date < DATE'2024-01-01'")
+    days = boosting.model_days(history, jobs.KEYS, date(2024, 1, 1), date(2023, 12, 31), BRAZIL)
+    scored = boosting.apply_models(days, jobs.KEYS, HistorySpec(), models).join(days, [*jobs.KEYS, "day"])
+    mean = "avg(if(year(day) < 2023, target, NULL)) OVER (PARTITION BY department_id) AS mean"
+    validation = scored.selectExpr("*", mean).where("year(day) = 2023 AND target IS NOT NULL")
+    errors = [f"sqrt(avg(pow(target - {guess}, 2)))" for guess in ("mean", "log1p(forecast)")]
+    expected = best["validation_days"], best["baseline_rmse"], best["validation_rmse"]
+    assert_rows(validation.selectExpr("count(*)", *errors), [expected], 1e-4)
+
+
+def test_tiny_blocks_give_the_same_features_and_tests(spark, odd_dir):
+    series = series_of(spark, odd_dir)
+    whole, cut = (history_features(series, jobs.KEYS, block_days=n).where("day(day) = 7") for n in (10**6, 211))
+    assert_same(cut, whole, 1e-7)
+    assert_same(dickey_fuller(series, jobs.KEYS, block_days=13), dickey_fuller(series, jobs.KEYS), 1e-7)
+
+
+def test_a_series_may_span_centuries(spark, tmp_path):
+    rows = sales(1, date(1850, 1, 1), [5.0]) + sales(1, date(2022, 1, 1), np.random.default_rng(1).random(400).tolist())
+    folder, days = write_table(tmp_path, "department_sales", rows), (date(2023, 2, 5) - date(1850, 1, 1)).days
+    matrix = jobs.sales_feature_matrix(spark, folder, HistorySpec(("lag", "mean_1095")))
+    known = matrix.selectExpr("count(*)", "count(lags[0])", "count(mean_1095[32])")
+    assert_rows(known, [(days, days - 360, days - 1814)])
+    tests = jobs.stationarity_test(spark, folder).selectExpr("variant", "used_lag + observations")
+    assert_rows(tests, [("level", days - 1), ("difference", days - 2)])
+
+
+def test_rules_are_dated_over_whole_years(spark, tmp_path):
+    rows = sales(1, date(2022, 6, 16), [7.0]) + sales(2, date(2020, 2, 24), [1.0, None, 2.0]) + [(None, 3, "x", 1.0)]
+    folder = write_table(tmp_path, "department_sales", rows)
+    expected = [
+        (1, "new_year", date(2022, 1, 1), "holiday", None),
+        (1, "carnival", date(2022, 3, 1), "event", None),
+        (1, "mothers_day", date(2022, 5, 8), "event", None),
+        (1, "corpus_christi", date(2022, 6, 16), "holiday", 7.0),
+        (1, "reopening", date(2022, 6, 16), "event", 7.0),
+        (1, "awareness_day", date(2022, 11, 20), "holiday", None),
+        (2, "new_year", date(2020, 1, 1), "holiday", None),
+        (2, "carnival", date(2020, 2, 25), "event", 0.0),
+        (2, "leap_sale", date(2020, 2, 29), "event", None),
+        (2, "mothers_day", date(2020, 5, 10), "event", None),
+        (2, "corpus_christi", date(2020, 6, 11), "holiday", None),
+    ]
+    assert_rows(jobs.holiday_calendar(spark, folder), expected)
+    assert jobs.holiday_calendar(spark, folder, []).isEmpty()
+
+    rules = [Rule("it's on", "event", on="2020-02-25", weight=4), Rule("closed", "holiday", 2, 26)]
+    features = jobs.calendar_features(spark, folder, rules)
+    features = features.select("day_of_month", "is_holiday", "event_flags", "event_score")
+    assert_rows(features, [(16, 0, [0, 0], 0.0), (24, 0, [0, 1], 0.5), (25, 0, [1, 0], 4.0), (26, 1, [0, 0], 0.0)])
+    with pytest.raises(ValueError, match="one way"):
+        Rule("vague", "event", month=5)
