@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,18 +21,20 @@ from gleanery.session import build_session
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines."""
+    return {
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def jobs_by_subject() -> dict[str, dict[str, Job]]:
-    """The public functions of every ``jobs`` module."""
+    """The jobs of every package of plans, and the streams."""
     packages = [f"{plans.__name__}.{m.name}" for m in pkgutil.iter_modules(plans.__path__) if m.ispkg]
-    found = {}
-    for package in [*packages, "gleanery.streaming"]:
-        module = import_module(f"{package}.jobs")
-        found[package.rpartition(".")[2]] = {
-            name: job
-            for name, job in vars(module).items()
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-        }
-    return found
+    packages.append("gleanery.streaming")
+    return {package.rpartition(".")[2]: jobs_of(import_module(f"{package}.jobs")) for package in packages}
 
 
 def parse_option(text: str) -> tuple[str, object]:
@@ -57,8 +60,8 @@ def _typed(value: object) -> object:
     return value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    subjects = jobs_by_subject()
+def main(argv: Sequence[str] | None = None, subjects: dict[str, dict[str, Job]] | None = None) -> None:
+    subjects = subjects or jobs_by_subject()
     jobs = {name: job for subject in subjects.values() for name, job in subject.items()}
     parser = argparse.ArgumentParser(prog="gleanery", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
