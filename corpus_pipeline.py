@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.defaults import END_ID, default_tokenizer
 from gleanery.llm.frames import prefer_small_batches
-from gleanery.llm.jobs import END_ID, default_tokenizer
 from gleanery.llm.near_duplicates import drop_near_duplicates
 from gleanery.llm.packing import pack_documents
 from gleanery.llm.quality import assess_quality

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +19,14 @@ from gleanery.llm import (
     secret_scan,
     toxicity,
 )
+from gleanery.llm.defaults import END_ID, default_tokenizer
 from gleanery.llm.frames import prefer_small_batches
 from gleanery.sources.tables import read_table
 
-TOKENIZER = "word_bpe_49k.json"
-END_ID = 1
 # The session setting that holds the key of the pseudonyms. Spark hides settings with such a name in its logs.
 PSEUDONYM_KEY = "spark.gleanery.pseudonyms.secret"
 
 
-def default_tokenizer() -> str:
-    """The usual tokenizer file, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-
-
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of the ids and decoded text."""
     tokenizer_file = tokenizer_file or default_tokenizer()
