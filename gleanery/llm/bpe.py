@@ -1,32 +1,26 @@
-"""Byte pair encoding as a streaming transducer with bounded lookahead, and incremental decoding.
-
-Text that is still to come can change the tokens before it only within a distance that depends on the merge
-list alone (Berglund and van der Merwe, 2023). The encoder computes that distance, holds a window of a few
-times as many symbols, and emits a token once it lies further back, so a word may be of any length.
-"""
+"""Byte pair encoding by a transducer with bounded lookahead, and incremental decoding."""
 
 from __future__ import annotations
 
 import codecs
 import json
-import os
 import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain, islice, pairwise, repeat
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gleanery.llm.arrays import binary_array, string_buffers
+from gleanery.llm.arrays import binary_array, offsets_of, string_buffers, sums_between
 from gleanery.llm.frames import map_slices
+from gleanery.llm.transducer import Transducer
 
-# Roughly the memory that a task spends on remembering the ids of chunks it has met.
-CACHE_BYTES = 64 << 20
+# Bytes of text that are encoded together. A word that recurs within them is merged only once.
+ENCODE_BYTES = 4 << 20
 # Ids that the decoder takes in one step.
 DECODE_STEP = 1 << 16
 
@@ -44,7 +38,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     spelled out in a text is recognized. The file is read where the job is submitted. It must describe a
     byte-level BPE whose words never reach from other characters into white space. Nothing is shuffled.
     """
-    return docs.withColumn("ids", map_slices(F.col("text"), ChunkCache(Encoder(tokenizer_file)), "array<int>"))
+    return docs.withColumn("ids", map_slices(F.col("text"), Encoder(tokenizer_file), "array<int>", ENCODE_BYTES))
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -55,140 +49,107 @@ def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.withColumn("decoded", map_slices(F.col("ids"), Decoder(tokenizer_file).decode_lists, "string"))
 
 
-def library_ids(text: Column, tokenizer_file: str) -> Column:
-    """The ids that the tokenizers library itself gives a text, as little-endian 32-bit values in one binary."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> Iterator[list[int]]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return (encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
-
-    return map_slices(text, ChunkCache(encode).as_binary, "binary")
-
-
-def sufficient_lookahead(merges: Sequence[tuple[str, str]], width: Callable[[str], int] = len) -> int:
-    """How many symbols at the end of a prefix may be tokenized differently once the word goes on.
-
-    Apply the merges in rank order to the prefix and to the whole word. The two agree up to a frontier, which
-    starts at the prefix's end and retreats over a token only when a merge joins that token to the one after it.
-    ``retreat[token]`` is how far back the frontier can be while ``token`` stands right after it.
-    """
-    made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
-    retreat: dict[str, int] = {}
-    for rank, (left, right) in enumerate(merges):
-        if max(made_at.get(left, -1), made_at.get(right, -1)) > rank:
-            raise ValueError(f"The merge of {left!r} and {right!r} ranks before a merge that makes one of them.")
-        retreat[left] = max(retreat.get(left, 0), retreat.get(right, 0) + width(left))
-        retreat[left + right] = max(retreat.get(left + right, 0), retreat[left])
-    return max(retreat.values(), default=0)
-
-
-class Transducer:
-    """Turns the symbols of one word into tokens while holding at most ``capacity`` of them."""
-
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[tuple[str, str]], word_end: str = ""):
-        def width(token: str) -> int:
-            return len(token.removesuffix(word_end))
-
-        self.lookahead = sufficient_lookahead(merges, width)
-        self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._results = [vocabulary[left + right] for left, right in merges]
-        self._widths = {token_id: width(token) for token, token_id in vocabulary.items()}
-        self.capacity = 2 * self.lookahead + max(self._widths.values())
-
-    def __call__(self, symbols: Iterator[int]) -> Iterator[int]:
-        window = list(islice(symbols, self.capacity))
-        while len(window) == self.capacity:
-            emitted = 0
-            for token in self.merge(window.copy()):
-                if emitted + self._widths[token] > self.capacity - self.lookahead:
-                    break
-                emitted += self._widths[token]
-                yield token
-            window = [*window[emitted:], *islice(symbols, emitted)]
-        yield from self.merge(window)
-
-    def merge(self, tokens: list[int]) -> list[int]:
-        """Apply the merges in place: the best ranked first, and among equals the leftmost."""
-        rank_of, never = self._ranks.get, len(self._results)
-        ranks = list(map(rank_of, pairwise(tokens), repeat(never)))
-        while ranks and (best := min(ranks)) < never:
-            at = ranks.index(best)
-            del ranks[at], tokens[at + 1]
-            tokens[at] = merged = self._results[best]
-            if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), never)
-        return tokens
+def packed_ids(text: Column, tokenizer_file: str) -> Column:
+    """The ids of ``encode_texts`` as little-endian 32-bit values in one binary, which is cheap to cut and to store."""
+    return map_slices(text, Encoder(tokenizer_file).as_binary, "binary", ENCODE_BYTES)
 
 
 class Encoder:
-    """Feeds the words of a text to the transducer.
+    """Finds the words of a batch of texts, spells them in symbols, and feeds those to the transducer.
 
-    Words are found by the file's own normalizer and pre-tokenizer, since their Unicode tables decide the ids.
+    Texts are cut into *chunks* at white space and punctuation, and each distinct chunk is encoded once. Words are
+    defined by the file's own normalizer and pre-tokenizer, since their Unicode tables decide the ids. They are
+    slow, so for a chunk of nothing but letters they are asked once per letter, not once per chunk.
     """
 
     def __init__(self, tokenizer_file: str):
         spec, tokenizer = _read_spec(tokenizer_file), Tokenizer.from_file(tokenizer_file)
         vocabulary, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in spec["model"]["merges"]]
-        self.transducer = Transducer(vocabulary, merges, word_end)
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._inner = {symbol: vocabulary[symbol] for symbol in _BYTE_OF}
-        self._last = {symbol: [vocabulary[symbol + word_end]] for symbol in _BYTE_OF}
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def __call__(self, texts: Iterable[str]) -> Iterator[Iterator[int]]:
-        return map(self.encode, texts)
-
-    def encode(self, text: str) -> Iterator[int]:
-        for part in self._special_pattern.split(text):
-            if part in self._special:
-                yield self._special[part]
-                continue
-            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                yield from self.transducer(chain(map(self._inner.get, word[:-1]), self._last[word[-1]]))
-
-
-class ChunkCache:
-    """Encodes a batch of texts chunk by chunk, where a chunk is some white space and all up to the next.
-
-    Most chunks have been met before, and their ids are copied from a cache of bounded size.
-    """
-
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Iterable[int]]]):
-        self._encode_chunks = encode_chunks
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self.transducer = Transducer(vocabulary | self._special, merges, word_end)
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._symbols = {symbol: vocabulary[symbol] for symbol in _BYTE_OF}
+        self._at_word_end = np.arange(max((vocabulary | self._special).values()) + 1, dtype=np.int32)
+        self._at_word_end[list(self._symbols.values())] = [vocabulary[symbol + word_end] for symbol in _BYTE_OF]
+        marks = set(string.punctuation).difference("'", *self._special)
+        self._ends_letters = np.isin(range(256), [ord(mark) for mark in marks if len(self._words(f"a{mark}")) == 2])
+        self._spellings: dict[int, bytes | None] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        data, offsets = self._encode(texts)
+        data, offsets = string_buffers(self.as_binary(texts))
         return pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
 
     def as_binary(self, texts: pa.Array) -> pa.Array:
-        return binary_array(*self._encode(texts)).cast(pa.binary())
-
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = string_buffers(texts)
-        cuts = _chunk_offsets(data, offsets)
+        cuts = self._chunk_offsets(data, offsets)
         coded = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
-        ids, id_offsets = string_buffers(self._look_up(coded.dictionary).take(coded.indices))
-        return ids, id_offsets[np.searchsorted(cuts, offsets)]
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        chunks, known = distinct.to_numpy(zero_copy_only=False).tolist(), self._known
-        new = [chunk for chunk in chunks if chunk not in known]
-        known.update(zip(new, (array("i", ids).tobytes() for ids in self._encode_chunks(new))))
-        self._size += 120 * len(new) + 3 * sum(map(len, new))
-        return pa.array(list(map(known.get, chunks)), pa.large_binary())
+        is_plain, plain_ids = self._encode_letters(coded.dictionary)
+        ids = pa.concat_arrays([plain_ids, self._encode_any(coded.dictionary.filter(~is_plain))])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain_ids) + np.cumsum(~is_plain)) - 1
+        data, id_offsets = string_buffers(ids.take(places[coded.indices.to_numpy()]))
+        return binary_array(data, id_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
+
+    def _encode_letters(self, chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which chunks are a word of letters, perhaps after one blank, and the ids of these."""
+        points = np.frombuffer(str(string_buffers(chunks)[0], "utf-8").encode("utf-32-le"), np.int32)
+        offsets, present = offsets_of(pc.utf8_length(chunks).to_numpy()), np.bincount(points) > 0
+        spellings = pa.array(map(self._spelling, np.flatnonzero(present).tolist()), pa.large_binary())
+        entries, is_blank = (np.cumsum(present) - 1)[points], points <= 0x20
+        is_blank[offsets[:-1][np.diff(offsets) > 1]] = False
+        is_plain = sums_between(is_blank | np.asarray(spellings.is_null())[entries], offsets) == 0
+        data, starts = string_buffers(spellings.fill_null(b"").take(entries))
+        data, starts = string_buffers(binary_array(data, starts[offsets]).filter(is_plain))
+        return is_plain, binary_array(*self._transduce(data.view(np.int32).copy(), starts // 4))
+
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        per_chunk = list(map(self._words, chunks.to_pylist()))
+        words = [word for chunk in per_chunk for word in chunk]
+        symbols = np.array([symbol for word in words for symbol in word], np.int32)
+        ids, starts = self._transduce(symbols, offsets_of(list(map(len, words))))
+        return binary_array(ids, starts[offsets_of(list(map(len, per_chunk)))])
+
+    def _transduce(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        symbols[offsets[1:] - 1] = self._at_word_end[symbols[offsets[1:] - 1]]
+        ids, starts = self.transducer(symbols, offsets)
+        return ids, starts * ids.itemsize
+
+    def _words(self, text: str) -> list[list[int]]:
+        """The symbols of each word. A special token is a word of one symbol."""
+        words = []
+        for part in self._special_pattern.split(text):
+            if part in self._special:
+                words.append([self._special[part]])
+            else:
+                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                words += [list(map(self._symbols.get, word)) for word, _ in self._splitter.pre_tokenize_str(normal)]
+        return words
+
+    def _spelling(self, point: int) -> bytes | None:
+        """The symbols that a letter adds within a word, or a blank before one. None if that depends on more."""
+        if point not in self._spellings:
+            character = chr(point)
+            # Hangul's jamo and a few letters beyond the basic plane fuse with their neighbours when normalized.
+            is_letter = character.isalpha() and point <= 0xFFFF and not 0x1100 <= point <= 0x11FF
+            words = self._words(f"{'a' * is_letter}{character}a") if is_letter or character in string.whitespace else []
+            self._spellings[point] = np.array(words[0][is_letter:-1], np.int32).tobytes() if len(words) == 1 else None
+        return self._spellings[point]
+
+    def _chunk_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cut UTF-8 texts at their ends, where ASCII white space begins, and between a letter and punctuation."""
+        blank = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = blank[1:] & ~blank[:-1]
+        # Every white space character beyond ASCII has one of these as its last byte but one.
+        for byte in (0x80, 0x81, 0x9A, 0xC2):
+            is_cut[2:-1] &= data[:-2] != byte
+        letter = (data | 0x20) - ord("a") < 26
+        after_letters = np.flatnonzero(letter[:-1] & ~(letter | blank)[1:]) + 1
+        is_cut[after_letters] = self._ends_letters[data[after_letters]]
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
 
 
 class Decoder:
@@ -242,19 +203,8 @@ def _read_spec(tokenizer_file: str) -> dict:
         *map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")),
         *(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
         *(token["normalized"] and spec["normalizer"] for token in spec["added_tokens"]),
+        *(re.search(r"\s|^\w+$", token["content"]) for token in spec["added_tokens"]),
     ]
     if any(unsupported):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer.")
     return spec
-
-
-def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 texts at their ends, and before ASCII white space that follows some other character."""
-    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = blank[1:] & ~blank[:-1]
-    cuts = np.flatnonzero(is_cut)
-    # Every white space character beyond ASCII has one of these as its last byte but one.
-    is_cut[cuts[np.isin(data[cuts - 2], (0x80, 0x81, 0x9A, 0xC2))]] = False
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)

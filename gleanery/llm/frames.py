@@ -24,13 +24,15 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
-def map_slices(column: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_slices(
+    column: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_size: int = SLICE_SIZE
+) -> Column:
     """Apply ``compute``, which returns one value per row, to bounded slices of a string or array column."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-            for rows in slices_by_size(measure(values).fill_null(0).to_numpy(), SLICE_SIZE):
+            for rows in slices_by_size(measure(values).fill_null(0).to_numpy(), slice_size):
                 yield compute(values[rows])
 
     # The optimizer would copy a deterministic function into every filter and expression that uses its result.

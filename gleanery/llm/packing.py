@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import string_buffers
-from gleanery.llm.bpe import library_ids
+from gleanery.llm.bpe import packed_ids
 from gleanery.llm.frames import map_slices
 from gleanery.llm.packing_plan import Pattern, plan_sequences
 from gleanery.operators.ordering import number_rows
@@ -43,7 +43,7 @@ def pack_documents(
     ``ids`` holds little-endian 32-bit values. To move something smaller through the shuffle, such as a checksum,
     pass a ``payload`` that makes a named column of them. Only the histogram of lengths leaves the cluster.
     """
-    ids = F.concat(library_ids(F.col("text"), tokenizer_file), F.lit(end_id.to_bytes(4, "little")))
+    ids = F.concat(packed_ids(F.col("text"), tokenizer_file), F.lit(end_id.to_bytes(4, "little")))
     tokens = docs.select("doc_id", ids.alias("ids"))
     for longest_end in (window, max(window // 8, 1), max(window // 128, 1)):
         pieces = store(_cut(tokens, window, longest_end, payload))

@@ -1,6 +1,5 @@
 import random
 from hashlib import sha256
-from itertools import count, cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gleanery.llm import bpe, jobs
+from gleanery.llm.transducer import Transducer, sufficient_lookahead
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, tokenizer_file, with_clashing_columns
 from tests.support import assert_rows, frame, records, table_rows
 
@@ -26,7 +26,7 @@ def coders(request):
 @given(st.lists(st.text() | st.text("a's \n\t.́  　\u0085  é1Σ"), min_size=1))
 def test_any_text_gets_the_ids_of_the_library(coders, texts):
     library, encoder, decoder = coders
-    ids = bpe.ChunkCache(encoder)(pa.array(texts))
+    ids = encoder(pa.array(texts))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert decoder.decode_lists(ids).to_pylist() == [library.decode(row, False) for row in ids.to_pylist()]
 
@@ -34,22 +34,30 @@ def test_any_text_gets_the_ids_of_the_library(coders, texts):
 @pytest.mark.parametrize("word", ["a" * 5001, "ha" * 3000, "-" * 4000, prose(1, 2000).replace(" ", "")], ids=len)
 def test_words_longer_than_the_window(coders, word):
     library, encoder, _ = coders
-    assert list(encoder.encode(word)) == library.encode(word, add_special_tokens=False).ids
+    assert encoder(pa.array([word]))[0].as_py() == library.encode(word, add_special_tokens=False).ids
 
 
-def test_an_endless_word_gives_tokens_within_the_capacity(coders):
+def test_every_character_of_the_basic_plane_beside_letters_and_blanks(coders):
     library, encoder, _ = coders
-    read = count()
-    symbols = (library.token_to_id(letter) for letter, _ in zip(cycle("thequickbrownfox"), read))
-    spelled = sum(len(library.id_to_token(token)) for token in islice(encoder.transducer(symbols), 3000))
-    assert encoder.transducer.lookahead <= next(read) - spelled <= encoder.transducer.capacity
+    texts = [f"{c}{c} A{c}. {c}" for c in map(chr, [*range(0x3500), *range(0x9F00, 0xAD00), *range(0xF800, 0x10000)])]
+    expected = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert encoder(pa.array(texts)).to_pylist() == expected
+
+
+def test_tokens_are_emitted_before_the_word_ends(coders):
+    library, transducer = coders[0], coders[1].transducer
+    # The word claims to be endless, but only its first window exists to be looked at.
+    window = np.resize([library.token_to_id(letter) for letter in "thequickbrownfox"], transducer.capacity)
+    _, tokens = next(transducer.steps(window, np.array([0, 10**15])))
+    spelled = sum(len(library.id_to_token(token)) for token in tokens)
+    assert transducer.lookahead <= spelled <= transducer.capacity - transducer.lookahead
 
 
 def test_a_chain_of_merges_needs_its_whole_length():
-    assert bpe.sufficient_lookahead([("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]) == 4
-    assert bpe.sufficient_lookahead([("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")]) == 1
+    assert sufficient_lookahead([("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]) == 4
+    assert sufficient_lookahead([("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")]) == 1
     with pytest.raises(ValueError, match="ranks before"):
-        bpe.sufficient_lookahead([("ab", "a"), ("a", "b")])
+        sufficient_lookahead([("ab", "a"), ("a", "b")])
 
 
 def test_the_lookahead_suffices_for_random_merge_lists():
@@ -60,9 +68,12 @@ def test_the_lookahead_suffices_for_random_merge_lists():
             if "".join(pair := (draw.choice(tokens), draw.choice(tokens))) not in tokens:
                 merges.append(pair)
                 tokens.append("".join(pair))
-        transducer = bpe.Transducer({token: i for i, token in enumerate(tokens)}, merges)
-        symbols = draw.choices(range(3), k=300)
-        assert list(transducer(iter(symbols))) == transducer.merge(symbols.copy())
+        transducer = Transducer({token: i for i, token in enumerate(tokens)}, merges)
+        symbols = np.array(draw.choices(range(3), k=120), np.int32)
+        spelled = "".join(f"[{tokens[symbol]}]" for symbol in symbols)
+        for left, right in merges:
+            spelled = spelled.replace(f"[{left}][{right}]", f"[{left}{right}]")
+        assert "".join(f"[{tokens[token]}]" for token in transducer(symbols, np.array([0, 120]))[0]) == spelled
 
 
 def test_decoding_id_by_id_equals_decoding_at_once(coders):
@@ -72,13 +83,6 @@ def test_decoding_id_by_id_equals_decoding_at_once(coders):
     assert "".join(decoder.feed(np.array([i])) for i in ids) + decoder.finish() == library.decode(ids, False)
 
 
-def test_the_cache_is_emptied_when_full(coders, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHE_BYTES", 1000)
-    cache = bpe.ChunkCache(coders[1])
-    for text in (prose(seed % 2, 100) for seed in range(4)):
-        assert cache(pa.array([text])).to_pylist() == [coders[0].encode(text, add_special_tokens=False).ids]
-
-
 def test_odd_rows_make_an_exact_round_trip(spark):
     path, texts = tokenizer_file(FILES[1]), [*ODD_TEXTS, (prose(2, 500) + " ") * 500, (None, "no id"), (3, "one")]
     docs = with_clashing_columns(documents(spark, texts), "ids", "decoded")
