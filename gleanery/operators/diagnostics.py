@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gleanery.operators.series import by_day, overlapping_blocks, whole_series, with_lags
 
@@ -25,17 +28,20 @@ def dickey_fuller(series: DataFrame, keys: Sequence[str], block_days: int = BLOC
     """The augmented Dickey-Fuller test of each series, with a constant and the lag chosen by AIC.
 
     All results are null where a regression is singular or fits perfectly, as for a constant series.
-    Each block of days is reduced to the triangular factor of its regression, and only these are gathered.
+    Each block of days is reduced to the triangular factor of its regression, and only these are kept.
     """
-
-    @F.pandas_udf("array<double>")
-    def factorise(values: pd.Series, longest: pd.Series) -> pd.Series:
-        return pd.Series([np.linalg.qr(_regression(y, lag), mode="r").ravel() for y, lag in zip(values, longest)])
-
-    @F.pandas_udf("used_lag int, observations int, statistic double")
-    def test(factors: pd.Series, first_values: pd.Series, days: pd.Series) -> pd.DataFrame:
-        results = map(_unit_root_test, factors, first_values, days)
-        return pd.DataFrame(results, columns=["used_lag", "observations", "statistic"])
+    results = StructType.fromDDL("used_lag int, observations int, statistic double")
+    arrow_schema = to_arrow_schema(schema := StructType([*series.select(*keys).schema, *results]))
+
+    def test(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors, first_values = {}, np.empty(0)
+        for block in (block for batch in batches for block in batch.to_struct_array()):
+            number, days, longest = (block[name].as_py() for name in ("block", "days", "longest"))
+            factors[number] = np.linalg.qr(_regression(y := block["values"].values.to_numpy(), longest), mode="r")
+            if number == min(longest, days - 1) // block_days:
+                first_values = y[: longest + 1]
+        outcome = _unit_root_test(np.vstack([factors[number] for number in sorted(factors)]), first_values, days)
+        yield pa.record_batch([[value] for value in (*key, *outcome)], schema=arrow_schema)
 
     numbered = series.selectExpr(
         *keys, "value", f"row_number() {by_day(keys)} - 1 AS place", f"count(*) {whole_series(keys)} AS days"
@@ -44,25 +50,16 @@ def dickey_fuller(series: DataFrame, keys: Sequence[str], block_days: int = BLOC
     return (
         overlapping_blocks(numbered, "place", block_days, "longest + 1")
         .groupBy(*keys, "days", "longest", "block")
-        .agg(
-            F.expr("sort_array(collect_list(struct(place, value))).value AS values"),
-            F.expr("collect_list(struct(place, value)) FILTER (WHERE is_own AND place <= longest) AS early"),
-        )
-        .withColumn("factor", factorise("values", "longest"))
-        .groupBy(*keys, "days")
-        .agg(
-            F.expr("flatten(sort_array(collect_list(struct(block, factor))).factor) AS factors"),
-            F.expr("sort_array(flatten(collect_list(early))).value AS first_values"),
-        )
-        .select(*keys, test("factors", "first_values", "days").alias("result"))
-        .select(*keys, "result.*")
+        .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS values"))
+        .groupBy(*keys)
+        .applyInArrow(test, schema)
         .selectExpr("*", f"{critical} AS critical_value", f"statistic < {critical} AS is_stationary")
     )
 
 
 def _unit_root_test(factors: np.ndarray, first_values: np.ndarray, days: int) -> tuple:
     longest = len(first_values) - 1
-    factor = _full_rank_factor(factors.reshape(-1, longest + 3)) if days >= 2 * longest + 4 else None
+    factor = _full_rank_factor(factors) if days >= 2 * longest + 4 else None
     if factor is None:
         return None, None, None
     # The regressions are nested, so one factorisation gives the residual sum of squares of every lag.
