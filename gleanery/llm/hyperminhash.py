@@ -6,11 +6,14 @@ the number of leading zeros and the ``MANTISSA_BITS`` after the first one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from gleanery.llm.arrays import (
+    Words,
     binary_array,
     hash_strings,
     mix,
@@ -41,22 +44,25 @@ _LENDERS = np.argsort(mix(np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)).resha
 def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
     """Each text's number of distinct shingles, a 128-bit fingerprint of their set, and its registers."""
     words = split_words(pc.ascii_lower(texts))
-    codes, counts = window_codes(words, shingle_words)
-    hashes = np.zeros(len(codes), np.uint64)
-    for place in word_windows(hash_strings(words.vocabulary)[words.codes], words.offsets, shingle_words)[0]:
-        hashes = hashes * 0x9E3779B97F4A7C15 + place
-    sets = _distinct_per_text(mix(hashes), counts)
+    sets = _hash_sets(words, shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
     hashes = np.concatenate(sets)
     fingerprints = np.column_stack([sums_between(half, offsets_of(sizes)) for half in (hashes, mix(hashes))])
-    exact_sizes = pa.array(map(len, _distinct_per_text(codes, counts)), pa.int64())
+    exact_sizes = pa.array(map(len, _distinct_per_text(*window_codes(words, shingle_words))), pa.int64())
     columns = [exact_sizes, _as_binary(fingerprints), _as_binary(_registers(hashes, sizes))]
     return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "registers"])
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as ascending numbers, which among these texts are equal only for equal words."""
-    return _distinct_per_text(*window_codes(split_words(pc.ascii_lower(texts)), shingle_words))
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> pa.Array:
+    """The hashes of each text's distinct shingles, as lists of signed integers."""
+    sets = _hash_sets(split_words(pc.ascii_lower(texts)), shingle_words)
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, numbered from 0 by their words and not by a hash, and the texts' offsets."""
+    sets = _distinct_per_text(*window_codes(split_words(pc.ascii_lower(texts)), shingle_words))
+    return np.unique(np.concatenate(sets), return_inverse=True)[1], offsets_of(list(map(len, sets)))
 
 
 def register_matrix(registers: pa.Array) -> np.ndarray:
@@ -78,6 +84,11 @@ def may_reach(similarity: float, left: np.ndarray, right: np.ndarray, size_ratio
     return (estimate >= similarity - margin) & (np.minimum(size_ratio, 1 / size_ratio) >= similarity - 1e-9)
 
 
+def _hash_sets(words: Words, shingle_words: int) -> list[np.ndarray]:
+    places, counts = word_windows(hash_strings(words.vocabulary)[words.codes], words.offsets, shingle_words)
+    return _distinct_per_text(mix(reduce(lambda hashes, place: hashes * 0x9E3779B97F4A7C15 + place, places)), counts)
+
+
 def _registers(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     # 52 bits of a hash, read as a fraction, are exact in a double, whose exponent then counts the leading zeros.
     least = np.ones((len(sizes), REGISTERS))

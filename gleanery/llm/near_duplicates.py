@@ -5,65 +5,32 @@ No step lists all pairs of a group of copies or holds such a group in one task:
 1. Texts with the same set of shingles become one *node*.
 2. Nodes that agree in a band of registers share a *bucket*.
 3. Each node is compared with the most central node of each of its buckets, which joins most of a group.
-4. Where a bucket still spans several components, only its pairs across components are compared, in bounded tiles.
+4. A node leaves the crowded buckets if too few of its shingles occur outside its component for any further link.
+   That clears the crowds that a common passage or a family of loose copies makes, in linear time.
+5. Where a bucket still spans several components, only its pairs across components are compared, in bounded tiles.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.frames import map_slices, store_and_release, with_findings
-from gleanery.llm.hyperminhash import (
-    REGISTERS,
-    SKETCH_SCHEMA,
-    may_reach,
-    register_matrix,
-    shingle_sets,
-    sketch_texts,
-)
+from gleanery.llm.hyperminhash import SKETCH_SCHEMA, shingle_hashes, sketch_texts
+from gleanery.llm.tiles import MAX_BANDS, MIN_BANDS, Likeness, confirmed_links, promising_rows
 from gleanery.operators.components import connected_components
 from gleanery.operators.relational import join_null_safe
-from gleanery.session import shuffle_partitions
+from gleanery.session import shuffle_partitions, store_result
 
-# A candidate pair agrees in at least this many bands, so each node can stay out of its most crowded buckets.
-MIN_BANDS = 3
-# The largest accepted chance that a pair at exactly the similarity asked for agrees in fewer.
-MISS_CHANCE = 1e-6
-# Nodes on either side of a tile of sketches, and shingles on either side of a cell of texts.
-TILE_NODES = 512
-BLOCK_SHINGLES = 1 << 18
-
-_MAX_BANDS = 64
-_PAIRS = "a bigint, b bigint, cell bigint, shingles bigint"
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are linked if their sets of ``shingle_words``-word shingles overlap by ``min_percent`` of their union."""
-
-    shingle_words: int = 5
-    min_percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 30 <= self.min_percent <= 100:
-            raise ValueError("shingle_words must be positive, and min_percent between 30 and 100.")
-
-    @property
-    def banding(self) -> tuple[int, int]:
-        """The number of bands and their registers: the longest bands that keep to ``MISS_CHANCE``."""
-        for rows in range(16, 0, -1):
-            bands, hit = min(REGISTERS // rows, _MAX_BANDS), (self.min_percent / 100) ** rows
-            if sum(math.comb(bands, n) * hit**n * (1 - hit) ** (bands - n) for n in range(MIN_BANDS)) <= MISS_CHANCE:
-                break
-        return bands, rows
+# A bucket with more nodes is crowded: counting their shingles costs less than comparing their pairs.
+CROWD = 32
+# About the most nodes, and the most shingles, in either part of a tile.
+TILE_NODES = 256
+TILE_SHINGLES = 1 << 18
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile_nodes: int = TILE_NODES) -> DataFrame:
@@ -74,6 +41,16 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile
     kept. Rows that share a ``doc_id`` are one document, linked with whatever any of their texts is linked with.
     ``tile_nodes`` bounds a task's work and has no effect on the result.
     """
+    return store_result(docs.sparkSession, lambda: _groups(docs, likeness, tile_nodes))
+
+
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps. Of those equal in ``doc_id`` and ``text``, one stays."""
+    surplus = near_duplicate_groups(docs, likeness).where("NOT kept")
+    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+
+
+def _groups(docs: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
     sketch = map_slices(F.col("text"), partial(sketch_texts, shingle_words=likeness.shingle_words), SKETCH_SCHEMA)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
     rows = store_and_release(texts.withColumn("sketch", sketch).select("doc_id", "digest", "sketch.*"))
@@ -94,37 +71,36 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile
     return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps. Of those equal in ``doc_id`` and ``text``, one stays."""
-    surplus = store_and_release(near_duplicate_groups(docs, likeness).where("NOT kept").select("doc_id").distinct())
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
-
-
 def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
     """Confirmed ``(src, dst)`` links that connect the same documents as all links would."""
-    # An aggregate, so that a row that is repeated many times still gives its node one text.
-    candidates = store_and_release(
-        join_null_safe(texts, nodes.join(_buckets(nodes, likeness), "node"), ["doc_id", "digest"])
-        .dropDuplicates(["node"])
-        .withColumn("parts", F.expr(f"ceil(home.size * greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {tile_nodes}))"))
-        .withColumn("block", F.expr("xxhash64(home.bucket, pmod(xxhash64(fingerprint), parts))"))
-        .select("node", "doc_id", "n_shingles", "registers", "buckets", "centrality", "block", "text")
-    )
-    stars = _confirm(_pairs_with_centres(candidates, likeness), candidates.withColumn("label", F.col("doc_id")), likeness)
-    labels = store_and_release(_with_labels(candidates.select("node", "doc_id"), stars).drop("doc_id"))
-    labelled = candidates.join(labels, "node")
-    return stars.unionByName(_confirm(_pairs_across_components(labelled, likeness, tile_nodes), labelled, likeness))
+    banded = store_and_release(nodes.drop("fingerprint").join(_buckets(nodes, likeness), "node"))
+    candidates = store_and_release(texts.join(banded, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
+
+    def confirm(tiles: DataFrame, rows: DataFrame) -> DataFrame:
+        return _per_tile(tiles, rows, partial(confirmed_links, likeness=likeness), "src bigint, dst bigint")
+
+    sketches = ["node", "n_shingles", "registers", "label"]
+    # A decimal, so that sums of weights do not depend on the order of rows.
+    weight = F.expr(f"cast(greatest(n_shingles / {TILE_SHINGLES}, 1 / {tile_nodes}) as decimal(14,8))")
+    singletons = candidates.withColumns({"label": F.col("doc_id"), "weight": weight})
+    stars = confirm(_tiles(_stars(singletons)), singletons.select(*sketches, "text"))
+
+    labelled = store_and_release(_with_labels(singletons.drop("text"), stars))
+    texts = candidates.select("node", "text")
+    tiles = _tiles(_without_hopeless(_mixed_members(labelled), texts, likeness))
+    promising = _per_tile(tiles, labelled.select(*sketches), partial(promising_rows, likeness=likeness))
+    return stars.unionByName(confirm(promising, texts))
 
 
 def _buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each node that shares enough bands: its largest bucket, the sum of all their sizes, and those it enters.
+    """For each node that shares enough bands, the ``buckets`` that it enters and the sum of the sizes of all.
 
     Two nodes that share ``MIN_BANDS`` buckets both enter the least crowded of them, so no candidate pair is lost.
     A bucket's number ends in the number of its band.
     """
     bands, rows = likeness.banding
     keys = [
-        f"xxhash64(substring(registers, {2 * rows * band + 1}, {2 * rows})) & -{_MAX_BANDS} | {band}"
+        f"xxhash64(substring(registers, {2 * rows * band + 1}, {2 * rows})) & -{MAX_BANDS} | {band}"
         for band in range(bands)
     ]
     entries = nodes.selectExpr("node", f"explode(array({', '.join(keys)})) AS bucket")
@@ -134,131 +110,92 @@ def _buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
         .groupBy("node")
         .agg(F.expr("sort_array(collect_list(struct(size, bucket)), false) AS own"), F.sum("size").alias("centrality"))
         .where(F.size("own") >= MIN_BANDS)
-        .selectExpr("node", "centrality", "own[0] AS home", f"slice(own.bucket, {MIN_BANDS}, {bands}) AS buckets")
+        .selectExpr("node", "centrality", f"slice(own.bucket, {MIN_BANDS}, {bands}) AS buckets")
     )
 
 
-def _pairs_with_centres(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The promising pairs of a node and the most central node of one of its buckets."""
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (_Sketches(pa.RecordBatch.from_struct_array(batch[side])) for side in "ab")
-            kept = np.flatnonzero(may_reach(likeness.min_percent / 100, a.registers, b.registers, a.sizes / b.sizes))
-            yield a.paired(kept, b, kept)
-
-    members = candidates.selectExpr("node", "centrality", "explode(buckets) AS bucket")
+def _stars(candidates: DataFrame) -> DataFrame:
+    """Members for ``_tiles``: the most central node of any bucket is the outsider to all others in its buckets."""
+    members = candidates.selectExpr("node", "weight", "n_shingles AS outward", "centrality", "explode(buckets) bucket")
     centres = members.groupBy("bucket").agg(F.expr("max_by(node, struct(centrality, node)) AS centre"))
-    pairs = join_null_safe(members, centres, ["bucket"]).where("node != centre").select("node", "centre").distinct()
-    sketches = candidates.select("node", F.struct(*_Sketches.COLUMNS))
-    both = join_null_safe(pairs.join(sketches.toDF("node", "a"), "node"), sketches.toDF("centre", "b"), ["centre"])
-    return both.select("a", "b").mapInArrow(screen, _PAIRS)
+    stars = join_null_safe(members, centres, ["bucket"]).selectExpr("centre AS bucket", "node", "weight", "outward")
+    return store_and_release(stars.distinct().selectExpr("*", "node = bucket AS is_outsider", "0L AS earlier_bands"))
 
 
-def _pairs_across_components(candidates: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
-    """The promising pairs that share a bucket but not yet a component, each from the first such bucket.
-
-    A bucket's *outsiders*, which are not in its largest component, fill its first parts, and the rest further
-    ones. Every part of outsiders forms a tile with itself and with each later part.
-    """
-    members = candidates.selectExpr("node", "label", "explode(buckets) AS bucket")
+def _mixed_members(labelled: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components. Those not in its largest are a bucket's outsiders."""
+    bands = f"aggregate(buckets, 0L, (bits, bucket) -> bits | shiftleft(1L, int(bucket & {MAX_BANDS - 1}))) AS bands"
+    members = labelled.selectExpr("*", bands).withColumn("bucket", F.explode("buckets"))
     mixed = (
         members.groupBy("bucket", "label")
-        .count()
+        .agg(F.expr("count(*) AS nodes"), F.expr("min(n_shingles) AS smallest"))
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, label)) AS main"), F.expr("sum(count) - max(count) AS outsiders"))
-        .where("outsiders > 0")
+        .agg(*map(F.expr, ["max(struct(nodes, label)) AS main", "sum(nodes) AS size", "min(smallest) AS smallest"]))
+        # Of two nodes, one was the centre, so they have been compared.
+        .where("size > greatest(main.nodes, 2)")
     )
-    placed = store_and_release(
-        join_null_safe(members, mixed, ["bucket"])
-        .withColumn("outer", F.expr(f"ceil(outsiders / {tile_nodes})"))
-        .withColumn("inner", F.expr(f"ceil(main.count / {tile_nodes})"))
-        .selectExpr(
-            "node",
-            "bucket",
-            "if(label = main.label, `outer` + pmod(hash(node), `inner`), pmod(hash(node), `outer`)) AS part",
-            "if(label = main.label, `outer`, `outer` + `inner`) AS partners",
+    return store_and_release(
+        join_null_safe(members, mixed, ["bucket"]).selectExpr(
+            *["bucket", "node", "weight", "label", "n_shingles", "smallest"],
+            "label != main.label AS is_outsider",
+            f"bands & ~shiftleft(-1L, int(bucket & {MAX_BANDS - 1})) AS earlier_bands",
+            f"size > {CROWD} AS is_crowded",
         )
     )
-    tiled = (
-        placed.join(candidates.select(*_Sketches.COLUMNS, "label", "buckets"), "node")
-        .withColumn("bands", F.expr(f"aggregate(buckets, 0L, (m, b) -> m | shiftleft(1L, int(b & {_MAX_BANDS - 1})))"))
-        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
-        .withColumn("tile", F.expr("xxhash64(bucket, least(part, partner), greatest(part, partner))"))
-        .drop("buckets", "partners")
-    )
-    groups = max(shuffle_partitions(placed), (placed.agg(F.sum("partners")).first()[0] or 0) // (8 * tile_nodes))
-
-    def screen(tiles: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_screen_tiles(*tiles.sort_by("tile").combine_chunks().to_batches(), likeness)])
 
-    return tiled.groupBy(F.pmod("tile", F.lit(groups))).applyInArrow(screen, _PAIRS)
 
+def _without_hopeless(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that may still be linked across components, with the most shingles they can share, ``outward``."""
+    crowd = members.where("is_crowded").select("node", "label")
+    if crowd.isEmpty():
+        return members.withColumn("outward", F.col("n_shingles"))
+    hashes = map_slices(F.col("text"), partial(shingle_hashes, shingle_words=likeness.shingle_words), "array<bigint>")
+    crowd = crowd.groupBy("node").agg(F.min("label").alias("label"))
+    sets = store_and_release(texts.join(crowd, "node").select("node", "label", hashes.alias("set")))
+    shingles = sets.selectExpr("node", "label", "explode(set) AS shingle")
+    private = shingles.groupBy("shingle").agg(F.expr("min(label) = max(label) AS is_private")).where("is_private")
+    counts = join_null_safe(shingles, private.select("shingle"), ["shingle"], "left_semi").groupBy("node").count()
+    return store_and_release(
+        members.join(counts, "node", "left")
+        .withColumn("outward", F.expr("n_shingles - if(is_crowded, coalesce(count, 0), 0)"))
+        .where(f"100 * outward >= {likeness.min_percent} * (n_shingles + greatest(smallest - outward, 0))")
+    )
 
-def _screen_tiles(tiles: pa.RecordBatch, likeness: Likeness) -> pa.RecordBatch:
-    sketches, (bands, rows) = _Sketches(tiles), likeness.banding
-    tile, bucket, label, part, partner = (tiles[n].to_numpy() for n in ("tile", "bucket", "label", "part", "partner"))
-    entered = (tiles["bands"].to_numpy()[:, None] >> np.arange(bands) & 1).astype(bool)
-    registers, sizes, found = sketches.registers, sketches.sizes, [np.empty((2, 0), int)]
-    for members in np.split(np.arange(len(tile)), np.flatnonzero(np.diff(tile)) + 1):
-        left, right = members[part[members] <= partner[members]], members[part[members] >= partner[members]]
-        for one in left:
-            others = right[(label[right] != label[one]) & ((part[right] != part[one]) | (right > one))]
-            if len(others):
-                ratios = sizes[others] / sizes[one]
-                others = others[may_reach(likeness.min_percent / 100, registers[one], registers[others], ratios)]
-                equal = (registers[others] == registers[one])[:, : bands * rows].reshape(-1, bands, rows).all(axis=2)
-                others = others[(equal & entered[others] & entered[one]).argmax(axis=1) == bucket[one] % _MAX_BANDS]
-                found.append(np.stack([np.full(len(others), one), others]))
-    ones, others = np.hstack(found)
-    return sketches.paired(ones, sketches, others)
-
-
-class _Sketches:
-    """The columns that screening needs, as NumPy arrays."""
-
-    COLUMNS = ("node", "block", "n_shingles", "registers")
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.nodes, self.blocks, self.sizes = (batch[name].to_numpy() for name in self.COLUMNS[:3])
-        self.registers = register_matrix(batch["registers"])
-
-    def paired(self, rows: np.ndarray, other: _Sketches, other_rows: np.ndarray) -> pa.RecordBatch:
-        """Pairs between the same two blocks share a *cell*, to which each of their texts has to travel only once."""
-        cells, shingles = self.blocks[rows] + other.blocks[other_rows], self.sizes[rows] + other.sizes[other_rows]
-        return pa.record_batch({"a": self.nodes[rows], "b": other.nodes[other_rows], "cell": cells, "shingles": shingles})
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Cut buckets into parts of about one ``weight``, and copy each member to the tiles of its part.
 
-def _confirm(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the labels of pairs whose full sets are alike. A task skips the pairs it has connected already."""
+    A bucket's outsiders fill its first parts, and its other members further ones. Every part of outsiders forms
+    a tile with itself and with each later part.
+    """
+    parts = members.groupBy("bucket").agg(
+        F.expr("int(ceil(sum(if(is_outsider, weight, 0)))) AS outer_parts"),
+        F.expr("int(ceil(sum(if(is_outsider, 0, weight)))) AS inner_parts"),
+    )
+    part = "if(is_outsider, pmod(hash(node), outer_parts), outer_parts + pmod(hash(node), inner_parts)) AS part"
+    partner = "explode(sequence(0, outer_parts + if(is_outsider, inner_parts, 0) - 1)) AS partner"
+    return store_and_release(
+        join_null_safe(members, parts.where("outer_parts > 0"), ["bucket"])
+        .selectExpr("bucket", "node", "weight", "outward", "earlier_bands", part, partner)
+        .selectExpr("* EXCEPT (bucket)", "xxhash64(bucket, least(part, partner), greatest(part, partner)) AS tile")
+    )
 
-    def compare(asked: pa.Table, texts: pa.Table) -> pa.Table:
-        nodes = texts["node"].to_pylist()
-        sets = dict(zip(nodes, shingle_sets(texts["text"].combine_chunks(), likeness.shingle_words)))
-        labels, parents = dict(zip(nodes, texts["label"].to_pylist())), {}
 
-        def root(node: int) -> int:
-            while labels[node] in parents:
-                labels[node] = parents[labels[node]]
-            return labels[node]
+def _per_tile(
+    tiles: DataFrame, nodes: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str | None = None
+) -> DataFrame:
+    """Join stored ``tiles`` with their ``nodes``, and store what ``compare`` makes of a few tiles' weight at a time."""
 
-        for a, b in zip(asked["a"].to_numpy().tolist(), asked["b"].to_numpy().tolist()):
-            if root(a) != root(b):
-                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if 100 * common >= likeness.min_percent * (len(sets[a]) + len(sets[b]) - common):
-                    parents[max(labels[a], labels[b])] = min(labels[a], labels[b])
-        return pa.table({"src": pa.array(parents, pa.int64()), "dst": pa.array(parents.values(), pa.int64())})
+    def per_group(rows: pa.Table) -> pa.Table:
+        return compare(rows)
 
-    pairs = store_and_release(pairs)
-    groups = max(shuffle_partitions(pairs), (pairs.agg(F.sum("shingles")).first()[0] or 0) // BLOCK_SHINGLES)
-    asked = pairs.select(F.pmod("cell", F.lit(groups)).alias("task"), "a", "b")
-    needed = pairs.select(F.pmod("cell", F.lit(groups)).alias("target"), F.explode(F.array("a", "b")).alias("node"))
-    texts = join_null_safe(needed.distinct(), candidates.select("node", "label", "text"), ["node"])
-    links = asked.groupBy("task").cogroup(texts.groupBy("target")).applyInArrow(compare, "src bigint, dst bigint")
-    return store_and_release(links)
+    groups = max(shuffle_partitions(tiles), int(tiles.agg(F.sum("weight")).first()[0] or 0) // 2)
+    rows = join_null_safe(tiles, nodes, ["node"])
+    return store_and_release(rows.groupBy(F.pmod("tile", F.lit(groups))).applyInArrow(per_group, schema or rows.schema))
 
 
 def _with_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``label``: the least ``doc_id`` that the links lead to."""
     components = connected_components(links).selectExpr("vertex AS doc_id", "component AS label")
-    return with_findings(rows, components, {"doc_id": F.col("doc_id")}).withColumn("label", F.coalesce("label", "doc_id"))
+    labelled = with_findings(rows, components, {"doc_id": F.col("doc_id")})
+    return labelled.withColumn("label", F.coalesce("label", "doc_id"))
