@@ -28,7 +28,7 @@ def frequency_and_share(lines: DataFrame) -> DataFrame:
     items = materialize(
         lines.groupBy("order_id", "product_id").agg(F.expr("sum(bigint(revenue * 100)) AS cents"))
     )
-    orders = materialize(items.groupBy("order_id").agg(F.expr("sum(cents) AS order_cents")))
+    orders = items.groupBy("order_id").agg(F.expr("sum(cents) AS order_cents"))
     sign = F.expr("bigint(sign(cents) * sign(order_cents))")
     per_product = (
         join_null_safe(items.where("product_id IS NOT NULL"), orders, ["order_id"])
@@ -40,9 +40,9 @@ def frequency_and_share(lines: DataFrame) -> DataFrame:
             F.expr("count(per_mille) AS shares"),
         )
     )
-    return per_product.select(
+    return per_product.withColumn("all_orders", orders.selectExpr("count(*)").scalar()).select(
         "product_id",
-        rounded_quotient("orders", f"{orders.count()}L", 4).alias("frequency"),
+        rounded_quotient("orders", "all_orders", 4).alias("frequency"),
         rounded_quotient("per_mille", "1000 * shares", 4).alias("share_of_wallet"),
     )
 
