@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from gleanery.functions.binding import let
 from gleanery.llm import suffix_sort
 from gleanery.llm.frames import store_and_release, with_findings
-from gleanery.session import shuffle_partitions
+from gleanery.session import BROADCAST_ROWS, shuffle_partitions
 
 # Bytes of text whose suffixes are sorted together. A task needs about twenty times as much memory.
 BUCKET_BYTES = 8 << 20
 # Bytes of text per bucket that are read beforehand, to find the anchors that would overfill one.
 SAMPLE_BYTES = 8 << 10
+# Every bucket gets a task of its own up to this many; beyond it, a task sorts several, one after the other.
+MAX_TASKS = 200_000
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -96,12 +98,13 @@ def _repeated_spans(texts: DataFrame, total_bytes: int, depth: int, bucket_bytes
 
     # Where a run goes depends on the rows beside it, so a task that is run again must see them in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "variant")
-    blocks = ordered.mapInArrow(deal, suffix_sort.BLOCK_SCHEMA).repartitionById(partitions, "bucket")
+    blocks = ordered.mapInArrow(deal, suffix_sort.BLOCK_SCHEMA)
+    blocks = blocks.repartitionById(min(buckets, max(partitions, MAX_TASKS)), "bucket")
     return store_and_release(blocks.groupBy("bucket").applyInArrow(sort, suffix_sort.SPAN_SCHEMA))
 
 
 def _hot_anchors(texts: DataFrame, total_bytes: int, depth: int, buckets: int) -> np.ndarray:
-    """The anchors whose different runs would fill half a bucket, judging by a sample; at most two per bucket.
+    """The anchors whose different runs would fill half a bucket, judging by a sample; a bounded number of them.
 
     They decide only where windows meet, not which ones are found.
     """
@@ -121,7 +124,7 @@ def _hot_anchors(texts: DataFrame, total_bytes: int, depth: int, buckets: int) -
         .agg(F.sum("windows").alias("windows"))
         .where(F.col("windows") > SAMPLE_BYTES / 2)
         .orderBy(F.desc("windows"), "key")
-        .limit(2 * buckets)
+        .limit(min(2 * buckets, BROADCAST_ROWS))
     )
     return np.sort(hot.toArrow()["key"].to_numpy().view(np.uint64))
 

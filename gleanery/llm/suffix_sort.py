@@ -210,7 +210,7 @@ def _pack(runs: pa.RecordBatch, cuts: np.ndarray) -> Iterator[bytes]:
     """Each stretch of runs as its columns of numbers, the lengths of its texts, and the texts."""
     data, offsets = string_buffers(runs["content"])
     columns = [*(runs[name].to_numpy() for name in _NUMBERS), np.diff(offsets).astype(np.int32)]
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor().compress
     for low, high in pairwise(cuts):
         yield compress(b"".join([*(column[low:high] for column in columns), data[offsets[low] : offsets[high]]]))
 
