@@ -6,7 +6,7 @@ No step lists all pairs of a group of copies or holds such a group in one task:
 2. Nodes that agree in a band of registers share a *bucket*.
 3. Each node is compared with the most central node of each of its buckets, which joins most of a group.
 4. A node leaves the crowded buckets if too few of its shingles occur outside its component for any further link.
-   That clears the crowds that a common passage or a family of loose copies makes, in linear time.
+   That clears the crowds that a common passage makes, in linear time.
 5. Where a bucket still spans several components, only its pairs across components are compared, in bounded tiles.
 """
 
@@ -39,7 +39,9 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile
     Words are separated by ASCII white space, and A to Z are read as small letters. A text with too few words
     has them all as its one shingle. A text without words, or a row without ``doc_id``, is linked with nothing and
     kept. Rows that share a ``doc_id`` are one document, linked with whatever any of their texts is linked with.
-    ``tile_nodes`` bounds a task's work and has no effect on the result.
+
+    No link is false. One at exactly the limit escapes the sketches a few times in a million, and a closer one
+    far more rarely. ``tile_nodes`` bounds a task's work and has no effect on the result.
     """
     return store_result(docs.sparkSession, lambda: _groups(docs, likeness, tile_nodes))
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.binding import let
 from gleanery.llm.arrays import string_buffers
 from gleanery.llm.bpe import packed_ids
 from gleanery.llm.frames import map_slices
@@ -82,17 +83,23 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
 
 def _cut(tokens: DataFrame, window: int, longest_end: int, payload: Callable[[Column], Column]) -> DataFrame:
     """Whole windows from each document's beginning, and then pieces of at most ``longest_end`` ids."""
-    starts = f"""concat(
-        filter(sequence(0, whole, {window}), start -> start < whole),
-        filter(sequence(whole, doc_tokens, {longest_end}), start -> start < doc_tokens))"""
-    ids = F.expr("substring(ids, 4 * start + 1, 4 * length)")
-    return (
-        tokens.withColumn("doc_tokens", F.expr("length(ids) div 4"))
-        .withColumn("whole", F.expr(f"doc_tokens - doc_tokens % {window}"))
-        .withColumn("start", F.explode(F.expr(starts)))
-        .withColumn("length", F.expr(f"if(start < whole, {window}, least({longest_end}, doc_tokens - start))"))
-        .select("doc_id", "start", "length", payload(ids), "doc_tokens")
-    )
+    size = F.col("doc_tokens")
+    whole = size - size % window
+
+    def starts(first: Column, end: Column, step: int) -> Column:
+        return F.filter(F.sequence(first, end, F.lit(step)), lambda start: start < end)
+
+    def cut(ids: Column) -> Column:
+        def piece(start: Column) -> Column:
+            length = F.when(start < whole, window).otherwise(F.least(F.lit(longest_end), size - start))
+            own_ids = ids.substr((4 * start + 1).cast("int"), (4 * length).cast("int"))
+            return F.struct(start.alias("start"), length.alias("length"), payload(own_ids))
+
+        return F.transform(F.concat(starts(F.lit(0), whole, window), starts(whole, size, longest_end)), piece)
+
+    # Cutting after the rows are multiplied would copy all of a long document for each of its pieces.
+    sized = tokens.withColumn("doc_tokens", F.expr("length(ids) div 4"))
+    return sized.select("doc_id", F.inline(let(F.col("ids"), cut)), "doc_tokens")
 
 
 def _place(pieces: DataFrame, plan: Counter[Pattern], most_of_a_length: int) -> DataFrame:

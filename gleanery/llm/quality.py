@@ -34,7 +34,7 @@ class Limits:
 
 
 def assess_quality(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
-    """Add the columns of ``measure_texts``, remove boilerplate lines, and give a verdict.
+    """Add the columns of ``measure_texts``, remove boilerplate lines, and decide what to keep.
 
     - ``base_failed``: the document is too short or too repetitive as it stands.
     - ``removed_lines`` (numbered from 0) and ``removed_chars`` (word characters): its boilerplate.

@@ -16,7 +16,7 @@ from gleanery.functions.binding import let
 
 
 class CharacterClass(NamedTuple):
-    """A run of ``alphabet`` is a secret if some ``window`` characters of it have ``min_bits`` of entropy each."""
+    """A run of the ASCII ``alphabet`` is a secret if some ``window`` characters have ``min_bits`` of entropy each."""
 
     kind: str
     alphabet: str
@@ -47,6 +47,7 @@ ALLOW_LIST = (
     r"(?i).*(?:example|placeholder|abcdefgh|0123456789).*",
 )
 
+# Long texts and runs are looked at in blocks of this many characters.
 _BLOCK = 256
 
 
@@ -140,12 +141,17 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
 
 def _random_runs(text: Column, entry: CharacterClass, allow_list: Sequence[str]) -> Column:
+    def is_random(run: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(run) - entry.window + 1, F.lit(_BLOCK))
+        blocks = F.transform(starts, lambda start: run.substr(start, F.lit(_BLOCK + entry.window - 1)).cast("string"))
+        return F.exists(
+            F.array_distinct(blocks), lambda block: peak_entropy(block, entry.alphabet, entry.window) >= entry.min_bits
+        )
+
     allowed = "|".join(f"^(?:{pattern})$" for pattern in allow_list) or "(?!)"
     candidates = _matches(text, f"[{re.escape(entry.alphabet)}]{{{entry.window},}}")
-    return F.filter(
-        F.filter(candidates, lambda run: ~run.value.rlike(allowed)),
-        lambda run: peak_entropy(run.value, entry.alphabet, entry.window) >= entry.min_bits,
-    )
+    suspects = F.filter(candidates, lambda run: ~run.value.rlike(allowed))
+    return F.filter(suspects, lambda run: let(run.value.cast("binary"), is_random))
 
 
 def _matches(text: Column, pattern: str) -> Column:

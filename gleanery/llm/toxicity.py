@@ -19,8 +19,8 @@ MIN_CLASS_SIZE = 10
 THRESHOLD_STEPS = 100
 # One in so many labelled documents is never trained on, so that thresholds are set on unseen texts.
 RESERVED_EVERY = 10
-EPOCHS = 2
-LEAST_STEPS = 3000
+# Training takes this many steps, unless that would be fewer or more passes over the sample than these.
+STEPS, LEAST_EPOCHS, MOST_EPOCHS = 3000, 2, 30
 
 
 def assess_toxicity(
@@ -32,7 +32,7 @@ def assess_toxicity(
     their whole texts. All other labelled documents set each language's ``threshold``, from which on a document is
     ``flagged``. The ``score``, from 0 to 1, depends on the whole text alone; null and empty texts get that of a
     text with no known word. Labels other than 0 and 1 are ignored, and a document labelled both ways is toxic.
-    Without labels, every score is 0.25.
+    Without labels, no document is flagged.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
@@ -60,7 +60,7 @@ def fit_classifier(examples: DataFrame, max_rows: int, max_bytes: int, seed: int
         labels = sample["toxic"].to_numpy().astype(np.int64)
         for rows in slices_by_size(sample["size"].to_numpy(), SLICE_SIZE):
             texts += hashed_words(sample["text"][rows].combine_chunks())
-    return ConvNet.fit(texts, labels, max(EPOCHS * len(texts), LEAST_STEPS), seed)
+    return ConvNet.fit(texts, labels, min(max(STEPS, LEAST_EPOCHS * len(texts)), MOST_EPOCHS * len(texts)), seed)
 
 
 def score_texts(docs: DataFrame, model: ConvNet) -> DataFrame:

@@ -61,7 +61,7 @@ def test_odd_rows(spark):
     assert assess_quality(documents(spark, [], SCHEMA)).isEmpty()
 
 
-def test_a_verdict_alone_shuffles_no_text(spark, small_dir):
-    verdicts = assess_quality(spark.read.parquet(f"{small_dir}/documents.parquet")).select("doc_id", "kept")
-    exchanged = re.findall(r"\) Exchange\nInput .*", physical_plan(verdicts))
+def test_the_decision_alone_shuffles_no_text(spark, small_dir):
+    decisions = assess_quality(spark.read.parquet(f"{small_dir}/documents.parquet")).select("doc_id", "kept")
+    exchanged = re.findall(r"\) Exchange\nInput .*", physical_plan(decisions))
     assert exchanged and not any("text#" in columns for columns in exchanged)

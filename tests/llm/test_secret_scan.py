@@ -56,14 +56,14 @@ def test_incremental_entropy_equals_counting_each_window(spark, entry):
 def test_findings_and_their_redaction(spark):
     cases = {
         f"é😀 {RANDOM_KEY}.": (["entropy_base64"], "é😀 [REDACTED]."),
-        f"{'x1' * 300}{RANDOM_KEY}{'x1' * 300} diluted": (["entropy_base64"], "[REDACTED] diluted"),
+        f"{'x1' * 248}{RANDOM_KEY}{'x1' * 300} diluted": (["entropy_base64"], "[REDACTED] diluted"),
         "id 9F3A61C07BE4D285A1C94E7B end": (["entropy_hex"], "id [REDACTED] end"),
         f"token={RANDOM_KEY}": (["assign"], "[REDACTED]"),
         f"{'😀' * 255}secret: {'0f' * 300}\n{'é' * 600}": (["assign", "hex"], f"{'😀' * 255}[REDACTED]\n{'é' * 600}"),
         "b token=abcdef " * 3000: (["assign"] * 3000, "b [REDACTED] " * 3000),
     }
     harmless = ["TheQuickBrownFoxJumpsOverLazyDogs", "123e4567-e89b-42d3-a456-9f0c4174b8d0", f"{RANDOM_KEY}EXAMPLE"]
-    cases |= {text: ([], text) for text in [*ODD_TEXTS, *harmless, "xY1" * 50]}
+    cases |= {text: ([], text) for text in [*ODD_TEXTS, *harmless, "xY1" * 1_000_000]}
     docs = with_clashing_columns(documents(spark, [*cases, (None, ""), (None, "")]), "secrets")
     rows = records(find_secrets(docs).withColumn("safe", redacted(F.col("text"), F.col("secrets"))))
     assert len(rows) == len(cases) + 2 and keeps_clashing_columns(rows)
