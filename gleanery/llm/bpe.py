@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gleanery.llm.arrays import binary_array, offsets_of, string_buffers, sums_between
-from gleanery.llm.frames import map_slices
+from gleanery.llm.frames import map_slices, with_fields
 from gleanery.llm.transducer import Transducer
 
 # Bytes of text that are encoded together. A word that recurs within them is merged only once.
@@ -49,6 +49,16 @@ def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.withColumn("decoded", map_slices(F.col("ids"), Decoder(tokenizer_file).decode_lists, "string"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids`` in one Python worker, so that the ids are not sent to a second one."""
+    encoder, decoder = Encoder(tokenizer_file), Decoder(tokenizer_file)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([ids := encoder(texts), decoder.decode_lists(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, map_slices(F.col("text"), round_trip, "ids array<int>, decoded string", ENCODE_BYTES))
+
+
 def packed_ids(text: Column, tokenizer_file: str) -> Column:
     """The ids of ``encode_texts`` as little-endian 32-bit values in one binary, which is cheap to cut and to store."""
     return map_slices(text, Encoder(tokenizer_file).as_binary, "binary", ENCODE_BYTES)

@@ -29,8 +29,7 @@ PSEUDONYM_KEY = "spark.gleanery.pseudonyms.secret"
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of the ids and decoded text."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    coded = bpe.decode_ids(bpe.encode_texts(_documents(spark, data_dir), tokenizer_file), tokenizer_file)
+    coded = bpe.encode_and_decode(_documents(spark, data_dir), tokenizer_file or default_tokenizer())
     return coded.select(
         "doc_id",
         _count("ids").alias("n_tokens"),
