@@ -91,6 +91,8 @@ _NAMES = [
 ]
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_TERMS),
@@ -102,7 +104,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", _APACHE_GRANT + _APACHE_TERMS),
     ("MPL-2.0", _MOZILLA_NOTICE),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (RIGHTS_RESERVED, "All rights reserved."),
     *(
         (spdx, wording.format(name=name, version=version))
         for spdx, (name, version) in _GNU.items()

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let
 from gleanery.llm.frames import with_fields
-from gleanery.llm.licence_templates import TEMPLATES
+from gleanery.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
 
 # A copyright line's year and holder, which differ in every copy of a licence.
 _HOLDER = r"(?m)^[^\w\n]*+copyright\x20*+(?:\(c\)|©|[0-9]{4}).*?(?=all rights reserved|\.\x20|$)"
+_WORD = r"[\p{L}\p{N}]+"
 # What ends a paragraph (a line without words, such as a lone comment sign), a line, and a sentence.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 # Keeps a coefficient that equals the limit from being lost to rounding.
@@ -28,71 +29,190 @@ def find_licences(
 ) -> DataFrame:
     """Add the best matching ``licence``, its ``dice`` coefficient, and all ``licences`` found, in name order.
 
-    ``templates`` are pairs of a licence's name and one wording of it. The whole text and each of its paragraphs,
-    lines and sentences is a passage. Case, punctuation, copyright holders and the spelling of "licence" are
-    ignored. A passage matches the template whose set of word bigrams has the highest Dice coefficient with its
-    own, if that is at least ``min_dice``. Ties go to the longer template, then to the first name. Without a
-    match, as for a null or empty text, the first two columns are null and the list is empty.
+    ``templates`` are pairs of a licence's name and one wording of it. A template is compared with these passages:
+    the whole text; each paragraph, line and sentence; each run of adjacent lines and sentences that is not too long
+    to match without repeating itself; and each window of as many words as the template has, wherever it starts.
+    Case, punctuation, copyright holders and the spelling of "licence" are ignored. They match if their sets of word
+    bigrams have a Dice coefficient of at least ``min_dice``. Of the matches at one place only the best counts.
+    Ties go to the longer template, then to the first name. "All rights reserved" also heads open licences, so it
+    ranks below any other match. Without a match, as for a null or empty text, the first two columns are null and
+    the list is empty.
 
     Two bounds spare most comparisons and lose no match. Sets whose sizes differ by more than a factor of
     ``min_dice / (2 - min_dice)`` cannot match. And a match must share that part of a template's bigrams, so it
-    holds one of the template's longest words.
+    holds one of the template's longest bigrams.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
-    ratio = min_dice / (2 - min_dice) - _SLACK
-    known = sorted(((name, _template_bigrams(text)) for name, text in templates), key=lambda t: (-len(t[1]), t[0]))
+    ratio = min_dice / (2 - min_dice) * (1 - _SLACK)
+    known = sorted((_describe(*pair, ratio) for pair in templates), key=lambda t: (-len(t["bigrams"]), t["licence"]))
     catalog = F.from_json(
-        F.lit(json.dumps([{"rank": i, "licence": name, "bigrams": pairs} for i, (name, pairs) in enumerate(known)])),
-        "array<struct<rank: int, licence: string, bigrams: array<string>>>",
+        F.lit(json.dumps([template | {"rank": i} for i, template in enumerate(known) if template["bigrams"]])),
+        "array<struct<rank: int, licence: string, bigrams: array<string>, needed: int, words: int, most_words: long>>",
     )
-    telling = sorted({word for _, pairs in known for word in _telling_words(pairs, ratio)})
+    vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
+    telling = sorted({bigram for template in known for bigram in _telling_bigrams(template)})
 
-    def may_match(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(telling))
+    def may_match(bigrams: Column) -> Column:
+        return F.exists(bigrams, lambda bigram: bigram.isin(telling))
 
-    def best_match(bigrams: Column) -> Column:
-        def scored(template: Column) -> Column:
-            shared = F.size(F.array_intersect(template.bigrams, bigrams))
-            dice = 2 * shared / (F.size(template.bigrams) + F.size(bigrams))
-            return F.struct((-dice).alias("negated"), template.rank.alias("rank"), template.licence.alias("licence"))
+    def matches_in(text: Column) -> Column:
+        def matches_of(template: Column) -> Column:
+            hits = F.filter(text.hits, lambda i: F.array_contains(template.bigrams, text.bigrams[i]))
+            units = F.filter(text.units, lambda unit: unit.size.between(template.needed, template.most_words))
+            around = let(hits, lambda own: _spans_around(own, template, text.is_edge))
+            spans = F.concat(around, F.transform(units, lambda unit: unit.span))
+            scored = F.transform(spans, lambda span: _scored(template, text.bigrams, span))
+            return F.filter(scored, lambda match: -match.negated >= min_dice - _SLACK)
 
-        sized = F.filter(catalog, lambda t: F.size(t.bigrams).between(F.size(bigrams) * ratio, F.size(bigrams) / ratio))
-        return F.array_min(F.transform(sized, scored))
+        def possible(present: Column) -> Column:
+            return F.filter(catalog, lambda t: F.size(F.array_intersect(t.bigrams, present)) >= t.needed)
 
-    def matches_in(text: Column) -> Column:
-        passages = F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _BREAKS]))
-        bigrams = F.transform(F.filter(F.transform(passages, _words), may_match), _bigrams)
-        return F.filter(F.transform(bigrams, best_match), lambda match: -match.negated >= min_dice - _SLACK)
+        present = F.array_distinct(F.transform(text.hits, lambda i: text.bigrams[i]))
+        return F.flatten(F.transform(let(present, possible), matches_of))
+
+    def indexed(bigrams: Column, gaps: Column) -> Column:
+        def sized(span: Column) -> Column:
+            return F.struct(span.alias("span"), F.size(F.array_distinct(_within(bigrams, span))).alias("size"))
+
+        units = F.filter(_units(gaps), lambda span: may_match(_within(bigrams, span)))
+        return F.struct(
+            bigrams.alias("bigrams"),
+            _places(F.transform(bigrams, lambda bigram: bigram.isin(vocabulary))).alias("hits"),
+            _is_edge(gaps, "|".join(_BREAKS)).alias("is_edge"),
+            F.transform(units, sized).alias("units"),
+        )
+
+    def search(text: Column) -> Column:
+        def matches(bigrams: Column) -> Column:
+            return let(let(F.split(text, _WORD), lambda gaps: indexed(bigrams, gaps)), matches_in)
+
+        words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+        return let(let(words, _bigrams), lambda bigrams: F.when(may_match(bigrams), matches(bigrams)))
 
     def summary(matches: Column) -> Column:
-        best, names = F.array_min(matches), F.transform(matches, lambda match: match.licence)
+        best = F.array_min(matches)
         return F.struct(
             best.licence.alias("licence"),
             (-best.negated).alias("dice"),
-            F.coalesce(F.sort_array(F.array_distinct(names)), F.array()).alias("licences"),
+            F.coalesce(F.sort_array(_names_of_best(matches)), F.array()).alias("licences"),
         )
 
-    normal = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    found = F.when(may_match(_words(normal)), let(F.regexp_replace(normal, _HOLDER, ""), matches_in))
-    return with_fields(docs, let(found, summary))
+    normal = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), _HOLDER, "")
+    return with_fields(docs, let(let(normal, search), summary))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _bigrams(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat_ws(" ", words[i], word))
 
 
-def _bigrams(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(following, lambda word, i: F.concat_ws(" ", words[i], word)))
+def _span(start: Column, end: Column) -> Column:
+    """The words from ``start``, counting from 0, up to but without ``end``."""
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
 
 
-def _template_bigrams(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", re.sub(_HOLDER, "", text.lower().replace("licenc", "licens")))
-    return sorted(set(map(" ".join, pairwise(words))))
+def _within(bigrams: Column, span: Column) -> Column:
+    return F.slice(bigrams, span.start + 1, span.end - span.start - 1)
+
+
+def _places(flags: Column) -> Column:
+    return F.filter(F.transform(flags, lambda flag, i: F.when(flag, i)), lambda i: i.isNotNull())
+
+
+def _is_edge(gaps: Column, pattern: str) -> Column:
+    """For the gap before each word and after the last: whether the text, or a part of it, begins or ends there."""
+    return F.transform(gaps, lambda gap, i: (i == 0) | (i == F.size(gaps) - 1) | gap.rlike(pattern))
+
+
+def _units(gaps: Column) -> Column:
+    """The spans of the whole text and of its paragraphs, lines and sentences."""
+
+    def between(edges: Column) -> Column:
+        return F.transform(F.slice(edges, 2, F.size(edges)), lambda end, i: _span(edges[i], end))
+
+    parts = [let(_places(_is_edge(gaps, pattern)), between) for pattern in _BREAKS]
+    return F.concat(F.array(_span(F.lit(0), F.size(gaps) - 1)), *parts)
+
+
+def _spans_around(hits: Column, template: Column, is_edge: Column) -> Column:
+    """The windows and runs that hold enough ``hits``, the places of a template's bigrams, to match it."""
 
+    def with_first_hit(hit: Column, i: Column) -> Column:
+        least_end = F.get(hits, i + template.needed - 1) + 2
+        least_start = F.greatest(F.get(hits, i - 1) + 1, least_end - template.most_words, F.lit(0))
 
-def _telling_words(bigrams: list[str], ratio: float) -> list[str]:
-    """The longer word of each of so many bigrams that a matching passage cannot lack them all."""
-    words = sorted((max(bigram.split(), key=len) for bigram in bigrams), key=len, reverse=True)
-    return words[: len(bigrams) - math.ceil(len(bigrams) * ratio) + 1]
+        def starting_at(start: Column) -> Column:
+            window_end, text_end = start + template.words, F.size(is_edge) - 1
+            reached = F.sequence(least_end, F.least(start + template.most_words, text_end).cast("int"))
+            ends = F.when(is_edge[start], F.filter(reached, lambda end: is_edge[end] | (end == window_end))).otherwise(
+                F.filter(F.array(window_end), lambda end: end.between(least_end, text_end))
+            )
+            return F.transform(ends, lambda end: _span(start, end))
+
+        spans = F.flatten(F.transform(F.sequence(least_start.cast("int"), hit), starting_at))
+        return F.when(least_end.isNotNull() & (least_start <= hit), spans).otherwise(F.array())
+
+    return F.flatten(F.transform(hits, with_first_hit))
+
+
+def _scored(template: Column, bigrams: Column, span: Column) -> Column:
+    """A match; the better of two is the lesser."""
+
+    def dice(own: Column) -> Column:
+        return 2 * F.size(F.array_intersect(template.bigrams, own)) / (F.size(template.bigrams) + F.size(own))
+
+    return F.struct(
+        (template.licence == RIGHTS_RESERVED).alias("is_reservation"),
+        (-let(F.array_distinct(_within(bigrams, span)), dice)).alias("negated"),
+        template.rank.alias("rank"),
+        template.licence.alias("licence"),
+        span.alias("span"),
+    )
+
+
+def _names_of_best(matches: Column) -> Column:
+    """The licences of the matches that no better one displaces, so that a notice does not also count as its kin.
+
+    Matches are at one place if each holds the other's middle. One pass in text order keeps only the best matches
+    that have not ended yet, so the work does not grow with the square of a text's notices.
+    """
+
+    def holds_middle(one: Column, other: Column) -> Column:
+        return ((other.span.start + other.span.end) / 2).between(one.span.start, one.span.end)
+
+    def state(names: Column, leaders: Column) -> Column:
+        return F.struct(names.alias("names"), leaders.alias("leaders"))
+
+    def step(before: Column, entry: Column) -> Column:
+        def is_rival(leader: Column) -> Column:
+            return holds_middle(leader, entry.match) & holds_middle(entry.match, leader)
+
+        ended = F.filter(before.leaders, lambda leader: leader.span.end <= entry.start)
+        staying = F.filter(before.leaders, lambda leader: (leader.span.end > entry.start) & ~is_rival(leader))
+        after = state(F.array_union(before.names, ended.licence), F.concat(staying, F.array(entry.match)))
+        is_beaten = F.exists(before.leaders, lambda leader: is_rival(leader) & (leader < entry.match))
+        return F.when(is_beaten, before).otherwise(after)
+
+    entries = F.transform(matches, lambda match: F.struct(match.span.start.alias("start"), match.alias("match")))
+    none = F.slice(matches, 1, 0)
+    return F.aggregate(
+        F.sort_array(entries), state(none.licence, none), step, lambda s: F.array_union(s.names, s.leaders.licence)
+    )
+
+
+def _describe(name: str, text: str, ratio: float) -> dict:
+    """A template's bigrams, how many of them a match needs, and the words of its windows and of its longest runs."""
+    words = re.findall(r"[^\W_]+", re.sub(_HOLDER, "", text.lower().replace("licenc", "licens")))
+    bigrams = sorted(set(map(" ".join, pairwise(words))))
+    return {
+        "licence": name,
+        "bigrams": bigrams,
+        "needed": math.ceil(len(bigrams) * ratio),
+        "words": len(words),
+        "most_words": math.floor((len(words) - 1) / ratio) + 1,
+    }
+
+
+def _telling_bigrams(template: dict) -> list[str]:
+    """So many of a template's longest bigrams that a matching passage cannot lack them all."""
+    return sorted(template["bigrams"], key=len)[template["needed"] - 1 :]

@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 
@@ -12,8 +12,26 @@ from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose
 from tests.support import keyed, physical_plan, records, table_rows, write_table
 
 
-def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def longest_wording(licence):
+    return " ".join(max((wording for name, wording in TEMPLATES if name == licence), key=len).split())
+
+
+def best_by_brute_force(text, min_dice):
+    words, scores = words_of(text), []
+    edges = [0, *accumulate(len(words_of(line)) for line in text.split("\n"))]
+    for name, wording in TEMPLATES:
+        known, size = set(pairwise(words_of(wording))), len(words_of(wording))
+        windows = [(start, start + size) for start in range(len(words) - size + 1)]
+        runs = [(a, b) for a, b in combinations(edges, 2) if (b - a - 1) * min_dice / (2 - min_dice) < size - 1 + 1e-6]
+        for start, end in {(0, len(words)), *pairwise(edges), *windows, *runs}:
+            own = set(pairwise(words[start:end]))
+            if (dice := 2 * len(own & known) / (len(own) + len(known))) >= min_dice:
+                scores.append((name == "LicenseRef-Proprietary", -dice, -len(known), name))
+    return (min(scores)[3], -min(scores)[1]) if scores else (None, None)
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
@@ -22,11 +40,43 @@ def test_pruning_loses_no_match(spark, min_dice):
     for _, wording in TEMPLATES:
         words, damage = re.findall(r"[^\W_]+", wording), draw.choice([0, 0.05, 0.15, 0.3])
         texts.append(" ".join(word if draw.random() > damage else draw.choice(["", "zz", "the x"]) for word in words))
-    known = [(name, bigrams(wording)) for name, wording in TEMPLATES]
+    # The damaged wordings are made up for the test. Some come again amid other words, in lines of random length.
+    for seed, text in enumerate(texts[:20] + texts[20::4]):
+        words = words_of(f"{prose(seed, 30)} {text} {prose(seed + 1, 30)}")
+        texts.append("".join(word + draw.choice("     \n") for word in words))
     for row in records(find_licences(documents(spark, texts), min_dice=min_dice)):
-        own = bigrams(row["text"])
-        negated, _, name = min((-2 * len(own & b) / (len(own) + len(b)), -len(b), name) for name, b in known)
-        assert (row["licence"], row["dice"]) == ((name, -negated) if -negated >= min_dice else (None, None))
+        assert (row["licence"], row["dice"]) == best_by_brute_force(row["text"], min_dice)
+
+
+def test_a_licence_of_several_paragraphs_within_a_long_text(spark):
+    cases = {}
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        # The holder is made up for the test, and one copy is cut short on purpose.
+        whole = longest_wording(name).replace("THE COPYRIGHT HOLDER OR", "A MADE-UP NAME OR ITS")
+        for wording in (whole, whole.partition(" HOWEVER")[0]):
+            paragraphs = map(textwrap.fill, re.split(r" (?=[123]\. |THIS SOFTWARE IS)", wording))
+            notice = "\n\n".join(["Copyright (c) 2020 A Made-Up Name\nAll rights reserved.", *paragraphs])
+            cases[notice] = name, f"{prose(1, 300)}\n\n{notice}\n\n{prose(2, 900)}"
+    rows = keyed(find_licences(documents(spark, [*cases, *(text for _, text in cases.values())])), "text")
+    for notice, (name, text) in cases.items():
+        assert rows[text]["licences"] == [name, "LicenseRef-Proprietary"]
+        assert (rows[text]["licence"], rows[text]["dice"]) == (name, rows[notice]["dice"])
+
+
+def test_a_notice_within_a_sentence_names_its_own_licence_alone(spark):
+    before, after = (" ".join(words_of(prose(seed, 300))) for seed in (1, 2))
+    cases = {f"{before} {' '.join(words_of(wording))} {after}": (name, 1.0, [name]) for name, wording in TEMPLATES}
+    # These two licence names are made up for the test.
+    for unknown in ("this work is licensed under the Teapot License", "SPDX-License-Identifier: Teapot"):
+        cases[f"{before} {unknown} {after}"] = None, None, []
+    rows = records(find_licences(documents(spark, list(cases))))
+    assert {row["text"]: (row["licence"], row["dice"], row["licences"]) for row in rows} == cases
+
+
+def test_adjacent_and_repeated_notices_are_all_found(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT"]
+    cases = {" ".join(map(longest_wording, names)): names, "Released under the ISC License.\n" * 5000: ["ISC"]}
+    assert {row["text"]: row["licences"] for row in records(find_licences(documents(spark, list(cases))))} == cases
 
 
 def test_licences_within_longer_texts(spark):
