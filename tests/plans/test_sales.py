@@ -321,6 +321,22 @@ def test_the_learning_curve_ends_after_its_patience_and_keeps_the_best_model(spa
     assert_rows(validation.selectExpr("count(*)", *errors), [expected], 1e-4)
 
 
+def test_one_model_learns_from_every_day_of_a_long_series(spark, tmp_path):
+    first, start, settings = date(1994, 1, 1), date(2024, 1, 1), Boosting(max_trees=5)
+    amounts = [100.0 + n // 50 + 10 * (n % 7) for n in range((start - first).days)]
+    series = series_of(spark, write_table(tmp_path, "department_sales", sales(1, first, amounts)))
+    days = boosting.model_days(series, jobs.KEYS, start, date(2024, 12, 31), BRAZIL)
+    fit = boosting.fit_forecast(days, jobs.KEYS, HistorySpec(), settings)
+    assert_rows(fit.models.select("first_day", "last_day"), [(first, date(2024, 12, 31))])
+    applied = boosting.apply_models(days, jobs.KEYS, HistorySpec(), fit.models)
+    assert_same(applied, fit.days.select(*applied.columns))
+
+    curve, models = boosting.learning_curve(days, jobs.KEYS, date(2023, 1, 1), settings)
+    scored = boosting.apply_models(days, jobs.KEYS, HistorySpec(), models).join(days, [*jobs.KEYS, "day"])
+    train = scored.where("year(day) < 2023").selectExpr("count(*)", "sqrt(avg(pow(target - log1p(forecast), 2)))")
+    assert_rows(train, [tuple(curve.where("is_best").select("train_days", "train_rmse").first())], 1e-4)
+
+
 def test_tiny_blocks_give_the_same_features_and_tests(spark, odd_dir):
     series = series_of(spark, odd_dir)
     whole, cut = (history_features(series, jobs.KEYS, block_days=n).where("day(day) = 7") for n in (10**6, 211))
