@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.draws import draw_fraction
 from gleanery.llm.arrays import slices_by_size
 from gleanery.session import setting, store
 
@@ -57,6 +59,16 @@ def with_findings(df: DataFrame, findings: DataFrame, keys: Mapping[str, Column]
     return _unpack(df.join(packed, key, "left").drop(key), found)
 
 
+def bounded_sample(df: DataFrame, identity: str, max_rows: int, seed: int) -> DataFrame:
+    """The stored ``max_rows`` rows, or all if there are fewer, whose unique ``identity`` has the least seeded hash.
+
+    A threshold on the hash comes first, so the partitions together send on little more than the sample.
+    """
+    draw = draw_fraction(seed, "sample", identity)
+    share = (max_rows + 8 * math.sqrt(max_rows) + 32) / max(df.count(), 1)
+    return store(df.where(draw < share).orderBy(draw, identity).limit(max_rows))
+
+
 def store_and_release(df: DataFrame) -> DataFrame:
     """``store``, after which Spark frees the shuffle files at once instead of at some later garbage collection."""
     with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):

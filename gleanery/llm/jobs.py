@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.vectors import all_finite
 from gleanery.llm import (
     bpe,
     licences,
@@ -15,16 +17,23 @@ from gleanery.llm import (
     packing,
     pseudonyms,
     quality,
+    quality_model,
+    quantization,
     repeats,
     secret_scan,
     toxicity,
+    whitening,
 )
 from gleanery.llm.defaults import END_ID, default_tokenizer
-from gleanery.llm.frames import prefer_small_batches
+from gleanery.llm.embeddings import is_usable
+from gleanery.llm.frames import prefer_small_batches, with_findings
+from gleanery.session import store
 from gleanery.sources.tables import read_table
 
 # The session setting that holds the key of the pseudonyms. Spark hides settings with such a name in its logs.
 PSEUDONYM_KEY = "spark.gleanery.pseudonyms.secret"
+# The fifth of the documents whose labels no classifier reads, so that it can be judged on them.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -112,7 +121,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_rows: int = 12_000)
     The classifier is fitted on at most ``max_rows`` labelled documents. ``predicted`` cuts the score at 0.5,
     and ``flagged`` at the ``threshold`` of the document's language.
     """
-    held_out = F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, false)")
+    held_out = F.expr(HELD_OUT)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     return toxicity.assess_toxicity(_documents(spark, data_dir), labels, max_rows).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"), "threshold", "flagged"
@@ -132,6 +141,65 @@ def duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4,
     return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), likeness)
 
 
+def whitened_components(
+    spark: SparkSession, data_dir: str, components: int = 32, scale: int = 64, offset: int = 1_000_000
+) -> DataFrame:
+    """Whiten the embeddings, read as the integers ``floor(scale * x) + offset``; one row per vector and component.
+
+    ``deviation`` is the vector's squared distance from the mean, times the square of their number ``n``. It is
+    exact, and null where a bigint cannot hold it. A vector with an entry beyond that range is left out.
+    """
+    on_grid = f"transform(embedding, x -> try_add(floor({scale:d} * double(x)), {offset:d})) AS embedding"
+    in_range = F.expr(f"greatest(array_max(embedding), -array_min(embedding)) < {2.0**63 / scale}D")
+    embeddings = read_table(spark, data_dir, "embeddings").where(all_finite("embedding") & in_range)
+    vectors = store(embeddings.selectExpr("vec_id", on_grid))
+    model = whitening.Whitening.fit(vectors, components)
+    values = vectors.where(is_usable(len(model.mean))).select(F.posexplode("embedding"))
+    sums = sorted(values.groupBy("pos").agg(F.expr("sum(cast(col as decimal(20,0)))")).collect())
+    totals = f"cast(array({', '.join(f'{total}BD' for _, total in sums)}) as array<decimal(34,0)>)"
+    gaps = f"zip_with(embedding, {totals}, (x, total) -> try_cast({model.count}BD * x - total as bigint))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap))) AS deviation"
+    per_component = (
+        model.apply(vectors)
+        .selectExpr("vec_id", deviation, "whitened")
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+    )
+    return per_component.select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def vector_codes(
+    spark: SparkSession, data_dir: str, parts: int = 8, entries: int = 16, iterations: int = 6
+) -> DataFrame:
+    """Compress every embedding to one byte per part; return its code and error, and the error of its whole label."""
+    coded, codebooks = quantization.compress_vectors(
+        read_table(spark, data_dir, "embeddings"), parts, entries, iterations
+    )
+    coded = store(coded)
+    label_errors = coded.groupBy("label").agg(F.expr("try_sum(error) AS label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return with_findings(coded, label_errors, {"label": F.col("label")}).select(
+        "vec_id", F.expr("lower(hex(code)) AS code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, max_rows: int = 20_000, threshold: float = 0.3) -> DataFrame:
+    """Score every document's quality by learned rules. A fifth, chosen by id, is ``held_out`` from learning.
+
+    The rules are fitted on at most ``max_rows`` labelled documents. ``predicted`` is 1 from ``threshold`` on.
+    """
+    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    scored = quality_model.score_quality(docs, quality_model.fit_quality_rules(docs, labels, max_rows))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     prefer_small_batches(spark)
     return read_table(spark, data_dir, "documents", spread=True)

@@ -1,5 +1,6 @@
 """Small made-up corpora, and the odd rows that every operator must take."""
 
+import math
 import os
 import random
 import re
@@ -44,3 +45,14 @@ def words_of(text):
 
 def tokenizer_file(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def embeddings(spark, vectors, partitions=3):
+    """A table of vectors with ids by position, and three labels of which one is null."""
+    rows = [(i, None if vector is None else list(vector), i % 3 or None) for i, vector in enumerate(vectors)]
+    return frame(spark, rows, "vec_id bigint, embedding array<double>, label int").repartition(partitions)
+
+
+def unusable_vectors(dimensions):
+    rest = [0.5] * (dimensions - 1)
+    return [None, [], [None, *rest], [math.nan, *rest], [*rest, math.inf], [*rest, -math.inf], [1.0, 2.0, *rest]]
