@@ -288,3 +288,8 @@ def mask_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def dominant_region(spark: SparkSession, data_dir: str, percent: int = 76) -> DataFrame:
     """Find the bounding box of the largest loud region in each clip's spectrogram."""
     return spectra.dominant_regions(_spectral_clips(spark, data_dir), percent)
+
+
+def loud_regions(spark: SparkSession, data_dir: str, percent: int = 76, tile: int = spectra.BANDS) -> DataFrame:
+    """List every loud region of each clip's spectrogram with its bounding box, and mark the largest."""
+    return spectra.loud_regions(store(spectra.loudness_cells(_spectral_clips(spark, data_dir))), percent, tile)

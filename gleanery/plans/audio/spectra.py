@@ -1,12 +1,12 @@
 """Mel spectrograms, and the features that are derived from them.
 
 Whatever concerns a single clip is computed where the clip is read. Its frames are many times larger
-than the clip itself, so they are never shuffled.
+than the clip itself, so only ``loud_regions``, which is meant for recordings too long for that, shuffles them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.draws import draw_below
 from gleanery.operators.array_rows import map_arrays
 from gleanery.operators.components import least_reachable
+from gleanery.operators.quantiles import exact_quantiles
+from gleanery.operators.regions import grid_regions, with_dominant
+from gleanery.session import store
 
 FRAME, HOP, BANDS, CEPSTRUM = 400, 200, 128, 40
 POWER_FLOOR, DECIBEL_RANGE = 1e-10, 80
@@ -99,7 +102,7 @@ def frame_cepstra(clips: DataFrame) -> DataFrame:
     return map_arrays(clips, SOUND, frames, "frame int, mfcc array<double>", ["clip_id"])
 
 
-def pooled_features(clips: DataFrame) -> DataFrame:
+def pooled_features(clips: DataFrame, keep: Sequence[str] = ("clip_id",)) -> DataFrame:
     """Per clip, each band's mean, sum and greatest power over time, and the mean cepstral coefficients."""
 
     def pool(samples: np.ndarray, rate: int) -> Iterator[tuple]:
@@ -107,7 +110,7 @@ def pooled_features(clips: DataFrame) -> DataFrame:
         yield len(power), power.mean(axis=0), power.sum(axis=0), power.max(axis=0), _cepstra(power).mean(axis=0)
 
     vectors = [f"{name} array<double>" for name in ("mean_power", "sum_power", "max_power", "mean_mfcc")]
-    return map_arrays(clips, SOUND, pool, f"frames int, {', '.join(vectors)}", ["clip_id"])
+    return map_arrays(clips, SOUND, pool, f"frames int, {', '.join(vectors)}", keep)
 
 
 def moments_per_band(clips: DataFrame) -> DataFrame:
@@ -183,3 +186,17 @@ def dominant_regions(clips: DataFrame, percent: int = 76) -> DataFrame:
 
     schema = "threshold double, regions int, cells int, band_min int, band_max int, frame_min int, frame_max int"
     return map_arrays(clips, SOUND, largest_region, schema, ["clip_id"])
+
+
+def loudness_cells(clips: DataFrame) -> DataFrame:
+    """The spectrograms as ``(clip_id, frame, band, decibels)``."""
+    return mel_frames(clips).selectExpr("clip_id", "frame", "posexplode(decibels) AS (band, decibels)")
+
+
+def loud_regions(cells: DataFrame, percent: int = 76, tile: int = BANDS) -> DataFrame:
+    """Every patch of neighbouring ``loudness_cells`` above a percentile of its clip. No task holds a whole clip."""
+    levels = {"threshold": percent / 100}
+    thresholds = store(exact_quantiles(cells, ["clip_id"], "decibels", levels, block=F.expr("floor(decibels)")))
+    loud = cells.join(thresholds, "clip_id").where("decibels > threshold")
+    regions = store(grid_regions(loud, ["clip_id", "threshold"], "band", "frame", tile))
+    return with_dominant(regions, ["clip_id"], "band", "frame")

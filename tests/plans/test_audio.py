@@ -376,3 +376,9 @@ def test_archives_are_restored_with_their_missing_and_broken_files(spark, tmp_pa
     assert_rows(jobs.restore_sound_archives(spark, str(tmp_path)), expected)
     described = jobs.decode_media_files(spark, str(tmp_path), decoder=list, extension="wav", zipped=True)
     assert_rows(described.select("stem", "sample_count"), [("a", 48), ("b", 3), ("c", 46)])
+
+
+def test_regions_merged_from_tiny_tiles_hold_the_dominant_ones(spark, small_dir):
+    whole = jobs.dominant_region(spark, small_dir)
+    tiled = jobs.loud_regions(spark, small_dir, tile=3).where("is_dominant")
+    assert_rows(tiled.select(*whole.columns), whole.collect())
