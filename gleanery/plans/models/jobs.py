@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.draws import DEFAULT_SEED
 from gleanery.functions.vectors import top_indexes
+from gleanery.operators.head import Head, HeadTraining, train_head
 from gleanery.operators.hooks import Model
 from gleanery.operators.sampling import hold_out
-from gleanery.plans.audio import clips
+from gleanery.plans.audio import clips, spectra
 from gleanery.plans.audio.harmony import pitch_profiles
 from gleanery.plans.labels.jobs import TONE_CAP
 from gleanery.plans.labels.matching import unambiguous_labels
@@ -91,6 +92,32 @@ def train_chord_classifier(
     return ranked.select("clip_id", "chord", "split", "top_chords", "top_percent")
 
 
+def train_classification_head(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume_from: int | None = None, **settings: float
+) -> DataFrame:
+    """Train a small network on each clip's mean cepstrum to hear its root tone, and score every labelled clip.
+
+    Each epoch's model is saved under ``tone_head``, and the one that validates best does the scoring. To go on from
+    a saved epoch, name it in ``resume_from``. The ``settings`` are those of ``HeadTraining``, such as ``epochs``.
+    """
+    warehouse, training = Warehouse(spark, output_dir), HeadTraining(**settings)
+    labelled = read_table(spark, data_dir, "audio_clips", spread=True).where(F.col("tone").isin(TONES))
+    pooled = spectra.pooled_features(spectra.long_enough(clips.usable(labelled)), ["clip_id", "tone"])
+    cepstra = materialize(pooled.selectExpr("clip_id AS id", "mean_mfcc AS vector", "tone AS label"))
+    examples = materialize(hold_out(cepstra, "label", "id", training.seed))
+    train_head(examples, TONES, warehouse, "tone_head", training, resume_from)
+    head = Head.load(warehouse, "tone_head/best")
+    scored = head.score(examples)
+    tested = scored.where("split = 'test'").selectExpr("avg(int(predicted = label)) AS test_accuracy")
+    report("tone_head", best_epoch=head.best_epoch, **tested.first().asDict())
+    curves = [
+        F.lit([epoch[figure] for epoch in head.history]).cast("array<double>").alias(figure)
+        for figure in ("train_loss", "validation_accuracy")
+    ]
+    by_clip = scored.selectExpr("id AS clip_id", "label AS tone", "split", "predicted", "probabilities")
+    return by_clip.select("*", F.lit(head.best_epoch).alias("best_epoch"), *curves)
+
+
 def transcribe_songs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -70,3 +70,27 @@ def test_vectors_are_scored_and_bad_ones_get_nulls(spark, small_dir, tmp_path):
     assert_rows(jobs.batch_score_vectors(spark, folder, batch_size=7), expected)
     own = jobs.batch_score_vectors(spark, folder, lambda: lambda batch: [[0.0, 1.0]] * len(batch))
     assert_rows(own.select("predicted", "runner_up").distinct(), [(1, 0), (None, None)])
+
+
+def test_the_heads_rows_reproduce_its_best_epoch(spark, data_dir, out, reported):
+    rows = records(jobs.train_classification_head(spark, data_dir, out))
+    long_enough = [c for c in usable_clips(data_dir).values() if len(c["y"]) > 200 and c["tone"] in list("ABCDEFG")]
+    assert sorted(row["clip_id"] for row in rows) == sorted(c["clip_id"] for c in long_enough)
+    train, validation, test = ([r for r in rows if r["split"] == name] for name in ("train", "validation", "test"))
+
+    def accuracy(some):
+        return np.mean([row["predicted"] == row["tone"] for row in some])
+
+    best, losses, accuracies = (rows[0][name] for name in ("best_epoch", "train_loss", "validation_accuracy"))
+    assert len(losses) == 6 and losses[-1] < losses[0] and best == 1 + np.argmax(accuracies)
+    own_chances = [row["probabilities"]["ABCDEFG".index(row["tone"])] for row in train]
+    assert -np.log(own_chances).mean() == pytest.approx(losses[best - 1])
+    assert accuracy(validation) == accuracies[best - 1]
+    assert accuracy(validation + test) > 0.7 and reported("tone_head")["test_accuracy"] == pytest.approx(accuracy(test))
+
+
+@pytest.mark.parametrize("count", [0, 2])
+def test_a_head_without_validation_rows_keeps_its_last_epoch(spark, tmp_path, count):
+    folder = write_table(tmp_path, "audio_clips", [clip(i, tone(440, 900), tone="A") for i in range(count)])
+    scored = jobs.train_classification_head(spark, folder, epochs=2)
+    assert_rows(scored.select("split", "best_epoch", "validation_accuracy"), [("train", 2, [None, None])] * count)
