@@ -7,7 +7,7 @@ never decreases along the order: the leading bits of a hash, ``page div 4096``,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,22 +37,34 @@ def running_total(
     ``total`` names a further column for the whole group's sum. Null keys form groups of their own.
     Without a ``block``, the blocks are sampled from the data.
     """
+    return running_totals(df, keys, order, {name: amount}, {total: name} if total else {}, block)
+
+
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, str],
+    totals: Mapping[str, str],
+    block: Column | None = None,
+) -> DataFrame:
+    """A ``running_total`` per entry of ``amounts``. ``totals`` maps further names to those whose end they hold."""
     rows = range_blocks(df, [*keys, *order]) if block is None else df.withColumn("_block", block)
     rows = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    by_block = "OVER (PARTITION BY _group ORDER BY _block)"
     offsets = (
         rows.groupBy("_block", "_group")
-        .agg(F.expr(f"sum({amount}) AS _sum"))
+        .agg(*[F.expr(f"sum({amount}) AS _sum_{name}") for name, amount in amounts.items()])
         .selectExpr(
             "_block",
             "_group",
-            "sum(_sum) OVER (PARTITION BY _group ORDER BY _block) - _sum AS _before",
-            "sum(_sum) OVER (PARTITION BY _group) AS _total",
+            *[f"sum(_sum_{name}) {by_block} - _sum_{name} AS _before_{name}" for name in amounts],
+            *[f"sum(_sum_{name}) OVER (PARTITION BY _group) AS _total_{name}" for name in amounts],
         )
     )
     within_block = f"PARTITION BY _block, _group ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    added = [f"_before + sum({amount}) OVER ({within_block}) AS {name}"]
-    if total:
-        added.append(f"_total AS {total}")
+    added = [f"_before_{name} + sum({amount}) OVER ({within_block}) AS {name}" for name, amount in amounts.items()]
+    added += [f"_total_{name} AS {total}" for total, name in totals.items()]
     return rows.join(offsets, ["_block", "_group"]).selectExpr(*df.columns, *added)
 
 
