@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,10 @@ from gleanery.operators.series import by_day, overlapping_blocks, whole_series,
 
 # The 5% critical value of the Dickey-Fuller test with a constant, as a polynomial in 1/N (MacKinnon, 2010).
 CRITICAL_VALUE_5_PERCENT = (-2.86154, -2.8903, -4.234, -40.04)
+# Its p-value is the normal distribution function of a polynomial in the statistic: per greatest statistic, the
+# coefficients from the constant up. It is 0 below the least statistic and 1 above the greatest (MacKinnon, 1994).
+P_VALUE_POLYNOMIALS = {-1.61: (2.1659, 1.4412, 0.038269), 2.74: (1.7339, 0.93202, -0.12745, -0.010368)}
+LEAST_STATISTIC = -18.83
 # A column counts as a combination of the others when less than this share of its length is left over.
 _COLLINEAR = 1e-9
 # The observations that are factorised together: at most 45 MB, even at the longest lag that a calendar allows.
@@ -57,6 +61,21 @@ def dickey_fuller(series: DataFrame, keys: Sequence[str], block_days: int = BLOC
     )
 
 
+def unit_root_p_value(statistic: str) -> Column:
+    """The chance that a series with a unit root gives a ``dickey_fuller`` statistic as low as this; null for null."""
+
+    @F.pandas_udf("double")
+    def normal_distribution(z: pd.Series) -> pd.Series:
+        return z.map(lambda value: math.erfc(-value / math.sqrt(2)) / 2)
+
+    def polynomial(terms: Sequence[float]) -> str:
+        return " + ".join(f"{term}D * pow({statistic}, {power})" for power, term in enumerate(terms))
+
+    cases = [f"WHEN {statistic} <= {bound}D THEN {polynomial(terms)}" for bound, terms in P_VALUE_POLYNOMIALS.items()]
+    below, above = f"WHEN {statistic} < {LEAST_STATISTIC}D THEN double('-inf')", f"ELSE {statistic} * double('inf')"
+    return normal_distribution(F.expr(f"CASE {below} {' '.join(cases)} {above} END"))
+
+
 def _unit_root_test(factors: np.ndarray, first_values: np.ndarray, days: int) -> tuple:
     longest = len(first_values) - 1
     factor = _full_rank_factor(factors) if days >= 2 * longest + 4 else None

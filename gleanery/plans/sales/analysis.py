@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.diagnostics import autocorrelation, dickey_fuller
+from gleanery.operators.diagnostics import autocorrelation, dickey_fuller, unit_root_p_value
 from gleanery.operators.series import by_day, covering, whole_series, with_difference
 from gleanery.operators.statistics import exponential_fit
+from gleanery.plans.sales.evaluation import baseline_forecast, residual_profile
 
 
 def stationarity(series: DataFrame, keys: Sequence[str], min_days: int = 61) -> DataFrame:
@@ -24,6 +25,20 @@ def stationarity(series: DataFrame, keys: Sequence[str], min_days: int = 61) ->
     return dickey_fuller(variants.where("value IS NOT NULL"), [*keys, "variant"])
 
 
+def residual_unit_roots(series: DataFrame, keys: Sequence[str], level: float, min_days: int = 61) -> DataFrame:
+    """The unit-root test and its p-value for the baseline's residuals, filled ones included, and for their changes."""
+    cents = _cents_and_changes(series, keys).drop("change")
+    variants = (
+        residual_profile(cents, baseline_forecast(cents, keys), keys)
+        .selectExpr("*", f"count(residual) {whole_series(keys)} AS days")
+        .where(f"days >= {min_days:d}")
+        .selectExpr(*keys, "day", "stack(2, 'level', residual, 'difference', first_diff) AS (variant, value)")
+    )
+    tests = dickey_fuller(variants.where("value IS NOT NULL"), [*keys, "variant"])
+    judged = tests.drop("critical_value", "is_stationary").withColumn("p_value", unit_root_p_value("statistic"))
+    return judged.withColumn("is_stationary", F.col("p_value") < level)
+
+
 def change_autocorrelation(series: DataFrame, keys: Sequence[str], lags: int = 40) -> DataFrame:
     """The autocorrelations of each series' daily changes, which show the lags that a model should use."""
     changes = _cents_and_changes(series, keys).selectExpr(*keys, "day", "change AS value")

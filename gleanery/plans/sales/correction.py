@@ -6,9 +6,17 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gleanery.operators.arima import COEFFICIENTS, fit_arima, forecast_arima
 from gleanery.operators.autoregression import forecast_changes
-from gleanery.plans.sales.evaluation import SEASON_DAYS
+from gleanery.operators.relational import concat_tables
+from gleanery.operators.series import by_day, covering, whole_series, with_difference
+from gleanery.plans.sales.evaluation import SEASON_DAYS, error_metrics
+from gleanery.session import materialize
+
+# Differences of money that are smaller than this are rounding errors.
+HALF_CENT = 0.005
 
 
 def residuals_of(backtest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,3 +40,63 @@ def corrected(base: DataFrame, residuals: DataFrame, keys: Sequence[str], start:
         .selectExpr(*base.columns, "change AS diff_forecast", "coalesce(value, last_residual) AS residual_forecast")
         .selectExpr("*", "forecast + residual_forecast AS total_forecast")
     )
+
+
+def arima_corrected(base: DataFrame, residuals: DataFrame, keys: Sequence[str], start: date, end: date) -> DataFrame:
+    """Like ``corrected``, but by a seasonal ARIMA of the residuals' changes, with its coefficients and test errors.
+
+    The model never sees the year before ``start``, on which it is tested; its forecast runs on through that year.
+    Series that allow no fit or lack that year give no rows.
+    """
+    changes, origin = _changes_with_test_year(residuals, keys, start)
+    models = materialize(fit_arima(changes, keys, origin, SEASON_DAYS, HALF_CENT))
+    forecasts = materialize(forecast_arima(models, keys, origin, end, SEASON_DAYS))
+    last_residuals = changes.where(f"day = DATE'{start}' - 1").selectExpr(*keys, "residual")
+    per_series = models.join(_test_errors(forecasts, changes, keys), list(keys)).join(last_residuals, list(keys))
+    carried_on = f"residual + sum(diff_forecast) {by_day(keys)}"
+    return (
+        base.where(f"day >= DATE'{start}'")
+        .join(forecasts.withColumnRenamed("forecast", "diff_forecast"), [*keys, "day"])
+        .join(per_series, list(keys))
+        .selectExpr(
+            *base.columns,
+            "diff_forecast",
+            f"{carried_on} AS residual_forecast",
+            f"forecast + ({carried_on}) AS total_forecast",
+            *COEFFICIENTS,
+            "test_mae",
+            "test_mse",
+        )
+    )
+
+
+def compare_models(residuals: DataFrame, keys: Sequence[str], start: date) -> DataFrame:
+    """Per series and ``model``, its errors in forecasting the residuals' changes over the year before ``start``.
+
+    ``is_best`` marks the least squared error; on a tie, the simpler model.
+    """
+    changes, origin = _changes_with_test_year(residuals, keys, start)
+    span = origin, start - timedelta(days=1), SEASON_DAYS
+    by_simplicity = {
+        "no_change": changes.where(f"day > DATE'{origin}'").selectExpr(*keys, "day", "0D AS forecast"),
+        "autoregression": forecast_changes(residuals, keys, *span).selectExpr(*keys, "day", "change AS forecast"),
+        "arima": forecast_arima(fit_arima(changes, keys, origin, SEASON_DAYS, HALF_CENT), keys, *span),
+    }
+    forecasts = concat_tables(*[df.withColumn("model", F.lit(name)) for name, df in by_simplicity.items()])
+    standing = f"struct(test_mse, find_in_set(model, '{','.join(by_simplicity)}'))"
+    errors = _test_errors(forecasts, changes, keys, "model")
+    return errors.selectExpr("*", f"model = min_by(model, {standing}) {whole_series(keys)} AS is_best")
+
+
+def _changes_with_test_year(residuals: DataFrame, keys: Sequence[str], start: date) -> tuple[DataFrame, date]:
+    """The ``residual`` and its change as ``value`` for the series that reach ``start``, and the last day to fit on."""
+    last = start - timedelta(days=1)
+    origin = date(start.year - 1, start.month, 1) + timedelta(days=start.day - 2)
+    known = covering(residuals.where(f"day <= DATE'{last}'"), keys, origin, last).withColumnRenamed("value", "residual")
+    return materialize(with_difference(known, keys, "residual", "value")), origin
+
+
+def _test_errors(forecasts: DataFrame, changes: DataFrame, keys: Sequence[str], *more_keys: str) -> DataFrame:
+    tested = forecasts.join(changes.selectExpr(*keys, "day", "value AS actual"), [*keys, "day"])
+    errors = error_metrics(tested, [*keys, *more_keys])
+    return errors.selectExpr(*keys, *more_keys, "mae AS test_mae", "mse AS test_mse")

@@ -13,11 +13,13 @@ from gleanery.functions.draws import DEFAULT_SEED
 from gleanery.operators import outliers, series
 from gleanery.operators.history import HistorySpec, history_features
 from gleanery.operators.relational import conform
+from gleanery.operators.subtrees import TreeSettings
+from gleanery.operators.tree_boosting import boost_trees, predict
 from gleanery.operators.trees import Boosting
-from gleanery.plans.sales import analysis, boosting, calendar, correction, evaluation
+from gleanery.plans.sales import analysis, boosting, calendar, correction, evaluation, tree_inputs
 from gleanery.plans.sales.calendar import BRAZIL, STORE_CALENDAR, Rules
 from gleanery.plans.sales.evaluation import SEASON_DAYS
-from gleanery.session import concurrently, materialize
+from gleanery.session import concurrently, materialize, store
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse, report
 
@@ -29,6 +31,9 @@ TRIAL_PERIOD = (date(2023, 1, 1), date(2023, 10, 11))
 FORECAST_SCHEMA = """
     department_id bigint, day date, forecast double, actual double, residual_forecast double,
     total_forecast double"""
+NODE_SCHEMA = """
+    node int, days bigint, value double, feature string, threshold double, null_left boolean, gain double,
+    validation_rmse double"""
 
 
 def _series(spark: SparkSession, data_dir: str, before: date | None = None) -> DataFrame:
@@ -149,6 +154,36 @@ def seasonal_autoregression(
     return corrected.where("diff_forecast IS NOT NULL").withColumnRenamed("forecast", "base_forecast")
 
 
+def seasonal_arima_forecast(
+    spark: SparkSession, data_dir: str, horizon: tuple[date, date] = TRIAL_PERIOD
+) -> DataFrame:
+    """Correct the baseline with a seasonal ARIMA of its residuals' changes, and test that on the year before.
+
+    Unlike ``seasonal_autoregression``, the model has moving-average terms. Departments without a fit are left out.
+    """
+    daily = _series(spark, data_dir)
+    residuals = correction.residuals_of(evaluation.baseline_backtest(daily, KEYS), KEYS)
+    corrected = correction.arima_corrected(evaluation.baseline_forecast(daily, KEYS), residuals, KEYS, *horizon)
+    return corrected.withColumnRenamed("forecast", "base_forecast")
+
+
+def residual_model_errors(spark: SparkSession, data_dir: str, start: date = TRIAL_PERIOD[0]) -> DataFrame:
+    """Show which residual model did best over the year before ``start``: the ARIMA, the autoregression or none."""
+    backtest = evaluation.baseline_backtest(_series(spark, data_dir), KEYS)
+    return correction.compare_models(correction.residuals_of(backtest, KEYS), KEYS, start)
+
+
+def residual_unit_roots(spark: SparkSession, data_dir: str, level: float = 0.05) -> DataFrame:
+    """Give the unit-root p-value of the baseline's residuals and of their changes, to decide on differencing."""
+    return analysis.residual_unit_roots(_series(spark, data_dir), KEYS, level)
+
+
+def _histories(spark: SparkSession, data_dir: str, before: date) -> DataFrame:
+    """The sales before a day, of the departments that have enough of them to be forecast."""
+    departments = boosting.taking_part(_series(spark, data_dir), KEYS, before).select(*KEYS).distinct()
+    return _series(spark, data_dir, before).join(departments, KEYS, "left_semi")
+
+
 def _model_days(spark: SparkSession, data_dir: str, horizon: tuple[date, date], rules: Rules) -> DataFrame:
     return boosting.model_days(boosting.taking_part(_series(spark, data_dir), KEYS, horizon[0]), KEYS, *horizon, rules)
 
@@ -173,14 +208,61 @@ def forecast_learning_curve(
     Trees learn from the days before ``validation_year``. Those of the best round are stored as ``sales_model``.
     """
     after = date(validation_year + 1, 1, 1)
-    departments = boosting.taking_part(_series(spark, data_dir), KEYS, after).select(*KEYS).distinct()
-    history = _series(spark, data_dir, before=after).join(departments, KEYS, "left_semi")
-    days = boosting.model_days(history, KEYS, after, after - timedelta(days=1), rules)
+    days = boosting.model_days(_histories(spark, data_dir, after), KEYS, after, after - timedelta(days=1), rules)
     curve, models = boosting.learning_curve(days, KEYS, date(validation_year, 1, 1), settings)
     Warehouse(spark, output_dir).write("sales_model", models)
     return curve
 
 
+def deep_forecast_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    plan_year: int = PLAN_YEAR[0].year,
+    rules: Rules = BRAZIL,
+    spec: HistorySpec = HistorySpec(),
+    **settings: float,
+) -> DataFrame:
+    """Train deep, regularised boosted trees per department, and publish their nodes for scoring and audit.
+
+    The year before ``plan_year`` decides when training stops. The nodes are stored as ``sales_trees``, and the plan
+    year's ``deep_sales_forecast`` is scored from that table. The ``settings`` are those of ``TreeSettings``:
+    ``max_depth``, ``learning_rate``, ``min_child_rows``, the penalties ``l1`` and ``l2``, and more.
+    """
+    warehouse, names = Warehouse(spark, output_dir), tree_inputs.input_names(spec, rules)
+    history = _histories(spark, data_dir, date(plan_year, 1, 1))
+    days = store(tree_inputs.tree_days(history, KEYS, date(plan_year, 12, 31), spec, rules))
+    grown = boost_trees(days.withColumn("is_train", F.year("day") < plan_year - 1), KEYS, TreeSettings(**settings))
+    trees = warehouse.replace("sales_trees", tree_inputs.with_feature_names(grown, names))
+    future = days.where(F.year("day") == plan_year).drop("target")
+    scored = predict(future, tree_inputs.with_feature_places(trees, names), KEYS)
+    in_sales = "round(greatest(expm1(prediction), 0), 2) AS forecast"
+    warehouse.write("deep_sales_forecast", scored.selectExpr(*KEYS, "day", in_sales))
+    return conform(trees, f"department_id bigint, tree int, {NODE_SCHEMA}")
+
+
+def sales_driver_tree(
+    spark: SparkSession,
+    data_dir: str,
+    validation_year: int = PLAN_YEAR[0].year - 1,
+    max_depth: int = 5,
+    min_days: int = 30,
+    rules: Rules = BRAZIL,
+) -> DataFrame:
+    """Show what moves sales across all departments: one exact tree on the calendar and on year-old growth.
+
+    A node's ``value`` is how far its days lie above their own department's mean, on the log scale.
+    """
+    spec, end = HistorySpec(families=("growth",)), date(validation_year, 12, 31)
+    days = tree_inputs.tree_days(_histories(spark, data_dir, end + timedelta(days=1)), KEYS, end, spec, rules)
+    usual = f"avg(if(is_train, cast(target as decimal(18,12)), NULL)) {series.whole_series(KEYS)}"
+    pooled = days.withColumn("is_train", F.year("day") < validation_year).selectExpr(
+        "'all' AS departments", "inputs", "is_train", f"target - {usual} AS target"
+    )
+    grown = boost_trees(store(pooled), ["departments"], TreeSettings(max_depth, 1, min_days, max_trees=1))
+    return conform(tree_inputs.with_feature_names(grown, tree_inputs.input_names(spec, rules)), NODE_SCHEMA)
+
+
 def boosted_sales_forecast(
     spark: SparkSession,
     data_dir: str,

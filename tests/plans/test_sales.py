@@ -3,11 +3,12 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from statistics import NormalDist
 
 import numpy as np
 import pytest
 
-from gleanery.operators.diagnostics import dickey_fuller
+from gleanery.operators.diagnostics import dickey_fuller, unit_root_p_value
 from gleanery.operators.history import ALPHAS, LAGS, WINDOWS, HistorySpec, history_features
 from gleanery.operators.series import daily_series
 from gleanery.operators.trees import Boosting
@@ -21,6 +22,7 @@ from tests.support import (
     assert_rows,
     assert_same,
     csv_rows,
+    frame,
     keyed,
     records,
     run_sql,
@@ -149,8 +151,8 @@ def test_random_splits_have_exact_sizes_and_ignore_the_date(spark, folder):
     assert all(row["time_split"] == ["train", "test", "later"][np.sign(row["day"].year - 2022) + 1] for row in rows)
 
 
-def test_unit_root_test_by_fitting_every_lag(spark, folder):
-    def fit(y, lag, start):
+def unit_root_by_fitting_every_lag(y):
+    def fit(lag, start):
         change = np.diff(y)
         design = np.array([[1, y[t], *change[t - lag : t]] for t in range(start, len(change))])
         weights, _, rank, _ = np.linalg.lstsq(design, change[start:])
@@ -160,18 +162,44 @@ def test_unit_root_test_by_fitting_every_lag(spark, folder):
         variance = squares / (len(design) - lag - 2) * (np.linalg.pinv(design)[1] ** 2).sum()
         return len(design) * math.log(squares / len(design)) + 2 * (lag + 2), weights[1] / math.sqrt(variance)
 
-    def outcome(y):
-        longest = math.ceil(12 * (len(y) / 100) ** 0.25)
-        try:
-            lag = min(range(longest + 1), key=lambda p: fit(y, p, longest)[0])
-            statistic, n = fit(y, lag, lag)[1], len(y) - 1 - lag
-        except np.linalg.LinAlgError:
-            return (None,) * 5
-        critical = -2.86154 - 2.8903 / n - 4.234 / n**2 - 40.04 / n**3
-        return lag, n, statistic, critical, bool(statistic < critical)
+    longest = math.ceil(12 * (len(y) / 100) ** 0.25)
+    try:
+        lag = min(range(longest + 1), key=lambda p: fit(p, longest)[0])
+        statistic, n = fit(lag, lag)[1], len(y) - 1 - lag
+    except np.linalg.LinAlgError:
+        return (None,) * 5
+    critical = -2.86154 - 2.8903 / n - 4.234 / n**2 - 40.04 / n**3
+    return lag, n, statistic, critical, bool(statistic < critical)
+
+
+def approximate_p_value(s):
+    z = 2.1659 + 1.4412 * s + 0.038269 * s**2 if s <= -1.61 else 1.7339 + 0.93202 * s - 0.12745 * s**2 - 0.010368 * s**3
+    return 0.0 if s < -18.83 else 1.0 if s > 2.74 else NormalDist().cdf(z)
+
+
+def test_unit_root_p_values_on_both_sides_of_each_bound(spark):
+    statistics = [-30.0, -18.83, -2.86154, -1.61, -1.6, 0.0, 2.74, 2.75]
+    table = frame(spark, [(s,) for s in [*statistics, None]], "s double").coalesce(1)
+    expected = [(s, approximate_p_value(s)) for s in statistics]
+    assert_rows(table.withColumn("p", unit_root_p_value("s")), [*expected, (None, None)])
+    assert approximate_p_value(-2.86154) == pytest.approx(0.05, abs=1e-4)
+
 
+def test_unit_roots_of_the_filled_residuals(spark, folder):
+    expected = []
+    for department, days in daily_sales(folder).items():
+        if len(known := cents(days)[364:] - cents(days)[:-364]):
+            level = np.pad(known.astype(float), (363, 364), constant_values=known.mean())
+            for variant, y in {"level": level, "difference": np.diff(level)}.items():
+                lag, n, statistic, *_ = unit_root_by_fitting_every_lag(y)
+                p = None if n is None else approximate_p_value(statistic)
+                expected.append((department, variant, lag, n, statistic, p, None if n is None else p < 0.05))
+    assert_rows(jobs.residual_unit_roots(spark, folder), expected, 1e-6)
+
+
+def test_unit_root_test_by_fitting_every_lag(spark, folder):
     expected = [
-        (department, variant, *outcome(y))
+        (department, variant, *unit_root_by_fitting_every_lag(y))
         for department, days in daily_sales(folder).items()
         for variant, y in {"level": cents(days), "difference": np.diff(cents(days))}.items()
         if len(days) >= 61
