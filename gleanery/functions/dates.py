@@ -25,9 +25,9 @@ def parse_day_first(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(_DAY_FIRST), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
-def parse_month_name(text: ColumnOrName) -> Column:
+def parse_month_name(text: ColumnOrName, separator: str = "/") -> Column:
     """``julho/2023`` as the first day of that month."""
-    pattern = rf"^({'|'.join(PORTUGUESE_MONTHS)})/(?!0000)([0-9]{{4}})\z"
+    pattern = rf"^({'|'.join(PORTUGUESE_MONTHS)}){separator}(?!0000)([0-9]{{4}})\z"
     month = F.find_in_set(capture(text, pattern, 1), F.lit(",".join(PORTUGUESE_MONTHS)))
     return F.make_date(capture(text, pattern, 2).cast("int"), month, F.lit(1))
 
@@ -43,6 +43,16 @@ def hour_start(stamp: str) -> Column:
     return F.expr(f"make_timestamp_ntz(year({stamp}), month({stamp}), day({stamp}), hour({stamp}), 0, 0)")
 
 
+def as_instant(stamp: str) -> str:
+    """SQL for a zone-less timestamp read as UTC. A cast would use the session's zone, whose clocks may jump."""
+    return f"timestamp_seconds(cast({stamp} - TIMESTAMP_NTZ'1970-01-01' as decimal(20,6)))"
+
+
+def as_zoneless(instant: str) -> str:
+    """SQL for the inverse of ``as_instant``."""
+    return f"(TIMESTAMP_NTZ'1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros({instant}))"
+
+
 def easter_sunday(year: str) -> Column:
     """Gregorian Easter of a year, given as a SQL expression: the Sunday after the paschal full moon."""
     cycle, century = f"({year} % 19)", f"({year} div 100)"

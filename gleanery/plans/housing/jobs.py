@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.dates import load_stamp
 from gleanery.plans.housing import listings, yields
+from gleanery.plans.web.homes import ListingSelectors
+from gleanery.plans.web.jobs import load_property_listings
 from gleanery.session import concurrently, materialize
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse
 
+# The time of the monthly load that follows the stored snapshots.
+NEXT_LOAD = datetime(2024, 11, 1)
+
 
 def _current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     # Otherwise Spark pushes later filters down to the scan, and parses every old snapshot for them.
     return materialize(listings.current_listings(read_table(spark, data_dir, "listing_snapshots")))
 
 
-def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the tables ``sale_listings`` and ``rent_listings`` from the latest snapshot of each ad."""
-    warehouse = Warehouse(spark, output_dir)
-    current = _current_listings(spark, data_dir)
+def _store_by_deal(warehouse: Warehouse, current: DataFrame) -> None:
     concurrently(
-        spark,
+        warehouse.spark,
         lambda: warehouse.write("sale_listings", current.where("deal = 'sale'")),
         lambda: warehouse.write("rent_listings", current.where("deal = 'rent'")),
     )
+
+
+def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the tables ``sale_listings`` and ``rent_listings`` from the latest snapshot of each ad."""
+    current = _current_listings(spark, data_dir)
+    _store_by_deal(Warehouse(spark, output_dir), current)
     return current
 
 
@@ -38,6 +49,45 @@ def banded_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.banded_yields(_current_listings(spark, data_dir))
 
 
+def comparable_rents(
+    spark: SparkSession, data_dir: str, surface_from: str = "0.8 * surface", surface_to: str = "1.2 * surface"
+) -> DataFrame:
+    """Estimate each sale's rent and yield from the rentals in its neighbourhood that are about as large.
+
+    The bounds on their surface are SQL expressions over the sale's clean columns, and both are included.
+    """
+    return yields.rent_estimates(_current_listings(spark, data_dir), surface_from, surface_to)
+
+
+def property_yield_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime = NEXT_LOAD,
+    selectors: ListingSelectors = ListingSelectors(),
+) -> DataFrame:
+    """Load the stored search pages, rebuild the clean and yield tables, and show how each cell's yield moved.
+
+    ``raw_listings`` starts as the earlier snapshots, to which ``previous_yield`` refers, and takes a given
+    ``loaded_at`` only once. All other tables are replaced, so a run that stopped can simply be repeated.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.append("raw_listings", read_table(spark, data_dir, "listing_snapshots"), batch="earlier_snapshots")
+    load_property_listings(spark, data_dir, warehouse.root, selectors, loaded_at)
+    raw = warehouse.read("raw_listings")
+    current = materialize(listings.current_listings(raw))
+    refreshed, previous, *_ = concurrently(
+        spark,
+        lambda: warehouse.replace("gross_yield", yields.gross_yields(current)),
+        lambda: gross_yield(spark, data_dir),
+        lambda: warehouse.write("banded_yield", yields.banded_yields(current)),
+        lambda: _store_by_deal(warehouse, current),
+    )
+    last_seen = raw.groupBy(*listings.AD).agg(F.max("datetime_update").alias("last_seen"))
+    loaded = current.join(last_seen.where(F.col("last_seen") == load_stamp(loaded_at)), listings.AD, "left_semi")
+    return yields.yield_changes(refreshed, previous, loaded)
+
+
 def approx_listing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate price and surface quantiles per neighbourhood over the whole history of listings."""
     return listings.approximate_quantiles(read_table(spark, data_dir, "listing_snapshots"))

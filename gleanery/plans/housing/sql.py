@@ -48,6 +48,18 @@ FROM (SELECT {_CELL} FROM sale UNION SELECT {_CELL} FROM rent)
 LEFT JOIN sale USING ({_CELL}) LEFT JOIN rent USING ({_CELL})
 """
 
+COMPARABLE_RENTS = f"""
+WITH clean AS (SELECT * FROM ({CLEAN_LISTINGS}) WHERE neighborhood IS NOT NULL AND surface > 0), sale AS (
+    SELECT project_id, {_CELL}, surface, amount, (4 * surface + 4) // 5 AS surface_from, 6 * surface // 5 AS surface_to
+    FROM ({_SALES})
+)
+SELECT sale.*, count(rent.amount) AS comparables, min(rent.amount) AS min_rent, max(rent.amount) AS max_rent,
+       avg(rent.amount) AS mean_rent, 12 * avg(rent.amount) / nullif(sale.amount, 0) AS estimated_yield
+FROM sale LEFT JOIN (SELECT * FROM clean WHERE deal = 'rent') rent
+  ON rent.neighborhood = sale.neighborhood AND rent.surface BETWEEN surface_from AND surface_to
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+"""
+
 
 def _band_means(side: str) -> str:
     return f"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import rounded_quotient
 from gleanery.operators.quantiles import QUARTILES, exact_quantiles
+from gleanery.operators.ranges import range_summaries
 from gleanery.operators.relational import join_null_safe
+from gleanery.plans.housing.listings import AD
 from gleanery.session import materialize
 
 CELL = ["neighborhood", "microzone", "property_type"]
@@ -45,6 +47,37 @@ def gross_yields(listings: DataFrame) -> DataFrame:
     )
 
 
+def yield_changes(refreshed: DataFrame, previous: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Add to the ``refreshed`` gross yields how they moved, and how many of a cell's ads are among the ``loaded``."""
+    ads = market_listings(loaded).select(*CELL, *AD).distinct().groupBy(*CELL).count()
+    return (
+        refreshed.join(previous.selectExpr(*CELL, "gross_yield AS previous_yield"), CELL, "left")
+        .join(ads, CELL, "left")
+        .selectExpr(
+            "* EXCEPT (count)",
+            "double(cast(gross_yield as decimal(28,4)) - cast(previous_yield as decimal(28,4))) AS yield_change",
+            f"if(concat({', '.join(CELL)}) IS NULL, NULL, coalesce(count, 0)) AS loaded_ads",
+        )
+    )
+
+
+def rent_estimates(listings: DataFrame, surface_from: str, surface_to: str) -> DataFrame:
+    """Each sale with the rents of its neighbourhood's rentals whose surface lies between two SQL expressions."""
+    market = market_listings(listings).where("neighborhood IS NOT NULL AND surface > 0")
+    bounds = f"bigint(ceil({surface_from})) AS surface_from", f"bigint(floor({surface_to})) AS surface_to"
+    sales = market.where("deal = 'sale'").selectExpr("project_id", *CELL, "surface", "amount", *bounds)
+    rentals = market.where("deal = 'rent'")
+    compared = range_summaries(sales, rentals, ["neighborhood"], "surface_from", "surface_to", "surface", "amount")
+    return compared.selectExpr(
+        *sales.columns,
+        "count AS comparables",
+        "least AS min_rent",
+        "greatest AS max_rent",
+        "try_divide(double(total), count) AS mean_rent",
+        "try_divide(12 * try_divide(double(total), count), amount) AS estimated_yield",
+    )
+
+
 def with_quartile_band(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``band``: Q1 to Q3 for the first of the group's quartiles that an integer is below, else Q4."""
     band = f"""CASE WHEN {value} < p25 THEN 'Q1' WHEN {value} < p50 THEN 'Q2' WHEN {value} < p75 THEN 'Q3'

@@ -4,13 +4,25 @@ from datetime import datetime
 import pytest
 
 from gleanery.plans.housing import jobs, sql
+from gleanery.plans.web.jobs import load_property_listings
 from gleanery.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same, csv_rows, keyed, records, run_sql, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    assert_same,
+    csv_rows,
+    keyed,
+    records,
+    run_sql,
+    table_rows,
+    write_table,
+)
 
 STATED = [
     (jobs.clean_listings, sql.CLEAN_LISTINGS),
     (jobs.gross_yield, sql.GROSS_YIELD),
     (jobs.banded_yield, sql.BANDED_YIELD),
+    (jobs.comparable_rents, sql.COMPARABLE_RENTS),
     (jobs.export_listing_sheets, sql.CHUNK_INDEX),
 ]
 
@@ -89,3 +101,34 @@ def test_the_exported_sheets_are_those_of_the_index(spark, small_dir, out):
     written = [(len(rows), int(rows[0]["project_id"]), int(rows[-1]["project_id"])) for rows in sheets]
     assert sorted(written) == sorted((r["row_count"], r["first_project_id"], r["last_project_id"]) for r in index)
     assert sum(map(len, sheets)) == len(run_sql(small_dir, "SELECT DISTINCT * FROM listing_snapshots"))
+
+
+def test_comparable_rents_take_a_callers_bounds(spark, tmp_path):
+    rentals = [ad(i, "rent", str(100 * i), f"{surface} m²") for i, surface in enumerate([40, 41, 61, 62, 10**14], 1)]
+    folder = write_table(tmp_path, "listing_snapshots", [ad(9, "sale", "0", "51 m²"), *rentals])
+    figures = ["surface_from", "surface_to", "comparables", "min_rent", "max_rent", "mean_rent", "estimated_yield"]
+    assert_rows(jobs.comparable_rents(spark, folder).select(*figures), [(41, 61, 2, 200, 300, 250.0, None)])
+    open_ended = jobs.comparable_rents(spark, folder, "surface + 10.5", str(2**63 - 1))
+    assert_rows(open_ended.select(*figures), [(62, 2**63 - 1, 2, 400, 500, 450.0, None)])
+
+
+def test_a_refresh_shows_what_the_load_changed_and_can_be_repeated(spark, data_dir, tmp_path, out):
+    loaded = records(load_property_listings(spark, data_dir, loaded_at=jobs.NEXT_LOAD))
+    both = write_table(tmp_path / "both", "listing_snapshots", table_rows(data_dir, "listing_snapshots") + loaded)
+    before = {tuple(row.values())[:3]: row["gross_yield"] for row in run_sql(data_dir, sql.GROSS_YIELD).to_pylist()}
+    ads, new_ads = defaultdict(set), {(row["deal"], row["project_id"]) for row in loaded}
+    for row in run_sql(both, sql.CLEAN_LISTINGS).to_pylist():
+        if row["amount"] is not None and (row["deal"] == "rent" or row["in_auction"] is False):
+            ads[row["neighborhood"], row["microzone"], row["property_type"]].add((row["deal"], row["project_id"]))
+    expected = []
+    for row in map(tuple, map(dict.values, run_sql(both, sql.GROSS_YIELD).to_pylist())):
+        cell, previous = row[:3], before.get(row[:3])
+        change = None if None in (row[-1], previous) else round(row[-1] - previous, 4)
+        expected.append((*row, previous, change, None if None in cell else len(ads[cell] & new_ads)))
+    assert any(row[-2] for row in expected)
+    for _ in range(2):
+        assert_rows(jobs.property_yield_refresh(spark, data_dir, out), expected)
+    stored = Warehouse(spark, out).read
+    assert stored("raw_listings").count() == len(table_rows(both, "listing_snapshots"))
+    assert_matches_sql(stored("sale_listings").union(stored("rent_listings")), both, sql.CLEAN_LISTINGS)
+    assert_matches_sql(stored("banded_yield"), both, sql.BANDED_YIELD)
