@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions.dates import load_stamp
-from gleanery.plans.vehicles import catalog, prices
+from gleanery.plans.vehicles import catalog, prices, trends
 from gleanery.session import concurrently, materialize
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse, report
@@ -24,6 +24,11 @@ def _grid(responses: DataFrame, last_month: date) -> DataFrame:
     return catalog.history_grid(catalog.model_years(responses), catalog.listed_months(responses), last_month)
 
 
+def _dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses = read_table(spark, data_dir, "vehicle_responses", spread=True)
+    return trends.dated_prices(prices.latest_prices(prices.price_answers(responses)))
+
+
 def vehicle_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
@@ -81,3 +86,14 @@ def vehicle_current_prices(
     newest = catalog.newest_month_code(catalog.listed_months(responses))
     current = prices.prices_in_month(catalog.model_years(responses), prices.price_answers(responses), newest)
     return _publish(Warehouse(spark, output_dir), "vehicle_current_prices", current, loaded_at)
+
+
+def vehicle_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit an exponential curve to each vehicle's prices, and show how far its latest price departs from it."""
+    return trends.price_trends(_dated_prices(spark, data_dir))
+
+
+def vehicle_prices_in_force(spark: SparkSession, data_dir: str, last_month: date = catalog.LAST_MONTH) -> DataFrame:
+    """Bridge the gaps in the price history: each price holds for the months up to the vehicle's next one."""
+    grid = _grid(read_table(spark, data_dir, "vehicle_responses"), last_month)
+    return trends.prices_in_force(_dated_prices(spark, data_dir), grid)

@@ -78,6 +78,20 @@ SELECT * EXCLUDE (outcome, digits) FROM ({_ANSWERS}) WHERE outcome = 'price'
 QUALIFY response_id = max(response_id) OVER (PARTITION BY {_CODES}, month_code)
 """
 
+DATED_PRICES = f"""
+SELECT {_CODES}, response_id, price,
+       make_date(try_cast(name[-4:] AS INT), list_position({PORTUGUESE_MONTHS}, name[:-9]), 1) AS month
+FROM (SELECT *, {trimmed("reference_month")} AS name FROM ({PRICE_HISTORY}))
+WHERE price > 0 AND regexp_full_match(name, '.+ de [1-9][0-9]{{3}}') AND month IS NOT NULL
+"""
+
+PRICES_IN_FORCE = f"""
+SELECT {_CODES}, month_code, month, price, priced_month, date_diff('month', priced_month, month)::INT AS months_old
+FROM ({HISTORY_GRID}) JOIN (SELECT * RENAME (month AS priced_month) FROM ({DATED_PRICES})) USING ({_CODES})
+WHERE priced_month <= month
+QUALIFY rank() OVER (PARTITION BY {_CODES}, month ORDER BY priced_month DESC, response_id DESC) = 1
+"""
+
 CURRENT_PRICES = f"""
 SELECT listed.*, response_id, price
 FROM (SELECT {_CODES}, brand, model,

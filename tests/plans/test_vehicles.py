@@ -1,14 +1,18 @@
 import json
+from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gleanery.plans.vehicles import jobs, sql
+from gleanery.plans.vehicles.catalog import CODES
 from gleanery.plans.vehicles.prices import PRICE_KEYS
 from gleanery.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, keyed, write_table
+from tests.curves import best_curve
+from tests.support import assert_matches_sql, assert_rows, keyed, run_sql, write_table
 
 STATED = [
     (jobs.vehicle_catalog, sql.MODEL_YEARS),
@@ -16,6 +20,7 @@ STATED = [
     (jobs.vehicle_pending_requests, sql.PENDING_REQUESTS),
     (jobs.vehicle_price_history, sql.PRICE_HISTORY),
     (jobs.vehicle_current_prices, sql.CURRENT_PRICES),
+    (jobs.vehicle_prices_in_force, sql.PRICES_IN_FORCE),
 ]
 
 
@@ -52,7 +57,12 @@ def odd_dir(tmp_path_factory):
         ("price", "309", *model, "32000-3", price("R$ 1,00", Marca=None)),
         ("price", "309", *model, "32000-3", None),
         ("price", None, None, None, None, None, price("3")),
+        ("price", "1", *model, "2000-1", price("R$ 9,00", MesReferencia="março de 1000")),
+        ("price", "2", *model, "2000-1", price("R$ 8,00", MesReferencia="julho de 2023")),
     ]
+    dated = [(900, "\xa0março de 2020 "), (700, "maio de 2021"), (760, "maio de 2021"), (500, "julho de 2023")]
+    dated += [(0, "abril de 2020"), (5, "marco de 2019"), (5, "Maio de 2019"), (5, "maio de 0999"), (5, "maio/2019")]
+    calls += [("price", str(i), *[None] * 4, price(str(x), MesReferencia=month)) for i, (x, month) in enumerate(dated)]
     rows = [(number, *call, datetime(2023, 9, 1)) for number, call in enumerate(calls)]
     return write_table(tmp_path_factory.mktemp("vehicles"), "vehicle_responses", rows)
 
@@ -93,3 +103,20 @@ def test_the_last_price_wins_and_failures_are_set_aside(spark, odd_dir, out):
     history = jobs.vehicle_price_history(spark, odd_dir, out)
     assert_rows(history.select("response_id", "price"), [(11, Decimal("2000.5")), (14, None), (17, Decimal(3))])
     assert_rows(Warehouse(spark, out).read("vehicle_price_failures").select("response_id"), [(12,), (15,), (16,)])
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_price_trends_are_the_best_curves(spark, request, tables):
+    folder, histories = request.getfixturevalue(tables), defaultdict(list)
+    for row in run_sql(folder, sql.DATED_PRICES).to_pylist():
+        histories[tuple(row[code] for code in CODES)].append((row["month"].toordinal(), float(row["price"])))
+    trends = keyed(jobs.vehicle_price_trends(spark, folder), *CODES)
+    assert trends and trends.keys() == {vehicle for vehicle, points in histories.items() if len(dict(points)) >= 3}
+    for vehicle, trend in trends.items():
+        days, y = np.array(histories[vehicle]).T
+        x = (days - days.min()) / 365.25
+        (a, b), actual = best_curve(x, y), y[x == x.max()].mean()
+        fitted = a * np.exp(b * x.max())
+        assert (trend["first_month"].toordinal(), trend["points"]) == (days.min(), len(x))
+        assert tuple(trend.values())[6:-1] == pytest.approx((a, b, actual, fitted), rel=1e-8, abs=1e-9)
+        assert trend["difference"] == pytest.approx(actual - fitted, abs=1e-8 * actual)
