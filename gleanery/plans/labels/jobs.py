@@ -37,6 +37,19 @@ def label_clips(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return Warehouse(spark, output_dir).replace("clip_labels", labels)
 
 
+def tag_files_by_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    """Tag every sound file by the patterns that occur anywhere in its name.
+
+    ``rules_path`` is a Parquet table of ``pattern`` and ``tag``, of any size. Without it, each recording key in the
+    catalogue is a pattern for its chord.
+    """
+    if rules_path:
+        rules = spark.read.parquet(rules_path).select("pattern", "tag")
+    else:
+        rules = _catalog(spark, data_dir).selectExpr("clean AS pattern", "chord AS tag")
+    return matching.tagged_files(read_table(spark, data_dir, "audio_clips"), rules)
+
+
 def consistent_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep only the recordings whose chord agrees with their key."""
     entries = matching.consistent_entries(_catalog(spark, data_dir))

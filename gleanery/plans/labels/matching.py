@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import capture, remove, remove_first
 from gleanery.operators.ordering import dense_codes
 from gleanery.operators.relational import join_null_safe
+from gleanery.operators.substrings import substring_join
 
 # How file names spell parts of a chord symbol, in the order in which the rules apply.
 SPELLINGS = {"7#5": "aug7", "9#5": "aug9", "#": "s", "\\": "_"}
@@ -103,3 +104,15 @@ def _chords_by(entries: DataFrame, key: str) -> DataFrame:
     """Per key and chord, its number of ``entries``, and the number of ``candidates`` for that key."""
     chords = entries.groupBy(key, "chord").agg(F.expr("count(*) AS entries"))
     return join_null_safe(chords, chords.groupBy(key).agg(F.expr("count(entries) AS candidates")), [key])
+
+
+def tagged_files(files: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per file and tag of the ``(pattern, tag)`` rules, how many of its patterns the name holds, and the longest.
+
+    Of equally long patterns the least counts. A file that matches no rule keeps one row, without a tag.
+    """
+    rules, files = rules.dropna().distinct(), files.select("clip_id", "file_name")
+    longest = "min(struct(-length(pattern), pattern)).pattern AS pattern"
+    matches = substring_join(files, ["clip_id"], "file_name", rules, "pattern").join(rules, "pattern")
+    tags = matches.groupBy("clip_id", "tag").agg(F.expr("count(*) AS rules"), F.expr(longest))
+    return files.join(tags, "clip_id", "left").fillna(0, "rules")

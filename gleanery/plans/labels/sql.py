@@ -66,3 +66,11 @@ SELECT count(*) AS classes, avg(n) AS mean_size, quantile_cont(n, 0.25) AS p25,
        [{", ".join(f"count(*) FILTER (bin = {index})" for index in range(10))}] AS histogram
 FROM sizes HAVING count(*) > 0
 """
+
+TAGGED_FILES = """
+SELECT clip_id, file_name, chord AS tag, count(clean) AS rules, first(clean ORDER BY -length(clean), clean) AS pattern
+FROM audio_clips
+LEFT JOIN (SELECT DISTINCT clean, chord FROM chord_catalog WHERE clean <> '' AND chord IS NOT NULL)
+  ON contains(file_name, clean)
+GROUP BY ALL
+"""

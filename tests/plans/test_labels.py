@@ -85,3 +85,13 @@ def test_archives_merge_without_the_known_bad_files(spark, tmp_path, out):
     merged = jobs.merge_manifest_archives(spark, str(tmp_path), out, known_bad)
     assert_rows(merged, [(1, "good", "Am", None, 2), (3, "other", None, None, 10)])
     assert_rows(Warehouse(spark, out).read("manifest_shard_rows"), [(2, 1), (10, 1)])
+
+
+def test_files_are_tagged_by_the_catalogue_or_by_a_callers_rules(spark, large_dir, tmp_path):
+    assert_matches_sql(jobs.tag_files_by_rules(spark, large_dir), large_dir, sql.TAGGED_FILES)
+    rules = [("DED", "ledger"), ("DED", "ledger"), ("ED", "ledger"), ("éED", "ledger"), ("DED", "bank"), ("", "any")]
+    write_table(tmp_path, "rules", [*rules, ("D", None), (None, "x")], "pattern string, tag string")
+    folder = write_table(tmp_path, "audio_clips", [(1, "f", "éEDEDED.pdf"), (2, "f", "ded"), (3, "f", "")])
+    expected = [(1, "éEDEDED.pdf", "ledger", 3, "DED"), (1, "éEDEDED.pdf", "bank", 1, "DED")]
+    tagged = jobs.tag_files_by_rules(spark, folder, f"{folder}/rules.parquet")
+    assert_rows(tagged, [*expected, (2, "ded", None, 0, None), (3, "", None, 0, None)])
