@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,9 +15,8 @@ def label_runs(df: DataFrame, keys: Sequence[str], order: str, label: str, block
     found within blocks of ``2 ** block_bits`` positions. Only a block's first and last run can go on
     in another, so just those two are brought together per key.
     """
-    key_list = ", ".join(keys)
-    block = f"PARTITION BY {key_list}, _block"
-    in_block, in_key = f"OVER ({block} ORDER BY {order})", f"OVER (PARTITION BY {key_list} ORDER BY {order})"
+    block = f"PARTITION BY {', '.join(keys)}, _block"
+    in_block = f"OVER ({block} ORDER BY {order})"
     pieces = (
         df.selectExpr(*keys, order, label, f"shiftright({order}, {block_bits}) AS _block")
         .selectExpr(
@@ -36,15 +35,22 @@ def label_runs(df: DataFrame, keys: Sequence[str], order: str, label: str, block
             f"previous IS NULL OR lead(_place) {in_block} IS NULL AS _at_edge",
         )
     )
-    joined_up = (
-        pieces.where("_at_edge")
-        .withColumn("previous", F.expr(f"coalesce(previous, lag({label}) {in_key})"))
+    joined_up = join_edges(pieces.where("_at_edge"), keys, order, label)
+    return pieces.where("NOT _at_edge").drop("_at_edge").unionByName(joined_up)
+
+
+def join_edges(edges: DataFrame, keys: Sequence[str], order: str, label: str, *more: Column) -> DataFrame:
+    """Whole runs from the first and last run of every block, where a first one has no ``previous`` label yet."""
+    in_key = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return (
+        edges.withColumn("previous", F.expr(f"coalesce(previous, lag({label}) {in_key})"))
         .withColumn("_run", F.expr(f"count_if(previous IS DISTINCT FROM {label}) {in_key}"))
         .groupBy(*keys, "_run", label)
         .agg(
             F.expr(f"min({order}) AS {order}"),
             F.expr(f"min_by(previous, {order}) AS previous"),
             F.expr("sum(length) AS length"),
+            *more,
         )
+        .drop("_run")
     )
-    return pieces.where("NOT _at_edge").drop("_at_edge").unionByName(joined_up.drop("_run"))

@@ -20,9 +20,14 @@ def scored_rows(scores: DataFrame) -> DataFrame:
     return scores.where(F.expr(f"size(logits) = {len(TONES)}") & all_finite("logits"))
 
 
+def likeliest_tone(logits: str) -> Column:
+    """The tone with the greatest logit; the earlier on a tie."""
+    return _tone_at(arg_max(logits))
+
+
 def with_prediction(scores: DataFrame) -> DataFrame:
     """The scored rows with their ``predicted`` tone."""
-    return scored_rows(scores).withColumn("predicted", _tone_at(arg_max("logits")))
+    return scored_rows(scores).withColumn("predicted", likeliest_tone("logits"))
 
 
 def with_loss(scores: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.plans.scores.predictions import TONES, likeliest_tone, scored_rows, with_prediction
 from gleanery.plans.vehicles.prices import REQUEST, price_answers
 from gleanery.plans.web.auctions import CLEAN_LOT_COLUMNS, clean_lots, raw_lots
 from gleanery.sources.tables import SCHEMAS
 from gleanery.sources.warehouse import Warehouse
 from gleanery.streaming import listings, sound
 from gleanery.streaming.sinks import BATCH_BYTES, KeyedTable, append_stream, arriving_files
+from gleanery.streaming.timelines import follow_runs
+from gleanery.streaming.windows import TumblingWindows
 
 
 def ingest_vehicle_prices(
@@ -78,3 +81,51 @@ def follow_tone_changes(
     """
     scores = arriving_files(spark, arrivals_dir, SCHEMAS["segment_scores"], batch_bytes)
     return sound.record_tone_changes(scores, Warehouse(spark, output_dir), "tone_changes")
+
+
+def track_tone_runs(
+    spark: SparkSession, arrivals_dir: str, output_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Keep each live recording's runs of one predicted tone in ``tone_runs``, in whatever order its seconds come.
+
+    Missing seconds do not end a run. A late second can start, lengthen or split one, and the stored runs follow.
+    """
+    scores = with_prediction(arriving_files(spark, arrivals_dir, SCHEMAS["segment_scores"], batch_bytes))
+    seconds = scores.where("sec IS NOT NULL").selectExpr("recording_id", "sec AS place", "predicted AS label")
+    return follow_runs(seconds, Warehouse(spark, output_dir), "tone_runs", ["recording_id"]).selectExpr(
+        "recording_id",
+        "int(first) AS sec",
+        "int(last) AS last_sec",
+        "label AS predicted",
+        "previous",
+        "length AS segments",
+    )
+
+
+def pool_tone_windows(
+    spark: SparkSession,
+    arrivals_dir: str,
+    output_dir: str,
+    duration: str = "10 seconds",
+    lateness: str = "1 hour",
+    has_ended: bool = False,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Average each live recording's logits over windows of its playing time, and name each window's likeliest tone.
+
+    A window is appended to ``tone_windows`` once playing time is ``lateness`` past its end, or the input
+    ``has_ended``. Seconds that come after that go to ``tone_windows_late``, and are merged into the result.
+    """
+    scores = scored_rows(arriving_files(spark, arrivals_dir, SCHEMAS["segment_scores"], batch_bytes))
+    windows = TumblingWindows(
+        Warehouse(spark, output_dir), "tone_windows", ["recording_id"], "sec", len(TONES), duration, lateness
+    )
+    pooled = windows.follow(scores.selectExpr("*", "played_at AS time", "logits AS vector"), has_ended)
+    return pooled.withColumn("predicted", likeliest_tone("means")).selectExpr(
+        "recording_id",
+        "window_start",
+        "count AS segments",
+        "means AS mean_logits",
+        "predicted",
+        "late_count AS late_segments",
+    )

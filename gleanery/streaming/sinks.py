@@ -16,7 +16,7 @@ from gleanery.sources.warehouse import Warehouse
 
 # Most input that one micro-batch takes, unless a single file is larger.
 BATCH_BYTES = 64 << 30
-# No late row may be dropped, so state grows for ever. It is kept on disk, and only its changes are saved per batch.
+# Without a watermark, state grows for ever. It is kept on disk, and only its changes are saved per batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,20 +67,23 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Readers take each
     key's newest row, and every ``compact_after`` upserts the table is rewritten without the older ones.
-    Files are sorted by a hash bucket of the key, so a lookup skips the pages of all other buckets.
+    Files are sorted by a hash bucket of the key, or of its ``lookup`` columns, so a lookup skips all other buckets.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: Sequence[str], compact_after: int = 32, lookup: Sequence[str] = ()
+    ):
         self.warehouse, self.name, self.keys, self.compact_after = warehouse, name, keys, compact_after
-        self._bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
+        self._lookup = lookup or keys
+        self._bucket = F.pmod(F.hash(*self._lookup), F.lit(KEY_BUCKETS))
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The newest row of every key, or only of the keys that occur in ``among``."""
+        """The newest row of every key, or only of the keys whose lookup columns occur in ``among``."""
         rows = self.warehouse.read(self.name)
         if among is not None:
             buckets = [bucket for (bucket,) in among.select(self._bucket).distinct().collect()]
             rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
-            rows = join_null_safe(rows, among.select(*self.keys).distinct(), self.keys, "left_semi")
+            rows = join_null_safe(rows, among.select(*self._lookup).distinct(), self._lookup, "left_semi")
         return keep_last(rows.drop("_bucket"), self.keys, ["_batch"]).drop("_batch")
 
     def upsert(self, changed: DataFrame, number: int) -> None:

@@ -22,3 +22,20 @@ SELECT recording_id, sec, played_at, predicted,
        lag(predicted) OVER (PARTITION BY recording_id ORDER BY sec) AS previous
 FROM ({SCORED_SECONDS}) QUALIFY predicted IS DISTINCT FROM previous
 """
+
+TONE_TIMELINES = f"""
+SELECT recording_id, min(sec) AS sec, max(sec) AS last_sec, predicted,
+       lag(predicted) OVER (PARTITION BY recording_id ORDER BY min(sec)) AS previous, count(*) AS segments
+FROM (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY sec)
+                - row_number() OVER (PARTITION BY recording_id, predicted ORDER BY sec) AS run
+      FROM ({SCORED_SECONDS}))
+GROUP BY recording_id, predicted, run
+"""
+
+# Without ``late_segments``, which depends on the order of arrival.
+TEN_SECOND_WINDOWS = f"""
+SELECT recording_id, time_bucket(INTERVAL 10 SECOND, played_at) AS window_start, count(*) AS segments,
+       [{", ".join(f"avg(z[{place}])" for place in range(1, 8))}] AS mean_logits,
+       chr(64 + list_position(mean_logits, list_max(mean_logits))) AS predicted
+FROM ({SCORED_SECONDS}) GROUP BY 1, 2
+"""

@@ -9,13 +9,24 @@ import pytest
 
 from gleanery.plans.vehicles.sql import PRICE_OUTCOMES
 from gleanery.plans.web.jobs import load_auction_lots
+from gleanery.session import SHUFFLE_PARTITIONS, setting
 from gleanery.sources.tables import SCHEMAS
 from gleanery.sources.warehouse import Warehouse
 from gleanery.streaming import jobs, sql
-from gleanery.streaming.sinks import KeyedTable
+from gleanery.streaming.sinks import KeyedTable, arriving_files
 from gleanery.streaming.sound import PACKET_SCHEMA
+from gleanery.streaming.timelines import follow_runs
 from tests.sounds import odd_clips, usable_clips
-from tests.support import assert_matches_sql, assert_rows, assert_same, frame, physical_plan, table_rows, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    assert_same,
+    frame,
+    keyed,
+    physical_plan,
+    table_rows,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -93,6 +104,56 @@ def test_tone_changes(feed, data_dir, reported):
     assert reported("tone_changes")["skipped_seconds"] > 0
 
 
+def test_tone_runs_from_shuffled_and_repeated_seconds(feed, data_dir, tmp_path):
+    rows = table_rows(data_dir, "segment_scores")
+    # One more recording, whose runs span several blocks.
+    for i in range(-9, 99):
+        rows.append(rows[0] | {"recording_id": -1, "sec": 97 * i, "logits": [0.5, i // 25 % 2, 0, 0, 0, 0, 0]})
+    runs = feed(jobs.track_tone_runs, SCHEMAS["segment_scores"], random_thirds(rows * 2))
+    assert_matches_sql(runs, write_table(tmp_path / "all", "segment_scores", rows), sql.TONE_TIMELINES)
+
+
+def test_a_late_place_starts_lengthens_or_splits_stored_runs(spark, tmp_path, out):
+    def deliver(name, labels):
+        write_table(tmp_path / "in", name, [(None, *pair) for pair in labels.items()], "k int, place int, label string")
+        stream = arriving_files(spark, str(tmp_path / "in"), "k int, place int, label string")
+        return follow_runs(stream, Warehouse(spark, out), "runs", ["k"], block_bits=3).drop("k")
+
+    first = deliver("first", {2: "a", 12: "a", 30: "a", 33: "a", 35: "b", 37: "c"})
+    assert_rows(first, [(2, 33, "a", None, 4), (35, 35, "b", "a", 1), (37, 37, "c", "b", 1)])
+    second = deliver("second", {1: "a", 20: "x", 34: "b", 35: "b", 36: "y"})
+    split = [(1, 12, "a", None, 3), (20, 20, "x", "a", 1), (30, 33, "a", "x", 2)]
+    assert_rows(second, [*split, (34, 35, "b", "a", 2), (36, 36, "y", "b", 1), (37, 37, "c", "y", 1)])
+
+
+def test_tone_windows_and_their_late_rows_make_up_the_whole(spark, feed, data_dir, tmp_path, out):
+    rows = sorted(table_rows(data_dir, "segment_scores"), key=lambda row: row["played_at"])
+    early, middle, last = (rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for third in range(3))
+    pieces = [[row for row in early if row["sec"] % 7], middle, last + [row for row in early if row["sec"] % 7 < 2]]
+    feed(jobs.pool_tone_windows, SCHEMAS["segment_scores"], pieces)
+    windows = jobs.pool_tone_windows(spark, str(tmp_path / "arrivals"), out, has_ended=True)
+    assert_matches_sql(windows.drop("late_segments"), data_dir, sql.TEN_SECOND_WINDOWS)
+    assert not windows.where("late_segments > 0 AND late_segments < segments").isEmpty()
+    assert keyed(Warehouse(spark, out).read("tone_windows"), "recording_id", "window_start")
+
+
+def test_windows_close_as_time_passes_and_leave_no_state(spark, tmp_path, out):
+    def deliver(name, minutes, **options):
+        # Clocks in the session's zone skip the hour that these times lie in.
+        rows = [(1, m, datetime(2024, 3, 10, 2, m), None, [float(m), 7.0, 0, 0, 0, 0, 0]) for m in minutes]
+        write_table(tmp_path / "in", name, rows, SCHEMAS["segment_scores"])
+        windows = jobs.pool_tone_windows(spark, str(tmp_path / "in"), out, "5 minutes", "10 minutes", **options)
+        return windows.selectExpr("string(window_start)", "segments", "mean_logits[0]", "predicted", "late_segments")
+
+    with setting(spark, "spark.sql.session.timeZone", "America/New_York"), setting(spark, SHUFFLE_PARTITIONS, 2):
+        assert_rows(deliver("first", [0, 0, 1, 5, 15]), [("2024-03-10 02:00:00", 2, 0.5, "B", 0)])
+        assert spark.read.format("statestore").load(f"{out}/progress/tone_windows").count() == 2
+        merged = [("2024-03-10 02:00:00", 3, 1.0, "B", 1), ("2024-03-10 02:05:00", 2, 7.0, "A", 0)]
+        merged.append(("2024-03-10 02:15:00", 1, 15.0, "A", 0))
+        assert_rows(deliver("second", [1, 2, 2, 9], has_ended=True), merged)
+    assert_rows(Warehouse(spark, out).read("tone_windows_late").select("sec"), [(1,), (2,), (2,)])
+
+
 def test_a_backlog_is_taken_in_bounded_batches(spark, small_dir, tmp_path, out):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()
