@@ -4,25 +4,23 @@ A layout maps column names to what to take::
 
     {"offers": Each("li.offer", {"title": First(".title"), "link": First("a", "href")})}
 
-Each page is parsed once, in the task that read it; only the extracted values go on, so pages are never
-shuffled. Cleaning, typing and combining the values is left to column expressions. Selectors may use
-tags, ``.class``, ``#id``, ``[attribute]``, ``[attribute=value]``, descendants and ``>``.
+Each page becomes rows of elements, once, in the task that read it. Spark then matches the selectors and assembles
+the records, by filters and transforms over those rows. That needs no join, so pages are never shuffled and the same
+layouts work on streams. Selectors may use tags, ``.class``, ``#id``, ``[attribute]``, ``[attribute=value]``,
+descendants and ``>``.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from gleanery.functions.text import WHITE_SPACE
-from gleanery.operators.markup import Element, Page
+from gleanery.operators.elements import page_elements
 
 
 @dataclass(frozen=True)
@@ -51,23 +49,36 @@ class Count:
 
 Layout = First | Each | Count | Mapping[str, "Layout"]
 
-_CONDITION = r"""([.#])([\w-]+)|\[([\w:-]+)(?:=["']?([^\]"']+)["']?)?\]"""
+
+class _Step(NamedTuple):
+    """A selector: its last step, which must be a child or else any descendant of what the steps ``before`` match."""
+
+    before: _Step | None
+    is_child: bool
+    tag: str
+    classes: tuple[str, ...]
+    # Attributes and their values; an empty value asks only that the attribute is there.
+    attributes: tuple[tuple[str, str], ...]
+
+
+_CONDITION = r"""\.([\w-]+)|#([\w-]+)|\[([\w:-]+)(?:=["']?([^\]"']+)["']?)?\]"""
 _STEP = rf"\s*(>?)\s*(?=\S)([\w-]*+)((?:{_CONDITION})*)(?![^\s>])"
-_CLASS = re.compile(r"[^\t\n\f\r ]+")
 
 
 def extract(pages: DataFrame, layout: Mapping[str, Layout], html: str = "html") -> DataFrame:
     """Replace the ``html`` column by the columns of ``layout``. A null page counts as an empty one."""
-    extracted = _data_type(layout)
-    arrow_type = to_arrow_type(extracted)
-
-    def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array([_Reader(page.as_py() or "").read(layout) for page in batch[html]], arrow_type)
-            kept = batch.drop_columns([html])
-            yield pa.record_batch([*kept.columns, *values.flatten()], names=[*kept.column_names, *layout])
-
-    return pages.mapInArrow(read_pages, StructType([*pages.drop(html).schema, *extracted]))
+    parts = list(_parts(layout))
+    steps = [step for part in parts if part.selector is not None for step in _steps(part.selector)]
+    taken = {part.attribute for part in parts if isinstance(part, First)}
+    tested = {name for step in steps for name, _ in step.attributes} | {"class" for step in steps if step.classes}
+    # Which elements lie within some steps' matches is worked out once per page, not once per record.
+    ancestors = dict.fromkeys(step.before for step in steps if step.before and not step.is_child)
+    masks = {step: f"_within_{number}" for number, step in enumerate(ancestors)}
+    record = _value(layout, "0", masks)
+    for step, name in reversed(masks.items()):
+        record = _let(name, _within(step, masks), record)
+    elements = page_elements(pages, html, taken | tested)
+    return elements.selectExpr("*", f"inline(array({record}))").drop("_elements", "_texts")
 
 
 def extract_records(
@@ -84,66 +95,81 @@ def unnest(df: DataFrame, records: str) -> DataFrame:
     return exploded.selectExpr(*others, "_index + 1 AS position", "_record.*")
 
 
-def _data_type(layout: Layout) -> DataType:
+def _parts(layout: Layout) -> Iterator[First | Each | Count]:
     if isinstance(layout, Mapping):
-        return StructType([StructField(name, _data_type(part)) for name, part in layout.items()])
-    if layout.selector is not None and not re.fullmatch(f"(?:{_STEP})+", layout.selector):
-        raise ValueError(f"Unsupported selector: {layout.selector!r}")
-    if isinstance(layout, Each):
-        return ArrayType(_data_type(layout.item))
-    return IntegerType() if isinstance(layout, Count) else StringType()
+        for part in layout.values():
+            yield from _parts(part)
+    else:
+        yield layout
+        if isinstance(layout, Each):
+            yield from _parts(layout.item)
 
 
-class _Reader:
-    """Applies layouts to one page. A selector is matched once per page, not once per record."""
+def _steps(selector: str) -> list[_Step]:
+    if not re.fullmatch(f"(?:{_STEP})+", selector):
+        raise ValueError(f"Unsupported selector: {selector!r}")
+    steps = [None]
+    for sign, tag, text, *_ in re.findall(_STEP, selector):
+        conditions = re.findall(_CONDITION, text)
+        classes = tuple(name for name, *_ in conditions if name)
+        attributes = tuple((key or "id", value or own_id) for name, own_id, key, value in conditions if not name)
+        steps.append(_Step(steps[-1], bool(sign), tag.lower(), classes, attributes))
+    return steps[1:]
 
-    def __init__(self, html: str):
-        self.page = Page(html)
-        self._matches: dict[str, list[int]] = {}
 
-    def read(self, layout: Layout, scope: Element | None = None) -> object:
-        scope = scope or self.page.root
-        if not isinstance(layout, (First, Each, Count)):
-            return {name: self.read(part, scope) for name, part in layout.items()}
-        found = [scope.index] if layout.selector is None else self._find(layout.selector, scope)
-        if isinstance(layout, Count):
-            return len(found)
-        if isinstance(layout, Each):
-            return [self.read(layout.item, self.page.elements[index]) for index in found]
-        if not found:
-            return None
-        element = self.page.elements[found[0]]
-        value = element.attribute(layout.attribute) if layout.attribute else self.page.text(element)
-        return value.strip(WHITE_SPACE) if value and layout.trim else value
-
-    def _find(self, selector: str, scope: Element) -> list[int]:
-        if selector not in self._matches:
-            self._matches[selector] = [element.index for element in self._select(selector)]
-        matches = self._matches[selector]
-        return matches[bisect_left(matches, scope.index + 1) : bisect_left(matches, scope.end)]
-
-    def _select(self, selector: str) -> list[Element]:
-        found = [self.page.root]
-        for only_children, tag, conditions, *_ in re.findall(_STEP, selector):
-            above, found, covered, tag = found, [], 0, tag.lower()
-            for ancestor in above:
-                found += self.page.elements[max(covered, ancestor.index + 1) : ancestor.end]
-                covered = max(covered, ancestor.end)
-            if tag:
-                found = [element for element in found if element.tag == tag]
-            if only_children:
-                parents = set(above)
-                found = [element for element in found if element.parent in parents]
-            for condition in re.findall(_CONDITION, conditions):
-                found = _having(found, *condition)
-        return found
-
-
-def _having(elements: list[Element], sign: str, name: str, attribute: str, value: str) -> list[Element]:
-    if sign == ".":
-        return [e for e in elements if name in e.source and name in _CLASS.findall(e.attribute("class") or "")]
-    if sign == "#":
-        attribute, value = "id", name
-    if value:
-        return [e for e in elements if e.attribute(attribute) == value]
-    return [e for e in elements if e.attribute(attribute) is not None]
+def _value(layout: Layout, scope: str, masks: Mapping[_Step, str]) -> str:
+    """SQL for what a layout takes from the element at the place ``scope``."""
+    if isinstance(layout, Mapping):
+        return f"struct({', '.join(f'{_value(part, scope, masks)} AS `{name}`' for name, part in layout.items())})"
+    if layout.selector is None:
+        return _content(layout, scope)
+    inner = f"_in_{scope}"
+    matches = f"{inner} > {scope} AND {_matches(_steps(layout.selector)[-1], inner, masks)}"
+    found = f"filter(sequence({scope}, _elements[{scope}].end - 1), {inner} -> {matches})"
+    if isinstance(layout, Count):
+        return f"size({found})"
+    if isinstance(layout, Each):
+        return f"transform({found}, {inner} -> {_value(layout.item, inner, masks)})"
+    return f"get(transform(slice({found}, 1, 1), {inner} -> {_content(layout, inner)}), 0)"
+
+
+def _content(wanted: First, place: str) -> str:
+    element = f"_elements[{place}]"
+    ends = f"sequence({element}.text_start, {element}.text_end)"
+    texts = f"transform({ends}, (_end, _nth) -> if(_nth > 0, _texts[_end - 1], ''))"
+    content = f"{element}.attributes[r'{wanted.attribute}']" if wanted.attribute else f"array_join({texts}, '')"
+    return f"btrim({content}, '{WHITE_SPACE}')" if wanted.trim else content
+
+
+def _matches(step: _Step, place: str, masks: Mapping[_Step, str]) -> str:
+    """SQL that is true if the element at ``place``, which is not the root, matches; false or null if it does not."""
+    element = f"_elements[{place}]"
+    parent, classes = f"{element}.parent", f"{element}.attributes['class']"
+    tests = [f"get({masks[step.before]}, {place}) IS TRUE"] if step.before and not step.is_child else []
+    if step.tag:
+        tests.append(f"{element}.tag = '{step.tag}'")
+    for name in step.classes:
+        tests.append(rf"contains({classes}, '{name}') AND {classes} RLIKE r'(?<![^\t\n\f\r ]){name}(?![^\t\n\f\r ])'")
+    for name, value in step.attributes:
+        tests.append(f"{element}.attributes['{name}'] " + (f"= r'{value}'" if value else "IS NOT NULL"))
+    if step.is_child:
+        tests.append(f"{parent} > 0 AND {_matches(step.before, parent, masks)}" if step.before else f"{parent} = 0")
+    return " AND ".join(tests)
+
+
+def _within(step: _Step, masks: Mapping[_Step, str]) -> str:
+    """SQL for an array that is true at the places of all descendants of the step's matches.
+
+    The matches' ranges may nest. Pairing their starts with their ends in sorted order covers the same places, and
+    lets each range begin where the one before it ends, so the work does not grow with the depth.
+    """
+    found = f"filter(sequence(0, size(_elements) - 1), _place -> _place > 0 AND {_matches(step, '_place', masks)})"
+    ends = "array(0) || sort_array(transform(_found, _place -> _elements[_place].end))"
+    gap, inside = "_place + 1 - _ends[_nth]", "_ends[_nth + 1] - greatest(_place + 1, _ends[_nth])"
+    stretches = f"transform(_found, (_place, _nth) -> array_repeat(false, {gap}) || array_repeat(true, {inside}))"
+    return _let("_found", found, _let("_ends", ends, f"flatten({stretches})"))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once. As a column it would be moved into the lambdas that use it."""
+    return f"transform(array({value}), {name} -> {body})[0]"

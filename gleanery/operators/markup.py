@@ -1,4 +1,4 @@
-"""Task-side helper of ``extraction``: reads one HTML page into a list of elements.
+"""Task-side helper of ``elements``: reads one HTML page into a list of elements.
 
 It follows the browsers' recovery rules where they decide which element a text belongs to: implied and
 stray end tags, void and raw-text elements, unclosed and misnested formatting elements, content that is
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Collection
 from html import unescape
 from html.entities import html5
 
@@ -81,12 +82,11 @@ class Element:
         self.siblings, self.depth = siblings, depth
         siblings.append(self)
 
-    def attribute(self, name: str) -> str | None:
-        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.source):
-            if key.lower() == name:
-                value = double_quoted or single_quoted or bare
-                return _ENTITY.sub(_decode_whole_entity, value) if "&" in value else value
-        return None
+
+def attributes_of(source: str, names: Collection[str] | None = None) -> dict[str, str]:
+    """The attributes in an element's ``source``, or those among ``names``. Of a repeated one, the first counts."""
+    found = {key.lower(): "".join(spellings) for key, *spellings in reversed(_ATTRIBUTE.findall(source))}
+    return {key: _ENTITY.sub(_decode_whole_entity, found[key]) for key in found if names is None or key in names}
 
 
 def _decode_whole_entity(match: re.Match) -> str:
@@ -95,12 +95,12 @@ def _decode_whole_entity(match: re.Match) -> str:
 
 
 class Page:
-    """The elements of a page in document order, after a nameless root."""
+    """The elements of a page in document order, after a nameless root, and its texts outside scripts and styles."""
 
     def __init__(self, html: str):
         self.root = Element("", "")
         self.elements: list[Element] = []
-        self._texts: list[str] = []
+        self.texts: list[str] = []
         # The open elements, whose depths rise but may skip numbers, and those depths by tag.
         self._open, self._depths = [self.root], defaultdict(lambda: [0])
         # Formatting elements that were ended along with their parent, and go on at the next text.
@@ -110,10 +110,6 @@ class Page:
         self._read(_ENDLESS_ENTITY.sub("&#0", html.replace("\r\n", "\n").replace("\r", "\n")))
         self._number()
 
-    def text(self, element: Element) -> str:
-        """The text within an element, without that of scripts and styles."""
-        return "".join(self._texts[element.text_start : element.text_end])
-
     def _read(self, html: str) -> None:
         position = 0
         while token := _TOKEN.search(html, position):
@@ -137,7 +133,7 @@ class Page:
 
     def _number(self) -> None:
         """List the finished tree's elements and texts in document order."""
-        elements, texts, path = self.elements, self._texts, [(None, iter([self.root]))]
+        elements, texts, path = self.elements, self.texts, [(None, iter([self.root]))]
         while path:
             parent, children = path[-1]
             for child in children:
@@ -145,7 +141,7 @@ class Page:
                     texts.append(child)
                     continue
                 if isinstance(child, Element):
-                    child.parent, child.index, child.text_start = parent, len(elements), len(texts)
+                    child.parent, child.index, child.text_start = parent or child, len(elements), len(texts)
                     elements.append(child)
                     path.append((child, iter(child.children)))
                 else:
@@ -262,10 +258,12 @@ class Page:
         return depth > 0
 
     def _close_within(self, depth: int) -> None:
+        """Of the formatting elements that are ended and agree in tag and attributes, three go on at most."""
+        alike = defaultdict(int)
         while self._open[-1].depth > depth:
-            element = self._pop()
-            if element.tag in _FORMATTING and sum(other.tag == element.tag for other in self._interrupted) < 3:
-                self._interrupted.append(element)
+            if (element := self._pop()).tag in _FORMATTING:
+                alike[kind := (element.tag, frozenset(attributes_of(element.source).items()))] += 1
+                self._interrupted += [element] if alike[kind] <= 3 else []
 
 
 def _end_of_raw_text(html: str, start: int, tag: str) -> int:

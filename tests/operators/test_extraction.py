@@ -1,12 +1,14 @@
+import random
 import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gleanery.operators.elements import page_elements
 from gleanery.operators.extraction import Count, Each, First, extract, extract_records
-from gleanery.operators.markup import Page
-from tests.support import assert_rows, frame
+from gleanery.operators.markup import Page, attributes_of
+from tests.support import assert_rows, frame, keyed
 
 # All pages here are made up for the test, many of them broken on purpose.
 # Each case is a page, a selector, and the texts of the elements that a browser finds.
@@ -50,9 +52,15 @@ CASES = [
     ("<script><!-- </script><li>a<script><!--><script></script><li>b", "li", ["a", "b"]),
     ("<image src=a.png>", "img[src]", [""]),
     ('<li class="offer\xa0x">a<li class="x\toffer">b', "li.offer", ["b"]),
+    ("<p><b class=a><b class=b><b class=c><b class=d>x</p>y", "b", [*"xxxx", *"yyyy"]),
+    ("<p><b id=a x><b X ID='a'><b id=a x><b id=a x>x</p>y", "b", [*"xxxx", *"yyy"]),
 ]
 
 
+def text_of(page, element):
+    return "".join(page.texts[element.text_start : element.text_end])
+
+
 def test_pages_are_read_as_a_browser_reads_them(spark):
     pages = frame(spark, [(index, case[0]) for index, case in enumerate(CASES)], "id int, html string")
     layout = {f"case_{index}": Each(case[1]) for index, case in enumerate(CASES)}
@@ -62,7 +70,7 @@ def test_pages_are_read_as_a_browser_reads_them(spark):
 
 def test_attributes():
     anchor = Page("<a HREF=/x/?a=1&copy=2&amp;b&notes href=other title='&quot;&#65;&copy x' hidden>").elements[1]
-    values = [anchor.attribute(name) for name in ("href", "title", "hidden", "absent")]
+    values = [attributes_of(anchor.source).get(name) for name in ("href", "title", "hidden", "absent")]
     assert values == ["/x/?a=1&copy=2&b&notes", '"A© x', "", None]
 
 
@@ -79,9 +87,48 @@ def test_unsupported_selectors_fail_before_the_job_starts(spark, selector):
         extract(frame(spark, [], "html string"), {"x": First(selector)})
 
 
+def test_a_page_becomes_rows_of_elements(spark):
+    pages = frame(spark, [("a<p id=x lang=en>b<br></p>c",)], "html string")
+    (page,) = page_elements(pages, attributes={"id"}).collect()
+    assert page["_elements"] == [("", {}, 0, 3, 0, 3), ("p", {"id": "x"}, 0, 3, 1, 2), ("br", {}, 1, 3, 2, 2)]
+    assert page["_texts"] == ["a", "b", "c"]
+
+
+def test_selectors_match_what_a_walk_up_the_tree_matches(spark):
+    def matches(element, steps):
+        *before, tag = steps
+        if element.tag != tag or not before:
+            return element.tag == tag
+        if before[-1] == ">":
+            return matches(element.parent, before[:-1])
+        while element.index:
+            if matches(element := element.parent, before):
+                return True
+        return False
+
+    draw, tags = random.Random(1), ["<div>", "<ul>", "<span>", "</div>", "</ul>", "</span>"]
+    sources = ["".join(f"{draw.choice(tags)}{i}" for i in range(40)) for _ in range(150)]
+    selectors = ["div span", "div > span", "ul div > span", "ul > div span", "div div div", "ul > ul span > div"]
+    layout = {f"found_{number}": Each("ul", Each(selector)) for number, selector in enumerate(selectors)}
+    rows = keyed(extract(frame(spark, enumerate(sources), "id int, html string").coalesce(2), layout), "id")
+    for number, page in enumerate(map(Page, sources)):
+        scopes = [page.elements[e.index + 1 : e.end] for e in page.elements if e.tag == "ul"]
+        for name, selector in zip(layout, selectors):
+            expected = [[text_of(page, e) for e in scope if matches(e, selector.split())] for scope in scopes]
+            assert rows[number][name] == expected
+
+
+def test_deep_and_wide_pages_are_matched_in_linear_time(spark):
+    pages = frame(spark, [("<div>" * 50_000 + "<p><b>x</b>" * 50_000,)], "html string")
+    started = time.monotonic()
+    found = extract(pages, {"nested": Count("div div"), "texts": Each("div > p", First("div b"))})
+    assert_rows(found, [(49_999, ["x"] * 50_000)])
+    assert time.monotonic() - started < 60
+
+
 def test_deep_nesting_needs_no_recursion():
     page = Page("<span>" * 20_000 + "x")
-    assert page.text(page.elements[1]) == "x"
+    assert text_of(page, page.elements[1]) == "x"
 
 
 @pytest.mark.parametrize(
@@ -98,7 +145,7 @@ def test_deep_nesting_needs_no_recursion():
 def test_a_megabyte_of_unclosed_and_stray_tags_takes_seconds(parts):
     started = time.process_time()
     page = Page("".join(part * (1_000_000 // len("".join(parts))) for part in parts) + "end")
-    assert page.text(page.root).endswith("end") and time.process_time() - started < 20
+    assert text_of(page, page.root).endswith("end") and time.process_time() - started < 20
 
 
 TAGS = "a b p li ul div table tr td tbody svg script h1 br body select option".split()
@@ -111,4 +158,4 @@ def test_any_markup_gives_elements_within_the_page(html):
     page = Page(html)
     for element in page.elements[1:]:
         assert element.parent.index < element.index < element.end <= len(page.elements)
-        assert page.text(element) in page.text(page.root)
+        assert text_of(page, element) in text_of(page, page.root)
