@@ -2,5 +2,6 @@
 
 They take a DataFrame of documents with a bigint ``doc_id`` and a string ``text``. Unless a docstring says
 otherwise, an operator returns one row per input row with all of its columns, replaces the columns that are
-named like its results, and reads a null text as an empty one. ``jobs`` applies each to a stored table.
+named like its results, and reads a null text as an empty one. Repeated rows stay repeated, and an empty table gives
+no rows. ``jobs`` applies each to a stored table.
 """

@@ -75,6 +75,11 @@ def store_and_release(df: DataFrame) -> DataFrame:
         return store(df)
 
 
+def quoted(df: DataFrame) -> list[str]:
+    """The names of all columns, safe to select even if they hold dots."""
+    return [f"`{name.replace('`', '``')}`" for name in df.columns]
+
+
 def _spare_name(df: DataFrame) -> str:
     return "_" * (1 + max(map(len, df.columns)))
 

@@ -42,7 +42,7 @@ _LENDERS = np.argsort(mix(np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)).resha
 
 
 def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
-    """Each text's number of distinct shingles, a 128-bit fingerprint of their set, and its registers."""
+    """Each text's number of distinct shingles, a fingerprint that equal sets share, and its registers."""
     words = split_words(pc.ascii_lower(texts))
     sets = _hash_sets(words, shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
@@ -65,6 +65,13 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return np.unique(np.concatenate(sets), return_inverse=True)[1], offsets_of(list(map(len, sets)))
 
 
+def have_equal_sets(left: pa.Array, right: pa.Array, shingle_words: int) -> pa.Array:
+    """For each pair of texts, whether their ``shingle_sets`` are the same."""
+    shingles, offsets = shingle_sets(pa.concat_arrays([left, right]), shingle_words)
+    sets = np.split(shingles, offsets[1:-1])
+    return pa.array(map(np.array_equal, sets, sets[len(left) :]), pa.bool_())
+
+
 def register_matrix(registers: pa.Array) -> np.ndarray:
     return string_buffers(registers)[0].view(np.uint16).reshape(-1, REGISTERS)
 

@@ -2,7 +2,7 @@
 
 No step lists all pairs of a group of copies or holds such a group in one task:
 
-1. Texts with the same set of shingles become one *node*.
+1. Texts with the same set of shingles, proposed by a fingerprint and then compared in full, become one *node*.
 2. Nodes that agree in a band of registers share a *bucket*.
 3. Each node is compared with the most central node of each of its buckets, which joins most of a group.
 4. A node leaves the crowded buckets if too few of its shingles occur outside its component for any further link.
@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import map_slices, store_and_release, with_findings
-from gleanery.llm.hyperminhash import SKETCH_SCHEMA, shingle_hashes, sketch_texts
+from gleanery.llm.frames import map_slices, quoted, store_and_release, with_findings
+from gleanery.llm.hyperminhash import SKETCH_SCHEMA, have_equal_sets, shingle_hashes, sketch_texts
 from gleanery.llm.tiles import MAX_BANDS, MIN_BANDS, Likeness, confirmed_links, promising_rows
 from gleanery.operators.components import connected_components
 from gleanery.operators.relational import join_null_safe
@@ -31,6 +31,9 @@ CROWD = 32
 # About the most nodes, and the most shingles, in either part of a tile.
 TILE_NODES = 256
 TILE_SHINGLES = 1 << 18
+COPIES_PER_SALT = 32
+
+_ROW = ["doc_id", "digest"]
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile_nodes: int = TILE_NODES) -> DataFrame:
@@ -39,6 +42,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile
     Words are separated by ASCII white space, and A to Z are read as small letters. A text with too few words
     has them all as its one shingle. A text without words, or a row without ``doc_id``, is linked with nothing and
     kept. Rows that share a ``doc_id`` are one document, linked with whatever any of their texts is linked with.
+    An empty table gives no rows.
 
     No link is false. One at exactly the limit escapes the sketches a few times in a million, and a closer one
     far more rarely. ``tile_nodes`` bounds a task's work and has no effect on the result.
@@ -47,35 +51,54 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), tile
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps. Of those equal in ``doc_id`` and ``text``, one stays."""
+    """The rows that ``near_duplicate_groups`` keeps. Of those equal in ``doc_id`` and ``text``, the least as JSON."""
     surplus = near_duplicate_groups(docs, likeness).where("NOT kept")
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    others = F.struct(*quoted(docs.drop("text")))
+    least = kept.groupBy("doc_id", "text").agg(F.min_by(others, F.to_json(others)).alias("others"))
+    return least.select("others.*", "text").select(*quoted(docs))
 
 
 def _groups(docs: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
     sketch = map_slices(F.col("text"), partial(sketch_texts, shingle_words=likeness.shingle_words), SKETCH_SCHEMA)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
-    rows = store_and_release(texts.withColumn("sketch", sketch).select("doc_id", "digest", "sketch.*"))
+    rows = store_and_release(texts.withColumn("sketch", sketch).select(*_ROW, "sketch.*"))
     usable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = F.min(F.struct("doc_id", "digest", "n_shingles", "registers")).alias("first")
-    nodes = store_and_release(
-        usable.groupBy("fingerprint")
-        .agg(first)
-        .select("fingerprint", "first.*", F.monotonically_increasing_id().alias("node"))
-    )
-    copies = join_null_safe(
-        usable.selectExpr("fingerprint", "doc_id AS src"),
-        nodes.selectExpr("fingerprint", "doc_id AS dst"),
-        ["fingerprint"],
-    )
-    links = _links(nodes, texts, likeness, tile_nodes).unionByName(copies.where("src != dst").select("src", "dst"))
+    copies = _copies(usable, texts, likeness)
+    distinct = usable.drop("fingerprint").join(copies, _ROW, "left_anti").distinct()
+    nodes = store_and_release(distinct.withColumn("node", F.monotonically_increasing_id()))
+    links = _links(nodes, texts, likeness, tile_nodes).unionByName(copies.selectExpr("doc_id AS src", "dst"))
     labelled = _with_labels(rows.select("doc_id", "n_shingles"), links).withColumnRenamed("label", "component_id")
     return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
+def _copies(rows: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The rows whose full set equals that of ``dst``, the first with their fingerprint. All others stay nodes.
+
+    The first text is copied once per ``COPIES_PER_SALT`` members, so that a large group is spread over the tasks.
+    """
+
+    @F.arrow_udf("boolean")
+    def sets_agree(own: pa.Array, first: pa.Array) -> pa.Array:
+        return have_equal_sets(own, first, likeness.shingle_words)
+
+    groups = rows.groupBy("fingerprint").agg(F.min(F.struct(*_ROW)).alias("first"), F.count("*").alias("size"))
+    grouped = join_null_safe(rows, groups.where("size > 1"), ["fingerprint"])
+    grouped = store_and_release(grouped.selectExpr(*_ROW, "first", f"size div {COPIES_PER_SALT} + 1 AS salts"))
+    members = store_and_release(texts.join(grouped.distinct(), _ROW))
+    is_first, salt = F.struct(*_ROW) == F.col("first"), F.pmod(F.xxhash64(*_ROW), "salts")
+    salted = "explode(sequence(0L, salts - 1)) AS salt"
+    firsts = members.where(is_first).distinct().selectExpr("first", "text AS first_text", salted)
+    pairs = members.where(~is_first).withColumn("salt", salt).join(firsts, ["first", "salt"])
+    # Texts that are equal as they stand need not be sent to Python.
+    own, first = (F.when(F.expr("text != first_text"), F.col(name)) for name in ("text", "first_text"))
+    confirmed = pairs.where(sets_agree.asNondeterministic()(own, first))
+    return store_and_release(confirmed.selectExpr(*_ROW, "first.doc_id AS dst"))
+
+
 def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
     """Confirmed ``(src, dst)`` links that connect the same documents as all links would."""
-    banded = store_and_release(nodes.drop("fingerprint").join(_buckets(nodes, likeness), "node"))
+    banded = store_and_release(nodes.join(_buckets(nodes, likeness), "node"))
     candidates = store_and_release(texts.join(banded, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
 
     def confirm(tiles: DataFrame, rows: DataFrame) -> DataFrame:
@@ -189,11 +212,12 @@ def _per_tile(
     """Join stored ``tiles`` with their ``nodes``, and store what ``compare`` makes of a few tiles' weight at a time."""
 
     def per_group(rows: pa.Table) -> pa.Table:
-        return compare(rows)
+        return compare(rows.drop_columns("group"))
 
-    groups = max(shuffle_partitions(tiles), int(tiles.agg(F.sum("weight")).first()[0] or 0) // 2)
-    rows = join_null_safe(tiles, nodes, ["node"])
-    return store_and_release(rows.groupBy(F.pmod("tile", F.lit(groups))).applyInArrow(per_group, schema or rows.schema))
+    partitions, rows = shuffle_partitions(tiles), join_null_safe(tiles, nodes, ["node"])
+    groups = partitions * (1 + int(tiles.agg(F.sum("weight")).first()[0] or 0) // (2 * partitions))
+    dealt = rows.withColumn("group", F.pmod("tile", F.lit(groups)).cast("int")).repartitionById(partitions, "group")
+    return store_and_release(dealt.groupBy("group").applyInArrow(per_group, schema or rows.schema))
 
 
 def _with_labels(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from gleanery.llm import jobs
+from gleanery.llm import hyperminhash, jobs
 from gleanery.llm.hyperminhash import estimate_jaccard, may_reach, register_matrix, sketch_texts
-from gleanery.llm.near_duplicates import MIN_BANDS, Likeness, near_duplicate_groups
+from gleanery.llm.near_duplicates import MIN_BANDS, Likeness, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, table_rows
 
@@ -69,6 +70,27 @@ def test_families_chains_and_odd_rows_in_tiny_tiles(spark):
     assert_rows(near_duplicate_groups(docs, tile_nodes=8), groups_by_brute_force(rows, 5))
 
 
+def test_texts_whose_hashes_collide_are_not_linked(spark, monkeypatch):
+    def by_length(words):
+        return pc.binary_length(words).to_numpy().astype(np.uint64)
+
+    # With a hash that knows only a word's length, all these texts get one fingerprint and one sketch.
+    by_length.__module__ = hyperminhash.__name__
+    monkeypatch.setattr(hyperminhash, "hash_strings", by_length)
+    rows = list(enumerate(["aa b", "cc d", "AA  b", "aa b", "cc d", "CC d", "ee f"]))
+    assert len(sketch_texts(pa.array([text for _, text in rows]), 5).field("fingerprint").unique()) == 1
+    assert_rows(near_duplicate_groups(documents(spark, rows)), groups_by_brute_force(rows, 5))
+
+
+def test_of_rows_equal_in_id_and_text_the_least_stays(spark):
+    docs = documents(spark, [(1, "a", "z"), (1, "a", "b"), (1, "a", "c")], "doc_id bigint, text string, source string")
+    assert_rows(drop_near_duplicates(docs), [(1, "a", "b")])
+
+
+def test_an_empty_table(spark):
+    assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
 def test_the_sample(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")]
     assert_rows(jobs.duplicate_groups(spark, data_dir), groups_by_brute_force(rows, 4))
