@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,58 +11,76 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import slices_by_size
 from gleanery.llm.convnet import ConvNet, hashed_words
-from gleanery.llm.frames import SLICE_SIZE, map_slices, with_findings
+from gleanery.llm.frames import SLICE_SIZE, bounded_sample, map_slices, with_findings
 from gleanery.session import broadcast_if_small, store
+from gleanery.sources.tables import literal_table
 
+# The threshold where no labels of both kinds say otherwise.
 DEFAULT_THRESHOLD = 0.5
-# A language needs this many labelled documents of either class to get a threshold of its own.
-MIN_CLASS_SIZE = 10
-# Thresholds are multiples of one over this number.
+# Scores are counted in this many equal steps.
 THRESHOLD_STEPS = 100
-# One in so many labelled documents is never trained on, so that thresholds are set on unseen texts.
-RESERVED_EVERY = 10
+FOLDS = 3
 # Training takes this many steps, unless that would be fewer or more passes over the sample than these.
 STEPS, LEAST_EPOCHS, MOST_EPOCHS = 3000, 2, 30
 
 
 def assess_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_bytes: int = 64 << 20, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 12_000,
+    max_bytes: int = 64 << 20,
+    shrinkage: float = 10,
+    seed: int = 0,
 ) -> DataFrame:
     """``doc_id, lang, score, threshold, flagged`` for each row of ``docs``, learnt from ``(doc_id, toxic)`` labels.
 
     The classifier is fitted on a seeded sample of at most ``max_rows`` labelled documents and ``max_bytes`` of
-    their whole texts. All other labelled documents set each language's ``threshold``, from which on a document is
-    ``flagged``. The ``score``, from 0 to 1, depends on the whole text alone; null and empty texts get that of a
-    text with no known word. Labels other than 0 and 1 are ignored, and a document labelled both ways is toxic.
-    Without labels, no document is flagged.
+    their whole texts. A document is ``flagged`` from its language's ``threshold`` on. All labelled documents set
+    these, as ``language_thresholds`` says, each with the score of a model that has not seen its text.
+
+    The ``score``, from 0 to 1, depends on the whole text alone; null and empty texts get that of a text with no
+    known word. Labels other than 0 and 1 are ignored, and a document labelled both ways is toxic. Without labels,
+    no document is flagged.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = known.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    sample = store(drawn.where(F.col("draw") % RESERVED_EVERY != 0).orderBy("draw", "doc_id").limit(max_rows))
-    sample = broadcast_if_small(sample, max_rows)
-    model = fit_classifier(docs.select("doc_id", "text").join(sample, "doc_id"), max_rows, max_bytes, seed)
-    scores = store(score_texts(docs, model).select("doc_id", "lang", "score"))
-    thresholds = store(language_thresholds(scores.join(known.join(sample, "doc_id", "left_anti"), "doc_id")))
+    sample = broadcast_if_small(bounded_sample(known, "doc_id", max_rows, seed), max_rows)
+    model, unseen = fit_classifier(docs.select("doc_id", "text").join(sample, "doc_id"), max_rows, max_bytes, seed)
+    scored = score_texts(docs, model)
+    scores = store(scored.select("doc_id", "lang", "score", F.xxhash64("text", F.lit(seed)).alias("draw")))
+    judged = scores.join(known, "doc_id").join(broadcast_if_small(unseen, max_rows), "draw", "left")
+    thresholds, pooled = language_thresholds(judged.withColumn("score", F.coalesce("out_of_fold", "score")), shrinkage)
     return (
-        with_findings(scores, broadcast_if_small(thresholds, thresholds.count()), {"lang": F.col("lang")})
-        .withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
+        with_findings(scores.drop("draw"), broadcast_if_small(thresholds, thresholds.count()), {"lang": F.col("lang")})
+        .withColumn("threshold", F.coalesce("threshold", F.lit(pooled)))
         .withColumn("flagged", F.expr("score >= threshold"))
     )
 
 
-def fit_classifier(examples: DataFrame, max_rows: int, max_bytes: int, seed: int = 0) -> ConvNet:
-    """Train on the distinct texts of ``(text, toxic)`` rows, taken in a seeded order until a bound is reached."""
+def fit_classifier(examples: DataFrame, max_rows: int, max_bytes: int, seed: int = 0) -> tuple[ConvNet, DataFrame]:
+    """Train on the distinct texts of ``(text, toxic)`` rows, taken in a seeded order until a bound is reached.
+
+    The table has the hash, ``draw``, of each text that was used, and its score ``out_of_fold``.
+    """
     distinct = examples.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.max("toxic").alias("toxic"))
     drawn = store(distinct.withColumns({"draw": F.xxhash64("text", F.lit(seed)), "size": F.octet_length("text")}))
     drawn = drawn.where(F.col("size") <= max_bytes)
     first = drawn.select("draw", "size").orderBy("draw").limit(max_rows).toArrow()
-    texts, labels = [], np.empty(0, np.int64)
-    if fitting := int(np.searchsorted(np.cumsum(first["size"].to_numpy()), max_bytes, "right")):
-        sample = drawn.where(F.col("draw") <= first["draw"][fitting - 1].as_py()).toArrow().sort_by("draw")
-        labels = sample["toxic"].to_numpy().astype(np.int64)
-        for rows in slices_by_size(sample["size"].to_numpy(), SLICE_SIZE):
-            texts += hashed_words(sample["text"][rows].combine_chunks())
-    return ConvNet.fit(texts, labels, min(max(STEPS, LEAST_EPOCHS * len(texts)), MOST_EPOCHS * len(texts)), seed)
+    fitting = int(np.searchsorted(np.cumsum(first["size"].to_numpy()), max_bytes, "right"))
+    is_taken = F.col("draw") <= first["draw"][fitting - 1].as_py() if fitting else F.lit(False)
+    sample, texts = drawn.where(is_taken).toArrow().sort_by("draw"), []
+    for rows in slices_by_size(sample["size"].to_numpy(), SLICE_SIZE):
+        texts += hashed_words(sample["text"][rows].combine_chunks())
+    labels, folds = sample["toxic"].to_numpy().astype(np.int64), np.arange(len(texts)) % FOLDS
+
+    def trained_on(rows: Sequence[int]) -> ConvNet:
+        steps = min(max(STEPS, LEAST_EPOCHS * len(rows)), MOST_EPOCHS * len(rows))
+        return ConvNet.fit([texts[row] for row in rows], labels[rows], steps, seed)
+
+    unseen = []
+    for fold in range(FOLDS):
+        model = trained_on(np.flatnonzero(folds != fold))
+        unseen += zip(sample["draw"].to_pylist()[fold::FOLDS], map(model.probability, texts[fold::FOLDS]))
+    return trained_on(range(len(texts))), literal_table(drawn.sparkSession, unseen, "draw bigint, out_of_fold double")
 
 
 def score_texts(docs: DataFrame, model: ConvNet) -> DataFrame:
@@ -73,25 +93,33 @@ def score_texts(docs: DataFrame, model: ConvNet) -> DataFrame:
     return docs.withColumn("score", map_slices(F.col("text"), score, "double"))
 
 
-def language_thresholds(labelled: DataFrame) -> DataFrame:
-    """``(lang, threshold)`` with the best F1 on ``(lang, score, toxic)`` rows; among equals, the nearest to 0.5.
+def language_thresholds(labelled: DataFrame, shrinkage: float) -> tuple[DataFrame, float]:
+    """The stored ``(lang, threshold)`` for ``(lang, score, toxic)`` rows, and the threshold of all languages pooled.
 
-    A null ``lang`` is a language of its own. Rows are counted per step of the score first, so a common
+    A language's own best threshold is averaged with the pooled one. Its weight is the size of the language's
+    smaller class, against ``shrinkage`` for the pooled one, so a language moves away from that as its evidence
+    grows. A null ``lang`` is a language of its own. Rows are counted per step of the score first, so a common
     language costs no more than a rare one.
     """
     step = F.least(F.floor(F.col("score") * THRESHOLD_STEPS), F.lit(THRESHOLD_STEPS - 1)).alias("step")
-    counts = labelled.groupBy("lang", step).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("size"))
+    counts = store(labelled.groupBy("lang", step).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("size")))
+    together = counts.groupBy(F.lit("all").alias("lang"), "step").sum("toxic", "size").toDF(*counts.columns)
+    pooled = next((row["best"] for row in _best_thresholds(together).collect()), DEFAULT_THRESHOLD)
+    shrunk = (F.col("evidence") * F.col("best") + shrinkage * pooled) / (F.col("evidence") + shrinkage)
+    return store(_best_thresholds(counts).select("lang", shrunk.alias("threshold"))), pooled
+
+
+def _best_thresholds(counts: DataFrame) -> DataFrame:
+    """For each language with both classes, the middle of the gap at which F1 is ``best``; the higher on a tie."""
     language = Window.partitionBy("lang")
     from_top = language.orderBy(F.desc("step"))
-    # Every threshold above the next lower step that has rows flags the same ones.
     lowest = F.coalesce(F.lead("step").over(from_top) + 1, F.lit(0))
-    threshold = F.least("step", F.greatest(lowest, F.lit(DEFAULT_THRESHOLD * THRESHOLD_STEPS))) / THRESHOLD_STEPS
     toxic, size = F.sum("toxic").over(language), F.sum("size").over(language)
     candidates = counts.select(
         "lang",
-        threshold.alias("threshold"),
+        ((lowest + F.col("step")) / (2 * THRESHOLD_STEPS)).alias("threshold"),
         (2 * F.sum("toxic").over(from_top) / (F.sum("size").over(from_top) + toxic)).alias("f1"),
-        F.least(toxic, size - toxic).alias("smaller_class"),
+        F.least(toxic, size - toxic).alias("evidence"),
     )
-    best = F.expr(f"max_by(threshold, struct(f1, -abs(threshold - {DEFAULT_THRESHOLD}), threshold)) AS threshold")
-    return candidates.where(F.col("smaller_class") >= MIN_CLASS_SIZE).groupBy("lang").agg(best)
+    best = F.expr("max_by(threshold, struct(f1, threshold)) AS best")
+    return candidates.where("evidence > 0").groupBy("lang", "evidence").agg(best)

@@ -1,6 +1,6 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -50,10 +50,35 @@ def test_wide_filters_learn_word_order():
     assert np.mean([round(model.probability(words)) for words in texts[400:]] == labels[400:]) > 0.95
 
 
-def test_each_language_gets_the_threshold_with_the_best_f1(spark):
-    rows = [("low", 0.305, 1), ("low", 0.1, 0), (None, 0.9, 1), (None, 0.705, 0), ("even", 1.0, 1), ("even", 0.0, 0)]
-    labelled = frame(spark, [*rows * 10, ("rare", 0.2, 1), ("rare", 0.1, 0)], "lang string, score double, toxic int")
-    assert_rows(language_thresholds(labelled), [("low", 0.3), (None, 0.71), ("even", 0.5)])
+def test_a_score_is_that_of_plain_loops(random_model):
+    (words,), log_odds = hashed_words(pa.array([prose(4, 25)])), random_model.bias[0]
+    vectors = [random_model.embeddings[own] + random_model.embeddings[stem] for own, stem in words]
+    for number, width in enumerate(np.repeat(convnet.WIDTHS, convnet.FILTERS_PER_WIDTH)):
+        taps = random_model.filters[number].reshape(-1, convnet.DIMENSIONS)[:width]
+        peak = max(sum(map(np.dot, taps, vectors[start:])) for start in range(len(vectors)))
+        log_odds += random_model.weights[number] * max(peak + random_model.filter_bias[number], 0)
+    assert random_model.probability(words) == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_thresholds_are_those_of_an_exhaustive_search_shrunk_by_their_evidence(spark):
+    def best(rows):
+        gaps = defaultdict(list)
+        for step in range(100):
+            flagged = [toxic for _, score, toxic in rows if score >= step / 100]
+            gaps[2 * sum(flagged) / (len(flagged) + sum(row[2] for row in rows)), -len(flagged)].append(step / 100)
+        return np.mean(gaps[max(gaps)])
+
+    draw, sizes, expected = random.Random(1), {"low": (300, 0.4), None: (80, 1.0), "rare": (5, 0.7)}, []
+    by_language = {
+        lang: [(lang, top * draw.betavariate(2 + 5 * (i % 5 == 0), 4), int(i % 5 == 0)) for i in range(size)]
+        for lang, (size, top) in sizes.items()
+    }
+    rows = [*sum(by_language.values(), []), ("clean", 1.0, 0)]
+    for lang, own in by_language.items():
+        expected.append((lang, (len(own) // 5 * best(own) + 10 * best(rows)) / (len(own) // 5 + 10)))
+    thresholds, pooled = language_thresholds(frame(spark, rows, "lang string, score double, toxic int"), 10)
+    assert_rows(thresholds, [(lang, float(threshold)) for lang, threshold in expected])
+    assert pooled == pytest.approx(best(rows))
 
 
 def test_odd_rows(spark):
@@ -75,7 +100,7 @@ def test_without_labels_or_documents(spark):
 
 
 def test_no_text_beyond_the_bound_is_fitted(spark):
-    model = fit_classifier(frame(spark, [(prose(1, 100), 1)], "text string, toxic int"), max_rows=10, max_bytes=50)
+    model, _ = fit_classifier(frame(spark, [(prose(1, 100), 1)], "text string, toxic int"), max_rows=10, max_bytes=50)
     assert not model.embeddings.any()
 
 
@@ -84,6 +109,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, large_dir
     held_out = {doc_id for doc_id in truth if crc32(str(doc_id).encode()) % 5 == 0}
     rows = keyed(jobs.toxicity_scores(spark, large_dir), "doc_id")
     assert {doc_id for doc_id in truth if rows[doc_id]["held_out"]} == held_out
+    by_language = {(row["lang"], rows[row["doc_id"]]["threshold"]) for row in table_rows(large_dir, "documents")}
+    assert len(by_language) == len(dict(by_language)) == len({threshold for _, threshold in by_language} - {0.5})
     hits = sum(rows[doc_id]["predicted"] & truth[doc_id] for doc_id in held_out)
     assert 2 * hits / sum(rows[doc_id]["predicted"] + truth[doc_id] for doc_id in held_out) > 0.9
 
