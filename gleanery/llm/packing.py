@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from gleanery.functions.binding import let
 from gleanery.llm.arrays import string_buffers
 from gleanery.llm.bpe import packed_ids
 from gleanery.llm.frames import map_slices
-from gleanery.llm.packing_plan import Pattern, plan_sequences
+from gleanery.llm.packing_plan import Pattern, fill_gaps, plan_sequences
 from gleanery.operators.ordering import number_rows
 from gleanery.session import broadcast_if_small, store
 from gleanery.sources.tables import literal_table
@@ -38,22 +39,20 @@ def pack_documents(
     whatever its ``doc_id``. Each id lies in one piece; ``start`` counts the document's ids before it, and ``offset``
     the sequence's. Sequences are numbered from 0, have no gaps, and hold at most ``window`` ids.
 
-    Documents are cut only where they exceed a window. If their lengths fit together so badly that more than
-    ``max_padding`` of the room would be wasted, their ends are cut finer and packed again.
+    Documents are cut where they exceed a window. If their lengths fit together so badly that more than
+    ``max_padding`` of the room would be wasted, just enough of the emptiest sequences are given up, and their
+    pieces are cut to fill the gaps in the others. An empty table gives no rows.
 
     ``ids`` holds little-endian 32-bit values. To move something smaller through the shuffle, such as a checksum,
     pass a ``payload`` that makes a named column of them. Only the histogram of lengths leaves the cluster.
     """
     ids = F.concat(packed_ids(F.col("text"), tokenizer_file), F.lit(end_id.to_bytes(4, "little")))
-    tokens = docs.select("doc_id", ids.alias("ids"))
-    for longest_end in (window, max(window // 8, 1), max(window // 128, 1)):
-        pieces = store(_cut(tokens, window, longest_end, payload))
-        histogram = dict(pieces.groupBy("length").count().collect())
-        plan = plan_sequences(histogram, window)
-        used = sum(length * count for length, count in histogram.items())
-        if used >= (1 - max_padding) * window * (plan.total() - 1):
-            break
-    return _place(pieces, plan, max(histogram.values(), default=0))
+    pieces = store(_cut(docs.select("doc_id", ids.alias("ids")), window))
+    histogram = Counter(dict(pieces.groupBy("length").count().collect()))
+    plan, cuts = fill_gaps(plan_sequences(histogram, window), window, max_padding)
+    blocks = _LEAST_BLOCKS + (max(histogram.values(), default=0) + cuts.total()) // _BLOCK_PIECES
+    pieces = _cut_leftovers(pieces, cuts, blocks) if cuts else pieces
+    return _place(pieces.select("doc_id", "start", "length", payload(F.col("ids")), "doc_tokens"), plan, blocks)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -81,42 +80,56 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     )
 
 
-def _cut(tokens: DataFrame, window: int, longest_end: int, payload: Callable[[Column], Column]) -> DataFrame:
-    """Whole windows from each document's beginning, and then pieces of at most ``longest_end`` ids."""
+def _cut(tokens: DataFrame, window: int) -> DataFrame:
+    """Whole windows from each document's beginning, and then its end."""
     size = F.col("doc_tokens")
-    whole = size - size % window
-
-    def starts(first: Column, end: Column, step: int) -> Column:
-        return F.filter(F.sequence(first, end, F.lit(step)), lambda start: start < end)
 
     def cut(ids: Column) -> Column:
         def piece(start: Column) -> Column:
-            length = F.when(start < whole, window).otherwise(F.least(F.lit(longest_end), size - start))
-            own_ids = ids.substr((4 * start + 1).cast("int"), (4 * length).cast("int"))
-            return F.struct(start.alias("start"), length.alias("length"), payload(own_ids))
+            own_ids = F.substring(ids, (4 * start + 1).cast("int"), 4 * window).alias("ids")
+            return F.struct(start.alias("start"), F.least(F.lit(window), size - start).alias("length"), own_ids)
 
-        return F.transform(F.concat(starts(F.lit(0), whole, window), starts(whole, size, longest_end)), piece)
+        return F.transform(F.sequence(F.lit(0), size - 1, F.lit(window)), piece)
 
     # Cutting after the rows are multiplied would copy all of a long document for each of its pieces.
     sized = tokens.withColumn("doc_tokens", F.expr("length(ids) div 4"))
     return sized.select("doc_id", F.inline(let(F.col("ids"), cut)), "doc_tokens")
 
 
-def _place(pieces: DataFrame, plan: Counter[Pattern], most_of_a_length: int) -> DataFrame:
-    """Number the pieces of each length, and give each the slot with its number."""
-    rows = list(_slot_ranges(plan))
-    schema = "size bigint, first_rank bigint, slots bigint, each bigint, first_sequence bigint, first_offset bigint"
-    ranges = broadcast_if_small(literal_table(pieces.sparkSession, rows, schema), len(rows))
-    block = F.pmod(F.xxhash64("doc_id", "start"), _LEAST_BLOCKS + most_of_a_length // _BLOCK_PIECES)
-    ranked = number_rows(pieces, ["length"], pieces.columns, "rank", block=block)
-    in_range = F.expr("length = size AND rank >= first_rank AND rank < first_rank + slots")
-    return ranked.join(ranges, in_range).selectExpr(
+def _cut_leftovers(pieces: DataFrame, cuts: Counter[Pattern], blocks: int) -> DataFrame:
+    """Cut as many pieces into each pattern of ``cuts`` as it says. Only pieces of those lengths are touched."""
+    rows, taken = [], Counter()
+    for fragments, count in sorted(cuts.items()):
+        parts = list(zip(accumulate(fragments, initial=0), fragments))
+        rows.append((sum(fragments), taken[sum(fragments)] + 1, count, parts))
+        taken[sum(fragments)] += count
+    is_affected = F.col("length").isin(*taken)
+    chosen = _with_ranges(pieces.where(is_affected), rows, "parts array<struct<skip: bigint, part: bigint>>", blocks)
+    fragments = chosen.selectExpr("*", "inline(coalesce(parts, array(struct(0L AS skip, length AS part))))").selectExpr(
+        "doc_id", "start + skip", "part", "substring(ids, int(4 * skip + 1), int(4 * part))", "doc_tokens"
+    )
+    return pieces.where(~is_affected).union(store(fragments.toDF(*pieces.columns)))
+
+
+def _place(pieces: DataFrame, plan: Counter[Pattern], blocks: int) -> DataFrame:
+    """Give each piece the slot with its number."""
+    slots = list(_slot_ranges(plan))
+    return _with_ranges(pieces, slots, "each bigint, first_sequence bigint, first_offset bigint", blocks).selectExpr(
         *pieces.columns,
         "first_sequence + (rank - first_rank) div each AS sequence_id",
         "first_offset + (rank - first_rank) % each * length AS offset",
     )
 
 
+def _with_ranges(pieces: DataFrame, rows: list[tuple], more_columns: str, blocks: int) -> DataFrame:
+    """Number the pieces of each length, and join each to the row, if any, whose range of numbers holds its ``rank``."""
+    table = literal_table(pieces.sparkSession, rows, f"size bigint, first_rank bigint, slots bigint, {more_columns}")
+    block = F.pmod(F.xxhash64("doc_id", "start"), blocks)
+    ranked = number_rows(pieces, ["length"], pieces.columns, "rank", block=block)
+    in_range = F.expr("length = size AND rank >= first_rank AND rank < first_rank + slots")
+    return ranked.join(broadcast_if_small(table, len(rows)), in_range, "left")
+
+
 def _slot_ranges(plan: Counter[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, which pieces fill its slots, and where the first slot is."""
     placed, first_sequence = Counter(), 0

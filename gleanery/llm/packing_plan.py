@@ -27,6 +27,42 @@ def plan_sequences(histogram: Mapping[int, int], window: int) -> Counter[Pattern
     return _best_fit(_solved_patterns(stock, window), stock, window)
 
 
+def fill_gaps(plan: Counter[Pattern], window: int, max_padding: float) -> tuple[Counter[Pattern], Counter[Pattern]]:
+    """A plan with at most ``max_padding`` beside one sequence, and how many pieces to cut into which fragments for it.
+
+    As few of the emptiest sequences as needed are given up. Their pieces go into the widest gaps of the others,
+    and are cut where a gap ends.
+    """
+    used = sum(sum(pattern) * count for pattern, count in plan.items())
+    surplus = plan.total() - int(used / (1 - max_padding) / window) - 1
+    groups = sorted((window - sum(pattern), pattern, count) for pattern, count in plan.items())
+
+    def take_emptiest(wanted: int) -> tuple[int, Pattern, int]:
+        room, pattern, count = groups.pop()
+        if count > wanted:
+            groups.append((room, pattern, count - wanted))
+        return room, pattern, min(count, wanted)
+
+    loose, cuts, filled = [], Counter(), Counter()
+    while surplus > 0:
+        _, pattern, count = take_emptiest(surplus)
+        loose, surplus = loose + [(length, (), count) for length in pattern], surplus - count
+    loose.sort()
+    while loose:
+        rest, fragments, wanted = loose.pop()
+        room, pattern, count = take_emptiest(wanted)
+        if count < wanted:
+            loose.append((rest, fragments, wanted - count))
+        insort(groups, (max(room - rest, 0), (*pattern, min(room, rest)), count))
+        if room < rest:
+            loose.append((rest - room, (*fragments, room), count))
+        elif fragments:
+            cuts[*fragments, rest] += count
+    for _, pattern, count in groups:
+        filled[tuple(sorted(pattern, reverse=True))] += count
+    return filled, cuts
+
+
 def combinations(total: int, depth: int, largest: int) -> Iterator[Pattern]:
     """All descending tuples of at most ``depth`` numbers from 1 to ``largest`` that add up to ``total``."""
     if total == 0:

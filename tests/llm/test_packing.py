@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from gleanery.llm import jobs
 from gleanery.llm.packing import assemble_sequences, pack_documents
-from gleanery.llm.packing_plan import combinations, nonnegative_least_squares, plan_sequences
+from gleanery.llm.packing_plan import combinations, fill_gaps, nonnegative_least_squares, plan_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file, with_clashing_columns
 from tests.support import assert_same, keyed, records, table_rows
 
@@ -56,6 +56,36 @@ def test_a_plan_uses_every_piece_once(histogram, window):
     assert used == histogram
 
 
+def fewest_sequences(lengths, window, filled=()):
+    """By trying every sequence, and a new one, for every piece."""
+    if not lengths:
+        return len(filled)
+    rooms = {size: place for place, size in enumerate((*filled, 0)) if size + lengths[0] <= window}
+    options = [(*filled[:place], size + lengths[0], *filled[place + 1 :]) for size, place in rooms.items()]
+    return min(fewest_sequences(lengths[1:], window, option) for option in options)
+
+
+def test_small_plans_are_at_most_one_sequence_from_the_exhaustive_optimum():
+    cases = np.random.default_rng(1).integers(3, 17, (300, 9)).tolist()
+    excess = Counter(plan_sequences(Counter(lengths), 24).total() - fewest_sequences(lengths, 24) for lengths in cases)
+    assert excess.keys() <= {0, 1} and excess[0] >= 270
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 30) | st.integers(1, 10**11)), st.sampled_from([0, 0.01]))
+def test_filled_gaps_keep_every_token_and_the_limit_on_padding(histogram, max_padding):
+    (plan, cuts), stock = fill_gaps(plan_sequences(histogram, 40), 40, max_padding), Counter(histogram)
+    for fragments, count in cuts.items():
+        stock[sum(fragments)] -= count
+    assert min(stock.values(), default=0) >= 0
+    for lengths, count in [*cuts.items(), *((pattern, -count) for pattern, count in plan.items())]:
+        assert min(lengths) > 0 and sum(lengths) <= 40
+        for length in lengths:
+            stock[length] += count
+    assert not any(stock.values())
+    assert (1 - max_padding) * 40 * (plan.total() - 1) <= sum(length * n for length, n in histogram.items()) + 0.01
+
+
 def test_the_solver_finds_what_best_fit_misses():
     assert plan_sequences({51: 60, 27: 60, 26: 60, 23: 60, 37: 60, 36: 60}, 100) == {(51, 26, 23): 60, (37, 36, 27): 60}
 
@@ -86,6 +116,14 @@ def test_odd_rows_come_back_from_their_sequences(spark, ids_of):
     assert pack_documents(documents(spark, []), tokenizer_file(), 1).isEmpty()
 
 
-def test_lengths_that_do_not_fit_together_are_cut(spark):
-    pieces = records(pack_documents(documents(spark, ["a " * 139] * 300), tokenizer_file(), 1, 256))
-    assert len(sequence_lengths(pieces, 256)) <= 1 + 300 * 140 / 256 / 0.99
+def test_only_the_pieces_that_are_left_over_are_cut(spark, ids_of):
+    draw = np.random.default_rng(2)
+    texts = [" ".join(draw.choice(list("abcdefgh"), 139)) for _ in range(300)] + ["a " * 255]
+    pieces = records(pack_documents(documents(spark, texts), tokenizer_file(), 1, 256))
+    sequences, restored = len(sequence_lengths(pieces, 256)), defaultdict(bytes)
+    assert sequences <= 1 + (300 * 140 + 256) / 256 / 0.99
+    assert sum(piece["length"] == piece["doc_tokens"] for piece in pieces) == sequences
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert (4 * piece["start"], 4 * piece["length"]) == (len(restored[piece["doc_id"]]), len(piece["ids"]))
+        restored[piece["doc_id"]] += piece["ids"]
+    assert restored == {doc_id: ids_of(text).tobytes() for doc_id, text in enumerate(texts)}
