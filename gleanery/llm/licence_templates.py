@@ -1,4 +1,7 @@
-"""The wording by which common licences are recognized, under their SPDX identifiers."""
+"""The wording by which common licences are recognized, under their SPDX identifiers.
+
+Square brackets mark the words that tell a licence from its kin. A text that lacks them does not match.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,11 @@ _BSD_CONDITIONS = """
     notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
 _BSD_ENDORSEMENT = """
-    3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    3. Neither the name of the copyright holder nor the names of its contributors may be used [to endorse or promote]
     products derived from this software without specific prior written permission."""
+_BSD_ADVERTISING = """
+    [All advertising materials] mentioning features or use of this software must display the following acknowledgement:
+    This product includes software developed by the copyright holder."""
 _BSD_DISCLAIMER = """
     THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
     INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -21,7 +27,7 @@ _BSD_DISCLAIMER = """
     USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 _MIT_GRANT = """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-    documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+    documentation files (the "Software"), to deal in the Software [without restriction], including without limitation
     the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
     to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
 _MIT_TERMS = """
@@ -32,7 +38,7 @@ _MIT_TERMS = """
     CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
     IN THE SOFTWARE."""
 _ISC_GRANT = """
-    Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    Permission to use, copy, modify, and/or distribute this software [for any purpose] with or without fee is hereby
     granted, provided that the above copyright notice and this permission notice appear in all copies."""
 _ISC_TERMS = """
     THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
@@ -41,31 +47,53 @@ _ISC_TERMS = """
     IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
     PERFORMANCE OF THIS SOFTWARE."""
 _APACHE_GRANT = """
-    Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
-    the License. You may obtain a copy of the License at"""
+    Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in compliance
+    with the License. You may obtain a copy of the License at"""
 _APACHE_TERMS = """
     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
     distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
     either express or implied. See the License for the specific language governing permissions and limitations under
     the License."""
 _GNU_GRANT = """
-    This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published
-    by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+    This program is free software: you can redistribute it and/or modify it under the terms of [the {name}] as
+    published by the Free Software Foundation, either [version {version}] of the License, or (at your option) any later
+    version."""
 _GNU_TERMS = """
     This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
     warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You should have
     received a copy of the {name} along with this program. If not, see <https://www.gnu.org/licenses/>."""
 _MOZILLA_NOTICE = """
-    This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+    This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL was not
     distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_OLD_MOZILLA_NOTICE = """
+    The contents of this file are subject to the [Mozilla Public License Version 1.1] (the "License"); you may not use
+    this file except in compliance with the License. You may obtain a copy of the License at"""
+_DOCUMENT_GRANT = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of the [GNU Free
+    Documentation License, Version {version}] or any later version published by the Free Software Foundation"""
 
-# The name and version of each GNU licence.
+# Each GNU licence's name, its version, and the date in the title of its full text.
 _GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
+}
+# How the full texts of other licences begin.
+_TITLES = {
+    "Apache-2.0": "[Apache License Version 2.0, January 2004]",
+    "Artistic-1.0": "The [Artistic License Preamble The intent] of this document is to state the conditions",
+    "Artistic-2.0": "The [Artistic License 2.0] Everyone is permitted to copy and distribute verbatim copies",
+    "CC0-1.0": "Creative Commons Legal [Code CC0 1.0] Universal",
+    "EPL-1.0": "[Eclipse Public License - v 1.0] THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS",
+    "EPL-2.0": "[Eclipse Public License - v 2.0] THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS",
+    "MPL-1.1": "[Mozilla Public License Version 1.1 1. Definitions]",
+    "MPL-2.0": "[Mozilla Public License Version 2.0 1. Definitions]",
 }
 # The short and long form of each set of Creative Commons conditions.
 _COMMONS = {
@@ -76,22 +104,52 @@ _COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+# The versions of other licences that are known by a name.
+_VERSIONS = {
+    ("Apache", "Apache License"): ("1.1", "2.0"),
+    ("Artistic", "Artistic License"): ("1.0", "2.0"),
+    ("BUSL", "Business Source License"): ("1.1",),
+    ("CDDL", "Common Development and Distribution License"): ("1.0", "1.1"),
+    ("EPL", "Eclipse Public License"): ("1.0", "2.0"),
+    ("EUPL", "European Union Public License"): ("1.1", "1.2"),
+    ("MPL", "Mozilla Public License"): ("1.1", "2.0"),
+    ("SSPL", "Server Side Public License"): ("1.0",),
+}
 # What one-line statements call each licence, and how such statements begin.
 _NAMES = [
     ("MIT", "the MIT License"),
     ("ISC", "the ISC License"),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("MPL-2.0", "the Mozilla Public License 2.0"),
     ("CC0-1.0", "CC0 1.0"),
-    *((spdx, f"the {name}, version {version}") for spdx, (name, version) in _GNU.items()),
-    *((f"CC-{short}-{version}", f"CC {short} {version}") for short in _COMMONS for version in ("3.0", "4.0")),
-    *((f"CC-{short}-4.0", f"a Creative Commons {full} 4.0 International License") for short, full in _COMMONS.items()),
+    *((f"BSD-{clauses}-Clause", f"the BSD {clauses}-Clause License") for clauses in (2, 3, 4)),
+    *(
+        (f"{short}-{version}", f"the {name}{word} {version}")
+        for (short, name), versions in _VERSIONS.items()
+        for version in versions
+        for word in ("", ", Version")
+    ),
+    *(
+        (spdx, f"the {called}, version {version}")
+        for spdx, (name, version, _) in _GNU.items()
+        for called in (name, f"GNU {spdx.partition('-')[0]}")
+    ),
+    *(
+        (f"CC-{short}-{version}", f"{called} {version}")
+        for short, full in _COMMONS.items()
+        for version in ("2.0", "2.5", "3.0", "4.0")
+        for called in (f"CC {short}", f"a Creative Commons {full}", f"the Creative Commons {full}")
+    ),
 ]
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_STATEMENTS = ("Licensed [under {}].", "Released [under {}].", "Distributed [under {}].", "[under the terms of {}].")
+# What announces a licence, whichever follows.
+_ANNOUNCEMENTS = (
+    "SPDX-License-Identifier",
+    *(f"licensed under {word}" for word in ("the", "a", "CC")),
+    *(f"{subject} is licensed under" for subject in ("work", "file", "code", "software", "project")),
+    *(f"{verb} under the terms of" for verb in ("released", "distributed", "modify it")),
+)
 
 RIGHTS_RESERVED = "LicenseRef-Proprietary"
+UNKNOWN = "LicenseRef-Unknown"
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT_GRANT),
@@ -100,16 +158,21 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("ISC", _ISC_GRANT + _ISC_TERMS),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    ("BSD-4-Clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", _APACHE_GRANT + _APACHE_TERMS),
+    ("MPL-1.1", _OLD_MOZILLA_NOTICE),
     ("MPL-2.0", _MOZILLA_NOTICE),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "This is [free and unencumbered] software released into the public domain."),
     (RIGHTS_RESERVED, "All rights reserved."),
     *(
         (spdx, wording.format(name=name, version=version))
-        for spdx, (name, version) in _GNU.items()
-        for wording in (_GNU_GRANT, _GNU_GRANT + _GNU_TERMS)
+        for spdx, (name, version, _) in _GNU.items()
+        for wording in ([_DOCUMENT_GRANT] if spdx.startswith("GFDL") else [_GNU_GRANT, _GNU_GRANT + _GNU_TERMS])
     ),
-    *((spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
+    *((spdx, f"[{name} Version {version}, {dated}]") for spdx, (name, version, dated) in _GNU.items()),
+    *_TITLES.items(),
+    *((UNKNOWN, f"[{words}]") for words in _ANNOUNCEMENTS),
+    *((spdx, statement.format(name)) for spdx, name in _NAMES for statement in _STATEMENTS),
+    *((spdx, f"[SPDX-License-Identifier: {spdx}]") for spdx in [*dict(_NAMES), "Unlicense"]),
 )

@@ -5,23 +5,30 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.binding import let
 from gleanery.llm.frames import with_fields
-from gleanery.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
+from gleanery.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN
 
 # A copyright line's year and holder, which differ in every copy of a licence.
 _HOLDER = r"(?m)^[^\w\n]*+copyright\x20*+(?:\(c\)|©|[0-9]{4}).*?(?=all rights reserved|\.\x20|$)"
 _WORD = r"[\p{L}\p{N}]+"
-# What ends a paragraph (a line without words, such as a lone comment sign), a line, and a sentence.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
+# Matches that name no licence rank below all that do.
+_TIERS = {UNKNOWN: 1, RIGHTS_RESERVED: 2}
 # Keeps a coefficient that equals the limit from being lost to rounding.
 _SLACK = 1e-9
+# Spark searches a map from its start, so the bigrams' codes are kept in this many small ones.
+_BUCKETS = 1024
+_TEMPLATE = """
+    rank: int, tier: int, licence: string, size: int, needed: int, spare: int, longest: long, names: array<int>,
+    mask: array<long>"""
 
 
 def find_licences(
@@ -29,66 +36,44 @@ def find_licences(
 ) -> DataFrame:
     """Add the best matching ``licence``, its ``dice`` coefficient, and all ``licences`` found, in name order.
 
-    ``templates`` are pairs of a licence's name and one wording of it. A template is compared with these passages:
-    the whole text; each paragraph, line and sentence; each run of adjacent lines and sentences that is not too long
-    to match without repeating itself; and each window of as many words as the template has, wherever it starts.
-    Case, punctuation, copyright holders and the spelling of "licence" are ignored. They match if their sets of word
-    bigrams have a Dice coefficient of at least ``min_dice``. Of the matches at one place only the best counts.
-    Ties go to the longer template, then to the first name. "All rights reserved" also heads open licences, so it
-    ranks below any other match. Without a match, as for a null or empty text, the first two columns are null and
-    the list is empty.
-
-    Two bounds spare most comparisons and lose no match. Sets whose sizes differ by more than a factor of
-    ``min_dice / (2 - min_dice)`` cannot match. And a match must share that part of a template's bigrams, so it
-    holds one of the template's longest bigrams.
+    ``templates`` are pairs of a licence's name and one wording of it. Any stretch of words, wherever it begins and
+    however its lines are wrapped, matches a template if their word bigrams have a Dice coefficient of at least
+    ``min_dice``, and it holds all bigrams of the wording's parts in square brackets: its name and version. A bigram
+    of the template counts once, and any other as often as it occurs. Case, punctuation, copyright holders and the
+    spelling of "licence" are ignored.
+
+    Of the matches at one place only the best counts. Ties go to the longer template, then to the first name. A
+    statement that names no known licence is reported as ``UNKNOWN``. It ranks below the named ones, and so does "All
+    rights reserved", which also heads open licences. Without a match, as for a null or empty text, the first two
+    columns are null and the list is empty.
+
+    Size bounds spare most comparisons. A match must share ``min_dice / (2 - min_dice)`` of a template's bigrams, so
+    most texts lack every telling one, and most templates are ruled out for the others. A stretch only gains by
+    ending where a run of the template's bigrams ends, and its counts of these and of others bound its coefficient.
+    Runs are not joined beyond the length at which a stretch could match only by repeating itself.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
-    ratio = min_dice / (2 - min_dice) * (1 - _SLACK)
-    known = sorted((_describe(*pair, ratio) for pair in templates), key=lambda t: (-len(t["bigrams"]), t["licence"]))
-    catalog = F.from_json(
-        F.lit(json.dumps([template | {"rank": i} for i, template in enumerate(known) if template["bigrams"]])),
-        "array<struct<rank: int, licence: string, bigrams: array<string>, needed: int, words: int, most_words: long>>",
-    )
-    vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
-    telling = sorted({bigram for template in known for bigram in _telling_bigrams(template)})
-
-    def may_match(bigrams: Column) -> Column:
-        return F.exists(bigrams, lambda bigram: bigram.isin(telling))
+    catalog, codes, telling = _compile(templates, min_dice / (2 - min_dice) * (1 - _SLACK))
 
-    def matches_in(text: Column) -> Column:
-        def matches_of(template: Column) -> Column:
-            hits = F.filter(text.hits, lambda i: F.array_contains(template.bigrams, text.bigrams[i]))
-            units = F.filter(text.units, lambda unit: unit.size.between(template.needed, template.most_words))
-            around = let(hits, lambda own: _spans_around(own, template, text.is_edge))
-            spans = F.concat(around, F.transform(units, lambda unit: unit.span))
-            scored = F.transform(spans, lambda span: _scored(template, text.bigrams, span))
-            return F.filter(scored, lambda match: -match.negated >= min_dice - _SLACK)
+    def hit(bigram: Column, place: Column) -> Column:
+        bucket = (F.crc32(bigram.cast("binary")) % _BUCKETS).cast("int")
+        return F.struct(place.alias("place"), codes[bucket][bigram].alias("code"))
 
+    def matches_among(hits: Column) -> Column:
         def possible(present: Column) -> Column:
-            return F.filter(catalog, lambda t: F.size(F.array_intersect(t.bigrams, present)) >= t.needed)
-
-        present = F.array_distinct(F.transform(text.hits, lambda i: text.bigrams[i]))
-        return F.flatten(F.transform(let(present, possible), matches_of))
-
-    def indexed(bigrams: Column, gaps: Column) -> Column:
-        def sized(span: Column) -> Column:
-            return F.struct(span.alias("span"), F.size(F.array_distinct(_within(bigrams, span))).alias("size"))
+            named = F.filter(catalog, lambda template: _holds_names(template, present))
+            return F.filter(named, lambda t: F.size(F.filter(present, lambda code: _has(t, code))) >= t.needed)
 
-        units = F.filter(_units(gaps), lambda span: may_match(_within(bigrams, span)))
-        return F.struct(
-            bigrams.alias("bigrams"),
-            _places(F.transform(bigrams, lambda bigram: bigram.isin(vocabulary))).alias("hits"),
-            _is_edge(gaps, "|".join(_BREAKS)).alias("is_edge"),
-            F.transform(units, sized).alias("units"),
-        )
+        def matches_of(template: Column) -> Column:
+            own = F.filter(hits, lambda hit: _has(template, hit.code))
+            return let(let(own, _runs), lambda runs: _best_stretches(template, runs, min_dice - _SLACK))
 
-    def search(text: Column) -> Column:
-        def matches(bigrams: Column) -> Column:
-            return let(let(F.split(text, _WORD), lambda gaps: indexed(bigrams, gaps)), matches_in)
+        return F.flatten(F.transform(let(F.array_distinct(hits.code), possible), matches_of))
 
-        words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-        return let(let(words, _bigrams), lambda bigrams: F.when(may_match(bigrams), matches(bigrams)))
+    def search(bigrams: Column) -> Column:
+        hits = F.filter(F.transform(bigrams, hit), lambda found: found.code.isNotNull())
+        return F.when(F.exists(bigrams, lambda bigram: bigram.isin(telling)), let(hits, matches_among))
 
     def summary(matches: Column) -> Column:
         best = F.array_min(matches)
@@ -99,120 +84,140 @@ def find_licences(
         )
 
     normal = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), _HOLDER, "")
-    return with_fields(docs, let(let(normal, search), summary))
+    bigrams = let(F.regexp_extract_all(normal, F.lit(_WORD), 0), _bigrams)
+    return with_fields(docs, let(let(bigrams, search), summary))
 
 
 def _bigrams(words: Column) -> Column:
     return F.transform(F.slice(words, 2, F.size(words)), lambda word, i: F.concat_ws(" ", words[i], word))
 
 
-def _span(start: Column, end: Column) -> Column:
-    """The words from ``start``, counting from 0, up to but without ``end``."""
-    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+def _has(template: Column, code: Column) -> Column:
+    return F.getbit(template.mask[F.shiftright(code, 5)], code.bitwiseAND(31)) == 1
 
 
-def _within(bigrams: Column, span: Column) -> Column:
-    return F.slice(bigrams, span.start + 1, span.end - span.start - 1)
+def _holds_names(template: Column, codes: Column) -> Column:
+    return F.forall(template.names, lambda code: F.array_contains(codes, code))
 
 
-def _places(flags: Column) -> Column:
-    return F.filter(F.transform(flags, lambda flag, i: F.when(flag, i)), lambda i: i.isNotNull())
+def _runs(hits: Column) -> Column:
+    """The ``places`` and ``codes`` of some hits, and the ``cuts`` before, between and after their unbroken runs."""
 
+    def is_cut(i: Column) -> Column:
+        return ~F.get(hits, i).place.eqNullSafe(F.get(hits, i - 1).place + 1)
 
-def _is_edge(gaps: Column, pattern: str) -> Column:
-    """For the gap before each word and after the last: whether the text, or a part of it, begins or ends there."""
-    return F.transform(gaps, lambda gap, i: (i == 0) | (i == F.size(gaps) - 1) | gap.rlike(pattern))
+    cuts = F.filter(F.sequence(F.lit(0), F.size(hits)), is_cut)
+    return F.struct(hits.place.alias("places"), hits.code.alias("codes"), cuts.alias("cuts"))
 
 
-def _units(gaps: Column) -> Column:
-    """The spans of the whole text and of its paragraphs, lines and sentences."""
+def _best_stretches(template: Column, runs: Column, min_dice: float) -> Column:
+    """For each run of a template's bigrams, the best match that begins with it. The better of two is the lesser."""
+    last_run = F.size(runs.cuts) - 2
 
-    def between(edges: Column) -> Column:
-        return F.transform(F.slice(edges, 2, F.size(edges)), lambda end, i: _span(edges[i], end))
+    def foreign(first: Column, count: Column) -> Column:
+        """The other bigrams among so many hits; null if there are not as many."""
+        return F.get(runs.places, first + count - 1) - runs.places[first] + 1 - count
 
-    parts = [let(_places(_is_edge(gaps, pattern)), between) for pattern in _BREAKS]
-    return F.concat(F.array(_span(F.lit(0), F.size(gaps) - 1)), *parts)
+    def starting_with(run: Column) -> Column:
+        first = runs.cuts[run]
 
+        def dice(shared: Column, count: Column) -> Column:
+            return 2 * shared / (template.size + shared + foreign(first, count))
 
-def _spans_around(hits: Column, template: Column, is_edge: Column) -> Column:
-    """The windows and runs that hold enough ``hits``, the places of a template's bigrams, to match it."""
+        def may_match(count: Column, further_runs: Column) -> Column:
+            is_short = (further_runs == 0) | (count + foreign(first, count) <= template.longest)
+            return is_short & (dice(F.least(count, template.size), count) >= min_dice)
 
-    def with_first_hit(hit: Column, i: Column) -> Column:
-        least_end = F.get(hits, i + template.needed - 1) + 2
-        least_start = F.greatest(F.get(hits, i - 1) + 1, least_end - template.most_words, F.lit(0))
-
-        def starting_at(start: Column) -> Column:
-            window_end, text_end = start + template.words, F.size(is_edge) - 1
-            reached = F.sequence(least_end, F.least(start + template.most_words, text_end).cast("int"))
-            ends = F.when(is_edge[start], F.filter(reached, lambda end: is_edge[end] | (end == window_end))).otherwise(
-                F.filter(F.array(window_end), lambda end: end.between(least_end, text_end))
+        def scored(count: Column) -> Column:
+            shared = F.array_distinct(F.slice(runs.codes, first + 1, count))
+            coefficient = let(shared, lambda own: F.when(_holds_names(template, own), dice(F.size(own), count)))
+            return F.struct(
+                template.tier.alias("tier"),
+                (-coefficient).alias("negated"),
+                template.rank.alias("rank"),
+                template.licence.alias("licence"),
+                (count + foreign(first, count) + 1).alias("words"),
+                runs.places[first].alias("start"),
             )
-            return F.transform(ends, lambda end: _span(start, end))
-
-        spans = F.flatten(F.transform(F.sequence(least_start.cast("int"), hit), starting_at))
-        return F.when(least_end.isNotNull() & (least_start <= hit), spans).otherwise(F.array())
 
-    return F.flatten(F.transform(hits, with_first_hit))
+        ends = F.sequence(run, F.least(run + template.spare, last_run))
+        counts = F.filter(F.transform(ends, lambda end: runs.cuts[end + 1] - first), may_match)
+        return F.array_min(F.filter(F.transform(counts, scored), lambda match: -match.negated >= min_dice))
 
+    def has_enough_ahead(run: Column) -> Column:
+        return foreign(runs.cuts[run], template.needed) <= template.spare
 
-def _scored(template: Column, bigrams: Column, span: Column) -> Column:
-    """A match; the better of two is the lesser."""
-
-    def dice(own: Column) -> Column:
-        return 2 * F.size(F.array_intersect(template.bigrams, own)) / (F.size(template.bigrams) + F.size(own))
-
-    return F.struct(
-        (template.licence == RIGHTS_RESERVED).alias("is_reservation"),
-        (-let(F.array_distinct(_within(bigrams, span)), dice)).alias("negated"),
-        template.rank.alias("rank"),
-        template.licence.alias("licence"),
-        span.alias("span"),
-    )
+    hopeful = F.filter(F.sequence(F.lit(0), last_run), has_enough_ahead)
+    return F.filter(F.transform(hopeful, starting_with), lambda match: match.isNotNull())
 
 
 def _names_of_best(matches: Column) -> Column:
     """The licences of the matches that no better one displaces, so that a notice does not also count as its kin.
 
-    Matches are at one place if each holds the other's middle. One pass in text order keeps only the best matches
-    that have not ended yet, so the work does not grow with the square of a text's notices.
+    Matches are at one place if they share a third of the shorter one's words. One pass in text order keeps only the
+    best matches that have not ended yet, so the work does not grow with the square of a text's notices.
     """
 
-    def holds_middle(one: Column, other: Column) -> Column:
-        return ((other.span.start + other.span.end) / 2).between(one.span.start, one.span.end)
-
     def state(names: Column, leaders: Column) -> Column:
         return F.struct(names.alias("names"), leaders.alias("leaders"))
 
     def step(before: Column, entry: Column) -> Column:
+        def ahead(leader: Column) -> Column:
+            return leader.start + leader.words - entry.start
+
         def is_rival(leader: Column) -> Column:
-            return holds_middle(leader, entry.match) & holds_middle(entry.match, leader)
+            return 3 * ahead(leader) >= F.least(leader.words, entry.match.words)
 
-        ended = F.filter(before.leaders, lambda leader: leader.span.end <= entry.start)
-        staying = F.filter(before.leaders, lambda leader: (leader.span.end > entry.start) & ~is_rival(leader))
+        ended = F.filter(before.leaders, lambda leader: ahead(leader) <= 0)
+        staying = F.filter(before.leaders, lambda leader: (ahead(leader) > 0) & ~is_rival(leader))
         after = state(F.array_union(before.names, ended.licence), F.concat(staying, F.array(entry.match)))
         is_beaten = F.exists(before.leaders, lambda leader: is_rival(leader) & (leader < entry.match))
         return F.when(is_beaten, before).otherwise(after)
 
-    entries = F.transform(matches, lambda match: F.struct(match.span.start.alias("start"), match.alias("match")))
+    entries = F.transform(matches, lambda match: F.struct(match.start.alias("start"), match.alias("match")))
     none = F.slice(matches, 1, 0)
     return F.aggregate(
         F.sort_array(entries), state(none.licence, none), step, lambda s: F.array_union(s.names, s.leaders.licence)
     )
 
 
-def _describe(name: str, text: str, ratio: float) -> dict:
-    """A template's bigrams, how many of them a match needs, and the words of its windows and of its longest runs."""
-    words = re.findall(r"[^\W_]+", re.sub(_HOLDER, "", text.lower().replace("licenc", "licens")))
-    bigrams = sorted(set(map(" ".join, pairwise(words))))
-    return {
-        "licence": name,
-        "bigrams": bigrams,
-        "needed": math.ceil(len(bigrams) * ratio),
-        "words": len(words),
-        "most_words": math.floor((len(words) - 1) / ratio) + 1,
-    }
+def _compile(templates: Sequence[tuple[str, str]], ratio: float) -> tuple[Column, Column, list[str]]:
+    """The templates and the codes of their bigrams as constants, and bigrams of which every match holds one.
+
+    A match has at least ``needed`` of a template's bigrams and at most ``spare`` others. ``mask`` has a bit per code.
+    """
+    known = [(name, wording, _bigrams_of(wording)) for name, wording in templates if _bigrams_of(wording)]
+    uses = Counter(bigram for *_, bigrams in known for bigram in sorted(set(bigrams)))
+    # Rare bigrams get the low codes, so that a template's names are tried in the order that fails soonest.
+    code_of = {bigram: code for code, bigram in enumerate(sorted(uses, key=uses.get))}
+    catalog, telling, buckets = [], set(), [{} for _ in range(_BUCKETS)]
+    for bigram, code in code_of.items():
+        buckets[crc32(bigram.encode()) % _BUCKETS][bigram] = code
+    for rank, (name, wording, bigrams) in enumerate(sorted(known, key=lambda own: (-len(set(own[2])), own[0]))):
+        distinct, mask = sorted(dict.fromkeys(bigrams), key=len), sum({1 << code_of[bigram] for bigram in bigrams})
+        names = sorted({b for part in re.findall(r"\[([^]]*)", wording) for b in _bigrams_of(part)}, key=code_of.get)
+        needed = math.ceil(len(distinct) * ratio)
+        telling.update(names[:1] or distinct[needed - 1 :])
+        catalog.append(
+            {
+                "rank": rank,
+                "tier": _TIERS.get(name, 0),
+                "licence": name,
+                "size": len(distinct),
+                "needed": needed,
+                "spare": math.floor(len(distinct) / ratio) - len(distinct),
+                "longest": math.floor(len(bigrams) / ratio),
+                "names": [code_of[bigram] for bigram in names],
+                "mask": [mask >> shift & 0xFFFFFFFF for shift in range(0, len(code_of), 32)],
+            }
+        )
+    return _constant(catalog, f"struct<{_TEMPLATE}>"), _constant(buckets, "map<string, int>"), sorted(telling)
+
+
+def _bigrams_of(wording: str) -> list[str]:
+    words = re.findall(r"[^\W_]+", re.sub(_HOLDER, "", wording.lower().replace("licenc", "licens")))
+    return list(map(" ".join, pairwise(words)))
 
 
-def _telling_bigrams(template: dict) -> list[str]:
-    """So many of a template's longest bigrams that a matching passage cannot lack them all."""
-    return sorted(template["bigrams"], key=len)[template["needed"] - 1 :]
+def _constant(values: list, element_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

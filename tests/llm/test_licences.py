@@ -1,12 +1,13 @@
 import random
 import re
 import textwrap
-from itertools import accumulate, combinations, pairwise
+import time
+from itertools import pairwise
 
 import pytest
 
 from gleanery.llm import jobs
-from gleanery.llm.licence_templates import TEMPLATES
+from gleanery.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN
 from gleanery.llm.licences import find_licences
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import keyed, physical_plan, records, table_rows, write_table
@@ -16,22 +17,29 @@ def words_of(text):
     return re.findall(r"[^\W_]+", text.lower())
 
 
+def bigrams_in(*parts):
+    return {bigram for part in parts for bigram in pairwise(words_of(part))}
+
+
+BIGRAMS = [(name, bigrams_in(text), bigrams_in(*re.findall(r"(?s)\[(.*?)]", text))) for name, text in TEMPLATES]
+
+
 def longest_wording(licence):
     return " ".join(max((wording for name, wording in TEMPLATES if name == licence), key=len).split())
 
 
 def best_by_brute_force(text, min_dice):
-    words, scores = words_of(text), []
-    edges = [0, *accumulate(len(words_of(line)) for line in text.split("\n"))]
-    for name, wording in TEMPLATES:
-        known, size = set(pairwise(words_of(wording))), len(words_of(wording))
-        windows = [(start, start + size) for start in range(len(words) - size + 1)]
-        runs = [(a, b) for a, b in combinations(edges, 2) if (b - a - 1) * min_dice / (2 - min_dice) < size - 1 + 1e-6]
-        for start, end in {(0, len(words)), *pairwise(edges), *windows, *runs}:
-            own = set(pairwise(words[start:end]))
-            if (dice := 2 * len(own & known) / (len(own) + len(known))) >= min_dice:
-                scores.append((name == "LicenseRef-Proprietary", -dice, -len(known), name))
-    return (min(scores)[3], -min(scores)[1]) if scores else (None, None)
+    """Every stretch of words against every template whose name the text holds."""
+    bigrams, scores = list(pairwise(words_of(text))), []
+    for name, known, needed in BIGRAMS:
+        for start in range(len(bigrams)) if needed.issubset(bigrams) else ():
+            shared, others = set(), 0
+            for bigram in bigrams[start:]:
+                shared |= {bigram} & known
+                others += bigram not in known
+                if (dice := 2 * len(shared) / (len(known) + len(shared) + others)) >= min_dice and needed <= shared:
+                    scores.append((name == RIGHTS_RESERVED, name == UNKNOWN, -dice, -len(known), name))
+    return (min(scores)[-1], -min(scores)[2]) if scores else (None, None)
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
@@ -41,7 +49,7 @@ def test_pruning_loses_no_match(spark, min_dice):
         words, damage = re.findall(r"[^\W_]+", wording), draw.choice([0, 0.05, 0.15, 0.3])
         texts.append(" ".join(word if draw.random() > damage else draw.choice(["", "zz", "the x"]) for word in words))
     # The damaged wordings are made up for the test. Some come again amid other words, in lines of random length.
-    for seed, text in enumerate(texts[:20] + texts[20::4]):
+    for seed, text in enumerate(texts[:30] + texts[30::10]):
         words = words_of(f"{prose(seed, 30)} {text} {prose(seed + 1, 30)}")
         texts.append("".join(word + draw.choice("     \n") for word in words))
     for row in records(find_licences(documents(spark, texts), min_dice=min_dice)):
@@ -68,7 +76,7 @@ def test_a_notice_within_a_sentence_names_its_own_licence_alone(spark):
     cases = {f"{before} {' '.join(words_of(wording))} {after}": (name, 1.0, [name]) for name, wording in TEMPLATES}
     # These two licence names are made up for the test.
     for unknown in ("this work is licensed under the Teapot License", "SPDX-License-Identifier: Teapot"):
-        cases[f"{before} {unknown} {after}"] = None, None, []
+        cases[f"{before} {unknown} {after}"] = UNKNOWN, 1.0, [UNKNOWN]
     rows = records(find_licences(documents(spark, list(cases))))
     assert {row["text"]: (row["licence"], row["dice"], row["licences"]) for row in rows} == cases
 
@@ -79,6 +87,36 @@ def test_adjacent_and_repeated_notices_are_all_found(spark):
     assert {row["text"]: row["licences"] for row in records(find_licences(documents(spark, list(cases))))} == cases
 
 
+def test_a_licence_is_never_taken_for_its_kin_wherever_the_line_wraps(spark):
+    statements = {
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 2.5 License.": "CC-BY-NC-2.5",
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 1.0 License.": UNKNOWN,
+        "This work is licensed under the terms of the GNU GPL, version 2.": "GPL-2.0",
+        "This work is licensed under the Apache License, Version 1.1.": "Apache-1.1",
+        "This work is licensed under the Apache License, Version 1.0.": UNKNOWN,
+        "SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+        "It cannot be combined with the Apache License, Version 2.0.": None,
+        longest_wording("GPL-2.0").replace("version 2] of the License", "version 1"): "GPL-1.0",
+        longest_wording("GPL-2.0").replace("GNU", "GNU Library").replace("program", "library"): "LGPL-2.0",
+        longest_wording("GPL-2.0").replace("GNU", "GNU Affero"): UNKNOWN,
+    }
+    cases = {textwrap.fill(text, width): name for text, name in statements.items() for width in range(26, 90, 5)}
+    for row in records(find_licences(documents(spark, list(cases)))):
+        assert (row["licence"], row["licences"]) == (name := cases[row["text"]], [name] if name else []), row["text"]
+
+
+def test_a_megabyte_of_notices_takes_seconds(spark):
+    def notices(*names):
+        # The holders are made up for the test.
+        wordings = [textwrap.fill(longest_wording(name)) for name in names] * (1020 // len(names))
+        return "\n\n".join(f"Part {i}\nCopyright (c) 2020 Nobody {i}\n{text}" for i, text in enumerate(wordings))
+
+    cases = [["BSD-3-Clause"], ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "GPL-3.0", "MIT"]]
+    found, started = find_licences(documents(spark, [notices(*names) for names in cases])), time.monotonic()
+    assert [(len(row["text"]) > 10**6, row["licences"]) for row in records(found)] == [(True, own) for own in cases]
+    assert time.monotonic() - started < 60
+
+
 def test_licences_within_longer_texts(spark):
     mit = max((wording for name, wording in TEMPLATES if name == "MIT"), key=len)
     header = textwrap.indent(f"Copyright (c) 2020 A Made-Up Name\n{textwrap.fill(' '.join(mit.split()))}", "# ")
