@@ -11,7 +11,9 @@ import math
 import re
 import unicodedata
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
+from functools import partial
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +23,11 @@ from pyspark.sql import functions as F
 from gleanery.llm.frames import map_slices, with_fields
 
 FEISTEL_STEPS = 10
-_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The first digits that card networks use.
+_CARD_INDUSTRIES = "234568"
+# Words that announce a card or account number, and how many characters before it they are looked for.
+_CUE = re.compile("card|account|acct|visa|amex|karte|konto|carte|compte|tarjeta|cuenta|卡号|账号", re.IGNORECASE)
+_CUE_REACH = 40
 # The area, group and serial numbers that a United States social security number may have.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The parts of an IPv4 address, by their number of digits.
@@ -84,17 +90,26 @@ def _luhn_remainder(digits: str) -> int:
 
 
 def _long_number(value: str, permute: Permutation) -> str:
-    """The last digit is chosen so that the Luhn check passes or fails as it did before."""
-    body = permute.of_digits("number", (digits := _digits(value))[:-1])
+    """The first digit stays, and the last is chosen so that the Luhn check passes or fails as it did before."""
+    body = (digits := _digits(value))[0] + permute.of_digits(f"number {digits[0]}", digits[1:-1])
     return _with_digits(value, f"{body}{(_luhn_remainder(digits) - _luhn_remainder(body + '0')) % 10}")
 
 
+def _is_card(value: str) -> bool:
+    return value[0] in _CARD_INDUSTRIES and not _luhn_remainder(_digits(value))
+
+
 def _card(value: str, permute: Permutation) -> str | None:
-    return None if _luhn_remainder(_digits(value)) else _long_number(value, permute)
+    return _long_number(value, permute) if _is_card(value) else None
 
 
 def _account(value: str, permute: Permutation) -> str | None:
-    return _long_number(value, permute) if _luhn_remainder(_digits(value)) else None
+    return None if _is_card(value) else _long_number(value, permute)
+
+
+def _may_be_account(value: str, text_before: str) -> bool:
+    """Without a cue, only sixteen digits may: as a mistyped card, unless they begin like a time in microseconds."""
+    return bool(_CUE.search(text_before) or re.fullmatch("[2-9][0-9]{15}", _digits(value)))
 
 
 def _iban_check(value: str) -> str:
@@ -110,17 +125,31 @@ def _iban(value: str, permute: Permutation) -> str | None:
 
 
 def _ssn(value: str, permute: Permutation) -> str | None:
-    fields = [int(field) for field in value.split("-")]
+    fields = [int(field) for field in re.split("[ -]", value)]
     if all(field in options for field, options in zip(fields, _SSN_FIELDS)):
-        return "{:03}-{:02}-{:04}".format(*permute("ssn", fields, _SSN_FIELDS))
+        return _with_digits(value, "{:03}{:02}{:04}".format(*permute("ssn", fields, _SSN_FIELDS)))
     return None
 
 
 def _ip_address(value: str, permute: Permutation) -> str | None:
-    octets, choices = zip(*((int(octet), _OCTETS[len(octet)]) for octet in value.split(".")))
-    if all(octet in options for octet, options in zip(octets, choices)):
-        return ".".join(map(str, permute("ip", octets, choices)))
-    return None
+    octets = [int(octet) for octet in value.split(".")]
+    if max(octets) > 255:
+        return None
+    moved = permute("ip", octets, [_OCTETS[len(str(octet))] for octet in octets])
+    return ".".join(str(new).zfill(len(old)) for old, new in zip(value.split("."), moved))
+
+
+def _ipv6_address(value: str, permute: Permutation) -> str | None:
+    """The first group and all leading zeros stay, so an address is linked however far it is shortened."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    groups = re.findall(significant := "[1-9A-Fa-f][0-9A-Fa-f]*", value[4:])
+    choices = [range(16 ** (len(group) - 1), 16 ** len(group)) for group in groups]
+    moved = iter(permute("ipv6", [int(group, 16) for group in groups], choices))
+    rest = re.sub(significant, lambda _: format(next(moved), "X" if value.isupper() else "x"), value[4:])
+    return value[:4] + rest if groups else None
 
 
 def _phone(value: str, permute: Permutation) -> str | None:
@@ -131,20 +160,27 @@ def _phone(value: str, permute: Permutation) -> str | None:
     return _with_digits(value, digits[:fixed] + permute.of_digits("phone", digits[fixed:]))
 
 
-def _date(value: str, permute: Permutation) -> str | None:
+def _date(value: str, permute: Permutation, era: range) -> str | None:
     """The day comes before the month, unless the year leads or only the other order is a date."""
+
+    def ambiguity(day: date) -> tuple[bool, bool]:
+        return day.day > 12, day.day == day.month
+
     first, separator, second, _, third = re.split("([-./])", value)
-    order = "Ymd" if len(first) == 4 else "dmY" if int(second) <= 12 else "mdY"
+    order = "ymd" if len(first) == 4 else "dmy" if int(second) <= 12 else "mdy"
     parts = dict(zip(order, map(int, (first, second, third))))
     try:
-        day = date(parts["Y"], parts["m"], parts["d"])
+        day = moved = date(parts["y"], parts["m"], parts["d"])
     except ValueError:
         return None
-    while day.toordinal() in _DAYS:
-        day = date.fromordinal(*permute("date", [day.toordinal()], [_DAYS]))
-        if order != "mdY" or day.day > 12:
-            return day.strftime(separator.join(f"%{part}" for part in order))
-    return None
+    start = day.year - (day.year - era.start) % len(era)
+    earliest, latest = date(max(start, MINYEAR), 1, 1), date(min(start + len(era) - 1, MAXYEAR), 12, 31)
+    days = range(earliest.toordinal(), latest.toordinal() + 1)
+    # A pseudonym is as ambiguous as its date, so it is read in the same order in every spelling.
+    while moved == day or ambiguity(moved) != ambiguity(day):
+        moved = date.fromordinal(*permute("date", [moved.toordinal()], [days]))
+    written = {"y": f"{moved.year:04}", "m": f"{moved.month:02}", "d": f"{moved.day:02}"}
+    return separator.join(written[part] for part in order)
 
 
 def _alphabet(character: str) -> str:
@@ -168,36 +204,63 @@ def _email(value: str, permute: Permutation) -> str:
     return f"{_name('mailbox', mailbox, permute)}@{_name('host', site, permute)}.{top_level}"
 
 
-_LONG_NUMBER = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+# A number may touch a word, but is no part of a longer number, of a decimal fraction or of a hexadecimal string.
+_NUMBER_START = r"(?<![0-9]\.)" + "".join(f"(?<![0-9][A-Fa-f]{{{letters}}})" for letters in range(5))
+_NUMBER_END = r"(?![A-Fa-f]{0,4}[0-9]|\.[0-9])"
+# The letters of scripts that put no spaces between words. An address ends where they meet others.
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
+_MAILBOX = rf"(?:[^\W{_UNSPACED}]|[.%+-])"
+
+
+def _number(*shapes: str) -> str:
+    return f"{_NUMBER_START}(?:{'|'.join(shapes)}){_NUMBER_END}"
+
+
+_LONG_NUMBER = _number("[0-9]{13,19}", "[0-9]{4}(?:[ -][0-9]{4}){3}", "[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}")
+_DATES = ("[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}")
 # Each kind's shape, and the function that gives a valid value's pseudonym. The first kind that fits counts.
-FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"(?<![.%+-])[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,}", _email),
-    "iban": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
+FORMATS: dict[str, tuple[str, Callable[..., str | None]]] = {
+    "email": (
+        rf"(?:(?<!{_MAILBOX}){_MAILBOX}++|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
+        rf"@(?:[\w-]++\.)+(?:[^\W\d_{_UNSPACED}]{{2,}}|[{_UNSPACED}]{{2,}})",
+        _email,
+    ),
+    "iban": (_number("[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?![A-Z])"), _iban),
     "card": (_LONG_NUMBER, _card),
     "account": (_LONG_NUMBER, _account),
-    "ssn": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
-    "ip": (r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address),
-    "date": (
-        r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}",
-        _date,
+    "ssn": (_number("[0-9]{3}-[0-9]{2}-[0-9]{4}", "[0-9]{3} [0-9]{2} [0-9]{4}"), _ssn),
+    "ip": (_number(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ip_address),
+    "ipv6": (
+        "(?ai:(?<![0-9a-z])(?:[23][0-9a-f]|f[c-e])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?(?![0-9a-z]))",
+        _ipv6_address,
     ),
+    "date": (_number(*(shape.replace("/", sign) for shape in _DATES for sign in ("/", "-", r"\."))), _date),
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[0-9]{1,3}(?: ?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){5,12}",
+        _number(
+            r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+            r"\+[0-9]{1,3}(?: ?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){5,12}",
+        ),
         _phone,
     ),
 }
+# How every kind but a mail address begins. Testing this first spares trying each of them at every letter.
+_NUMERIC_START = r"(?=[0-9+(]|[A-Z]{2}[0-9]|[Ff]...:)"
 
 
 def pseudonymize(
-    docs: DataFrame, key: str | bytes, kinds: Collection[str] = tuple(FORMATS), inverse: bool = False
+    docs: DataFrame,
+    key: str | bytes,
+    kinds: Collection[str] = tuple(FORMATS),
+    inverse: bool = False,
+    era: range = range(1900, 2100),
 ) -> DataFrame:
     """Replace personal data in ``text``, and add ``pii``: the ``(kind, start, end)`` of each pseudonym in it.
 
     Under one ``key``, equal values get equal pseudonyms in every document and run, whatever their separators,
-    and different values get different ones. A pseudonym is valid like its value: cards pass the Luhn check,
-    IBANs theirs, and dates lie from 1900 to 2099. A card-like number that fails the check may be mistyped or
-    an ``account``, and is replaced by another that fails. Other invalid values stay, as does a null text.
+    and different values get different ones. A pseudonym is valid like its value: cards pass the Luhn check, and
+    IBANs theirs. A date stays within the years of ``era``, or within the equally long span before or after it that
+    holds the date. Another number of a card's length is an ``account`` if a word such as "card" precedes it, or if it
+    looks like a mistyped card; timestamps and book numbers do not. Invalid values stay, as does a null text.
 
     Positions count code points. Lengths do not change, except that days and months are padded to two digits.
     ``inverse`` restores the values, so the key must be guarded like the data.
@@ -205,15 +268,20 @@ def pseudonymize(
     if unknown := set(kinds) - FORMATS.keys():
         raise ValueError(f"Unknown kinds of personal data: {sorted(unknown)}")
     permute = Permutation(key, inverse)
-    shapes = {kind: _standing_alone(pattern) for kind, (pattern, _) in FORMATS.items() if kind in kinds}
-    any_shape = _standing_alone("|".join(FORMATS[kind][0] for kind in shapes) or "(?!)")
+    shapes = {kind: re.compile(pattern) for kind, (pattern, _) in FORMATS.items() if kind in kinds}
+    moves = {kind: move for kind, (_, move) in FORMATS.items()} | {"date": partial(_date, era=era)}
+    numeric = "|".join(shape.pattern for kind, shape in shapes.items() if kind != "email")
+    any_shape = re.compile(f"{_NUMERIC_START}(?:{numeric})|{FORMATS['email'][0]}")
 
     def replace(text: str) -> tuple[str, list[tuple[str, int, int]]]:
         parts, findings, copied, written, at = [], [], 0, 0, 0
         while candidate := any_shape.search(text, at):
             at = (start := candidate.start()) + 1
             for kind, shape in shapes.items():
-                if (match := shape.match(text, start)) and (pseudonym := FORMATS[kind][1](match[0], permute)):
+                if not (match := shape.match(text, start)):
+                    continue
+                is_meant = kind != "account" or _may_be_account(match[0], text[max(copied, start - _CUE_REACH) : start])
+                if is_meant and (pseudonym := moves[kind](match[0], permute)):
                     parts += text[copied:start], pseudonym
                     written += start - copied + len(pseudonym)
                     findings.append((kind, written - len(pseudonym), written))
@@ -229,8 +297,3 @@ def pseudonymize(
 
     schema = "text string, pii array<struct<kind: string, start: int, end: int>>"
     return with_fields(docs, map_slices(F.col("text"), compute, schema))
-
-
-def _standing_alone(pattern: str) -> re.Pattern:
-    """Not within a word or a decimal number; a date may run on into a time."""
-    return re.compile(rf"(?<!\w)(?<![0-9]\.)(?:{pattern})(?:(?!\w|\.[0-9])|(?=T[0-9]{{2}}:))")

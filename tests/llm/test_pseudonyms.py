@@ -1,8 +1,9 @@
 """All personal data and keys in this file are made up for the tests."""
 
+import hashlib
 import re
-from datetime import date, datetime
-from ipaddress import IPv4Address
+from datetime import date, datetime, timedelta
+from ipaddress import IPv4Address, IPv6Address
 
 import pytest
 
@@ -20,7 +21,12 @@ VALUES = {
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "123-45-6789": "ssn",
+    "123 45 6789": "ssn",
     "192.0.2.33": "ip",
+    "192.000.002.033": "ip",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
+    "1850-01-01": "date",
     "2024-02-29": "date",
     "29/02/2024": "date",
     "02/29/2024": "date",
@@ -30,7 +36,8 @@ VALUES = {
     "Zoë.Doe+7@mail.example.com": "email",
     "zoë.doe+7@mail.example.com": "email",
 }
-NOT_PERSONAL = "2023-02-29 1850-01-01 666-12-3456 300.1.1.1 1.2.3.4.5 3.1415926535897 DE00370400440532013000 a@b +1 2"
+NOT_PERSONAL = """2023-02-29 0000-01-01 666-12-3456 300.1.1.1 1.2.3.4.5 3.1415926535897 DE00370400440532013000 a@b +1 2,
+    1700000000001 1700000000004 1700000000000001 9780306406157 9fe4111111111111111ab2 face::add 2024:10:05"""
 
 
 def digits(text):
@@ -48,6 +55,44 @@ def test_the_permutation_moves_every_value_and_can_be_undone(size):
     assert [Permutation("k", inverse=True).of_number("d", number, size) for number in moved] == list(range(size))
 
 
+@pytest.mark.parametrize(("size", "half"), [(10, 2), (64, 3), (700, 5)])
+def test_the_permutation_follows_the_whole_table_of_a_plain_feistel_network(size, half):
+    def scramble(step, value):
+        message, key = f"d|{size}|{step}|{value}".encode(), hashlib.sha256(b"k").digest()
+        return hashlib.blake2b(message, key=key).digest()[-1] % 2**half
+
+    table = [divmod(number, 2**half) for number in range(4**half)]
+    for step in range(10):
+        table = [(right, left ^ scramble(step, right)) for left, right in table]
+    places = table = [right * 2**half + left for left, right in table]
+    while max(places[:size]) >= size:
+        places = [place if place < size else table[place] for place in places]
+    order = sorted(range(size), key=places.__getitem__)
+    assert [Permutation("k").of_number("d", number, size) for number in order] == order[1:] + order[:1]
+
+
+def test_every_unambiguous_spelling_of_a_day_stays_linked(spark):
+    def spellings(day):
+        orders = ["%Y/%m/%d", "%d/%m/%Y"] + ["%m/%d/%Y"] * (day.day > 12 or day.day == day.month)
+        return " ".join(day.strftime(order.replace("/", sign)) for sign in "-/." for order in orders)
+
+    days = [date(2019, 12, 1) + timedelta(ahead) for ahead in range(400)] + [date.max]
+    hidden = pseudonymize(documents(spark, list(map(spellings, days))), "k", era=range(2020, 2030))
+    texts = [row["text"] for row in records(hidden)]
+    moved = [date.fromisoformat(text[:10]) for text in texts]
+    assert texts == list(map(spellings, moved)) and len(set(moved)) == len(days)
+    assert all(new != old and new.year // 10 == old.year // 10 for old, new in zip(days, moved))
+
+
+def test_values_are_found_beside_letters_and_after_a_cue(spark):
+    values = "4111111111111111", "212-555-0100", "jo@example.org"
+    frames = ["{} {} {}", "卡号{}，电话{}。邮箱{}是", "card_{} tel{}x12 <{}>"]
+    texts = [*(frame.format(*values) for frame in frames), "Account no. 1700000000001"]
+    plain, *framed, cued = records(pseudonymize(documents(spark, texts), "k"))
+    assert len(plain["pii"]) == 3 and cued["pii"] == [{"kind": "account", "start": 12, "end": 25}]
+    assert [row["text"] for row in framed] == [frame.format(*plain["text"].split()) for frame in frames[1:]]
+
+
 def test_pseudonyms_are_valid_and_linked(spark):
     new, docs = {}, documents(spark, [f"😀 {value}." for value in VALUES])
     for row, (value, kind) in zip(records(pseudonymize(docs, "k")), VALUES.items(), strict=True):
@@ -59,6 +104,9 @@ def test_pseudonyms_are_valid_and_linked(spark):
     iban = new["GB82 WEST 1234 5698 7654 32"].replace(" ", "")
     assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
     assert IPv4Address(new["192.0.2.33"])
+    assert [str(int(octet)) for octet in new["192.000.002.033"].split(".")] == new["192.0.2.33"].split(".")
+    assert IPv6Address(new["2001:db8::8a2e:370:7334"]) == IPv6Address(new["2001:0DB8:0000:0000:0000:8A2E:0370:7334"])
+    assert digits(new["123 45 6789"]) == digits(new["123-45-6789"]) and "1700" <= new["1850-01-01"] < "1900"
     assert digits(new["4111 1111 1111 1111"]) == new["4111111111111111"]
     assert digits(new["+1 (212) 555-0100"]) == "1" + digits(new["212-555-0100"])
     assert datetime.strptime(new["29/02/2024"], "%d/%m/%Y").date() == date.fromisoformat(new["2024-02-29"])
