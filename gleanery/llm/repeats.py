@@ -21,17 +21,22 @@ BUCKET_BYTES = 8 << 20
 SAMPLE_BYTES = 8 << 10
 # Every bucket gets a task of its own up to this many; beyond it, a task sorts several, one after the other.
 MAX_TASKS = 200_000
+# Dealt over more buckets than this, a buffer's blocks would be too small to compress and to shuffle well.
+FAN_OUT = 4096
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Add ``repeats``: the maximal ``(start, end)`` ranges of UTF-8 bytes that an earlier document already has.
 
     A byte is repeated if it lies in a string of ``min_bytes`` bytes that also occurs in a document with a smaller
     ``doc_id``. Strings are compared byte by byte, never by hash, and never reach across documents. Rows that share
     a ``doc_id`` take nothing from each other. A row with a null ``doc_id`` or a null or short text takes no part.
 
-    Every suffix is shuffled once, in compressed runs that take about twice the bytes of the text. The number of
-    buckets follows the corpus's size, and the result does not depend on it.
+    Suffixes are shuffled in compressed runs that take two to three times the bytes of the text. The number of
+    buckets follows the corpus's size. Beyond ``fan_out`` of them, runs get there in two hops, each of which deals
+    over the square root of that number. The result depends on neither.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
@@ -41,7 +46,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKE
     # Only where ids recur does it take more than the id to tell which row a range belongs to.
     variant = F.xxhash64("text") if ids < rows else F.lit(0).cast("bigint")
     texts = texts.select(F.col("doc_id").cast("bigint"), variant.alias("variant"), "text")
-    spans = _repeated_spans(texts.distinct() if ids < rows else texts, total or 1, min_bytes, bucket_bytes)
+    spans = _repeated_spans(texts.distinct() if ids < rows else texts, total or 1, min_bytes, bucket_bytes, fan_out)
     merged = (
         spans.repartition("doc_id", "variant")
         .groupBy("doc_id", "variant")
@@ -84,14 +89,15 @@ def text_outside(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, remaining.cast("string")).otherwise(text)
 
 
-def _repeated_spans(texts: DataFrame, total_bytes: int, depth: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, total_bytes: int, depth: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     partitions = shuffle_partitions(texts)
     buckets = partitions * math.ceil(total_bytes / bucket_bytes / partitions)
+    stride = 1 if buckets <= fan_out else math.isqrt(buckets - 1) + 1
     hot = _hot_anchors(texts, total_bytes, depth, buckets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (table for batch in batches for table in suffix_sort.cut_runs(batch, depth, hot))
-        return suffix_sort.deal_runs(runs, buckets)
+        return suffix_sort.deal_runs(runs, buckets, stride)
 
     def sort(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return suffix_sort.sort_bucket(blocks, depth)
@@ -99,7 +105,13 @@ def _repeated_spans(texts: DataFrame, total_bytes: int, depth: int, bucket_bytes
     # Where a run goes depends on the rows beside it, so a task that is run again must see them in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "variant")
     blocks = ordered.mapInArrow(deal, suffix_sort.BLOCK_SCHEMA)
-    blocks = blocks.repartitionById(min(buckets, max(partitions, MAX_TASKS)), "bucket")
+    tasks = min(buckets, max(partitions, MAX_TASKS))
+    if stride > 1:
+        # Each group of buckets is relayed by several tasks, and each task relays a single group.
+        lanes = max(tasks // (4 * stride), 1)
+        lane = F.col("bucket") * lanes + F.pmod(F.hash("payload"), lanes)
+        blocks = blocks.repartitionById(stride * lanes, lane).mapInArrow(suffix_sort.relay_runs, blocks.schema)
+    blocks = blocks.repartitionById(tasks, "bucket")
     return store_and_release(blocks.groupBy("bucket").applyInArrow(sort, suffix_sort.SPAN_SCHEMA))
 
 

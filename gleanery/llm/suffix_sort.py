@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gleanery.llm.arrays import binary_array, hash_strings, mix, offsets_of, owners_of, ranges, string_buffers
+from gleanery.llm.arrays import (
+    binary_array,
+    hash_strings,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    slices_by_size,
+    string_buffers,
+)
 
 ANCHOR_BYTES = 16
 # Most windows in a run. Text that repeats with a short period has one anchor throughout.
@@ -24,13 +33,15 @@ RUN_WINDOWS = 48
 # Windows that are cut into runs at a time, and bytes of runs that are gathered before they are sent or thinned.
 SCAN_WINDOWS = 1 << 16
 BUFFER_BYTES = 24 << 20
+# Runs that are unpacked into one table, however small their blocks are.
+UNPACKED_RUNS = 1 << 14
 # A bucket is sorted in this many parts, each of which fits the processor's cache.
 PARTS = 64
 
 BLOCK_SCHEMA = "bucket int, runs int, payload binary"
 SPAN_SCHEMA = "doc_id bigint, variant bigint, start int, end int"
 _LOCATION = ["doc_id", "variant", "start"]
-_NUMBERS = {"doc_id": np.int64, "variant": np.int64, "start": np.int32, "size": np.int32, "part": np.uint8}
+_NUMBERS = {"doc_id": "i8", "variant": "i8", "start": "i4", "size": "i4", "part": "u1", "target": "i4"}
 
 
 def cut_runs(batch: pa.RecordBatch, depth: int, hot_anchors: np.ndarray) -> Iterator[pa.Table]:
@@ -69,8 +80,8 @@ def cut_runs(batch: pa.RecordBatch, depth: int, hot_anchors: np.ndarray) -> Iter
         )
 
 
-def deal_runs(tables: Iterable[pa.Table], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack runs into one compressed block per bucket and buffer.
+def deal_runs(tables: Iterable[pa.Table], buckets: int, stride: int = 1) -> Iterator[pa.RecordBatch]:
+    """Give each run its ``target`` bucket, and pack one compressed block per buffer and ``stride`` buckets.
 
     A run whose text the buffer also holds under a smaller ``doc_id`` is settled. It goes on without its text, to
     a bucket that its document chooses, so that many copies never crowd one bucket.
@@ -81,16 +92,18 @@ def deal_runs(tables: Iterable[pa.Table], buckets: int) -> Iterator[pa.RecordBat
         settled = settled.drop_columns(["key", "content"]).append_column("key", [own_keys])
         runs = pa.concat_tables([runs, settled], promote_options="default")
         parts, targets = np.divmod(mix(runs["key"].to_numpy()), buckets)
-        order = np.argsort(targets, kind="stable")
-        (runs,) = runs.append_column("part", [(parts % PARTS).astype(np.uint8)]).take(order).to_batches()
-        used, counts = np.unique(targets, return_counts=True)
-        payloads = list(_pack(runs, offsets_of(counts)))
-        yield pa.record_batch({"bucket": used.astype(np.int32), "runs": counts.astype(np.int32), "payload": payloads})
+        runs = runs.drop_columns("key").append_column("part", [(parts % PARTS).astype(np.uint8)])
+        yield _pack(runs.append_column("target", [targets.astype(np.int32)]), stride)
+
+
+def relay_runs(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repack blocks that hold the runs of several buckets into one block per buffer and bucket."""
+    return (_pack(buffered, 1) for buffered in _buffers(_unpack(blocks)))
 
 
 def sort_bucket(blocks: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """The byte ranges of one bucket's windows that also occur under a smaller ``doc_id``."""
-    tables = (_unpack(**block) for batch in blocks for block in batch.select(["runs", "payload"]).to_pylist())
+    tables = (table.drop_columns("target") for table in _unpack(blocks))
     held, limit = [], 2 * BUFFER_BYTES
     for buffered in _buffers(tables):
         held.append(buffered)
@@ -206,18 +219,30 @@ def _buffers(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held).combine_chunks()
 
 
-def _pack(runs: pa.RecordBatch, cuts: np.ndarray) -> Iterator[bytes]:
-    """Each stretch of runs as its columns of numbers, the lengths of its texts, and the texts."""
-    data, offsets = string_buffers(runs["content"])
+def _pack(table: pa.Table, stride: int) -> pa.RecordBatch:
+    """A block per ``stride`` targets: its runs' columns of numbers, the lengths of their texts, and the texts."""
+    groups = table["target"].to_numpy() // stride
+    (runs,) = table.take(np.argsort(groups, kind="stable")).to_batches()
+    (used, counts), (data, offsets) = np.unique(groups, return_counts=True), string_buffers(runs["content"])
     columns = [*(runs[name].to_numpy() for name in _NUMBERS), np.diff(offsets).astype(np.int32)]
     compress = zstandard.ZstdCompressor().compress
-    for low, high in pairwise(cuts):
-        yield compress(b"".join([*(column[low:high] for column in columns), data[offsets[low] : offsets[high]]]))
-
-
-def _unpack(runs: int, payload: bytes) -> pa.Table:
-    kinds = [*_NUMBERS.values(), np.int32]
-    cuts = np.cumsum([runs * np.dtype(kind).itemsize for kind in kinds])
-    *raw, data = np.split(np.frombuffer(zstandard.decompress(payload), np.uint8), cuts)
-    *columns, lengths = (column.view(kind).copy() for column, kind in zip(raw, kinds))
-    return pa.table([*columns, binary_array(data, offsets_of(lengths))], [*_NUMBERS, "content"])
+    payloads = [
+        compress(b"".join([*(column[low:high] for column in columns), data[offsets[low] : offsets[high]]]))
+        for low, high in pairwise(offsets_of(counts))
+    ]
+    return pa.record_batch({"bucket": used, "runs": counts.astype(np.int32), "payload": payloads})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The runs in the blocks, as one table for many blocks."""
+    kinds, decompress = [*_NUMBERS.values(), np.int32], zstandard.ZstdDecompressor().decompress
+    cuts = offsets_of([np.dtype(kind).itemsize for kind in kinds]).tolist()
+    for batch in batches:
+        for rows in slices_by_size(batch["runs"].to_numpy(), UNPACKED_RUNS):
+            blocks = list(zip(batch["runs"][rows].to_pylist(), map(decompress, batch["payload"][rows].to_pylist())))
+            *columns, lengths = (
+                np.frombuffer(b"".join(raw[runs * low : runs * high] for runs, raw in blocks), kind)
+                for kind, (low, high) in zip(kinds, pairwise(cuts))
+            )
+            data = np.frombuffer(b"".join(raw[runs * cuts[-1] :] for runs, raw in blocks), np.uint8)
+            yield pa.table([*columns, binary_array(data, offsets_of(lengths))], [*_NUMBERS, "content"])

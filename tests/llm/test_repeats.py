@@ -74,6 +74,18 @@ def test_copies_of_a_text_are_spread_over_the_buckets():
     assert len(sizes) == 20 and sizes.max() < 1.5 * sizes.mean()
 
 
+def test_blocks_stay_large_however_many_buckets_there_are():
+    runs = list(suffix_sort.cut_runs(batch_of([prose(seed, 2000) for seed in range(100)]), 50, NO_ANCHORS))
+    few, many = (pa.Table.from_batches(suffix_sort.deal_runs(runs, *dealt)) for dealt in ((100, 1), (120_000, 347)))
+    assert len(many) <= 347 and many["payload"].nbytes < 1.25 * few["payload"].nbytes
+
+
+def test_two_hops_find_the_same_repeats(spark):
+    rows = list(enumerate(patchwork(3, 80) * 2))
+    found = find_repeats(documents(spark, rows), bucket_bytes=500, fan_out=8).orderBy("doc_id").collect()
+    assert [list(map(tuple, row["repeats"])) for row in found] == [spans for spans, _ in repeated_ranges(rows, 50)]
+
+
 def test_odd_rows(spark):
     long = prose(9, 40_000)
     rows = [*enumerate([*patchwork(2, 60), *ODD_TEXTS, *ODD_TEXTS, long, long[5:], "z" * 200_000, "z" * 50, "z" * 49])]
