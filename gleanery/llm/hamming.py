@@ -1,16 +1,20 @@
-"""Learned binary codes for vectors, and multi-index hashing over the codes of one shard."""
+"""Learned binary codes for vectors, and multi-index hashing of these codes."""
 
 from __future__ import annotations
 
+import itertools
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from gleanery.llm.arrays import offsets_of, ranges
 
 BITS = 64
-# The bits in each substring of a code: about the logarithm of a shard's rows, so that buckets hold few.
-SUBSTRING_BITS = (13, 13, 13, 13, 12)
+# The most buckets that a query looks into per table, and the most bits that address those of one shard.
+MAX_PROBES, KEY_BITS = 1 << 13, 16
 ROTATION_STEPS = 20
 
 
@@ -48,36 +52,65 @@ class Coder:
         return np.packbits((_on_sphere(vectors) - self.centre) @ self.projection > 0, axis=1).view(np.uint64).ravel()
 
 
-class MultiIndex:
-    """One hash table per substring of the codes (Norouzi, Punjani and Fleet, 2012).
+class Substring(NamedTuple):
+    """``width`` bits of a code from bit ``shift`` up. Its table is probed for values that differ in ``reach`` bits."""
 
-    ``radius + 1`` is shared out among the tables. A code that differs from the query in each substring by that
-    table's share or more lies beyond the radius, so probing every table short of its share misses none within.
-    """
+    shift: int
+    width: int
+    reach: int
+
+    def is_near(self, differences: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(differences >> self.shift & (1 << self.width) - 1) <= self.reach
 
-    def __init__(self, codes: np.ndarray, radius: int):
-        self._codes, self._radius = codes, radius
-        widths = np.array(SUBSTRING_BITS, np.uint64)
-        self._shifts, self._masks = np.cumsum(widths) - widths, (1 << widths) - 1
-        # The tables lie one after the other in a single array of buckets.
-        self._first_buckets = np.arange(len(widths)) << max(SUBSTRING_BITS)
-        buckets = self._buckets(codes[:, None]).ravel()
-        self._rows = np.argsort(buckets, kind="stable") // len(widths)
-        self._sizes = np.bincount(buckets, minlength=len(widths) << max(SUBSTRING_BITS))
-        self._starts = offsets_of(self._sizes)
-        shares = map(len, np.array_split(np.arange(radius + 1), len(widths)))
-        flips = [np.flatnonzero(np.bitwise_count(np.arange(1 << w)) < n) for w, n in zip(SUBSTRING_BITS, shares)]
-        self._flips, self._flips_per_table = np.concatenate(flips), list(map(len, flips))
-
-    def within_radius(self, code: np.uint64) -> np.ndarray:
-        """The ascending numbers of all rows whose code differs from ``code`` in at most ``radius`` bits."""
-        probed = self._buckets(code).repeat(self._flips_per_table) ^ self._flips
-        rows = self._rows[ranges(self._starts[probed], self._sizes[probed])]
-        near = np.sort(rows[np.bitwise_count(self._codes[rows] ^ code) <= self._radius])
-        return near[np.diff(near, prepend=-1) > 0]
 
-    def _buckets(self, codes: np.ndarray | np.uint64) -> np.ndarray:
-        return (codes >> self._shifts & self._masks).astype(np.int64) + self._first_buckets
+def substrings_for(radius: int, size: int) -> list[Substring]:
+    """How to index ``size`` codes so that probing finds all within a ``radius`` (Norouzi, Punjani and Fleet, 2012).
+
+    ``radius + 1`` is shared out among the substrings. A code that differs from the query in each substring by that
+    one's share or more lies beyond the radius, so probing every table short of its share misses none within.
+    Substrings are about as wide as the logarithm of the size, so that buckets hold few, unless that takes too many
+    probes. For a radius that holds all codes, one empty substring does.
+    """
+    if radius >= BITS:
+        return [Substring(0, 0, BITS)]
+    for count in itertools.count(max(2, round(BITS / math.log2(size + 256)))):
+        bits, shares = (np.array_split(np.arange(total), count) for total in (BITS, radius + 1))
+        if sum(math.comb(len(bits[0]), flipped) for flipped in range(len(shares[0]))) <= MAX_PROBES:
+            break
+    return [Substring(int(own[0]), len(own), len(share) - 1) for own, share in zip(bits, shares) if len(share)]
+
+
+def flips(width: int, reach: int) -> np.ndarray:
+    """All values of ``width`` bits that have at most ``reach`` ones; those with fewer first."""
+    chosen = (bits for ones in range(min(reach, width) + 1) for bits in itertools.combinations(range(width), ones))
+    return np.array([sum(1 << bit for bit in bits) for bits in chosen])
+
+
+class TableShard:
+    """A part of the hash table of the last of some ``substrings``: codes that agree in its first ``prefix_bits``."""
+
+    def __init__(self, codes: np.ndarray, substrings: Sequence[Substring], prefix_bits: int):
+        self._codes, (*self._earlier, self._own) = codes, substrings
+        rest = self._own.width - prefix_bits
+        self._prefix_mask, self._key_bits = (1 << prefix_bits) - 1 << self._own.shift + rest, min(rest, KEY_BITS)
+        self._rows = np.argsort(self._bucket(codes), kind="stable")
+        self._sizes = np.bincount(self._bucket(codes), minlength=1 << self._key_bits)
+        self._starts, self._flips = offsets_of(self._sizes), flips(self._key_bits, self._own.reach)
+        self._flipped = np.bitwise_count(self._flips)
+
+    def within_radius(self, code: np.uint64, radius: int) -> np.ndarray:
+        """The rows within ``radius`` bits of ``code`` that this table finds, and no table of an earlier substring."""
+        reach = self._own.reach - int((code ^ self._codes[0]) & self._prefix_mask).bit_count()
+        probed = self._bucket(code) ^ self._flips[self._flipped <= reach]
+        rows = self._rows[ranges(self._starts[probed], self._sizes[probed])]
+        differences = self._codes[rows] ^ code
+        is_found = (np.bitwise_count(differences) <= radius) & self._own.is_near(differences)
+        for substring in self._earlier:
+            is_found &= ~substring.is_near(differences)
+        return rows[is_found]
+
+    def _bucket(self, codes: np.ndarray | np.uint64) -> np.ndarray:
+        return (codes >> self._own.shift & (1 << self._key_bits) - 1).astype(np.int64)
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import owners_of, ranges
-from gleanery.llm.frames import map_slices
-from gleanery.llm.hamming import BITS, Coder, MultiIndex
-from gleanery.session import store
+from gleanery.llm.frames import bounded_sample, map_slices
+from gleanery.llm.hamming import BITS, Coder, Substring, TableShard, flips, substrings_for
+from gleanery.session import broadcast_if_small, shuffle_partitions, store
 
 # The vector components in a shard of the index or a block of queries: 16 MB.
 SHARD_VALUES = 1 << 21
 
 _FOUND = "query_id bigint, vec_id bigint, score double, hamming int"
+_PREFIX = ["table", "prefix"]
+_CELL = [*_PREFIX, "shard", "block"]
 _log = logging.getLogger("gleanery")
 
 
@@ -40,46 +43,71 @@ class CodeIndex:
         items = store(usable_vectors(vectors))
         length = F.expr("sqrt(aggregate(embedding, 0d, (total, x) -> total + double(x) * x))")
         size, dimensions, longest = items.agg(F.count("*"), F.max(F.size("embedding")), F.max(length)).first()
-        sample = _matrix(_sample(items, fit_rows).toArrow()["embedding"], dimensions) if size else np.ones((1, 1))
+        drawn = bounded_sample(items, "vec_id", fit_rows, seed=0).toArrow().sort_by("vec_id")
+        sample = _matrix(drawn["embedding"], dimensions) if size else np.ones((1, 1))
         coder, dimensions = Coder.fit(sample, longest or 1.0), sample.shape[1]
+        return cls(store(_with_codes(items, coder.item_codes, dimensions)), size, dimensions, coder, shard_values)
 
-        def encode(lists: pa.Array) -> pa.Array:
-            return pa.array(coder.item_codes(_matrix(lists, dimensions)).view(np.int64))
-
-        coded = store(items.withColumn("code", map_slices(F.col("embedding"), encode, "bigint")))
-        return cls(coded, size, dimensions, coder, shard_values)
-
-    def search(self, queries: DataFrame, k: int, radius: int | None) -> DataFrame:
-        """Each query's best ``k`` among the items within a Hamming ``radius``; with ``None``, among all items.
-
-        Every block of queries meets every shard in a task of its own. Both are cut by a hash of the id, so tasks
-        are equally large however many vectors are alike.
-        """
-        coder, dimensions = self.coder, self.dimensions
+    def search(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
+        """Each query's best ``k`` among the items within a Hamming ``radius``."""
+        coder, dimensions, substrings = self.coder, self.dimensions, substrings_for(radius, self.size)
+        _, prefix_bits = self._layout(substrings)
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            ids, codes = shard["vec_id"].to_numpy(), shard["code"].to_numpy().view(np.uint64)
-            items, asked = _matrix(shard["embedding"], dimensions), _matrix(block["embedding"], dimensions)
-            tables = None if radius is None else MultiIndex(codes, radius)
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32))]
-            for query_id, query, code in zip(block["vec_id"].to_numpy(), asked, coder.query_codes(asked)):
-                rows = np.arange(len(ids)) if tables is None else tables.within_radius(code)
-                rows, scores = _best(rows[ids[rows] != query_id], items, ids, query, k)
-                found.append((np.full(len(rows), query_id), ids[rows], scores, np.bitwise_count(codes[rows] ^ code)))
+            if len(shard):
+                ids, codes = shard["vec_id"].to_numpy(), shard["code"].to_numpy().view(np.uint64)
+                items, asked = _matrix(shard["embedding"], dimensions), _matrix(block["embedding"], dimensions)
+                table = TableShard(codes, substrings[: shard["table"][0].as_py() + 1], prefix_bits)
+                asked_codes = block["code"].to_numpy().view(np.uint64)
+                for query_id, query, code in zip(block["vec_id"].to_numpy(), asked, asked_codes):
+                    rows = table.within_radius(code, radius)
+                    rows, scores = _best(rows[ids[rows] != query_id], items, ids, query, k)
+                    distances = np.bitwise_count(codes[rows] ^ code)
+                    found.append((np.full(len(rows), query_id), ids[rows], scores, distances))
             return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "hamming"])
 
-        shards = self._parts(self.size)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        blocks = max(self._parts(queries.count()), math.ceil(cores / shards))
-        left = _spread(self.items, "shard", shards, "block", blocks).groupBy("shard", "block")
-        right = _spread(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
+        items, probes = (side.groupBy(*_CELL) for side in self.route(queries, radius))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-        ranked = left.cogroup(right).applyInArrow(search_shard, _FOUND).withColumn("rank", rank)
+        ranked = items.cogroup(probes).applyInArrow(search_shard, _FOUND).withColumn("rank", rank)
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "hamming")
 
+    def route(self, queries: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+        """The items and the queries as a search shuffles them, each copy with the cell in which they meet.
+
+        Each substring's table is partitioned by its leading bits. An item goes to its own prefix in every table, and
+        a query only to the prefixes that it probes. A crowded prefix is cut into shards of items and blocks of
+        queries by a hash of the id, so tasks are bounded however many vectors are alike.
+        """
+        substrings = substrings_for(radius, self.size)
+        shard_rows, bits = self._layout(substrings)
+
+        def located(coded: DataFrame) -> DataFrame:
+            prefixes = [f"shiftrightunsigned(code, {s.shift + s.width - bits}) & {2**bits - 1}" for s in substrings]
+            return coded.selectExpr("*", f"posexplode(array({', '.join(prefixes)})) AS (table, prefix)")
+
+        def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+            placed = side.join(broadcast_if_small(prefixes, len(substrings) << bits), _PREFIX).selectExpr(
+                *side.columns, f"pmod(hash(vec_id), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
+            )
+            # A stated number of partitions is not merged by size; a cell is little data, but much work.
+            return placed.repartition(min(2 * cells, 4 * shuffle_partitions(side)), *_CELL)
+
+        def parts(side: DataFrame, name: str, rows: int) -> DataFrame:
+            return side.groupBy(*_PREFIX).agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+
+        masks = json.dumps([flips(bits, substring.reach).tolist() for substring in substrings])
+        flip = F.explode(F.from_json(F.lit(masks), "array<array<bigint>>")[F.col("table")])
+        asked = located(store(_with_codes(queries, self.coder.query_codes, self.dimensions)))
+        probes = asked.withColumn("flip", flip).withColumn("prefix", F.expr("prefix ^ flip"))
+        items, block_rows = located(self.items), max(self.shard_values // self.dimensions, 1)
+        prefixes = store(parts(items, "shards", shard_rows).join(parts(probes, "blocks", block_rows), _PREFIX))
+        cells = prefixes.selectExpr("sum(bigint(shards) * blocks)").first()[0] or 1
+        return spread(items, "shard", "block"), spread(probes, "block", "shard")
+
     def radius_for(self, queries: DataFrame, k: int, recall: float, probes: int = 200) -> int:
         """The least radius that holds ``recall`` of the true neighbours of a sample of at most ``probes`` queries."""
-        exact = self.search(store(_sample(queries, probes)), k, None)
+        exact = self.search(bounded_sample(queries, "vec_id", probes, seed=0), k, BITS)
         distances = exact.select("hamming").toArrow()["hamming"].to_numpy()
         if not len(distances):
             return BITS
@@ -87,8 +115,11 @@ class CodeIndex:
         _log.info("neighbours %s", json.dumps({"radius": radius, "sample_recall": (distances <= radius).mean()}))
         return radius
 
-    def _parts(self, rows: int) -> int:
-        return max(1, math.ceil(rows * self.dimensions / self.shard_values))
+    def _layout(self, substrings: Sequence[Substring]) -> tuple[int, int]:
+        """The most items in a shard, few enough to occupy all cores, and the bits of a prefix that holds fewer."""
+        per_core = math.ceil(self.size * len(substrings) / self.items.sparkSession.sparkContext.defaultParallelism)
+        shard_rows = max(min(self.shard_values // self.dimensions, per_core), 1)
+        return shard_rows, min(substrings[-1].width, (self.size // shard_rows).bit_length())
 
 
 def nearest_neighbours(index: CodeIndex, queries: DataFrame, k: int = 20, recall: float = 0.96) -> DataFrame:
@@ -118,16 +149,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").where(usable).groupBy("vec_id").agg(F.expr("min(embedding) embedding"))
 
 
-def _sample(vectors: DataFrame, rows: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows)
-
+def _with_codes(vectors: DataFrame, encode: Callable[[np.ndarray], np.ndarray], dimensions: int) -> DataFrame:
+    def codes(lists: pa.Array) -> pa.Array:
+        return pa.array(encode(_matrix(lists, dimensions)).view(np.int64))
 
-def _spread(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-    """Put each row in one of its side's ``parts``, and copy it to each part of the other side."""
-    part = F.pmod(F.hash("vec_id"), F.lit(parts)).alias(own)
-    placed = vectors.select("*", part, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
-    # A stated number of partitions is not merged by size; a cell is little data, but much work.
-    return placed.repartition(min(4 * parts * copies, 1 << 16), "shard", "block")
+    return vectors.withColumn("code", map_slices(F.col("embedding"), codes, "bigint"))
 
 
 def _best(rows: np.ndarray, items: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gleanery.llm import jobs
-from gleanery.llm.hamming import Coder, MultiIndex
+from gleanery.llm.hamming import Coder, TableShard, substrings_for
 from gleanery.llm.neighbours import CodeIndex, nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame, records, table_rows
@@ -28,14 +28,33 @@ def recall_of(found, vectors, query_ids, k):
     return hits / k / len(by_query)
 
 
+@pytest.mark.parametrize("size", [4000, 10**10])
 @pytest.mark.parametrize("radius", [0, 1, 4, 5, 12, 27, 63, 64])
-def test_probing_retrieves_exactly_the_codes_within_the_radius(radius):
+def test_probing_retrieves_each_code_within_the_radius_once(radius, size):
     draw = np.random.default_rng(radius)
     flips = np.packbits(draw.random((4000, 64)) < draw.random((4000, 1)), axis=1).view(np.uint64).ravel()
-    codes = flips ^ (centre := np.uint64(0x0123456789ABCDEF))
+    codes, substrings, shards = flips ^ (centre := np.uint64(0x0123456789ABCDEF)), substrings_for(radius, size), []
+    for count, (shift, width, _) in enumerate(substrings, 1):
+        prefixes = codes >> shift + width - (bits := min(width, 2)) & (1 << bits) - 1
+        for rows in (np.flatnonzero(prefixes == prefix) for prefix in np.unique(prefixes)):
+            shards.append((rows, TableShard(codes[rows], substrings[:count], bits)))
     for code in (centre, codes[0]):
-        expected = np.flatnonzero(np.bitwise_count(codes ^ code) <= radius)
-        assert MultiIndex(codes, radius).within_radius(code).tolist() == expected.tolist()
+        found = np.concatenate([rows[shard.within_radius(code, radius)] for rows, shard in shards])
+        assert sorted(found) == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
+
+
+def test_the_shuffle_grows_about_linearly_on_clustered_vectors(spark):
+    draw, copies_per_row = np.random.default_rng(3), []
+    for size in (1000, 4000, 16_000):
+        centres = draw.normal(size=(size // 25, 64))
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+        vectors = (centres.repeat(25, axis=0) + draw.normal(0, 0.004, (size, 64))).astype(np.float32)
+        table = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+        index, queries = CodeIndex.build(table, shard_values=6400), table.where("vec_id % 20 = 0")
+        radius = index.radius_for(queries, 10, 0.96, probes=50)
+        copies_per_row.append(sum(side.count() for side in index.route(queries, radius)) / size)
+    assert copies_per_row[-1] < 2 * copies_per_row[0]
+    assert recall_of(nearest_neighbours(index, queries, 10), vectors, range(0, size, 20), 10) >= 0.9
 
 
 def test_close_vectors_get_close_codes():
