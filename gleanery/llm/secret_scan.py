@@ -60,7 +60,27 @@ def find_secrets(
     adds its runs of high entropy, unless a pattern of ``allow_list`` matches the whole run or an earlier finding
     covers it. Findings are ordered by start, then by kind as listed. A null or empty text has none.
     """
-    text, kinds = F.coalesce("text", F.lit("")), [*PATTERNS, *(entry.kind for entry in classes)]
+    return docs.withColumn("secrets", _secrets(F.col("text"), classes, allow_list))
+
+
+def widened_over_secrets(text: Column, cuts: Column) -> Column:
+    """Ordered ``(start, end)`` ranges of UTF-8 bytes that can be cut from ``text`` without halving a secret.
+
+    What is left of a secret, such as a value without its keyword, would escape a later scan. So one of the ``cuts``
+    that touches a secret takes all of it, and one that lies wholly within a secret is given up.
+    """
+
+    def widened(secrets: Column) -> Column:
+        return F.array_except(_merged(F.concat(secrets, cuts)), _merged(secrets))
+
+    # Secrets are ASCII, so reading each byte as a character finds the same ones, at their places in bytes.
+    found = _secrets(F.decode(text.cast("binary"), "ISO-8859-1"), CLASSES, ALLOW_LIST)
+    ranges = F.transform(found, lambda span: _range(span.start, span.end))
+    return F.when(F.size(cuts) > 0, let(ranges, widened)).otherwise(cuts)
+
+
+def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
+    text, kinds = F.coalesce(text, F.lit("")), [*PATTERNS, *(entry.kind for entry in classes)]
     found = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
     found["assign"] = F.filter(
         found["assign"], lambda match: F.length(F.regexp_extract(match.value, PATTERNS["assign"], 2)) >= MIN_VALUE
@@ -80,7 +100,7 @@ def find_secrets(
     def named(span: Column) -> Column:
         return F.struct(F.lit(kinds)[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
-    return docs.withColumn("secrets", F.transform(let(F.sort_array(F.concat(*map(ranked, kinds))), uncovered), named))
+    return F.transform(let(F.sort_array(F.concat(*map(ranked, kinds))), uncovered), named)
 
 
 def redacted(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
@@ -169,6 +189,21 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _range(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _merged(spans: Column) -> Column:
+    """One range for each group of spans that overlap or touch, in order."""
+
+    def join(ordered: Column, reach: Column) -> Column:
+        starts = F.filter(ordered.start, lambda start, i: (i == 0) | (start > reach[i]))
+        ends = F.filter(reach, lambda end, i: (i > 0) & F.coalesce(F.get(ordered, i).start > end, F.lit(True)))
+        return F.zip_with(starts, ends, _range)
+
+    return let(F.sort_array(spans), lambda ordered: let(_reach_before(ordered), lambda reach: join(ordered, reach)))
+
+
 def _reach_before(spans: Column) -> Column:
     """The furthest end among the spans before each one, followed by that among all."""
     return _running(F.array_prepend(F.transform(spans, lambda span: span.end), 0), F.greatest)

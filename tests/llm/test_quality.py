@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from gleanery.llm import jobs
 from gleanery.llm.quality import MEASURES, Limits, assess_quality
@@ -50,6 +50,27 @@ def test_boilerplate_is_counted_per_host_and_depletes_documents(spark):
     assert {row["doc_id"] for row in records(lenient) if row["removed_lines"]} == set(range(20, 26))
 
 
+def test_verdicts_match_counting_every_line_per_host(spark):
+    def plain(line):
+        return re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
+
+    draw, pool, rows, holders = random.Random(2), [prose(seed, 15) for seed in range(40)], [], defaultdict(set)
+    for i in range(150):
+        shared = [f"{draw.choice([str.upper, str.lower])(line)}\t{i}" for line in draw.sample(pool, draw.randint(1, 6))]
+        own = prose(100 + i, draw.randint(5, 70))
+        rows.append((i, "\n".join([*shared, "", own]), draw.choice(["a", "a", "b", None])))
+    rows += [(200 + i, *rows[0][1:]) for i in range(9)]
+    for _, text, host in rows:
+        for line in text.split("\n"):
+            holders[host, plain(line)].add(text)
+    found = records(assess_quality(documents(spark, rows, SCHEMA)))
+    for row in found:
+        lines = [line for line in row["text"].split("\n") if not line or len(holders[row["source"], plain(line)]) <= 5]
+        is_depleted = 2 * measures("\n".join(lines))[1] < row["word_chars"]
+        assert (row["clean_text"], row["kept"]) == ("\n".join(lines), not row["base_failed"] and not is_depleted)
+    assert min(Counter(row["kept"] for row in found if not row["base_failed"])[kept] for kept in (False, True)) > 15
+
+
 def test_odd_rows(spark):
     good = [f"{prose(seed, 80)}\nfooter" for seed in range(6)]
     rows = [(None if i % 2 else 1, text, None) for i, text in enumerate([*good, *ODD_TEXTS])] * 2

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm import jobs
-from gleanery.llm.secret_scan import CLASSES, find_secrets, peak_entropy, redacted
+from gleanery.llm.secret_scan import ALLOW_LIST, CLASSES, find_secrets, peak_entropy, redacted
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns
 from tests.support import keyed, physical_plan, records, table_rows, write_table
 
@@ -40,11 +40,35 @@ def test_the_report_matches_plain_regular_expressions(spark, small_dir, tmp_path
         assert [span for span in row["spans"].split(",") if span and "entropy" not in span] == expected
 
 
+def entropy(window):
+    return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+
+
+def test_added_spans_are_the_uncovered_runs_with_a_random_window(spark):
+    draw = random.Random(5)
+    alphabets = [*(entry.alphabet for entry in CLASSES), "0123456789abcdef", "abcDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ_"]
+
+    def piece():
+        run = "".join(draw.choices(draw.choice(alphabets), k=draw.randint(5, 45)))
+        return run + draw.choice([*"  é😀", "", " token="])
+
+    rows, added = records(find_secrets(documents(spark, ["".join(piece() for _ in range(12)) for _ in range(80)]))), 0
+    for row in rows:
+        spans = [(kind, int(a), int(b)) for kind, a, b in (span.split(":") for span in shaped_secrets(row["text"]))]
+        for kind, alphabet, size, min_bits in CLASSES:
+            for run in re.finditer(f"[{re.escape(alphabet)}]+", row["text"]):
+                is_random = any(entropy(run[0][i:][:size]) > min_bits - 1e-9 for i in range(len(run[0]) - size + 1))
+                if is_random and not any(re.fullmatch(pattern, run[0]) for pattern in ALLOW_LIST[:3]):
+                    spans.append((kind, *run.span()))
+        spans.sort(key=lambda span: span[1])
+        expected = [s for i, s in enumerate(spans) if "entropy" not in s[0] or all(s[2] > e[2] for e in spans[:i])]
+        assert [tuple(span.values()) for span in row["secrets"]] == expected
+        added += sum("entropy" in kind for kind, _, _ in expected)
+    assert added > 100
+
+
 @pytest.mark.parametrize("entry", CLASSES, ids=lambda entry: entry.kind)
 def test_incremental_entropy_equals_counting_each_window(spark, entry):
-    def entropy(window):
-        return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
-
     draw = random.Random(4)
     runs = ["".join(draw.choices(entry.alphabet[: draw.randint(1, 70)], k=draw.randint(15, 90))) for _ in range(60)]
     peaks = documents(spark, runs).select("text", peak_entropy(F.col("text"), entry.alphabet, entry.window))
