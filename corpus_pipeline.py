@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, with ``n_chars``
-following the text. ``run`` stores every stage's result as Parquet in the shared folder and reads it back.
+following the text; an empty table gives no rows. ``run`` stores every stage's result as Parquet in the shared
+folder and reads it back.
 """
 
 from __future__ import annotations
@@ -10,41 +11,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.defaults import END_ID, default_tokenizer
-from gleanery.llm.frames import prefer_small_batches
+from gleanery.llm.frames import prefer_small_batches, quoted
 from gleanery.llm.near_duplicates import drop_near_duplicates
 from gleanery.llm.packing import pack_documents
 from gleanery.llm.quality import assess_quality
 from gleanery.llm.repeats import find_repeats, text_outside
-from gleanery.llm.secret_scan import find_secrets, redacted
+from gleanery.llm.secret_scan import find_secrets, redacted, widened_over_secrets
 from gleanery.session import store
 from gleanery.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, null texts among them, and cut boilerplate from the rest."""
+    """Drop short, repetitive and depleted documents, and cut boilerplate from the rest.
+
+    Null and empty texts are too short. Repeated rows count as one document, and all stay or all go.
+    """
     prefer_small_batches(spark)
     return _rewritten(docs, assess_quality(_wrapped(docs, "source")).where("kept"), F.col("clean_text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the one with the least id."""
+    """Of documents linked by a similarity of 0.8 or more in five-word shingles, keep the one with the least id.
+
+    Null, empty and blank texts are linked with nothing and stay. Of rows equal in id and text, one stays.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every stretch of 50 bytes or more that an earlier document has. All rows stay, even if emptied or null."""
+    """Cut every stretch of 50 bytes or more that an earlier document has, but never only a part of a secret.
+
+    All rows stay, even if emptied. Null and empty texts are unchanged, and repeated rows take nothing from each other.
+    """
     prefer_small_batches(spark)
-    return _rewritten(docs, find_repeats(_wrapped(docs)), text_outside(F.col("text"), F.col("repeats")))
+    found = find_repeats(_wrapped(docs)).withColumn("cuts", widened_over_secrets(F.col("text"), F.col("repeats")))
+    return _rewritten(docs, found, text_outside(F.col("text"), F.col("cuts")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every credential. All rows stay, and a null text stays null."""
+    """Put a marker in place of every credential. All rows stay, even repeats; null and empty texts are unchanged."""
     return _rewritten(docs, find_secrets(_wrapped(docs)), redacted(F.col("text"), F.col("secrets")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their ids and their places in sequences of 2048 tokens."""
+    """The pieces of all documents, with their ids and their places in sequences of 2048 tokens.
+
+    A null or empty text is the end id alone, and a repeated row is packed as often as it occurs.
+    """
     prefer_small_batches(spark)
     pieces = pack_documents(docs, default_tokenizer(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
@@ -69,14 +83,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """What an operator reads, with all other columns in ``rest``, where no result of the same name replaces them."""
-    return docs.select("doc_id", "text", *inputs, F.struct(*_quoted(docs.drop("text"))).alias("rest"))
+    return docs.select("doc_id", "text", *inputs, F.struct(*quoted(docs.drop("text"))).alias("rest"))
 
 
 def _rewritten(docs: DataFrame, wrapped: DataFrame, text: Column) -> DataFrame:
     """The rows of ``wrapped`` with the columns of ``docs`` again, and a new text."""
     rows = wrapped.select("rest", text.alias("text")).select("rest.*", "text")
-    return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(*_quoted(docs))
-
-
-def _quoted(df: DataFrame) -> list[str]:
-    return [f"`{name.replace('`', '``')}`" for name in df.columns]
+    return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(*quoted(docs))
