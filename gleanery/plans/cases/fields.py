@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import fill_template, fold_accents, strip, word_count
+from gleanery.functions.text import SPACE_PATTERN, capture, fill_template, fold_accents, strip, word_count
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.relational import join_null_safe
 from gleanery.session import materialize
@@ -15,6 +16,21 @@ from gleanery.session import materialize
 DOCUMENT = ["folder", "file_name"]
 # What a model answers for a field that the page does not mention.
 NO_INFORMATION = "sem_informacao"
+# The facts about a case that court files state by name.
+CASE_FIELDS = (
+    "processo_numero",
+    "autor",
+    "advogado_monitorado",
+    "valor_acao",
+    "data_distribuicao",
+    "data_citacao",
+    "data_publicacao_sentenca",
+    "sentenca_resultado",
+    "sentenca_dispositivo",
+    "recurso",
+    "recurso_origem",
+    "estrategia",
+)
 
 PAGE_PROMPT = (
     "Below is page {page_index} of a court file. List the facts about the case that it states, one per "
@@ -76,13 +92,27 @@ def candidates(answered_pages: DataFrame) -> DataFrame:
     return lines.withColumn("value", F.expr(f"nullif(value, '{NO_INFORMATION}')"))
 
 
-def consolidate(found: DataFrame, count_case_variants: bool = False) -> DataFrame:
+def stated_candidates(pages: DataFrame, document: Sequence[str], names: Sequence[str] = CASE_FIELDS) -> DataFrame:
+    """Like ``candidates``, but read without a model from statements like ``autor: Maria;`` in the pages' own text.
+
+    Names may be in any case, and a statement may run over several lines. One whose semicolon is missing has no known
+    end, and is skipped. Repeated pages count once, and ``page_index`` is the page's number less one.
+    """
+    name = f"(?i)({'|'.join(map(re.escape, names))}):"
+    pieces = F.split(F.regexp_replace("text", f"{SPACE_PATTERN}+", " "), f"(?={name})")
+    statements = pages.select(*document, "page", F.posexplode(pieces).alias("line_index", "piece"))
+    value = F.nullif(F.trim(capture("piece", f"^{name}([^;]*);", 2)), F.lit(NO_INFORMATION))
+    found = statements.withColumns({"field": F.lower(capture("piece", f"^{name}")), "value": value})
+    return found.where("value != ''").drop("piece").distinct().withColumn("page_index", F.col("page") - 1)
+
+
+def consolidate(found: DataFrame, count_case_variants: bool = False, document: Sequence[str] = DOCUMENT) -> DataFrame:
     """One row per document, field and normalised value, with its first page and number of ``mentions``.
 
     Values are equal when they differ only in accents, the currency sign, case or outer spaces. Mentions
     that differ from the first one in case or spaces count only with ``count_case_variants``.
     """
-    keys = [*DOCUMENT, "field"]
+    keys = [*document, "field"]
     spellings = (
         found.where("value IS NOT NULL")
         .withColumn("spelling", F.replace(fold_accents("value"), F.lit("R$")))
@@ -98,15 +128,15 @@ def consolidate(found: DataFrame, count_case_variants: bool = False) -> DataFram
     )
 
 
-def choose_values(consolidated: DataFrame) -> DataFrame:
+def choose_values(consolidated: DataFrame, document: Sequence[str] = DOCUMENT) -> DataFrame:
     """Per field, the value with most mentions, then the earliest; ``alternatives`` counts the others."""
     return (
-        consolidated.groupBy(*DOCUMENT, "field")
+        consolidated.groupBy(*document, "field")
         .agg(
             F.expr("min(struct(-mentions AS rank, page_index, value, mentions)) AS best"),
             F.expr("count(*) - 1 AS alternatives"),
         )
-        .select(*DOCUMENT, "field", "best.value", "best.mentions", "best.page_index", "alternatives")
+        .select(*document, "field", "best.value", "best.mentions", "best.page_index", "alternatives")
     )
 
 

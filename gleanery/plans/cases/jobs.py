@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,16 @@ def case_field_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
     return warehouse.replace("case_fields", fields.choose_values(consolidated))
 
 
+def filing_facts(spark: SparkSession, data_dir: str, names: Sequence[str] = fields.CASE_FIELDS) -> DataFrame:
+    """Read the facts that each filing states outright, so that only the others need a model.
+
+    A filing also cites other cases, so each field takes the value that is stated most often, then the earliest.
+    """
+    filing = ["document_id"]
+    stated = fields.stated_candidates(read_table(spark, data_dir, "filing_pages"), filing, names)
+    return fields.choose_values(fields.consolidate(stated, count_case_variants=True, document=filing), filing)
+
+
 def model_field_extraction(
     spark: SparkSession,
     data_dir: str,

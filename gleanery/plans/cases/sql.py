@@ -1,6 +1,6 @@
 """The case file results in DuckDB SQL."""
 
-from gleanery.plans.cases.fields import PAGE_PROMPT
+from gleanery.plans.cases.fields import CASE_FIELDS, PAGE_PROMPT
 from gleanery.plans.sql_fragments import SPACE, day_first_date, trimmed
 from gleanery.sources.tables import CLAIMS
 
@@ -41,6 +41,24 @@ FROM (SELECT *, {trimmed("upper(replace(spelling, 'ß', 'ss'))")} AS final,
 QUALIFY row_number() OVER (PARTITION BY folder, file_name, field, final ORDER BY page_index, line_index) = 1
 """
 
+_FILING_PIECES = rf"""
+SELECT *, string_split(regexp_replace(regexp_replace(text, '{SPACE}+', ' ', 'g'),
+                                      '({"|".join(CASE_FIELDS)}):', chr(10) || '\1:', 'gi'), chr(10))[2:] AS pieces
+FROM (SELECT DISTINCT * FROM filing_pages)
+"""
+
+FILING_FACTS = f"""
+WITH stated AS (
+    SELECT *, lower(split_part(piece, ':', 1)) AS field, trim(regexp_extract(piece, ':([^;]*);', 1)) AS spelling
+    FROM (SELECT *, unnest(pieces) AS piece FROM ({_FILING_PIECES}))
+)
+SELECT *, count(*) OVER (PARTITION BY document_id, field) - 1 AS alternatives
+FROM (SELECT document_id, field, trim(upper(replace(strip_accents(spelling), 'R$', ''))) AS value,
+             count(*) AS mentions, min(page) - 1 AS page_index
+      FROM stated WHERE spelling NOT IN ('', 'sem_informacao') GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY document_id, field ORDER BY -mentions, page_index, value) = 1
+"""
+
 CHOSEN_FIELDS = f"""
 SELECT folder, file_name, field, value, mentions, page_index,
        count(*) OVER (PARTITION BY folder, file_name, field) - 1 AS alternatives

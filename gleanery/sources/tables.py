@@ -38,6 +38,7 @@ SCHEMAS = {
     "case_params": f"""
         sheet_row bigint, folder string, n_processo string, autor string, data_distribuicao date,
         valor_causa double, in_ded_texto string, data_inicio_ded date, {_CLAIM_COLUMNS}""",
+    "filing_pages": "document_id bigint, page int, text string",
     "chord_catalog": "entry_id bigint, chord string, guitar_string string, audio_id string, clean string",
     "audio_clips": """
         clip_id bigint, folder string, file_name string, tone string, sample_rate int,

@@ -14,6 +14,7 @@ STATED = [
     (jobs.consolidated_fields, sql.CONSOLIDATED_FIELDS),
     (jobs.case_field_summary, sql.CHOSEN_FIELDS),
     (jobs.field_review_requests, sql.REVIEW_PAYLOADS),
+    (jobs.filing_facts, sql.FILING_FACTS),
     (jobs.route_case_files, sql.ROUTED_FILES),
     (jobs.transfer_receipts, sql.TRANSFER_RECEIPTS),
     (jobs.ledger_payments, sql.LEDGER_PAYMENTS),
@@ -69,6 +70,12 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("cases")
     pages = [("a", "autos.pdf", *page, None) for page in court] + [(*key, None, None, cells) for *key, cells in bank]
     write_table(folder, "case_pages", pages)
+    filing = [
+        (1, 1, "autor: Cited; recurso: sem_informacao; estrategia: ; valor_acao: R$ 1,00 and AUTOR:\r\nJosé\nLima;"),
+        *[(1, 2, "so recurso_origem: autor ; autor: \xa0jose  lima ; it ends; autor: Cut")] * 2,
+        (2, 1, None),
+    ]
+    write_table(folder, "filing_pages", filing)
     sheet = [
         {"sheet_row": 1, "folder": "a", "in_ded_texto": "X", "dano_moral": 5.0},
         {"sheet_row": 2, "folder": "b", "in_ded_texto": "X", "data_inicio_ded": date(2020, 1, 31)},
@@ -139,3 +146,8 @@ def test_models_read_pages_then_documents_and_are_not_asked_twice(spark, odd_dir
     assert run(unavailable, unavailable).isEmpty()
     assert_rows(run(read_pages, review), expected)
     assert run(lambda prompts: 1 / 0, lambda prompts: 1 / 0).count() == 2
+
+
+def test_the_most_stated_value_is_a_filings_own(spark, odd_dir):
+    facts = [(1, "autor", "JOSE LIMA", 2, 0, 1), (1, "recurso_origem", "AUTOR", 1, 1, 0)]
+    assert_rows(jobs.filing_facts(spark, odd_dir), facts)
