@@ -19,7 +19,7 @@ from gleanery.plans.audio.effects import NoiseBank
 from gleanery.plans.labels import matching
 from gleanery.session import concurrently, materialize, store
 from gleanery.sources.batches import unfinished, unfinished_batches
-from gleanery.sources.files import read_zipped_csv, scan_archives, scan_files
+from gleanery.sources.files import read_zipped_csv, scan_archives, scan_files, with_members
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse
 
@@ -70,9 +70,7 @@ def restore_sound_archives(spark: SparkSession, archive_dir: str, output_dir: st
     Each manifest line, a ``file_path`` within its archive and a ``tone``, gives one row. Its ``status`` is
     decoded, missing, or broken if the file is there but cannot be read.
     """
-    lines = read_zipped_csv(spark, archive_dir, "file_path string, tone string")
-    sounds = scan_archives(spark, archive_dir, "wav").withColumnRenamed("member", "file_path").drop("path", "stem")
-    listed = lines.join(sounds.hint("merge"), ["archive_path", "file_path"], "left")
+    listed = with_members(store(read_zipped_csv(spark, archive_dir, "file_path string, tone string")), "file_path")
     schema = "sample_rate int, samples array<float>"
     decoded = map_records(listed, "content", lambda content: [decode_wav(content)], schema)
     status = F.expr("CASE WHEN bytes IS NULL THEN 'missing' WHEN error IS NULL THEN 'decoded' ELSE 'broken' END")

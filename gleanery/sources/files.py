@@ -26,8 +26,8 @@ from gleanery.functions.text import base_name, without_extension
 from gleanery.operators.array_rows import map_arrays
 from gleanery.session import shuffle_partitions
 
-# The unpacked bytes of an archive's members that are read together.
-PORTION_BYTES = 64 << 20
+# The unpacked bytes of an archive's members that are read together; or their number, where only names are known.
+PORTION_BYTES, PORTION_MEMBERS = 64 << 20, 2000
 
 
 def create_file(uri: str) -> pa.NativeFile:
@@ -53,11 +53,7 @@ def scan_archives(spark: SparkSession, root: str, extension: str) -> DataFrame:
     def unpack(path: str, numbers: list[int]) -> Iterator[tuple]:
         with _open_archive(path) as archive:
             for member in (archive.filelist[number] for number in numbers):
-                try:
-                    content = archive.read(member)
-                except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError):
-                    content = None
-                yield member.filename, member.file_size, content
+                yield member.filename, member.file_size, _content(archive, member)
 
     portions = _portions(spark, root, lambda member: member.filename.endswith(f".{extension}"))
     schema = "member string, bytes bigint, content binary"
@@ -71,6 +67,32 @@ def scan_archives(spark: SparkSession, root: str, extension: str) -> DataFrame:
     )
 
 
+def with_members(lines: DataFrame, member: str) -> DataFrame:
+    """Add the ``bytes`` and ``content`` of the ``member`` that each row names within its ``archive_path``.
+
+    Both are null if there is no such member, and the content if it is damaged. Only names are shuffled.
+    """
+
+    def unpack(path: str, portion: list[dict]) -> Iterator[tuple]:
+        with _open_archive(path) as archive:
+            by_name = {entry.filename: entry for entry in archive.filelist}
+            for line in portion:
+                entry = by_name.get(line[member])
+                yield line, entry and entry.file_size, entry and _content(archive, entry)
+
+    counts = lines.groupBy("archive_path").agg(F.expr(f"count(*) div {PORTION_MEMBERS} + 1 AS _portions"))
+    portion, line = F.pmod(F.xxhash64(*lines.columns), "_portions").alias("_portion"), F.struct(*lines.columns)
+    dealt = lines.join(counts, "archive_path").select("archive_path", portion, line.alias("line"))
+    portions = (
+        dealt.repartition(shuffle_partitions(lines), "archive_path", "_portion")
+        .groupBy("archive_path", "_portion")
+        .agg(F.collect_list("line").alias("lines"))
+    )
+    schema = f"line struct<{lines.schema.toDDL()}>, bytes bigint, content binary"
+    read = map_arrays(portions, ["archive_path", "lines"], unpack, schema, ["_portion"])
+    return read.select("line.*", "bytes", "content")
+
+
 def read_zipped_csv(spark: SparkSession, root: str, schema: str, sep: str = ",") -> DataFrame:
     """The rows of all CSV members of the ZIP archives under ``root``, with ``archive_path`` and its stem, ``archive``.
 
@@ -125,6 +147,13 @@ def _portions(spark: SparkSession, root: str, is_wanted: Callable[[zipfile.ZipIn
     return portions.repartition(shuffle_partitions(portions), "archive_path", F.get("numbers", 0))
 
 
+def _content(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bytes | None:
+    try:
+        return archive.read(member)
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError):
+        return None
+
+
 @contextmanager
 def _open_archive(uri: str) -> Iterator[zipfile.ZipFile]:
     file_system, path = _locate(uri)
