@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from gleanery.functions.dates import as_instant
-from gleanery.operators.relational import join_null_safe
+from gleanery.operators.relational import concat_tables, join_null_safe
 from gleanery.session import materialize
 
 # ``range_join`` uses every third level: a range then meets at most 17 cells, and a point at most 21.
@@ -28,12 +28,20 @@ _MERGES = {"count": "sum", "least": "min", "greatest": "max", "total": "sum"}
 
 
 def range_join(
-    ranges: DataFrame, points: DataFrame, keys: Sequence[str], low: str, high: str, point: str, how: str = "inner"
+    ranges: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    low: str,
+    high: str,
+    point: str,
+    how: str = "inner",
+    resolution: float = 2**-20,
 ) -> DataFrame:
     """Join each row of ``ranges`` to the ``points`` with its keys whose ``point`` lies from ``low`` to ``high``.
 
     These three columns are all numbers, all dates or all timestamps. Apart from the keys, no column name occurs in
-    both tables. With ``how="left"``, a range without a point stays, beside nulls.
+    both tables. With ``how="left"``, a range without a point stays, beside nulls. For fractional numbers,
+    ``resolution`` is the width of the finest cells; it affects only the speed.
 
     A range goes to the few cells that it overlaps, each at most half as wide as itself, and a point goes to its one
     cell on every level in use. So a pair meets at most once, and the comparison then drops those just outside.
@@ -42,21 +50,22 @@ def range_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A range join is inner or left, not {how!r}.")
     width = "double(cast(_last as decimal(20,0)) - _first + 1)"
+    first, last = (_position(ranges, bound, resolution) for bound in (low, high))
     placed = (
         ranges.where(f"{low} <= {high}")
-        .selectExpr("*", f"{_position(ranges, low)} AS _first", f"{_position(ranges, high)} AS _last")
+        .selectExpr("*", f"{first} AS _first", f"{last} AS _last")
         .selectExpr("*", f"int(greatest(log2({width}) - 1, 0) / {_LEVEL_STEP}) * {_LEVEL_STEP} AS _level")
     )
     levels = [level for (level,) in placed.select("_level").distinct().collect()]
     cells = placed.selectExpr("*", "explode(sequence(shiftright(_first, _level), shiftright(_last, _level))) AS _cell")
     leveled = points.withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
-    located = leveled.selectExpr("*", f"shiftright({_position(points, point)}, _level) AS _cell")
+    located = leveled.selectExpr("*", f"shiftright({_position(points, point, resolution)}, _level) AS _cell")
     pairs = cells.join(located, [*keys, "_level", "_cell"]).where(f"{point} >= {low} AND {point} <= {high}")
     pairs = pairs.select(*ranges.columns, *points.drop(*keys).columns)
     if how == "inner":
         return pairs
     pairs, bounds = materialize(pairs), [*keys, low, high]
-    return pairs.unionByName(ranges.join(pairs.select(*bounds).distinct(), bounds, "left_anti"), True)
+    return concat_tables(pairs, ranges.join(pairs.select(*bounds).distinct(), bounds, "left_anti"))
 
 
 def range_summaries(
@@ -114,7 +123,7 @@ def _is_discrete(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (IntegralType, DateType, TimestampType, TimestampNTZType))
 
 
-def _position(df: DataFrame, name: str) -> str:
+def _position(df: DataFrame, name: str, resolution: float = 1) -> str:
     """A bigint that never falls as the column rises. For a discrete column it rises too."""
     match df.schema[name].dataType:
         case IntegralType():
@@ -125,4 +134,4 @@ def _position(df: DataFrame, name: str) -> str:
             return f"unix_micros({name})"
         case TimestampNTZType():
             return f"unix_micros({as_instant(name)})"
-    return f"floor(least(greatest(double({name}), {-_FARTHEST}D), {_FARTHEST}D))"
+    return f"floor(least(greatest(double({name}) / {float(resolution)}D, {-_FARTHEST}D), {_FARTHEST}D))"
