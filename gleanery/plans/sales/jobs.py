@@ -241,7 +241,7 @@ def deep_forecast_trees(
     return conform(trees, f"department_id bigint, tree int, {NODE_SCHEMA}")
 
 
-def sales_driver_tree(
+def pooled_sales_tree(
     spark: SparkSession,
     data_dir: str,
     validation_year: int = PLAN_YEAR[0].year - 1,

@@ -52,7 +52,7 @@ def test_published_trees_replay_to_the_stored_forecast(spark, small_dir, tmp_pat
 
 
 def test_one_tree_explains_all_departments(spark, data_dir, tmp_path):
-    published, parts = records(jobs.sales_driver_tree(spark, data_dir, max_depth=2)), []
+    published, parts = records(jobs.pooled_sales_tree(spark, data_dir, max_depth=2)), []
     for department, sold in daily_sales(data_dir).items():
         if NEEDED_DAYS <= sold.keys():
             days, inputs, targets = named_inputs(data_dir, department, HistorySpec(("growth",)), tmp_path)
