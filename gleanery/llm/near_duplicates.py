@@ -64,42 +64,55 @@ def _groups(docs: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
     rows = store_and_release(texts.withColumn("sketch", sketch).select(*_ROW, "sketch.*"))
     usable = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = _copies(usable, texts, likeness)
-    distinct = usable.drop("fingerprint").join(copies, _ROW, "left_anti").distinct()
-    nodes = store_and_release(distinct.withColumn("node", F.monotonically_increasing_id()))
-    links = _links(nodes, texts, likeness, tile_nodes).unionByName(copies.selectExpr("doc_id AS src", "dst"))
+    alike = _with_equal_fingerprints(usable)
+    supposed = alike.where("NOT is_first")
+    fetched = _fetch(texts, usable.join(supposed, _ROW, "left_anti"), alike, likeness)
+    copies = _confirmed_copies(fetched.where("first IS NOT NULL"), likeness)
+    if not supposed.join(copies, _ROW, "left_anti").isEmpty():
+        # Fingerprints have collided, so some supposed copies are nodes after all.
+        fetched = _fetch(texts, usable.join(copies, _ROW, "left_anti"), alike, likeness)
+    links = _links(fetched.where("node IS NOT NULL"), likeness, tile_nodes).unionByName(
+        copies.selectExpr("doc_id AS src", "dst")
+    )
     labelled = _with_labels(rows.select("doc_id", "n_shingles"), links).withColumnRenamed("label", "component_id")
     return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
-def _copies(rows: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The rows whose full set equals that of ``dst``, the first with their fingerprint. All others stay nodes.
+def _with_equal_fingerprints(rows: DataFrame) -> DataFrame:
+    """The rows that share their fingerprint, with the ``first`` of their group, and the ``salts`` to spread it over."""
+    groups = rows.groupBy("fingerprint").agg(F.min(F.struct(*_ROW)).alias("first"), F.count("*").alias("size"))
+    members = join_null_safe(rows, groups.where("size > 1"), ["fingerprint"]).selectExpr(
+        *_ROW, "first", "struct(doc_id, digest) = first AS is_first", f"size div {COPIES_PER_SALT} + 1 AS salts"
+    )
+    return store_and_release(members)
 
-    The first text is copied once per ``COPIES_PER_SALT`` members, so that a large group is spread over the tasks.
-    """
+
+def _fetch(texts: DataFrame, sketches: DataFrame, alike: DataFrame, likeness: Likeness) -> DataFrame:
+    """In one join, all texts that are compared: those of the ``alike`` rows, and of the nodes that share buckets."""
+    distinct = sketches.drop("fingerprint").distinct()
+    nodes = store_and_release(distinct.withColumn("node", F.monotonically_increasing_id()))
+    wanted = store_and_release(nodes.join(_buckets(nodes, likeness), "node").join(alike.distinct(), _ROW, "full"))
+    return store_and_release(texts.join(wanted, _ROW).dropDuplicates(_ROW))
+
+
+def _confirmed_copies(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members whose full set of shingles equals that of ``dst``, the first of their group."""
 
     @F.arrow_udf("boolean")
     def sets_agree(own: pa.Array, first: pa.Array) -> pa.Array:
         return have_equal_sets(own, first, likeness.shingle_words)
 
-    groups = rows.groupBy("fingerprint").agg(F.min(F.struct(*_ROW)).alias("first"), F.count("*").alias("size"))
-    grouped = join_null_safe(rows, groups.where("size > 1"), ["fingerprint"])
-    grouped = store_and_release(grouped.selectExpr(*_ROW, "first", f"size div {COPIES_PER_SALT} + 1 AS salts"))
-    members = store_and_release(texts.join(grouped.distinct(), _ROW))
-    is_first, salt = F.struct(*_ROW) == F.col("first"), F.pmod(F.xxhash64(*_ROW), "salts")
-    salted = "explode(sequence(0L, salts - 1)) AS salt"
-    firsts = members.where(is_first).distinct().selectExpr("first", "text AS first_text", salted)
-    pairs = members.where(~is_first).withColumn("salt", salt).join(firsts, ["first", "salt"])
+    every_salt = "explode(sequence(0L, salts - 1)) AS salt"
+    firsts = members.where("is_first").selectExpr("first", "text AS first_text", every_salt)
+    others = members.where("NOT is_first").withColumn("salt", F.pmod(F.xxhash64(*_ROW), "salts"))
     # Texts that are equal as they stand need not be sent to Python.
     own, first = (F.when(F.expr("text != first_text"), F.col(name)) for name in ("text", "first_text"))
-    confirmed = pairs.where(sets_agree.asNondeterministic()(own, first))
+    confirmed = others.join(firsts, ["first", "salt"]).where(sets_agree.asNondeterministic()(own, first))
     return store_and_release(confirmed.selectExpr(*_ROW, "first.doc_id AS dst"))
 
 
-def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
+def _links(candidates: DataFrame, likeness: Likeness, tile_nodes: int) -> DataFrame:
     """Confirmed ``(src, dst)`` links that connect the same documents as all links would."""
-    banded = store_and_release(nodes.join(_buckets(nodes, likeness), "node"))
-    candidates = store_and_release(texts.join(banded, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
 
     def confirm(tiles: DataFrame, rows: DataFrame) -> DataFrame:
         return _per_tile(tiles, rows, partial(confirmed_links, likeness=likeness), "src bigint, dst bigint")
