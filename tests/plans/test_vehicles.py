@@ -57,12 +57,7 @@ def odd_dir(tmp_path_factory):
         ("price", "309", *model, "32000-3", price("R$ 1,00", Marca=None)),
         ("price", "309", *model, "32000-3", None),
         ("price", None, None, None, None, None, price("3")),
-        ("price", "1", *model, "2000-1", price("R$ 9,00", MesReferencia="março de 1000")),
-        ("price", "2", *model, "2000-1", price("R$ 8,00", MesReferencia="julho de 2023")),
     ]
-    dated = [(900, "\xa0março de 2020 "), (700, "maio de 2021"), (760, "maio de 2021"), (500, "julho de 2023")]
-    dated += [(0, "abril de 2020"), (5, "marco de 2019"), (5, "Maio de 2019"), (5, "maio de 0999"), (5, "maio/2019")]
-    calls += [("price", str(i), *[None] * 4, price(str(x), MesReferencia=month)) for i, (x, month) in enumerate(dated)]
     rows = [(number, *call, datetime(2023, 9, 1)) for number, call in enumerate(calls)]
     return write_table(tmp_path_factory.mktemp("vehicles"), "vehicle_responses", rows)
 
@@ -105,7 +100,20 @@ def test_the_last_price_wins_and_failures_are_set_aside(spark, odd_dir, out):
     assert_rows(Warehouse(spark, out).read("vehicle_price_failures").select("response_id"), [(12,), (15,), (16,)])
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.fixture
+def dated_dir(tmp_path):
+    """A vehicle without codes whose months repeat or cannot be read, and one with only two months."""
+    prices = [(900, "\xa0março de 2020 "), (700, "maio de 2021"), (760, "maio de 2021"), (500, "julho de 2023")]
+    prices += [(0, "abril de 2020"), (5, "marco de 2019"), (5, "Maio de 2019"), (5, "maio de 0999"), (5, "maio/2019")]
+    calls = [*((None, *dated) for dated in prices), ("1", 9, "março de 1000"), ("1", 8, "julho de 2023")]
+    rows = [
+        (number, "price", str(number), *[code] * 4, price(str(amount), MesReferencia=month), datetime(2023, 9, 1))
+        for number, (code, amount, month) in enumerate(calls)
+    ]
+    return write_table(tmp_path, "vehicle_responses", rows)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "dated_dir"])
 def test_price_trends_are_the_best_curves(spark, request, tables):
     folder, histories = request.getfixturevalue(tables), defaultdict(list)
     for row in run_sql(folder, sql.DATED_PRICES).to_pylist():
