@@ -154,16 +154,8 @@ def whitened_components(
     embeddings = read_table(spark, data_dir, "embeddings").where(all_finite("embedding") & in_range)
     vectors = store(embeddings.selectExpr("vec_id", on_grid))
     model = whitening.Whitening.fit(vectors, components)
-    values = vectors.where(is_usable(len(model.mean))).select(F.posexplode("embedding"))
-    sums = sorted(values.groupBy("pos").agg(F.expr("sum(cast(col as decimal(20,0)))")).collect())
-    totals = f"cast(array({', '.join(f'{total}BD' for _, total in sums)}) as array<decimal(34,0)>)"
-    gaps = f"zip_with(embedding, {totals}, (x, total) -> try_cast({model.count}BD * x - total as bigint))"
-    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap))) AS deviation"
-    per_component = (
-        model.apply(vectors)
-        .selectExpr("vec_id", deviation, "whitened")
-        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
-    )
+    whitened = model.apply(whitening.with_exact_deviation(vectors.where(is_usable(len(model.mean))), model.count))
+    per_component = whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
     return per_component.select(
         "vec_id",
         F.expr("place + 1 AS component"),

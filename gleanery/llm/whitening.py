@@ -1,7 +1,7 @@
 """Whitening embeddings: their leading principal components, each scaled to a variance of 1.
 
-The covariance is never formed. The vectors are centred once and kept in blocks; every pass multiplies each block
-``X`` as ``Xᵀ(XQ)`` with a thin matrix ``Q``, and Spark sums the products. ``subspace`` chooses the matrices.
+The covariance is never formed. The vectors are kept in blocks; every pass centres each block ``X``, multiplies it
+as ``Xᵀ(XQ)`` with a thin matrix ``Q``, and Spark sums the products. ``subspace`` chooses the matrices.
 """
 
 from __future__ import annotations
@@ -51,21 +51,22 @@ class Whitening:
         if not count:
             return cls(0, np.empty(0), np.empty((0, 0)), np.empty(0))
         mean = _mean(rows)
-        blocks = materialize(_centred_blocks(rows, mean))
+        blocks = materialize(_blocks(rows, dimensions))
 
-        def centred(block: pa.BinaryScalar) -> np.ndarray:
-            return np.frombuffer(block.as_buffer()).reshape(-1, dimensions)
+        def centred(length: pa.Scalar, values: pa.BinaryScalar) -> np.ndarray:
+            precision = values.as_buffer().size // (length.as_py() * dimensions)
+            return np.frombuffer(values.as_buffer(), f"f{precision}").reshape(-1, dimensions) - mean
 
         def multiply(basis: np.ndarray) -> np.ndarray:
-            products = sum_arrays(blocks, lambda block: (x := centred(block)).T @ (x @ basis), np.zeros(basis.shape))
+            products = sum_arrays(blocks, lambda *block: (x := centred(*block)).T @ (x @ basis), np.zeros(basis.shape))
             return products / count
 
         found = leading_eigenpairs(multiply, dimensions, components, max_passes, seed)
         varies = found.values > LEAST_VARIANCE * found.values[0]
         directions, variances = found.vectors[:, varies], found.values[varies]
 
-        def moments(block: pa.BinaryScalar) -> np.ndarray:
-            whitened = (x := centred(block)) @ (directions / np.sqrt(variances))
+        def moments(*block: pa.Scalar) -> np.ndarray:
+            whitened = (x := centred(*block)) @ (directions / np.sqrt(variances))
             return np.append(whitened.T @ whitened, np.vdot(x, x))
 
         measured = sum_arrays(blocks, moments, np.zeros(len(variances) ** 2 + 1)) / count
@@ -91,6 +92,23 @@ class Whitening:
         return usable.withColumn("whitened", map_slices(F.col("embedding"), whiten, "array<double>"))
 
 
+def with_exact_deviation(rows: DataFrame, count: int) -> DataFrame:
+    """Add ``deviation`` to ``count`` bigint vectors of one length: the sum of ``(count * x - the sum of all x) ** 2``.
+
+    It is null where a bigint cannot hold it, or the sums.
+    """
+    values = rows.select(F.posexplode("embedding"))
+    sums = values.groupBy("pos").agg(F.try_sum("col").alias("total")).toArrow().sort_by("pos")["total"]
+    (whole, rest), has_overflowed = np.divmod(sums.fill_null(0).to_numpy(), count), sums.null_count > 0
+
+    def deviations(embeddings: pa.ListArray) -> pa.Array:
+        x = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+        exact, rough = (((count * (own - whole) - rest) ** 2).sum(axis=1) for own in (x, x.astype(np.float64)))
+        return pa.array(exact, mask=has_overflowed | (rough > 1.5 * 2**63) | (exact < 0))
+
+    return rows.withColumn("deviation", map_slices(F.col("embedding"), deviations, "bigint"))
+
+
 def _mean(rows: DataFrame) -> np.ndarray:
     """Held between each dimension's extremes, so that a constant one is centred to exactly 0."""
     values = rows.selectExpr("posexplode(cast(embedding as array<double>)) AS (dimension, x)")
@@ -98,11 +116,13 @@ def _mean(rows: DataFrame) -> np.ndarray:
     return means.toArrow().sort_by("dimension")["mean"].to_numpy()
 
 
-def _centred_blocks(rows: DataFrame, mean: np.ndarray) -> DataFrame:
-    """One row per Arrow batch. As plain bytes, a block reaches Python without being converted value by value."""
+def _blocks(rows: DataFrame, dimensions: int) -> DataFrame:
+    """One row per Arrow batch: its ``length`` and its values as bytes, in single precision if that loses nothing."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"block": [(as_matrix(batch["embedding"], len(mean)) - mean).tobytes()]})
+            exact = as_matrix(batch["embedding"], dimensions)
+            values = single if np.array_equal(single := exact.astype(np.float32), exact) else exact
+            yield pa.record_batch({"length": [len(values)], "values": [values.tobytes()]})
 
-    return rows.mapInArrow(pack, "block binary")
+    return rows.mapInArrow(pack, "length bigint, values binary")
