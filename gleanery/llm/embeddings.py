@@ -35,8 +35,8 @@ def usable_vectors(vectors: DataFrame) -> UsableVectors:
     return UsableVectors(vectors.where(is_usable(dimensions)).coalesce(tasks), count, dimensions)
 
 
-def is_usable(dimensions: int) -> Column:
-    return all_finite("embedding") & (F.size("embedding") == dimensions)
+def is_usable(dimensions: int, column: str = "embedding") -> Column:
+    return all_finite(column) & (F.size(column) == dimensions)
 
 
 def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:

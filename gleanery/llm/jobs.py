@@ -29,6 +29,7 @@ from gleanery.llm.embeddings import is_usable
 from gleanery.llm.frames import prefer_small_batches, with_findings
 from gleanery.session import store
 from gleanery.sources.tables import read_table
+from gleanery.sources.warehouse import Warehouse
 
 # The session setting that holds the key of the pseudonyms. Spark hides settings with such a name in its logs.
 PSEUDONYM_KEY = "spark.gleanery.pseudonyms.secret"
@@ -142,18 +143,26 @@ def duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4,
 
 
 def whitened_components(
-    spark: SparkSession, data_dir: str, components: int = 32, scale: int = 64, offset: int = 1_000_000
+    spark: SparkSession,
+    data_dir: str,
+    components: int = 32,
+    scale: int = 64,
+    offset: int = 1_000_000,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Whiten the embeddings, read as the integers ``floor(scale * x) + offset``; one row per vector and component.
 
     ``deviation`` is the vector's squared distance from the mean, times the square of their number ``n``. It is
     exact, and null where a bigint cannot hold it. A vector with an entry beyond that range is left out.
+    Given a ``model_dir``, the model of these integer vectors is saved there as ``whitening``.
     """
     on_grid = f"transform(embedding, x -> try_add(floor({scale:d} * double(x)), {offset:d})) AS embedding"
     in_range = F.expr(f"greatest(array_max(embedding), -array_min(embedding)) < {2.0**63 / scale}D")
     embeddings = read_table(spark, data_dir, "embeddings").where(all_finite("embedding") & in_range)
     vectors = store(embeddings.selectExpr("vec_id", on_grid))
     model = whitening.Whitening.fit(vectors, components)
+    if model_dir:
+        model.save(Warehouse(spark, model_dir), "whitening")
     whitened = model.apply(whitening.with_exact_deviation(vectors.where(is_usable(len(model.mean))), model.count))
     per_component = whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
     return per_component.select(
@@ -168,12 +177,22 @@ def whitened_components(
 
 
 def vector_codes(
-    spark: SparkSession, data_dir: str, parts: int = 8, entries: int = 16, iterations: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    parts: int = 8,
+    entries: int = 16,
+    iterations: int = 6,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Compress every embedding to one byte per part; return its code and error, and the error of its whole label."""
+    """Compress every embedding to one byte per part; return its code and error, and the error of its whole label.
+
+    Given a ``model_dir``, the ``codebooks`` are saved there, to decode these codes and to encode later vectors.
+    """
     coded, codebooks = quantization.compress_vectors(
         read_table(spark, data_dir, "embeddings"), parts, entries, iterations
     )
+    if model_dir:
+        codebooks.save(Warehouse(spark, model_dir), "codebooks")
     coded = store(coded)
     label_errors = coded.groupBy("label").agg(F.expr("try_sum(error) AS label_error"))
     digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
@@ -182,13 +201,19 @@ def vector_codes(
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str, max_rows: int = 20_000, threshold: float = 0.3) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, max_rows: int = 20_000, threshold: float = 0.3, model_dir: str | None = None
+) -> DataFrame:
     """Score every document's quality by learned rules. A fifth, chosen by id, is ``held_out`` from learning.
 
     The rules are fitted on at most ``max_rows`` labelled documents. ``predicted`` is 1 from ``threshold`` on.
+    Given a ``model_dir``, the rules are saved there as ``quality_rules``.
     """
     docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
-    scored = quality_model.score_quality(docs, quality_model.fit_quality_rules(docs, labels, max_rows))
+    rules = quality_model.fit_quality_rules(docs, labels, max_rows)
+    if model_dir:
+        rules.save(Warehouse(spark, model_dir), "quality_rules")
+    scored = quality_model.score_quality(docs, rules)
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")
 
 

@@ -46,3 +46,11 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """
     measured = docs.withColumn("statistics", text_statistics(F.col("text")))
     return measured.withColumn("score", model.probability(F.col("statistics")))
+
+
+def explain_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
+    """``score_quality`` with the ``reasons`` for each score: the rules that the text meets, and their weights.
+
+    The list is empty, never null, for a text that meets none and for a model without rules.
+    """
+    return score_quality(docs, model).withColumn("reasons", model.reasons(F.col("statistics")))

@@ -21,13 +21,17 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from gleanery.llm.arrays import binary_array
 from gleanery.llm.cover_tree import CoverTree
-from gleanery.llm.embeddings import as_matrix, usable_vectors
+from gleanery.llm.embeddings import as_matrix, is_usable, usable_vectors
 from gleanery.operators.array_sums import sum_arrays
 from gleanery.session import materialize
+from gleanery.sources.tables import literal_table
+from gleanery.sources.warehouse import Warehouse
 
 # Most vectors in one cover tree. A tree never spans Arrow batches, so their size bounds it too.
 TREE_ROWS = 1 << 15
 
+_SAVED = "dimensions int, scale double, shape array<int>, entries array<bigint>"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -56,6 +60,25 @@ class Codebooks:
     grid: Grid
     entries: np.ndarray
 
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> Codebooks:
+        dimensions, scale, shape, entries = warehouse.read(name).first()
+        return cls(Grid(dimensions, shape[0], scale), np.array(entries, np.int64).reshape(shape))
+
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Store the codebooks as a table of one row. Without them, stored codes cannot be decoded."""
+        saved = self.grid.dimensions, float(self.grid.scale), self.entries.shape, self.entries.ravel()
+        warehouse.write(name, literal_table(warehouse.spark, [saved], _SAVED))
+
+    def encode(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``embedding`` by ``code`` and ``error`` in rows that came later, in one pass without a shuffle.
+
+        Rows whose embedding is not finite or not of the fitted length are left out; repeated ones stay repeated.
+        Empty codebooks give no rows.
+        """
+        usable = vectors.drop("code", "error").where(is_usable(self.grid.dimensions))
+        return _encode(_plant_trees(usable, self.grid), self.entries)
+
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for, each value in the middle of its grid step."""
 

@@ -16,12 +16,19 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gleanery.sources.tables import literal_table
+from gleanery.sources.warehouse import Warehouse
+
 TREES, MAX_DEPTH, LEARNING_RATE = 60, 3, 0.1
 # Each tree sees half of the statistics and half of the rows, but no more rows than this.
 TREE_ROWS, LEAF_ROWS = 4000, 3
 # The lasso penalties that cross-validation chooses from, in falling order.
 PENALTIES, FOLDS = np.geomspace(0.03, 0.0003, 9), 3
 
+_SAVED = """
+    names array<string>, intercept double,
+    rules array<array<struct<place: int, is_above: boolean, threshold: double>>>, weights array<double>"""
+
 
 class Condition(NamedTuple):
     """Whether the statistic at ``place`` is above a ``threshold``, or else at most that."""
@@ -61,24 +68,45 @@ class RuleEnsemble:
         weights = lasso_path(_matches(rules, values), labels, PENALTIES[: np.argmin(losses) + 1])[-1].tolist()
         return cls(tuple(names), weights[0], {rule: weight for rule, weight in zip(rules, weights) if rule and weight})
 
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> RuleEnsemble:
+        names, intercept, saved, weights = warehouse.read(name).first()
+        rules = [tuple(map(Condition._make, rule)) for rule in saved]
+        return cls(tuple(names), intercept, dict(zip(rules, weights)))
+
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Store the rules as a table of one row, so that later texts are scored alike and without labels."""
+        rules = [[part._asdict() for part in rule] for rule in self.weights]
+        saved = self.names, self.intercept, rules, list(self.weights.values())
+        warehouse.write(name, literal_table(warehouse.spark, [saved], _SAVED))
+
     def probability(self, statistics: Column) -> Column:
         """The chance of label 1 for a struct of the statistics, in built-in functions that Spark compiles."""
-        terms = [
-            F.when(reduce(and_, [part.holds(statistics[self.names[part.place]]) for part in rule]), weight).otherwise(0)
-            for rule, weight in self.weights.items()
-        ]
+        terms = [F.when(self._holds(rule, statistics), weight).otherwise(0) for rule, weight in self.weights.items()]
         # Summed in groups, which keeps the expression shallow however many rules there are.
         groups = [reduce(add, terms[start : start + 16]) for start in range(0, len(terms), 16)]
         return 1 / (1 + F.exp(-reduce(add, groups, F.lit(self.intercept))))
 
+    def reasons(self, statistics: Column) -> Column:
+        """Each ``(rule, weight)`` that holds, the weightiest first. With the intercept they sum to the log-odds."""
+        named = [
+            F.when(self._holds(rule, statistics), F.struct(F.lit(self._wording(rule)), F.lit(weight)))
+            for rule, weight in self._ranked()
+        ]
+        return F.array_compact(F.array(*named).cast("array<struct<rule: string, weight: double>>"))
+
     def describe(self) -> list[str]:
         """One line per rule, the weightiest first."""
+        return [f"{weight:+.3f} if {self._wording(rule)}" for rule, weight in self._ranked()]
+
+    def _ranked(self) -> list[tuple[Rule, float]]:
+        return sorted(self.weights.items(), key=lambda item: -abs(item[1]))
 
-        def wording(part: Condition) -> str:
-            return f"{self.names[part.place]} {'>' if part.is_above else '<='} {part.threshold:.4g}"
+    def _holds(self, rule: Rule, statistics: Column) -> Column:
+        return reduce(and_, [part.holds(statistics[self.names[part.place]]) for part in rule])
 
-        ranked = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
-        return [f"{weight:+.3f} if {' and '.join(map(wording, rule))}" for rule, weight in ranked]
+    def _wording(self, rule: Rule) -> str:
+        return " and ".join(f"{self.names[place]} {'>' if above else '<='} {limit:.4g}" for place, above, limit in rule)
 
 
 def lasso_path(matches: np.ndarray, labels: np.ndarray, penalties: Sequence[float]) -> np.ndarray:

@@ -19,11 +19,16 @@ from gleanery.llm.frames import map_slices
 from gleanery.llm.subspace import leading_eigenpairs
 from gleanery.operators.array_sums import sum_arrays
 from gleanery.session import materialize
-from gleanery.sources.warehouse import report
+from gleanery.sources.tables import literal_table
+from gleanery.sources.warehouse import Warehouse, report
 
 # A direction with less than this share of the leading component's variance holds only rounding errors.
 LEAST_VARIANCE = 1e-12
 
+_SAVED = """
+    count bigint, mean array<double>, components array<array<double>>, variances array<double>,
+    total_variance double, identity_error double"""
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -74,6 +79,18 @@ class Whitening:
         report("whitening", vectors=count, passes=found.passes, residual=found.residual, identity_error=error)
         return cls(count, mean, directions, variances, float(measured[-1]), error)
 
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> Whitening:
+        (saved,) = warehouse.read(name).toArrow().to_pylist()
+        mean, variances = np.array(saved["mean"]), np.array(saved["variances"])
+        components = np.reshape(saved["components"], (len(mean), len(variances)))
+        return cls(**saved | {"mean": mean, "components": components, "variances": variances})
+
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Store the model as a table of one row, so that later vectors are whitened into the same space."""
+        saved = vars(self) | {"components": self.components.tolist()}
+        warehouse.write(name, literal_table(warehouse.spark, [tuple(saved.values())], _SAVED))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance in all dimensions."""
@@ -84,13 +101,25 @@ class Whitening:
         mean, projection = self.mean, self.components / np.sqrt(self.variances)
 
         def whiten(embeddings: pa.ListArray) -> pa.ListArray:
-            whitened = (as_matrix(embeddings, len(mean)) - mean) @ projection
-            offsets = np.arange(len(whitened) + 1, dtype=np.int32) * whitened.shape[1]
-            return pa.ListArray.from_arrays(offsets, whitened.ravel())
+            return _as_lists((as_matrix(embeddings, len(mean)) - mean) @ projection)
 
         usable = vectors.where(is_usable(len(mean)))
         return usable.withColumn("whitened", map_slices(F.col("embedding"), whiten, "array<double>"))
 
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Undo ``apply``: add ``restored``, the point nearest to the embedding that the components can express.
+
+        Over the fitted rows, its mean squared distance from the embedding is the variance that they leave out.
+        Rows whose ``whitened`` is not one finite value per component are left out; without components, all are.
+        """
+        mean, expansion = self.mean, (self.components * np.sqrt(self.variances)).T
+
+        def expand(whitened: pa.ListArray) -> pa.ListArray:
+            return _as_lists(as_matrix(whitened, len(expansion)) @ expansion + mean)
+
+        usable = rows.where(is_usable(len(expansion), "whitened"))
+        return usable.withColumn("restored", map_slices(F.col("whitened"), expand, "array<double>"))
+
 
 def with_exact_deviation(rows: DataFrame, count: int) -> DataFrame:
     """Add ``deviation`` to ``count`` bigint vectors of one length: the sum of ``(count * x - the sum of all x) ** 2``.
@@ -109,6 +138,10 @@ def with_exact_deviation(rows: DataFrame, count: int) -> DataFrame:
     return rows.withColumn("deviation", map_slices(F.col("embedding"), deviations, "bigint"))
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def _mean(rows: DataFrame) -> np.ndarray:
     """Held between each dimension's extremes, so that a constant one is centred to exactly 0."""
     values = rows.selectExpr("posexplode(cast(embedding as array<double>)) AS (dimension, x)")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm.jobs import quality_scores
-from gleanery.llm.quality_model import fit_quality_rules, score_quality
-from gleanery.llm.rule_ensemble import RuleEnsemble, lasso_path
+from gleanery.llm.quality_model import explain_quality, fit_quality_rules, score_quality
+from gleanery.llm.rule_ensemble import Condition, RuleEnsemble, lasso_path
 from gleanery.llm.text_statistics import STATISTICS, measure_texts
+from gleanery.sources.warehouse import Warehouse
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns, words_of
 from tests.support import frame, keyed, physical_plan, records, table_rows, write_table
 
@@ -130,3 +131,28 @@ def test_too_few_labels_give_the_odds(spark, labels, score):
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     write_table(tmp_path, "labels", [(1, 1, 0)])
     assert quality_scores(spark, write_table(tmp_path, "documents", [])).isEmpty()
+
+
+def test_saved_rules_give_the_same_scores_without_labels(spark, tmp_path, out):
+    corpus = labelled_corpus(40)
+    write_table(tmp_path, "documents", [row[:2] for row in corpus])
+    folder = write_table(tmp_path, "labels", [(i, label, 0) for i, _, label in corpus])
+    first = keyed(quality_scores(spark, folder, model_dir=out), "doc_id")
+    model = RuleEnsemble.load(Warehouse(spark, out), "quality_rules")
+    again = records(score_quality(documents(spark, [row[:2] for row in corpus]), model))
+    assert model.weights and [row["score"] for row in again] == [first[row["doc_id"]]["score"] for row in again]
+
+
+def test_reasons_name_the_rules_that_hold_and_add_up_to_the_score(spark, out):
+    short, long, one_line = Condition(0, False, 2.5), Condition(0, True, 3.5), Condition(2, False, 1.5)
+    model = RuleEnsemble(STATISTICS, 0.25, {(one_line,): 0.5, (short,): -2.0, (long, one_line): 1.0})
+    docs = with_clashing_columns(documents(spark, [None, "a b c d", "a\nb c"]), "reasons")
+    rows = keyed(explain_quality(docs, model), "doc_id")
+    met = [["words <= 2.5", "lines <= 1.5"], ["words > 3.5 and lines <= 1.5", "lines <= 1.5"], []]
+    assert [[reason["rule"] for reason in rows[i]["reasons"]] for i in range(3)] == met
+    for row in rows.values():
+        log_odds = model.intercept + sum(reason["weight"] for reason in row["reasons"])
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    RuleEnsemble(STATISTICS, 0.0, {}).save(Warehouse(spark, out), "no_rules")
+    unexplained = explain_quality(docs, RuleEnsemble.load(Warehouse(spark, out), "no_rules"))
+    assert [row["reasons"] for row in records(unexplained)] == [[]] * 3

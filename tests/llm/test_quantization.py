@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.cover_tree import SHRINK, CoverTree
 from gleanery.llm.jobs import vector_codes
-from gleanery.llm.quantization import compress_vectors
+from gleanery.llm.quantization import Codebooks, Grid, compress_vectors
+from gleanery.sources.warehouse import Warehouse
 from tests.llm.corpus import embeddings, keeps_clashing_columns, unusable_vectors, with_clashing_columns
 from tests.support import assert_rows, keyed, table_rows, write_table
 
@@ -108,3 +109,21 @@ def test_huge_values_are_held_within_the_grid(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]], ids=["empty", "unusable"])
 def test_a_table_without_vectors_gives_no_rows(spark, tmp_path, rows):
     assert vector_codes(spark, write_table(tmp_path, "embeddings", rows)).isEmpty()
+
+
+def test_saved_codebooks_encode_later_vectors_like_comparing_all_pairs(spark, tmp_path, out):
+    grid = np.random.default_rng(4).integers(-6, 6, (150, 4))
+    vectors = (grid / 4096).tolist()
+    folder = write_table(tmp_path, "embeddings", [(i, vector, None) for i, vector in enumerate(vectors[:40])])
+    vector_codes(spark, folder, parts=2, entries=5, iterations=1, model_dir=out)
+    later = with_clashing_columns(embeddings(spark, [*vectors, *unusable_vectors(4)]), "code", "error")
+    rows = keyed(Codebooks.load(Warehouse(spark, out), "codebooks").encode(later), "vec_id")
+    squares = np.stack([squared_distances(part, plain_lloyd(part[:40], 5, 1)[0]) for part in np.hsplit(grid, 2)], 1)
+    expected = {i: (own.argmin(axis=1).tolist(), own.min(axis=1).sum()) for i, own in enumerate(squares)}
+    assert {i: (list(row["code"]), row["error"]) for i, row in rows.items()} == expected
+    assert keeps_clashing_columns(rows.values())
+
+
+def test_empty_codebooks_are_saved_and_encode_nothing(spark, out):
+    Codebooks(Grid(0, 8, 4096), np.empty((8, 0, 0), np.int64)).save(Warehouse(spark, out), "empty")
+    assert Codebooks.load(Warehouse(spark, out), "empty").encode(embeddings(spark, [[], [1.0] * 8], 1)).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 from gleanery.llm.jobs import whitened_components
 from gleanery.llm.subspace import leading_eigenpairs
 from gleanery.llm.whitening import Whitening
+from gleanery.sources.warehouse import Warehouse
 from tests.llm.corpus import embeddings, keeps_clashing_columns, unusable_vectors, with_clashing_columns
 from tests.support import keyed, records, table_rows, write_table
 
@@ -102,3 +103,23 @@ def test_equal_vectors_have_no_components(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [0.5, 0.25], 0)]], ids=["empty", "unusable", "single"])
 def test_a_table_without_variance_gives_no_rows(spark, tmp_path, rows):
     assert whitened_components(spark, write_table(tmp_path, "embeddings", rows)).isEmpty()
+
+
+def test_a_saved_model_whitens_alike_and_restores_all_but_the_variance_it_leaves_out(spark, tmp_path, out):
+    grid = np.random.default_rng(4).integers(-20, 20, (60, 4)) * [8.0, 4.0, 2.0, 1.0]
+    folder = write_table(tmp_path, "embeddings", [(i, vector, None) for i, vector in enumerate((grid / 64).tolist())])
+    published = keyed(whitened_components(spark, folder, 2, offset=0, model_dir=out), "vec_id", "component")
+    model = Whitening.load(Warehouse(spark, out), "whitening")
+    later = with_clashing_columns(embeddings(spark, [*grid, *unusable_vectors(4)]), "restored")
+    rows = keyed(model.restore(model.apply(later)), "vec_id")
+    assert len(rows) == 60 and keeps_clashing_columns(rows.values())
+    assert all(rows[i]["whitened"][k - 1] == pytest.approx(row["whitened"]) for (i, k), row in published.items())
+    lost = (([rows[i]["restored"] for i in range(60)] - grid) ** 2).sum(axis=1).mean()
+    assert lost == pytest.approx(np.linalg.eigvalsh(np.cov(grid.T, ddof=0))[:2].sum())
+
+
+def test_a_model_without_components_is_saved_and_restores_nothing(spark, out):
+    Whitening(7, np.array([0.1, 0.7]), np.empty((2, 0)), np.empty(0)).save(Warehouse(spark, out), "flat")
+    model = Whitening.load(Warehouse(spark, out), "flat")
+    assert (model.count, model.mean.tolist(), model.components.shape) == (7, [0.1, 0.7], (2, 0))
+    assert not records(model.restore(model.apply(embeddings(spark, [[0.1, 0.7]], partitions=1))))
