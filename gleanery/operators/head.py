@@ -38,6 +38,7 @@ class HeadTraining:
     """Epoch ``n`` learns at ``learning_rate / sqrt(n)``. A task holds one shard of about ``shard_rows`` at a time.
 
     More ``waves`` per epoch let shards build on each other's progress, at the price of one Spark job each.
+    In training, each input and hidden unit is silenced with the chance ``dropout`` (Srivastava et al., 2014).
     """
 
     hidden_units: int = 40
@@ -47,6 +48,11 @@ class HeadTraining:
     shard_rows: int = 1024
     waves: int = 4
     seed: int = DEFAULT_SEED
+    dropout: float = 0.0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.dropout < 1:
+            raise ValueError(f"Dropout is a chance from 0 to below 1, not {self.dropout}.")
 
 
 @dataclass(frozen=True)
@@ -79,21 +85,21 @@ class Head:
         hidden, output = np.split(self.weights, [(len(self.mean) + 1) * units])
         return hidden.reshape(-1, units), output.reshape(units + 1, -1)
 
-    def forward(self, scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden units and the log probabilities of scaled vectors."""
+    def forward(self, scaled: np.ndarray, mask: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden units and the log probabilities of scaled vectors. A dropout ``mask`` weighs the units."""
         hidden, output = self.layers()
         units = np.tanh(scaled @ hidden[:-1] + hidden[-1])
-        logits = units @ output[:-1] + output[-1]
+        logits = (units * mask) @ output[:-1] + output[-1]
         logits -= logits.max(axis=1, keepdims=True)
         return units, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def gradient(self, scaled: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def gradient(self, scaled: np.ndarray, classes: np.ndarray, mask: np.ndarray | float = 1.0) -> np.ndarray:
         """That of the mean cross-entropy, laid out like ``weights``."""
-        units, log_chances = self.forward(scaled)
+        units, log_chances = self.forward(scaled, mask)
         at_output = np.exp(log_chances)
         at_output[np.arange(len(classes)), classes] -= 1
-        at_hidden = at_output @ self.layers()[1][:-1].T * (1 - units**2)
-        parts = scaled.T @ at_hidden, at_hidden.sum(axis=0), units.T @ at_output, at_output.sum(axis=0)
+        at_hidden = at_output @ self.layers()[1][:-1].T * (1 - units**2) * mask
+        parts = scaled.T @ at_hidden, at_hidden.sum(axis=0), (units * mask).T @ at_output, at_output.sum(axis=0)
         return np.concatenate(parts, axis=None) / len(classes)
 
     def scale(self, vectors: pa.ListArray) -> np.ndarray:
@@ -136,6 +142,8 @@ def train_head(
     examples = examples.where(F.col("split").isin(*_SPLITS) & F.col("label").isin(*labels) & all_finite("vector"))
     if resume_from:
         head = Head.load(warehouse, f"{name}/epoch_{resume_from}")
+        if set(head.labels) != set(labels):
+            raise ValueError(f"{name} was trained on other labels, so it cannot be resumed with these.")
     else:
         head = _untrained(examples.where("split = 'train'"), list(labels), settings)
     examples = examples.where(_is_usable(len(head.mean)))
@@ -207,10 +215,12 @@ def _mean_change(shards: DataFrame, head: Head, train_rows: int, epoch: int, set
 
     def change(shard: pa.Scalar, *packed: pa.BinaryScalar) -> np.ndarray:
         scaled, classes = _unpack(*packed)
-        order = np.random.default_rng([settings.seed, epoch, shard.as_py()]).permutation(len(classes))
+        random = np.random.default_rng([settings.seed, epoch, shard.as_py()])
+        order, widths = random.permutation(len(classes)), [len(layer) - 1 for layer in head.layers()]
         own, momentum, energy = replace(head, weights=head.weights.copy()), 0, 0
         for step, batch in enumerate(np.array_split(order, math.ceil(len(order) / settings.batch_rows)), 1):
-            gradient = own.gradient(scaled[batch], classes[batch])
+            on_inputs, on_units = (_dropout_mask(random, (len(batch), width), settings.dropout) for width in widths)
+            gradient = own.gradient(scaled[batch] * on_inputs, classes[batch], on_units)
             momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
             direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
             own.weights[:] -= settings.learning_rate / math.sqrt(epoch) * direction
@@ -220,6 +230,11 @@ def _mean_change(shards: DataFrame, head: Head, train_rows: int, epoch: int, set
     return sums[:-1] / max(sums[-1], 1)
 
 
+def _dropout_mask(random: np.random.Generator, shape: tuple[int, int], chance: float) -> np.ndarray | float:
+    """Zeros by ``chance``; the other factors make up for them, so that scoring needs no mask."""
+    return (random.random(shape) >= chance) / (1 - chance) if chance else 1.0
+
+
 def _figures(shards: DataFrame, head: Head, sizes: dict[str, int]) -> dict[str, float | None]:
     """The mean cross-entropy and the accuracy of each split; ``None`` for one without rows."""
 

@@ -37,9 +37,7 @@ class SoundClassifier:
     @classmethod
     def train(cls, profiles: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> SoundClassifier:
         """Learn from all ``profiles``. More than ``max_classes`` labels, which bounds the model's size, is an error."""
-        labels = sorted(row[0] for row in profiles.select(label).distinct().take(max_classes + 1))
-        if len(labels) > max_classes:
-            raise ValueError(f"{label} has over {max_classes} classes; raise max_classes if that is intended")
+        labels = class_names(profiles, label, max_classes)
         if not labels:
             return cls(labels, None)
         dictionary = StringIndexerModel.from_labels(labels, label, "label_index")
@@ -68,6 +66,14 @@ class SoundClassifier:
         ).withColumn("predicted", F.get("labels", arg_max("probabilities")))
 
 
+def class_names(df: DataFrame, label: str, max_classes: int) -> list[str]:
+    """The distinct labels in order. More than ``max_classes`` of them is an error."""
+    labels = sorted(row[0] for row in df.select(label).distinct().take(max_classes + 1))
+    if len(labels) > max_classes:
+        raise ValueError(f"{label} has over {max_classes} classes; raise max_classes if that is intended")
+    return labels
+
+
 def with_likeliest(scored: DataFrame, k: int, labels: str, percents: str) -> DataFrame:
     """Add the ``k`` likeliest labels of each scored row, and their probabilities in percent."""
     # Cutting off, not rounding, keeps the percentages from summing to more than 100.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,15 @@ from gleanery.plans.audio.harmony import pitch_profiles
 from gleanery.plans.labels.jobs import TONE_CAP
 from gleanery.plans.labels.matching import unambiguous_labels
 from gleanery.plans.models import vectors
-from gleanery.plans.models.classifier import MAX_CLASSES, SoundClassifier, held_out_quality, with_likeliest
+from gleanery.plans.models.classifier import MAX_CLASSES, SoundClassifier, class_names, held_out_quality, with_likeliest
 from gleanery.plans.scores.predictions import TONES
 from gleanery.session import concurrently, materialize
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse, report
 
+# Hundreds of small classes need a wider layer than seven tones, and dropout against learning the clips by heart.
+CHORD_HEAD = HeadTraining(hidden_units=128, dropout=0.1)
+
 
 def _train(
     warehouse: Warehouse,
@@ -44,6 +48,15 @@ def _train(
     return scored
 
 
+def _chord_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = unambiguous_labels(
+        read_table(spark, data_dir, "audio_clips"), read_table(spark, data_dir, "chord_catalog")
+    )
+    sounds = clips.usable(read_table(spark, data_dir, "audio_clips", spread=True), "chords")
+    # Labels are joined to the small profiles, so that no samples are shuffled.
+    return pitch_profiles(sounds, ["clip_id"]).join(labels, "clip_id")
+
+
 def train_tone_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -81,12 +94,7 @@ def train_chord_classifier(
 
     The model goes to every task, so the job fails rather than learn more than ``max_classes`` chords.
     """
-    labels = unambiguous_labels(
-        read_table(spark, data_dir, "audio_clips"), read_table(spark, data_dir, "chord_catalog")
-    )
-    sounds = clips.usable(read_table(spark, data_dir, "audio_clips", spread=True), "chords")
-    # Labels are joined to the small profiles, so that no samples are shuffled.
-    profiles = pitch_profiles(sounds, ["clip_id"]).join(labels, "clip_id")
+    profiles = _chord_profiles(spark, data_dir)
     scored = _train(Warehouse(spark, output_dir), profiles, "chord", seed, max_classes=max_classes)
     ranked = with_likeliest(scored, k, "top_chords", "top_percent")
     return ranked.select("clip_id", "chord", "split", "top_chords", "top_percent")
@@ -118,6 +126,37 @@ def train_classification_head(
     return by_clip.select("*", F.lit(head.best_epoch).alias("best_epoch"), *curves)
 
 
+def train_chord_head(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    max_classes: int = 10_000,
+    resume_from: int | None = None,
+    **settings: float,
+) -> DataFrame:
+    """Train a small network with dropout over all chords, and give each labelled clip its ``k`` likeliest.
+
+    It hears pitch profiles. ``own_rank`` is the place of the clip's own chord, from 1, so a high one points to a
+    wrong label or a hard clip. Epochs are saved under ``chord_head`` and resumed as in ``train_classification_head``.
+    The weights go to every task, so the job fails rather than learn more than ``max_classes`` chords.
+    """
+    warehouse, training = Warehouse(spark, output_dir), replace(CHORD_HEAD, **settings)
+    profiles = _chord_profiles(spark, data_dir).selectExpr("clip_id AS id", "profile AS vector", "chord AS label")
+    examples = materialize(hold_out(materialize(profiles), "label", "id", training.seed))
+    chords = class_names(examples.where("split = 'train'"), "label", max_classes)
+    head = train_head(examples, chords, warehouse, "chord_head", training, resume_from)
+    scored = head.score(examples).withColumn("labels", F.lit(head.labels).cast("array<string>"))
+    own_index = F.expr("int(array_position(labels, label) - 1)")
+    own_rank = F.array_position(top_indexes("probabilities", len(head.labels)), own_index)
+    ranked = with_likeliest(scored, k, "top_chords", "top_percent").withColumn("own_rank", own_rank.cast("int"))
+    by_clip = ranked.selectExpr("id AS clip_id", "label AS chord", "split", "top_chords", "top_percent", "own_rank")
+    by_clip = warehouse.replace("chord_head_scores", by_clip.withColumn("best_epoch", F.lit(head.best_epoch)))
+    shares = "avg(int(own_rank = 1)) AS test_accuracy", f"avg(int(own_rank <= {k:d})) AS test_top_k_accuracy"
+    report("chord_head", **by_clip.where("split = 'test'").selectExpr(*shares).first().asDict())
+    return by_clip
+
+
 def transcribe_songs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rank: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:

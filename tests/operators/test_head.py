@@ -81,3 +81,30 @@ def test_a_resumed_run_on_other_partitions_ends_with_the_same_weights(spark, sig
 def test_the_earliest_of_equally_good_epochs_is_the_best():
     history = [{"validation_accuracy": accuracy} for accuracy in (0.5, 0.9, 0.9, 0.8)]
     assert Head(LABELS, *[np.empty(0)] * 3, history).best_epoch == 2
+
+
+def test_the_gradient_under_dropout_matches_finite_differences():
+    random = np.random.default_rng(2)
+    head = Head(LABELS, np.zeros(3), np.ones(3), random.normal(size=50), [])
+    vectors, classes, mask = random.normal(size=(4, 3)), np.array([0, 1, 1, 0]), 2.0 * (random.random((4, 8)) < 0.5)
+
+    def loss(weights):
+        hidden, output = weights[:32].reshape(4, 8), weights[32:].reshape(9, 2)
+        odds = np.exp((np.tanh(vectors @ hidden[:3] + hidden[3]) * mask) @ output[:8] + output[8])
+        return -np.log(odds[range(4), classes] / odds.sum(axis=1)).mean()
+
+    slopes = [(loss(head.weights + step) - loss(head.weights - step)) / 2e-6 for step in 1e-6 * np.eye(50)]
+    assert head.gradient(vectors, classes, mask) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_dropout_changes_training_but_not_how_an_epoch_is_judged(spark, signs, trained, out):
+    vectors, classes, _, examples = signs
+    head = train_head(examples, LABELS, Warehouse(spark, out), "head", replace(SETTINGS, epochs=1, dropout=0.2))
+    own = plain_probabilities(head, vectors[:2400])[range(2400), classes[:2400]]
+    assert head.history[0]["train_loss"] == pytest.approx(-np.log(own).mean(), rel=1e-9)
+    assert head.history[0] != trained[1].history[0]
+
+
+def test_a_head_is_not_resumed_with_other_labels(signs, trained):
+    with pytest.raises(ValueError, match="other labels"):
+        train_head(signs[-1], [*LABELS, "new"], trained[0], "head", SETTINGS, resume_from=1)

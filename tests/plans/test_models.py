@@ -94,3 +94,20 @@ def test_a_head_without_validation_rows_keeps_its_last_epoch(spark, tmp_path, co
     folder = write_table(tmp_path, "audio_clips", [clip(i, tone(440, 900), tone="A") for i in range(count)])
     scored = jobs.train_classification_head(spark, folder, epochs=2)
     assert_rows(scored.select("split", "best_epoch", "validation_accuracy"), [("train", 2, [None, None])] * count)
+
+
+def test_the_chord_head_is_accurate_on_held_out_clips(spark, large_dir, reported):
+    rows = keyed(jobs.train_chord_head(spark, large_dir), "clip_id").values()
+    for row in rows:
+        assert len(set(row["top_chords"])) == 5 and row["top_percent"] == sorted(row["top_percent"], reverse=True)
+        assert [*row["top_chords"], row["chord"]].index(row["chord"]) + 1 == min(row["own_rank"], 6)
+    tested = [row for row in rows if row["split"] == "test"]
+    assert margin_over_the_commonest([r["chord"] for r in tested], [r["top_chords"][0] for r in tested]) > 0.5
+    ranks, figures = np.array([row["own_rank"] for row in tested]), reported("chord_head")
+    assert list(figures.values()) == pytest.approx([(ranks == 1).mean(), (ranks <= 5).mean()])
+
+
+def test_a_chord_head_without_labelled_clips_gives_no_rows(spark, tmp_path):
+    write_table(tmp_path, "chord_catalog", [])
+    folder = write_table(tmp_path, "audio_clips", [clip(1, tone(440, 900)), clip(2, None)])
+    assert jobs.train_chord_head(spark, folder, epochs=1).isEmpty()
