@@ -14,7 +14,7 @@ from gleanery.operators import outliers, series
 from gleanery.operators.history import HistorySpec, history_features
 from gleanery.operators.relational import conform
 from gleanery.operators.subtrees import TreeSettings
-from gleanery.operators.tree_boosting import boost_trees, predict
+from gleanery.operators.tree_boosting import boost_trees, explain, predict
 from gleanery.operators.trees import Boosting
 from gleanery.plans.sales import analysis, boosting, calendar, correction, evaluation, tree_inputs
 from gleanery.plans.sales.calendar import BRAZIL, STORE_CALENDAR, Rules
@@ -241,6 +241,38 @@ def deep_forecast_trees(
     return conform(trees, f"department_id bigint, tree int, {NODE_SCHEMA}")
 
 
+def forecast_contributions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    plan_year: int = PLAN_YEAR[0].year,
+    rules: Rules = BRAZIL,
+    spec: HistorySpec = HistorySpec(),
+    **settings: float,
+) -> DataFrame:
+    """Explain each day of the deep trees' forecast: how far each family of inputs lifts or lowers it.
+
+    A day's ``contribution`` values and its department's ``baseline`` add up to the prediction, the logarithm of
+    1 plus the ``forecast``. The trees are those stored in ``output_dir``, which must stem from the same ``rules`` and
+    ``spec``; if it holds none, ``deep_forecast_trees`` is run first, with the ``settings``.
+    """
+    warehouse, names = Warehouse(spark, output_dir), tree_inputs.input_names(spec, rules)
+    if not warehouse.exists("sales_trees"):
+        deep_forecast_trees(spark, data_dir, warehouse.root, plan_year, rules, spec, **settings)
+    history = _histories(spark, data_dir, date(plan_year, 1, 1))
+    days = tree_inputs.tree_days(history, KEYS, date(plan_year, 12, 31), spec, rules)
+    future = store(days.where(F.year("day") == plan_year).drop("target"))
+    explained = explain(future, tree_inputs.with_feature_places(warehouse.read("sales_trees"), names), KEYS)
+    prediction = "aggregate(contributions, baseline, (total, x) -> total + x)"
+    return explained.withColumn("forecast", F.expr(f"round(greatest(expm1({prediction}), 0), 2)")).select(
+        *KEYS,
+        "day",
+        "forecast",
+        "baseline",
+        F.explode(tree_inputs.sums_by_family("contributions", names)).alias("family", "contribution"),
+    )
+
+
 def pooled_sales_tree(
     spark: SparkSession,
     data_dir: str,

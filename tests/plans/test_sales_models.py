@@ -13,7 +13,7 @@ from gleanery.plans.sales import jobs, sql
 from gleanery.sources.warehouse import Warehouse
 from tests.plans.test_sales import daily_sales, sales
 from tests.support import frame, keyed, records, run_sql, write_table
-from tests.trees import audit
+from tests.trees import audit, walked_contributions
 
 NEEDED_DAYS = {date(2022, 1, 1), date(2023, 12, 31)}
 
@@ -122,3 +122,19 @@ def test_a_constant_department_gets_one_leaf_and_no_arima(spark, tmp_path):
     (leaf,) = jobs.deep_forecast_trees(spark, folder, spec=HistorySpec(("lag",))).collect()
     assert leaf == pytest.approx((1, 1, 1, 1096, 0.0, None, None, None, None, 0.0), abs=1e-10)
     assert jobs.seasonal_arima_forecast(spark, folder).isEmpty()
+
+
+def test_contributions_by_family_explain_the_stored_forecast(spark, tmp_path, out):
+    amounts = (100 + 80 * (np.arange(1461) % 7 == 3) + np.random.default_rng(2).integers(0, 30, 1461)).astype(float)
+    folder = write_table(tmp_path / "sold", "department_sales", sales(1, date(2020, 1, 1), amounts.tolist()))
+    spec, warehouse = HistorySpec(("lag",)), Warehouse(spark, out)
+    rows = keyed(jobs.forecast_contributions(spark, folder, out, spec=spec, max_trees=3, l1=0), "day", "family")
+    days, inputs, _ = named_inputs(folder, 1, spec, tmp_path)
+    nodes = as_nodes(records(warehouse.read("sales_trees")), list(inputs))
+    forecasts, families = keyed(warehouse.read("deep_sales_forecast"), "day"), [n.partition("[")[0] for n in inputs]
+    assert rows.keys() == set(product(days[-366:], families))
+    for day, values in zip(days[-366:], np.column_stack(list(inputs.values()))[-366:]):
+        walked = walked_contributions(nodes, values)
+        for family in set(families):
+            assert rows[day, family]["contribution"] == pytest.approx(walked[np.array(families) == family].sum())
+        assert rows[day, "weekday"]["forecast"] == pytest.approx(forecasts[day]["forecast"], abs=0.011)

@@ -52,3 +52,15 @@ def audit(nodes, inputs, targets, is_train, settings, searched=lambda node: True
         assert number == expected_number and not reaching and node["validation_rmse"] == pytest.approx(error, abs=1e-9)
     assert ordered[-1]["validation_rmse"] == min(node["validation_rmse"] for node in ordered)
     return predictions
+
+
+def walked_contributions(nodes, row):
+    """What each input adds on the paths of one row through all trees, one node at a time."""
+    by_number, added = {(node["tree"], node["node"]): node for node in nodes}, np.zeros(len(row))
+    for node in [node for node in nodes if node["node"] == 1]:
+        while (feature := node["feature"]) is not None:
+            is_left = node["null_left"] if np.isnan(row[feature]) else row[feature] < node["threshold"]
+            child = by_number[node["tree"], 2 * node["node"] + (not is_left)]
+            added[feature] += child["value"] - node["value"]
+            node = child
+    return added
