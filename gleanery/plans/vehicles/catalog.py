@@ -73,6 +73,11 @@ def listed_months(responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_code(months: DataFrame, last_month: date = LAST_MONTH) -> DataFrame:
+    """Each code once, with its latest month up to ``last_month``. Their ``history_grid`` holds every request once."""
+    return months.where(F.col("month") <= last_month).groupBy("month_code").agg(F.max("month").alias("month"))
+
+
 def newest_month_code(months: DataFrame) -> Column:
     """The numerically greatest month code, as a scalar subquery."""
     return months.agg(F.max(parse_integer("month_code", "decimal(38,0)")).cast("string")).scalar()

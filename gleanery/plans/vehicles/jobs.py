@@ -60,7 +60,9 @@ def vehicle_pending_requests(
 ) -> DataFrame:
     """List the price requests still to be sent, so that a stopped crawl resumes without repeats."""
     responses = read_table(spark, data_dir, "vehicle_responses")
-    return prices.pending_requests(_grid(responses, last_month), prices.price_answers(responses))
+    months = catalog.latest_per_code(catalog.listed_months(responses), last_month)
+    grid = catalog.history_grid(catalog.model_years(responses), months, last_month)
+    return prices.pending_requests(grid, prices.price_answers(responses))
 
 
 def vehicle_price_history(

@@ -9,6 +9,7 @@ from gleanery.functions.numbers import parse_integer, parse_money
 from gleanery.functions.strict_json import json_object
 from gleanery.operators.relational import keep_last
 from gleanery.plans.vehicles.catalog import CODES
+from gleanery.session import shuffle_partitions
 
 REQUEST = [*CODES, "month_code"]
 
@@ -81,17 +82,23 @@ def prices_in_month(catalog: DataFrame, answers: DataFrame, month_code: Column)
 
 
 def pending_requests(grid: DataFrame, answers: DataFrame) -> DataFrame:
-    """The grid's requests that got neither a price nor a "not found", each with the JSON body to send."""
-    # One aggregation over both tables does the work of a distinct, a count and an anti-join.
-    wanted = grid.selectExpr(*REQUEST, "'wanted' AS outcome")
-    pending = (
-        wanted.unionByName(answers.select(*REQUEST, "outcome"))
+    """The grid's requests that got neither a price nor a "not found", each with the JSON body to send.
+
+    The grid must hold each request once. It is far larger than the answers, so it is neither sorted nor aggregated:
+    it streams past one row per model-year, which holds the failures of each month asked, or -1 for an answer.
+    """
+    asked = (
+        answers.dropna(subset=REQUEST)
         .groupBy(*REQUEST)
-        .agg(
-            F.expr("bool_or(outcome = 'wanted') AND bool_and(outcome IN ('wanted', 'failed')) AS is_pending"),
-            F.expr("count_if(outcome = 'failed') AS failed_attempts"),
-        )
-        .where("is_pending")
+        .agg(F.expr("if(bool_and(outcome = 'failed'), count(*), -1) AS failures"))
+        .repartition(shuffle_partitions(answers), *CODES)
+        .groupBy(*CODES)
+        .agg(F.expr("map_from_entries(collect_list(struct(month_code, failures))) AS failures"))
+    )
+    pending = (
+        grid.join(asked.hint("shuffle_hash"), CODES, "left")
+        .withColumn("failed_attempts", F.expr("coalesce(failures[month_code], 0)"))
+        .where("failed_attempts >= 0")
     )
     numbers = ", ".join(f"bigint({source}) AS {key}" for key, source in REQUEST_NUMBERS.items())
     body = f"to_json(struct({numbers}, year_code AS ano, 'tradicional' AS tipoConsulta))"

@@ -12,7 +12,7 @@ from gleanery.plans.vehicles.catalog import CODES
 from gleanery.plans.vehicles.prices import PRICE_KEYS
 from gleanery.sources.warehouse import Warehouse
 from tests.curves import best_curve
-from tests.support import assert_matches_sql, assert_rows, keyed, run_sql, write_table
+from tests.support import assert_matches_sql, assert_rows, keyed, physical_plan, run_sql, table_rows, write_table
 
 STATED = [
     (jobs.vehicle_catalog, sql.MODEL_YEARS),
@@ -128,3 +128,13 @@ def test_price_trends_are_the_best_curves(spark, request, tables):
         assert (trend["first_month"].toordinal(), trend["points"]) == (days.min(), len(x))
         assert tuple(trend.values())[6:-1] == pytest.approx((a, b, actual, fitted), rel=1e-8, abs=1e-9)
         assert trend["difference"] == pytest.approx(actual - fitted, abs=1e-8 * actual)
+
+
+def test_pending_requests_are_distinct_without_aggregating_the_grid(spark, odd_dir, tmp_path):
+    months = [{"Codigo": 309, "Mes": month} for month in ("maio/2005", "maio/2023", "maio/2024")]
+    again = {"response_id": 99, "endpoint": "months", "body": json.dumps(months)}
+    folder = write_table(tmp_path, "vehicle_responses", [*table_rows(odd_dir, "vehicle_responses"), again])
+    pending = jobs.vehicle_pending_requests(spark, folder)
+    assert_matches_sql(pending, folder, sql.PENDING_REQUESTS)
+    above_the_grid = physical_plan(pending).partition("Generate")[0]
+    assert not any(step in above_the_grid for step in ("Aggregate", "Sort", "Exchange"))
