@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.draws import draw_below
 from gleanery.operators.array_rows import map_arrays
 from gleanery.operators.components import least_reachable
-from gleanery.operators.quantiles import exact_quantiles
+from gleanery.operators.quantiles import exact_quantiles, narrowed
 from gleanery.operators.regions import grid_regions, with_dominant
-from gleanery.session import store
+from gleanery.session import shuffle_partitions, store
 
 FRAME, HOP, BANDS, CEPSTRUM = 400, 200, 128, 40
 POWER_FLOOR, DECIBEL_RANGE = 1e-10, 80
@@ -189,14 +189,19 @@ def dominant_regions(clips: DataFrame, percent: int = 76) -> DataFrame:
 
 
 def loudness_cells(clips: DataFrame) -> DataFrame:
-    """The spectrograms as ``(clip_id, frame, band, decibels)``."""
-    return mel_frames(clips).selectExpr("clip_id", "frame", "posexplode(decibels) AS (band, decibels)")
+    """The spectrograms as ``(clip_id, frame, band, decibels)``.
+
+    Whole frames are dealt out by clip before they are unpacked, so no grouping or join by clip shuffles single cells.
+    """
+    frames = mel_frames(clips).repartition(shuffle_partitions(clips), "clip_id")
+    return frames.selectExpr("clip_id", "frame", "posexplode(decibels) AS (band, decibels)")
 
 
 def loud_regions(cells: DataFrame, percent: int = 76, tile: int = BANDS) -> DataFrame:
     """Every patch of neighbouring ``loudness_cells`` above a percentile of its clip. No task holds a whole clip."""
-    levels = {"threshold": percent / 100}
-    thresholds = store(exact_quantiles(cells, ["clip_id"], "decibels", levels, block=F.expr("floor(decibels)")))
-    loud = cells.join(thresholds, "clip_id").where("decibels > threshold")
+    level, block = percent / 100, F.expr("floor(decibels)")
+    near = narrowed(cells, ["clip_id"], "decibels", level, block)
+    thresholds = exact_quantiles(near, ["clip_id"], "decibels", {"threshold": level}, block)
+    loud = cells.join(thresholds.hint("shuffle_hash"), "clip_id").where("decibels > threshold")
     regions = store(grid_regions(loud, ["clip_id", "threshold"], "band", "frame", tile))
     return with_dominant(regions, ["clip_id"], "band", "frame")

@@ -59,3 +59,13 @@ def test_a_quantile_that_falls_on_a_value_equals_it(spark):
 def test_levels_are_checked(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         quantiles.with_quantiles(spark.range(1), ["id"], "id", {"q": 50})
+
+
+@pytest.mark.parametrize("level", [0, 0.5, 0.76, 1])
+def test_narrowing_keeps_the_quantile_and_leaves_few_values(spark, level):
+    rows = [(1, x) for x in np.random.default_rng(0).uniform(-80, 0, 1500).tolist()]
+    values = frame(spark, [*rows, (1, None), (2, -7.5), (2, 3.25), (3, 4.0)], "k int, x double").coalesce(1)
+    near = quantiles.narrowed(values, ["k"], "x", level, block := F.floor("x"))
+    expected = quantiles.exact_quantiles(values, ["k"], "x", {"q": level}, block).collect()
+    assert_rows(quantiles.exact_quantiles(near, ["k"], "x", {"q": level}, block), expected, 0)
+    assert near.distinct().count() < 80
