@@ -27,3 +27,8 @@ def test_the_gains_of_a_repeat_share_one_fetch_of_noise(spark, small_dir, out, m
     mixes = warehouse.read("corpus_manifest").where("noise_id IS NOT NULL")
     assert 0 < sum(fetched) == mixes.select("clip_id", "noise_id", "offset").distinct().count() <= mixes.count() / 4
     assert codecs(warehouse, "corpus_audio") == {"ZSTD"}
+
+
+def test_mixes_are_stored_with_the_stronger_codec(spark, small_dir, out):
+    jobs.mix_noise(spark, small_dir, out)
+    assert codecs(Warehouse(spark, out), "noise_mixes") == {"ZSTD"}
