@@ -11,7 +11,7 @@ from gleanery.functions.dates import load_stamp
 from gleanery.plans.housing import listings, yields
 from gleanery.plans.web.homes import ListingSelectors
 from gleanery.plans.web.jobs import load_property_listings
-from gleanery.session import concurrently, materialize
+from gleanery.session import concurrently, materialize, small_batches
 from gleanery.sources.tables import read_table
 from gleanery.sources.warehouse import Warehouse
 
@@ -73,7 +73,8 @@ def property_yield_refresh(
     """
     warehouse = Warehouse(spark, output_dir)
     warehouse.append("raw_listings", read_table(spark, data_dir, "listing_snapshots"), batch="earlier_snapshots")
-    load_property_listings(spark, data_dir, warehouse.root, selectors, loaded_at)
+    with small_batches(spark):
+        load_property_listings(spark, data_dir, warehouse.root, selectors, loaded_at)
     raw = warehouse.read("raw_listings")
     current = materialize(listings.current_listings(raw))
     refreshed, previous, *_ = concurrently(

@@ -3,6 +3,9 @@
 import zipfile
 
 from gleanery.plans.audio import jobs as audio
+from gleanery.plans.housing import jobs as housing
+from gleanery.plans.web import homes
+from tests.support import table_rows, write_table
 
 MOST_BYTES = 4 << 20
 
@@ -25,3 +28,11 @@ def test_archive_members_are_decoded_in_small_batches(spark, tmp_path, monkeypat
             archive.writestr(f"{number}.wav", bytes(500_000))
     monkeypatch.setattr(audio, "map_records", with_batches_checked(audio.map_records))
     assert audio.restore_sound_archives(spark, str(tmp_path)).count() == 24
+
+
+def test_search_pages_are_parsed_in_small_batches(spark, small_dir, tmp_path, monkeypatch):
+    page = next(row for row in table_rows(small_dir, "web_pages") if row["kind"] == "property")
+    write_table(tmp_path, "web_pages", [page | {"page_id": number, "html": "x" * 500_000} for number in range(24)])
+    folder = write_table(tmp_path, "listing_snapshots", table_rows(small_dir, "listing_snapshots"))
+    monkeypatch.setattr(homes, "listing_rows", with_batches_checked(homes.listing_rows))
+    assert housing.property_yield_refresh(spark, folder).count() == housing.gross_yield(spark, folder).count()
