@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ def _block_runs(stream: DataFrame, keys: Sequence[str], block_bits: int) -> Data
     rows = stream.selectExpr(*keys, f"shiftright(bigint(place), {block_bits:d}) AS block", "place", "label")
     stated = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _RUN.items()))
     schema = StructType([*rows.select(*keys, "block").schema, *stated]).add("at_edge", "boolean")
+    columns = pd.Index(schema.names)
 
     def restate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         labels = known = dict(zip(*state.get)) if state.exists else {}
@@ -75,7 +77,8 @@ def _block_runs(stream: DataFrame, keys: Sequence[str], block_bits: int) -> Data
                 at_edge = places[0] in ends or places[-1] in ends
                 runs.append((*key, places[0], places[-1], label, previous, len(places), at_edge))
                 previous = label
-            yield pd.DataFrame(runs, columns=schema.names)
+            # As one untyped matrix. Working out each column's type would take longer than finding the runs.
+            yield pd.DataFrame(np.array(runs, object), columns=columns, dtype=object)
 
     blocks, held = rows.groupBy(*keys, "block"), "places array<bigint>, labels array<string>"
     return blocks.applyInPandasWithState(restate, schema, held, "update", GroupStateTimeout.NoTimeout)
