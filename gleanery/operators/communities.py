@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,13 @@ TOLERANCE = 0.003
 
 # One sweep. A vertex's fit with a community is its link weight to it, less the weight expected by chance.
 _MOVES = """
-    WITH links AS (
-        SELECT src AS vertex, community AS target, volume AS target_volume,
-               sum(if(src = dst, 0, weight)) AS link
-        FROM {arcs} JOIN {state} ON dst = vertex
-        GROUP BY ALL
-    ), offers AS (
+    WITH offers AS (
         SELECT vertex, degree, community, volume, may_move,
                sum(if(target = community, link, 0)) - :penalty * degree * (volume - degree) AS fit,
                max(struct(link - :penalty * degree * target_volume AS fit,
                           (target_volume, xxhash64(target) AS lot) AS heft, target))
                    FILTER (WHERE target != community) AS best
-        FROM links JOIN {state} USING (vertex)
+        FROM {links}
         GROUP BY ALL
     )
     SELECT vertex, degree, bigint(fit) AS fit_before, bigint(greatest(best.fit - fit, 0)) AS promise,
@@ -64,15 +60,34 @@ class _Graph:
     def singletons(self) -> DataFrame:
         return self.degrees.selectExpr("*", "vertex AS community", "degree AS volume")
 
-    def sweep(self, state: DataFrame, share: float, seed: int) -> tuple[DataFrame, float, float]:
+    def links(self, state: DataFrame, alone: bool) -> DataFrame:
+        """Each vertex's ``state`` beside its ``link`` weight to every ``target`` community that it may choose.
+
+        While all vertices are ``alone``, every arc is a link of its own. The arcs then need not be summed, and only
+        those that fit their vertex best are handed on.
+        """
+        per_vertex = partial(broadcast_if_small, rows=self.vertex_count)
+        targets = state.selectExpr("vertex AS dst", "community AS target", "volume AS target_volume")
+        arcs = self.arcs.join(per_vertex(targets), "dst").selectExpr(
+            "src AS vertex", "target", "target_volume", "if(src = dst, 0, weight) AS link"
+        )
+        if not alone:
+            summed = arcs.groupBy("vertex", "target", "target_volume").agg(F.expr("sum(link) AS link"))
+            return summed.join(per_vertex(state), "vertex")
+        fit = f"link - {self.penalty!r}D * degree * target_volume"
+        top = F.expr(f"max(if(target != community, {fit}, NULL)) AS top")
+        tops = arcs.join(per_vertex(state), "vertex").groupBy(*state.columns).agg(top)
+        return arcs.join(per_vertex(tops), "vertex").where(f"target = community OR {fit} = top")
+
+    def sweep(self, state: DataFrame, share: float, seed: int, alone: bool = False) -> tuple[DataFrame, float, float]:
         """Move a random ``share`` of the vertices of ``(vertex, degree, community, volume)`` at once.
 
         Returns the new labels, the modularity that the old ones had gained over singletons, and what all possible
         moves promised if each were the only one.
         """
         may_move = draw_fraction(seed, "move", "vertex", "community", "volume") < share
-        state = broadcast_if_small(state.withColumn("may_move", may_move), self.vertex_count)
-        moved = store(state.sparkSession.sql(_MOVES, {"penalty": self.penalty}, arcs=self.arcs, state=state))
+        links = self.links(state.withColumn("may_move", may_move), alone)
+        moved = store(state.sparkSession.sql(_MOVES, {"penalty": self.penalty}, links=links))
         fit, promise = (n or 0 for n in moved.selectExpr("sum(fit_before)", "sum(promise)").first())
         return moved, fit / (2 * WEIGHT_UNITS), promise / WEIGHT_UNITS
 
@@ -120,7 +135,7 @@ def _sweep_level(graph: _Graph, share: float, seed: int) -> tuple[DataFrame, flo
     A level only has to shrink the graph, since the refinement moves the vertices that it misplaces. So it ends
     once it has gained more than is left to gain, or once a sweep has gained next to nothing.
     """
-    labels, gained, first_promise = graph.sweep(graph.singletons(), share, seed)
+    labels, gained, first_promise = graph.sweep(graph.singletons(), share, seed, alone=True)
     promise, last_gain = first_promise, TOLERANCE
     while promise > max(gained, TOLERANCE) and last_gain >= TOLERANCE:
         labels, total, promise = graph.sweep(_with_volumes(labels), share, seed)
