@@ -23,9 +23,12 @@ def basket_tiles(lines: DataFrame, basket: str, item: str, tile_items: int = TIL
     items as it needs, so no row and no task has to hold a whole basket.
     """
     lines = lines.selectExpr(f"{basket} AS basket", f"{item} AS item")
+    # Lines are far cheaper to count than distinct items, and only a basket of many lines can need several tiles.
+    long = materialize(lines.groupBy("basket").count().where(f"count > {tile_items}").select("basket"))
     # The estimate only sizes the tiles; counts are exact whatever it says.
     large = materialize(
-        lines.groupBy("basket")
+        lines.join(broadcast_if_small(long, long.count()), "basket", "left_semi")
+        .groupBy("basket")
         .agg(F.expr(f"int(ceil(approx_count_distinct(item, 0.2) / {tile_items})) AS tiles"))
         .where("tiles > 1")
     )

@@ -31,7 +31,7 @@ def category_rules(lines: DataFrame, products: DataFrame) -> DataFrame:
 def product_edges(lines: DataFrame) -> DataFrame:
     """The stored edge table ``(src, dst, weight)``, with ``src < dst``."""
     pairs = cooccurrence.lifted_pairs(lines, "order_id", "product_id")
-    return materialize(pairs.selectExpr("item_a AS src", "item_b AS dst", "exact_lift AS weight"))
+    return store(pairs.selectExpr("item_a AS src", "item_b AS dst", "exact_lift AS weight"))
 
 
 def edges_of_rules(rules: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from gleanery.operators.relational import concat_tables
 from gleanery.plans.retail import graph, orders
 from gleanery.plans.retail.orders import BULK_ORDERS
 from gleanery.plans.retail.products import assemble_dimension, product_roles
-from gleanery.session import concurrently, materialize
+from gleanery.session import concurrently, materialize, store
 from gleanery.sources.delimited import read_csv
 from gleanery.sources.reports import run_report
 from gleanery.sources.tables import SCHEMAS, read_table
@@ -135,7 +135,7 @@ def affinity_edge_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which product communities are bought together."""
     lines = read_table(spark, data_dir, "order_lines")
-    return graph.community_partners(lines, materialize(louvain_communities(graph.product_edges(lines))))
+    return graph.community_partners(lines, store(louvain_communities(graph.product_edges(lines))))
 
 
 def product_dimension(
